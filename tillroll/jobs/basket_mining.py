@@ -31,6 +31,8 @@ logger = logging.getLogger(__name__)
 STORE_SUPPORT, WEB_SUPPORT, CONFIDENCE = 0.02, 0.005, 0.4
 NETWORK_SUPPORT, NETWORK_CONFIDENCE, NETWORK_CUT = 0.003, 0.01, 0.02
 
+BASKET_FILE_FOLDER = "exports/baskets"
+
 
 @dataclass(frozen=True)
 class StoreBasketTables:
@@ -113,7 +115,7 @@ def printable(itemsets: Itemsets) -> DataFrame:
 
 
 def export_basket_file(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Write the receipts to `exports/baskets` as a basket text file, and return them with their ids."""
+    """Write the receipts to `BASKET_FILE_FOLDER` as a basket text file, and return them with their ids."""
     baskets = warehouse.save(item_texts(lines), "receipt_basket_texts")
-    land_text(baskets, "items_text", warehouse.path("exports/baskets"))
+    land_text(baskets, "items_text", warehouse.path(BASKET_FILE_FOLDER))
     return baskets

@@ -167,6 +167,7 @@ class Cooccurrence:
         return (
             needs.withColumn("position", F.explode(F.expr("sequence(1L, need)")))
             .join(rankings, ["class", "position"])
+            .where("member != partner")
             .select("member", "partner")
         )
 

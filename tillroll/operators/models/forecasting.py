@@ -20,7 +20,7 @@ from tillroll.functions.literals import array_literal
 from tillroll.sources.scratch import materialize_measured
 from tillroll.validation import require_positive
 
-CALENDAR_WEEKS = 156
+MIN_CALENDAR_WEEKS, MAX_CALENDAR_WEEKS = 4, 156
 HALF_LIFE_DAYS = 28
 # A day may weigh at most this many times the series' second-largest day, or a typical large day.
 SPIKE_FACTOR = 3
@@ -108,7 +108,7 @@ def _fit_series(training: DataFrame, keys: Sequence[str], past_factors: np.ndarr
 
 def _calendar(training: DataFrame, start: dt.date, horizon: int) -> tuple[np.ndarray, np.ndarray]:
     """Calendar factors of the training days and of the held-out days, from at most three years of totals."""
-    totals = dict(training.where(F.col("offset") >= -7 * CALENDAR_WEEKS).groupBy("offset").sum("value").collect())
+    totals = dict(training.where(F.col("offset") >= -7 * MAX_CALENDAR_WEEKS).groupBy("offset").sum("value").collect())
     n_days = -min(totals, default=-1)
     history = np.array([max(totals.get(offset, 0.0), 0.0) for offset in range(-n_days, 0)])
     days = [start + dt.timedelta(days=offset) for offset in range(-n_days, horizon)]
@@ -122,22 +122,27 @@ def calendar_factors(history: np.ndarray, days: Sequence[dt.date]) -> np.ndarray
     A weekday's factor is its median share of a week. A date that was far quieter than its weekday in
     every year so far, such as a public holiday, keeps that dip. Medians make both immune to spikes.
     """
-    n_weeks, skipped = divmod(len(history), 7)
-    weeks = history[skipped:].reshape(n_weeks, 7)
-    week_means = weeks.mean(axis=1, keepdims=True)
-    trading = week_means[:, 0] > 0
-    shares = weeks[trading] / week_means[trading]
-    if len(shares) < 4:
+    # Positions in `days` of the whole weeks that end the history, without weeks of no trade.
+    weeks = np.arange(len(history) % 7, len(history)).reshape(-1, 7)
+    weeks = weeks[history[weeks].any(axis=1)]
+    if len(weeks) < MIN_CALENDAR_WEEKS:
         return np.ones(len(days))
+    shares = history[weeks] / history[weeks].mean(axis=1, keepdims=True)
     rhythm = np.median(shares, axis=0)
     rhythm = rhythm / rhythm.mean() if rhythm.any() else shares.mean(axis=0)
-    factors = rhythm[(np.arange(len(days)) - skipped) % 7]
 
-    positions = (skipped + np.arange(n_weeks * 7).reshape(n_weeks, 7))[trading][:, rhythm > 0]
-    surprises = shares[:, rhythm > 0] / rhythm[rhythm > 0]
-    quiet = min(0.5, 1 - 3 * np.median(np.abs(surprises - 1)))
+    open_days = weeks[:, rhythm > 0]
+    dips = _yearly_dips(history[open_days] / rhythm[rhythm > 0], np.array(days)[open_days])
+    weekday_factors = rhythm[(np.arange(len(days)) - len(history)) % 7]
+    return weekday_factors * np.array([dips.get((day.month, day.day), 1.0) for day in days])
+
+
+def _yearly_dips(adjusted: np.ndarray, days: np.ndarray) -> dict[tuple[int, int], float]:
+    """The (month, day)s that always fell far below their week, given weekday-adjusted totals by week."""
+    usual = np.median(adjusted, axis=1, keepdims=True)
+    ratios = np.divide(adjusted, usual, out=np.ones_like(adjusted), where=usual > 0)
+    quiet = min(0.5, 1 - 4 * np.median(np.abs(ratios - 1)))
     by_date = defaultdict(list)
-    for position, surprise in zip(positions.ravel(), surprises.ravel(), strict=True):
-        by_date[days[position].month, days[position].day].append(surprise)
-    dips = {date: np.mean(seen) for date, seen in by_date.items() if max(seen) < quiet}
-    return factors * np.array([dips.get((day.month, day.day), 1.0) for day in days])
+    for day, ratio in zip(days.ravel(), ratios.ravel(), strict=True):
+        by_date[day.month, day.day].append(ratio)
+    return {date: np.mean(seen) for date, seen in by_date.items() if max(seen) < quiet}

@@ -20,7 +20,7 @@ from tillroll.schemas import STORE_EXPORT
 from tillroll.sources.dataset import read_table
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming import channels, store, web
-from tillroll.streaming.feeds import replay
+from tillroll.streaming.feeds import replay, replay_in_order
 
 # The days on which the second and the third load begin.
 LOAD_STARTS = (dt.date(2023, 7, 1), dt.date(2024, 1, 1))
@@ -67,7 +67,10 @@ FROM cleaned"""
 
 def stream_store_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily revenue from the lines that arrived within seven days; others are set aside."""
-    return store.close_store_days(Warehouse.temporary(spark), replay(store_lines(spark, data_dir), arrival="loaded_at"))
+    warehouse = Warehouse.temporary(spark)
+    for feed in replay_in_order(store_lines(spark, data_dir), "loaded_at"):
+        totals = store.close_store_days(warehouse, feed)
+    return totals
 
 
 STREAM_STORE_DAY_CLOSE_SQL = f"""

@@ -11,7 +11,7 @@ from tillroll.plans.inputs import cleaned_lines, store_lines
 from tillroll.schemas import STORE_EXPORT
 from tillroll.sources.dataset import table_path
 from tillroll.sources.exports import export_csv, export_parquet
-from tillroll.sources.scratch import scratch_path
+from tillroll.sources.scratch import materialize, scratch_path
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -64,7 +64,10 @@ FROM store_trx WHERE {sql.IS_RETAIL}"""
 def receipt_sample_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The cleaned lines of a repeatable 1% sample of whole receipts, exported as CSV for desktop tools."""
     sample = sample_baskets(cleaned_lines(spark, data_dir), 0.01).select(*STORE_EXPORT.schema.names)
-    return export_csv(sample.hint("rebalance"), folder or scratch_path(spark, "export"))
+    # CSV cannot tell empty text from null, so the sample itself is returned rather than the files' rows.
+    sample = materialize(sample.hint("rebalance"))
+    export_csv(sample, folder or scratch_path(spark, "export"))
+    return sample
 
 
 def store_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:

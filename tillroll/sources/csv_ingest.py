@@ -93,7 +93,7 @@ def read_unit_factors(spark: SparkSession, path: str) -> DataFrame:
 def _read_header(spark: SparkSession, source: CsvSource, encoding: str) -> list[str]:
     lines = spark.read.text(source.path, lineSep=source.record_end)
     first = lines.where("_metadata.file_block_start = 0 AND value != ''").selectExpr("binary(value)").first()
-    return next(csv.reader([bytes(first[0]).decode(encoding)])) if first else []
+    return next(csv.reader([first[0].decode(encoding)])) if first else []
 
 
 def _read_source(spark: SparkSession, source: CsvSource, header: list[str], export: ExportFormat) -> DataFrame:

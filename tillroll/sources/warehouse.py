@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import json
 import re
@@ -31,7 +32,10 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """A fresh warehouse in the shared folder that lasts as long as the application."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+        warehouse = cls(spark, scratch_path(spark, "warehouse"))
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(warehouse._drop_own_database)
+        return warehouse
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -53,6 +57,11 @@ class Warehouse:
         """Replace the table by `frame` and return it as read back."""
         return self._save_at(frame, name, self.path(name), partition_by)
 
+    def attach(self, name: str, location: str) -> DataFrame:
+        """Give a name to Parquet files that lie elsewhere, without copying them."""
+        self._drop(name)
+        return self.spark.catalog.createTable(self.qualified(name), files.absolute(self.spark, location), "parquet")
+
     def ensure(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Declare a table that is filled in steps, adopting the files that an earlier run left."""
         if self.exists(name):
@@ -117,6 +126,11 @@ class Warehouse:
     def _drop(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
+    def _drop_own_database(self) -> None:
+        """Keep a temporary warehouse from lingering in a metastore that outlives the application."""
+        if SparkSession.getActiveSession() is not None:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {_identifier(self.database)} CASCADE")
+
 
 def table_name(stem: str, label: str) -> str:
     """A valid table name for any label. Different labels never share one, even `A-F` and `a f`."""

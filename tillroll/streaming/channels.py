@@ -24,7 +24,7 @@ def match_same_day(warehouse: Warehouse, store_feed: Feed, web_feed: Feed) -> Da
     completes it.
     """
 
-    def write_batch(batch_id: int, batch: DataFrame) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         history.append(batch_id, batch)
         is_new, is_old = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
         lines = history.read()

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillroll.sources.scratch import scratch_path
 from tillroll.sources.warehouse import Warehouse
 
+BatchWriter = Callable[[DataFrame, int], None]
+
+# A replayed batch is split into a file per core, but not into files smaller than this.
+MIN_ROWS_PER_SPLIT_FILE = 50_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -24,41 +31,55 @@ class Feed:
     files_per_batch: int = 1_000
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
-
+        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self.folder)
 
-def replay(table: DataFrame, n_batches: int = 3, arrival: str | None = None) -> Feed:
-    """A feed that delivers a stored table in about `n_batches` batches, to backfill a streaming job.
 
-    With an `arrival` timestamp column, which must not be null, the rows come in that order.
-    """
+def replay(table: DataFrame, n_batches: int = 3) -> Feed:
+    """A feed that delivers a stored table in about `n_batches` batches, to backfill a streaming job."""
     spark = table.sparkSession
     folder = scratch_path(spark, "feed")
-    if arrival is None:
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(folder)
-    else:
-        day = F.unix_date(F.to_date(arrival))
-        first, last = (bound or 0 for bound in table.agg(F.min(day), F.max(day)).first())
-        cuts = [first + (last + 1 - first) * step // n_batches for step in range(n_batches + 1)]
-        # A file stream takes the oldest files first, so the periods are written one after the other.
-        for start, end in pairwise(F.date_from_unix_date(F.lit(cut)).cast("timestamp_ntz") for cut in cuts):
-            table.where((F.col(arrival) >= start) & (F.col(arrival) < end)).write.parquet(folder, mode="append")
+    rows_per_batch = math.ceil(table.count() / n_batches)
+    n_splits = min(spark.sparkContext.defaultParallelism, max(1, rows_per_batch // MIN_ROWS_PER_SPLIT_FILE))
+    table.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / n_splits)).parquet(folder)
     n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return Feed(folder, table.schema, max(1, math.ceil(n_files / n_batches)))
 
 
-def process_available(
-    warehouse: Warehouse, name: str, rows: DataFrame, write_batch: Callable[[int, DataFrame], None], mode: str = "append"
-) -> None:
-    """Pass each batch of a stream that `name` has not finished yet to `write_batch`, then return.
+def replay_in_order(table: DataFrame, arrival: str, n_deliveries: int = 3) -> Iterator[Feed]:
+    """Deliver a stored table in equally long periods of its non-null `arrival` time.
+
+    The same feed is yielded after each delivery, for the job to be run on it again.
+    """
+    feed = Feed(scratch_path(table.sparkSession, "feed"), table.schema)
+    arrival_day = F.unix_date(F.to_date(arrival))
+    first, last = (bound or 0 for bound in table.agg(F.min(arrival_day), F.max(arrival_day)).first())
+    days = [first + (last + 1 - first) * step // n_deliveries for step in range(n_deliveries + 1)]
+    for start, end in pairwise(F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz") for day in days):
+        table.where((F.col(arrival) >= start) & (F.col(arrival) < end)).write.parquet(feed.folder, mode="append")
+        yield feed
+
+
+def resumable(warehouse: Warehouse, name: str, rows: DataFrame) -> DataStreamWriter:
+    """A writer that takes what has arrived since the job `name` last ran, and then stops."""
+    return rows.writeStream.option("checkpointLocation", warehouse.path(f"{name}_progress")).trigger(availableNow=True)
+
+
+def process_available(warehouse: Warehouse, name: str, rows: DataFrame, write_batch: BatchWriter) -> None:
+    """Pass each new batch of a stream, with its number, to `write_batch`.
 
     After a stop the last batch comes again under the same number, so `write_batch` must be idempotent.
     """
-    (
-        rows.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, batch_id: write_batch(batch_id, batch))
-        .option("checkpointLocation", warehouse.path(f"{name}_progress"))
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    resumable(warehouse, name, rows).foreachBatch(write_batch).start().awaitTermination()
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:
+    """Give the streams started in this block that many state stores, instead of one per shuffle partition."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, n_partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -11,20 +11,14 @@ from tillroll.operators.joins import broadcast_if_small
 from tillroll.schemas import MONEY_SUM, STORE_EXPORT
 from tillroll.sources.incremental import AppendTable, UpsertTable
 from tillroll.sources.warehouse import Warehouse
-from tillroll.streaming.feeds import Feed, process_available
+from tillroll.streaming.feeds import Feed, process_available, resumable
 
 
 def append_cleaned_lines(warehouse: Warehouse, feed: Feed, name: str = "cleaned_store_lines") -> DataFrame:
     """Clean the arriving lines, read their dates and append them to a table, exactly once."""
     lines = with_day(clean(feed.stream(warehouse.spark)), "delivery_date").select(*STORE_EXPORT.schema.names)
     warehouse.ensure(name, lines.schema)
-    (
-        lines.writeStream.format("parquet")
-        .option("checkpointLocation", warehouse.path(f"{name}_progress"))
-        .trigger(availableNow=True)
-        .toTable(warehouse.qualified(name))
-        .awaitTermination()
-    )
+    resumable(warehouse, name, lines).toTable(warehouse.qualified(name), "parquet").awaitTermination()
     return warehouse.table(name)
 
 
@@ -55,7 +49,7 @@ def close_store_days(warehouse: Warehouse, feed: Feed, grace_days: int = 7) -> D
             .agg(F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("n_lines").alias("n_lines"))
         )
 
-    def write_batch(batch_id: int, lines: DataFrame) -> None:
+    def write_batch(lines: DataFrame, batch_id: int) -> None:
         set_aside.append(batch_id, rejects_of(lines))
         totals.merge(batch_id, totals_of(lines))
 
@@ -97,7 +91,7 @@ def assemble_baskets(warehouse: Warehouse, feed: Feed) -> DataFrame:
             )
         )
 
-    def write_batch(batch_id: int, lines: DataFrame) -> None:
+    def write_batch(lines: DataFrame, batch_id: int) -> None:
         table.recover()
         arrived = broadcast_if_small(lines.select("receipt_id"))
         homes = table.read().join(arrived, "receipt_id", "left_semi").selectExpr("receipt_id", "first_batch AS home")

@@ -12,7 +12,10 @@ from tillroll.sources.dataset import literal_table
 from tillroll.sources.incremental import AppendTable, UpsertTable
 from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Warehouse
-from tillroll.streaming.feeds import Feed, process_available
+from tillroll.streaming.feeds import Feed, process_available, resumable, state_partitions
+
+# Lines are summed per day before the shuffle, so a few state stores are enough at any volume.
+DAILY_STATE_PARTITIONS = 4
 
 
 def update_daily_sales(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -26,14 +29,16 @@ def update_daily_sales(warehouse: Warehouse, feed: Feed) -> DataFrame:
         days = changed.selectExpr("order_date AS changed_day")
         return saved.join(days, F.expr("order_date <=> changed_day"), "left_anti").unionByName(changed)
 
-    def write_batch(batch_id: int, changed: DataFrame) -> None:
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
         # Computing the batch is what advances the state, so it must happen once even for a repeat.
         table.merge(batch_id, materialize(changed))
 
     totals = daily_totals(feed.stream(warehouse.spark))
     table = UpsertTable(warehouse, "web_daily_sales", replace_days)
     table.declare(totals)
-    process_available(warehouse, table.name, totals, write_batch, mode="update")
+    with state_partitions(warehouse.spark, DAILY_STATE_PARTITIONS):
+        stream = resumable(warehouse, table.name, totals).outputMode("update").foreachBatch(write_batch).start()
+    stream.awaitTermination()
     return table.read()
 
 
@@ -44,7 +49,7 @@ def drop_repeated_lines(warehouse: Warehouse, feed: Feed) -> DataFrame:
     compared only with the saved lines in its own range of ids, and Parquet's statistics skip the rest.
     """
 
-    def write_batch(batch_id: int, batch: DataFrame) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         lowest, highest = batch.agg(F.min("order_id"), F.max("order_id")).first()
         in_range = F.col("order_id").between(lowest, highest) | F.isnull("order_id")
         seen = table.read().where((F.col("batch_id") < batch_id) & in_range)
@@ -67,7 +72,7 @@ def score_baskets(warehouse: Warehouse, feed: Feed, rules_table: str = "web_rule
         baskets = lines.select("line_id", F.array_distinct(split_items(F.col("line_text"))).alias("items"))
         return predict(baskets, rules, "line_id").drop("items")
 
-    def write_batch(batch_id: int, lines: DataFrame) -> None:
+    def write_batch(lines: DataFrame, batch_id: int) -> None:
         table.append(batch_id, predictions_of(lines))
 
     table = AppendTable(warehouse, "web_predictions")
