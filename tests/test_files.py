@@ -15,8 +15,8 @@ from tillroll.plans.store import unit_factor_lookup
 from tillroll.schemas import STORE_EXPORT, STORE_RECORDS
 from tillroll.sources import landing
 from tillroll.sources.basket_files import read_baskets
-from tillroll.sources.csv_ingest import find_sources, read_export, read_unit_factors
-from tillroll.sources.exports import export_csv, export_parquet, read_csv
+from tillroll.sources.csv_ingest import find_sources, read_csv, read_export, read_unit_factors
+from tillroll.sources.exports import export_csv, export_parquet
 
 
 def read_store_files(spark, folder):
@@ -54,11 +54,11 @@ def test_a_large_file_is_split_among_tasks_without_losing_records(spark, tmp_pat
 
 
 def test_landed_files_start_with_their_header_and_a_broken_record_stays_one_row(frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(landing, "RECORDS_PER_FILE", 10)
+    monkeypatch.setattr(landing, "RECORDS_PER_PIECE", 10)
     # The record with the unclosed quote is damaged on purpose.
     texts = ['0,"never closed', *(f"{n},Öl" for n in range(1, 60))]
     records = frame([(n, "A-F", STORE_HEADER, text.encode("latin-1")) for n, text in enumerate(texts)], STORE_RECORDS)
-    sources = landing.land_csv(records, "record_bytes", "ISO-8859-1", str(tmp_path / "landed"))
+    sources = landing.land_csv(records, STORE_EXPORT, str(tmp_path / "landed"))
 
     contents = [path.read_bytes().decode("latin-1") for path in tmp_path.rglob("part-*")]
     assert contents and all(text.startswith(STORE_HEADER + "\n") for text in contents)
@@ -101,9 +101,8 @@ def test_unit_factors_can_come_from_a_csv_file(spark, tmp_path):
     expected = [("1000 St", 2000), ("1000St", None), ("kg", 2), ("Kg", None)]
     assert_same_rows(result.select("unit", "base_quantity"), expected)
 
-    path.write_text("Mengeneinheit,Multiple\nkg,1\n")
-    with pytest.raises(ValueError, match="lacks Factor"):
-        read_unit_factors(spark, str(path))
+    path.write_text("unit,factor\n007 ,100\n")
+    assert rows_of(read_unit_factors(spark, str(path))) == [("007 ", 100)]
 
 
 def test_a_blank_line_of_a_basket_file_is_an_empty_basket(spark, tmp_path):

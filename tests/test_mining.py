@@ -97,7 +97,8 @@ def test_predictions_when_the_rules_are_too_many_to_broadcast(frame, mined, with
         (key, sorted({rule.consequent for rule in known if set(rule.antecedent) <= held} - held))
         for key, held in enumerate(set(basket or ()) for basket in baskets)
     ]
-    assert_same_rows(rules.predict(frame(enumerate(baskets), f"key int, {ITEMS}"), found, "key").drop("items"), expected)
+    predicted = rules.predict(frame(enumerate(baskets), f"key int, {ITEMS}"), found, "key")
+    assert_same_rows(predicted.drop("items"), expected)
 
 
 def test_rules_are_padded_cut_and_turned_into_a_network(frame):
@@ -110,9 +111,10 @@ def test_rules_are_padded_cut_and_turned_into_a_network(frame):
 
 
 def test_a_preview_from_a_sample_stays_within_its_tolerance(spark):
-    lines = spark.range(200_000).selectExpr("id AS basket", "explode(filter(array(2, 3, 50), n -> id % n = 0 OR n = 2)) AS item")
+    divisors = "explode(filter(array(1, 3, 50), n -> id % n = 0)) AS item"
+    lines = spark.range(200_000).selectExpr("id AS basket", divisors)
     found = dict(rows_of(itemsets.preview_lines(lines, min_support=0.05, tolerance=0.01)))
-    assert found == pytest.approx({(2,): 1, (3,): 1 / 3, (2, 3): 1 / 3}, rel=0.1)
+    assert found == pytest.approx({(1,): 1, (3,): 1 / 3, (1, 3): 1 / 3}, rel=0.1)
     assert found[3,] != 66_667 / 200_000
 
 

@@ -40,7 +40,8 @@ def rmse(actual, predicted):
 
 def test_the_demand_forecast_beats_both_baselines(spark, warehouse, data_root):
     data_dir = str(data_root / "sf0.01")
-    sold = table_of(data_dir, "SELECT product_id, sale_day, coalesce(sum(quantity), 0) AS n FROM cleaned GROUP BY ALL").dropna()
+    select = "SELECT product_id, sale_day, coalesce(sum(quantity), 0) AS n FROM cleaned GROUP BY ALL"
+    sold = table_of(data_dir, select).dropna()
     days = pd.date_range(sold.sale_day.min(), sold.sale_day.max())
     known = sorted(set(sold[sold.sale_day < days[-28]].product_id))
     demand = sold.pivot(index="product_id", columns="sale_day", values="n").reindex(known, columns=days).fillna(0)

@@ -39,8 +39,7 @@ def field_value(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).otherwise(F.coalesce(field, F.lit("")))
 
 
-def header_names(header: Column) -> Column:
-    """The column names in a header line."""
-    return F.when(header.contains('"'), F.transform(split_fields(header), field_value)).otherwise(
-        F.split(header, ",")
-    )
+def named_field(fields: Column, header_fields: Column, name: str) -> Column:
+    """The value of the field under a name in the header; empty text if the header lacks the name."""
+    place = F.greatest(F.array_position(header_fields, name), F.array_position(header_fields, f'"{name}"'))
+    return field_value(F.get(fields, place.cast("int") - 1))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.schemas import BASKET_LINES, ExportFormat
 from tillroll.sources.basket_files import read_baskets
-from tillroll.sources.csv_ingest import HeaderGap, find_sources, read_export
+from tillroll.sources.csv_ingest import CsvSource, HeaderGap, find_sources, read_export
 from tillroll.sources.landing import land_csv, land_text
 from tillroll.sources.warehouse import Warehouse
 
@@ -38,10 +38,9 @@ def take_export(warehouse: Warehouse, location: str, export: ExportFormat) -> In
     spark = warehouse.spark
     if is_captured(location):
         records = spark.read.schema(export.captured).parquet(location)
-        folder = warehouse.path(f"landing/{export.name}")
-        sources = land_csv(records, records.columns[-1], export.encoding, folder)
+        sources = land_csv(records, export, warehouse.path(f"landing/{export.name}"))
     else:
-        sources = find_sources(spark, location)
+        sources = find_sources(spark, location) if export.is_sharded else [CsvSource("", location)]
     lines, gaps = read_export(spark, sources, export)
     for gap in gaps:
         logger.warning("the header of %s lacks %s; loading them as null", gap.path, ", ".join(gap.missing))

@@ -15,7 +15,7 @@ from tillroll.errors import DataCheckError
 from tillroll.functions.products import EXCLUDED_PREFIXES
 from tillroll.jobs.intake import take_export
 from tillroll.operators.cleaning import check_cleaned, clean
-from tillroll.operators.quality import GOOD, SKIPPED, judge_store_records, row_counts
+from tillroll.operators.quality import GOOD, SKIPPED, classify_store_records, row_counts
 from tillroll.operators.store_reports import standard_reports
 from tillroll.schemas import STORE_EXPORT
 from tillroll.sources.csv_ingest import HeaderGap
@@ -92,7 +92,7 @@ def quarantine_faulty_records(warehouse: Warehouse, records: DataFrame) -> DataF
     """Save the raw records that would load with wrong or missing values, each with its `reason`."""
     tally, verdict = Observation(), F.col("verdict")
     faulty = (
-        judge_store_records(records)
+        classify_store_records(records)
         .observe(tally, *(F.count_if(verdict == name).alias(name) for name in (GOOD, SKIPPED)))
         .where(~verdict.isin(GOOD, SKIPPED))
         .withColumnRenamed("verdict", "reason")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from tillroll.jobs.intake import is_captured, take_export
 from tillroll.operators.web_reports import standard_reports
 from tillroll.schemas import POSTCODES, WEB_EXPORT
-from tillroll.sources.exports import CSV_RECORD_END, export_csv, read_csv
+from tillroll.sources.csv_ingest import read_csv
+from tillroll.sources.exports import CSV_RECORD_END, export_csv
 from tillroll.sources.warehouse import Warehouse
 
 LINES_TABLE = "web_lines"

@@ -27,19 +27,8 @@ def item_sets(lines: DataFrame, key: str = "receipt_id", item: str = "product_id
 
 
 def item_lists(lines: DataFrame, key: str = "receipt_id", item: str = "product_id") -> DataFrame:
-    """The `items` of each basket with one entry per line, ascending.
-
-    Repeats travel as counts and are only spelt out in the finished row.
-    """
-    counted = F.collect_list(F.when(F.isnotnull(item), F.struct(F.col(item).alias("item"), "n")))
-    spelt_out = F.flatten(F.transform(F.sort_array(counted), lambda entry: F.array_repeat(entry.item, entry.n)))
-    return (
-        lines.where(F.isnotnull(key))
-        .groupBy(key, item)
-        .agg(F.count("*").cast("int").alias("n"))
-        .groupBy(key)
-        .agg(spelt_out.alias("items"))
-    )
+    """The `items` of each basket with one entry per line, ascending."""
+    return lines.where(F.isnotnull(key)).groupBy(key).agg(F.sort_array(F.collect_list(item)).alias("items"))
 
 
 def item_texts(lines: DataFrame, key: str = "receipt_id", item: str = "product_id") -> DataFrame:

@@ -11,6 +11,7 @@ The counts are exact for groups of any size, yet the pairs of a large group are
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -84,13 +85,7 @@ class Cooccurrence:
         return top_per_group(candidates, ["member"], [F.desc("n_shared"), "partner"], k)
 
     def _narrow_pairs(self) -> DataFrame:
-        return (
-            use_all_cores(self._narrow.where("size(members) > 1"))
-            .select("members", F.posexplode("members").alias("index", "member"))
-            .selectExpr("member", "explode(slice(members, index + 2, size(members))) AS partner")
-            .groupBy("member", "partner")
-            .agg(F.count("*").alias("n_shared"))
-        )
+        return count_pairs(use_all_cores(self._narrow.where("size(members) > 1")), "members")
 
     @cached_property
     def _classes(self) -> DataFrame:
@@ -172,6 +167,20 @@ class Cooccurrence:
         )
 
 
+def count_pairs(lists: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """In how many of the ascending lists each `member` precedes each `partner`, as `n_shared`.
+
+    The caller must have bounded the length of the lists.
+    """
+    later = F.slice(column, F.col("index") + 2, F.size(column))
+    return (
+        lists.select(*by, column, F.posexplode(column).alias("index", "member"))
+        .select(*by, "member", F.explode(later).alias("partner"))
+        .groupBy(*by, "member", "partner")
+        .agg(F.count("*").alias("n_shared"))
+    )
+
+
 def both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
     """Each row as it is and with the two columns swapped, from a single pass."""
     ways = F.array(F.struct(one, other), F.struct(F.col(other).alias(one), F.col(one).alias(other)))

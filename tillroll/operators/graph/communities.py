@@ -21,10 +21,8 @@ def modularity_communities(links: DataFrame, sweeps: int = 6, resolution: float
     or, every few sweeps, towards lighter ones. A higher `resolution` gives smaller communities.
     """
     require_positive("sweeps", sweeps)
-    members, measured = materialize_measured(
-        links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree")).withColumn("community", F.col("id")),
-        total=F.sum("degree"),
-    )
+    degrees = links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
+    members, measured = materialize_measured(degrees.withColumn("community", F.col("id")), total=F.sum("degree"))
     for sweep in range(1, sweeps + 1):
         uphill = sweep % DOWNHILL_EVERY != 0
         members = materialize(_sweep(links, members, resolution / (measured["total"] or 1), uphill))

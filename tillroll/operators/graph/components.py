@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cooccurrence import both_ways
 from tillroll.operators.graph.property_graph import Graph
-from tillroll.operators.joins import as_lookup, broadcast_if_small
+from tillroll.operators.joins import as_lookup, broadcast_if_small, fits_broadcast
 from tillroll.sources.scratch import materialize, materialize_counted
 
 CONTRACTION_RADIUS = 4
@@ -33,12 +33,12 @@ def connected_components(graph: Graph) -> DataFrame:
             .distinct()
         )
 
-    labels = materialize(follow_merges(graph.vertices.select("id"), merges))
+    labels = materialize(_follow_merges(graph.vertices.select("id"), merges))
     components = labels.groupBy("leader").agg(F.min("id").alias("component_id"), F.count("*").alias("component_size"))
     return labels.join(as_lookup(components), "leader").select("id", "component_id", "component_size")
 
 
-def follow_merges(ids: DataFrame, merges: list[DataFrame]) -> DataFrame:
+def _follow_merges(ids: DataFrame, merges: list[DataFrame]) -> DataFrame:
     """The final `leader` of each `id`, given successive tables of (id, the id that it was merged into)."""
     labels = ids.selectExpr("id", "id AS leader")
     for merged in merges:
@@ -50,11 +50,16 @@ def follow_merges(ids: DataFrame, merges: list[DataFrame]) -> DataFrame:
 
 def _nearby_leaders(pairs: DataFrame, seed: int) -> DataFrame:
     """For each vertex on an edge, the vertex with the lowest hash within `CONTRACTION_RADIUS` edges."""
-    arcs = both_ways(broadcast_if_small(pairs), "src", "dst").toDF("id", "neighbour")
-    lowest = F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader")
+    is_small = fits_broadcast(pairs)
+    arcs = both_ways(pairs, "src", "dst").toDF("id", "neighbour")
     both_ends = F.explode(F.array("id", "neighbour")).alias("id")
-    offers = arcs.withColumn("leader", F.col("id"))
-    for _ in range(CONTRACTION_RADIUS):
-        leaders = offers.select(both_ends, "leader").groupBy("id").agg(lowest)
-        offers = leaders.join(arcs, "id")
+    lowest = F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader")
+
+    def lowest_offered(offers: DataFrame) -> DataFrame:
+        return offers.select(both_ends, "leader").groupBy("id").agg(lowest)
+
+    leaders = lowest_offered(arcs.withColumn("leader", F.col("id")))
+    for _ in range(CONTRACTION_RADIUS - 1):
+        offers = leaders.join(F.broadcast(arcs), "id") if is_small else arcs.join(as_lookup(leaders), "id")
+        leaders = lowest_offered(offers)
     return leaders

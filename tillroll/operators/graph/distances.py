@@ -30,14 +30,16 @@ def hops_to(arcs: DataFrame, landmarks: DataFrame) -> DataFrame:
     This is a breadth-first search backwards from all landmarks at once. Only the vertices found last
     are expanded, and each (vertex, landmark) is written once.
     """
-    inward = broadcast_if_small(arcs.selectExpr("dst AS id", "src"))
     frontier = materialize(landmarks.toDF("id").selectExpr("id", "id AS landmark", "0 AS hops").distinct())
+    # A step of length 0 keeps what has been found without an outer join, whose hot keys could not be split.
+    stays = arcs.select("src").union(frontier.select("id")).distinct().selectExpr("src", "src", "0")
+    steps = broadcast_if_small(materialize(arcs.selectExpr("src", "dst", "1 AS length").union(stays)))
     reached, depth = [frontier], 0
     while True:
         if len(reached) > MAX_UNMERGED_TABLES:
             reached = [materialize(reduce(DataFrame.unionByName, reached))]
         known = broadcast_if_small(reduce(DataFrame.unionByName, reached).select("id", "landmark"))
-        found, measured = materialize_measured(_advance(frontier, inward, known, depth), farthest=F.max("hops"))
+        found, measured = materialize_measured(_advance(frontier, steps, known, depth), farthest=F.max("hops"))
         reached.append(found)
         depth += HOPS_PER_WRITE
         if measured["farthest"] != depth:
@@ -45,15 +47,13 @@ def hops_to(arcs: DataFrame, landmarks: DataFrame) -> DataFrame:
         frontier = found.where(F.col("hops") == depth)
 
 
-def _advance(frontier: DataFrame, inward: DataFrame, known: DataFrame, depth: int) -> DataFrame:
+def _advance(frontier: DataFrame, steps: DataFrame, known: DataFrame, depth: int) -> DataFrame:
     """Everything new within `HOPS_PER_WRITE` of the frontier, which lies at `depth`."""
     found = frontier
-    arcs = inward.toDF("dst", "src")
     for hops in range(depth, depth + HOPS_PER_WRITE):
         found = (
-            found.join(arcs, F.expr(f"id = dst AND hops = {hops}"), "left")
-            .selectExpr("landmark", "stack(2, id, hops, src, hops + 1) AS (id, hops)")
-            .where("id IS NOT NULL")
+            found.join(steps, F.expr(f"id = dst AND (length = 0 OR hops = {hops})"))
+            .selectExpr("src AS id", "landmark", "hops + length AS hops")
             .groupBy("id", "landmark")
             .agg(F.min("hops").alias("hops"))
             .join(known, ["id", "landmark"], "left_anti")

@@ -28,23 +28,18 @@ def pagerank(
     """
     require_share("reset", reset)
     require_positive("iterations", iterations)
-    flows, measured = materialize_measured(_flows(graph, arcs_per_lane), has_lanes=F.max("n_lanes") > 1)
-    keys = ["id", "lane"] if measured["has_lanes"] else ["id"]
-    ranks = flows.where("n_lanes IS NOT NULL").select("id", "n_lanes", F.lit(1.0).alias("rank"))
+    flows, measured = materialize_measured(_flows(graph, arcs_per_lane), has_lanes=F.max("dst_lanes") > 1)
+    ranks = flows.where("dst_lanes IS NOT NULL").selectExpr("id", "dst_lanes AS n_lanes", "1D AS rank")
     flows = broadcast_if_small(flows)
-
-    target = F.col("dst").alias("id")
-    new_state = [
-        F.max("dst_lanes").alias("n_lanes"),
-        (reset + (1 - reset) * F.sum(F.col("rank") * F.col("share"))).alias("rank"),
-    ]
-    flows = flows.withColumnRenamed("n_lanes", "dst_lanes")
+    new_rank = reset + (1 - reset) * F.expr("sum(rank * share)")
     for done in range(iterations):
         if done and done % ITERATIONS_PER_WRITE == 0:
             ranks = materialize(ranks)
         if measured["has_lanes"]:
-            ranks = ranks.withColumn("lane", F.expr("explode(sequence(0L, n_lanes - 1))"))
-        ranks = ranks.join(flows, keys).groupBy(target).agg(*new_state)
+            flowing = ranks.selectExpr("*", "explode(sequence(0L, n_lanes - 1)) AS lane").join(flows, ["id", "lane"])
+        else:
+            flowing = ranks.join(flows, "id")
+        ranks = flowing.groupBy("dst").agg(F.max("dst_lanes"), new_rank).toDF("id", "n_lanes", "rank")
 
     ranks, totals = materialize_measured(ranks.select("id", "rank"), mean=F.avg("rank"))
     return ranks.select("id", (F.col("rank") / (totals["mean"] or 1.0)).alias("pagerank"))
@@ -53,8 +48,8 @@ def pagerank(
 def _flows(graph: Graph, arcs_per_lane: int) -> DataFrame:
     """The `share` of rank that goes from `id` to `dst`, by `lane`.
 
-    Every vertex also has a flow of nothing to itself, which holds its `n_lanes` and keeps it in the
-    result of each iteration without an outer join.
+    Every vertex also has a flow of nothing to itself, which holds its number of lanes (`dst_lanes`) and
+    keeps it in the result of each iteration without an outer join.
     """
     arcs = materialize(graph.arcs().withColumnRenamed("src", "id"))
     sources = as_lookup(
@@ -66,6 +61,6 @@ def _flows(graph: Graph, arcs_per_lane: int) -> DataFrame:
     staying = (
         graph.vertices.select("id")
         .join(sources, "id", "left")
-        .selectExpr("id", "id AS dst", "0D AS share", "0L AS lane", "coalesce(n_lanes, 1) AS n_lanes")
+        .selectExpr("id", "id AS dst", "0D AS share", "0L AS lane", "coalesce(n_lanes, 1) AS dst_lanes")
     )
     return outward.unionByName(staying, allowMissingColumns=True)

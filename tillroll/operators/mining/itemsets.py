@@ -95,15 +95,19 @@ def without_one_item(itemsets: Itemsets) -> DataFrame:
 
 
 def _mine(baskets: DataFrame, n_baskets: int, count: int, max_size: int | None) -> Itemsets:
+    filled = baskets.where("size(items) > 0")
     if max_size is None and n_baskets <= MAX_TREE_BASKETS:
-        return Itemsets(_mine_trees(baskets, n_baskets, count), n_baskets)
-    return Itemsets(_mine_levels(baskets, count, max_size), n_baskets)
+        return Itemsets(_mine_trees(filled, count), n_baskets)
+    return Itemsets(_mine_levels(filled, count, max_size), n_baskets)
 
 
-def _mine_trees(baskets: DataFrame, n_baskets: int, count: int) -> DataFrame:
+def _mine_trees(baskets: DataFrame, count: int) -> DataFrame:
+    # MLlib evaluates its input more than once.
+    baskets, n_baskets = materialize_counted(baskets)
     n_tasks = max(baskets.sparkSession.sparkContext.defaultParallelism, n_baskets // BASKETS_PER_TREE_TASK)
     model = FPGrowth(minSupport=support_for_count(count, n_baskets), numPartitions=n_tasks).fit(baskets)
-    return materialize(model.freqItemsets.select(F.sort_array("items").alias("items"), "freq"))
+    found = model.freqItemsets.where(F.col("freq") >= count)
+    return materialize(found.select(F.sort_array("items").alias("items"), "freq"))
 
 
 def _mine_levels(baskets: DataFrame, count: int, max_size: int | None) -> DataFrame:

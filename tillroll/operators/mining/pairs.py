@@ -9,12 +9,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.cooccurrence import Cooccurrence, both_ways
+from tillroll.operators.cooccurrence import Cooccurrence, both_ways, count_pairs
 from tillroll.operators.joins import as_lookup, broadcast_if_small
 from tillroll.operators.mining.rules import match_baskets
 from tillroll.sources.scratch import materialize
 from tillroll.validation import require_share
 
+_RULE = ["antecedent", "consequent"]
+
 
 def top_companions(lines: DataFrame, k: int = 5) -> DataFrame:
     """Each product's `k` most frequent companions on a receipt, with no support threshold at all."""
@@ -63,60 +65,47 @@ def pair_rules_by_store(
     """
     require_share("min_support", min_support)
     require_share("min_confidence", min_confidence)
-    held = materialize(
-        lines.where("store_id IS NOT NULL AND receipt_id IS NOT NULL")
-        .select("store_id", "receipt_id", "product_id")
-        .distinct()
-    )
-    needed = F.greatest(F.count_distinct("receipt_id") * F.lit(Decimal(str(min_support))), F.lit(min_baskets))
-    frequent = broadcast_if_small(
-        materialize(
-            held.groupBy("store_id", "product_id")
-            .agg(F.count("*").alias("n_holding"))
-            .join(as_lookup(held.groupBy("store_id").agg(F.ceil(needed).cast("bigint").alias("needed"))), "store_id")
-            .where("n_holding >= needed")
-        )
-    )
-    baskets = materialize(
+    lines = lines.select("store_id", "receipt_id", "product_id").dropna()
+    held = materialize(lines.distinct())
+    by_support = F.ceil(F.count_distinct("receipt_id") * F.lit(Decimal(str(min_support))))
+    thresholds = lines.groupBy("store_id").agg(F.greatest(by_support, F.lit(min_baskets)).alias("needed"))
+    holding = held.groupBy("store_id", "product_id").agg(F.count("*").alias("n_holding"))
+    frequent = materialize(holding.join(as_lookup(thresholds), "store_id").where("n_holding >= needed"))
+    frequent = broadcast_if_small(frequent)
+
+    baskets = materialize(_store_baskets(held, frequent))
+    rules = materialize(_store_rules(baskets, frequent, min_confidence))
+    return rules.join(_chain_confidences(baskets, rules), _RULE).select(*rules.columns, "chain_confidence")
+
+
+def _store_baskets(held: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each basket's `items` that are frequent in some store, and those of them that are `frequent_here`."""
+    return (
         held.join(frequent.select("product_id"), "product_id", "left_semi")
         .join(frequent, ["store_id", "product_id"], "left")
         .groupBy("store_id", "receipt_id")
         .agg(
             F.collect_list("product_id").alias("items"),
-            F.expr("sort_array(collect_list(product_id) FILTER (WHERE needed IS NOT NULL))").alias("frequent_here"),
+            F.sort_array(F.collect_list(F.when(F.isnotnull("needed"), F.col("product_id")))).alias("frequent_here"),
         )
         .drop("receipt_id")
     )
-    rules = materialize(_store_rules(baskets, frequent, min_confidence))
-    return rules.join(_chain_confidences(baskets, rules), ["antecedent", "consequent"]).select(
-        "store_id", "antecedent", "consequent", "n_together", "confidence", "chain_confidence"
-    )
 
 
 def _store_rules(baskets: DataFrame, frequent: DataFrame, min_confidence: float) -> DataFrame:
-    pairs = (
-        baskets.select("store_id", "frequent_here", F.posexplode("frequent_here").alias("index", "antecedent"))
-        .withColumn("consequent", F.explode(F.expr("slice(frequent_here, index + 2, size(frequent_here))")))
-        .groupBy("store_id", "antecedent", "consequent")
-        .agg(F.count("*").alias("n_together"))
-    )
+    pairs = count_pairs(baskets, "frequent_here", by=["store_id"]).toDF("store_id", *_RULE, "n_together")
     return (
-        both_ways(pairs, "antecedent", "consequent")
+        both_ways(pairs, *_RULE)
         .join(frequent.withColumnRenamed("product_id", "antecedent"), ["store_id", "antecedent"])
         .withColumn("confidence", F.col("n_together") / F.col("n_holding"))
         .where((F.col("n_together") >= F.col("needed")) & (F.col("confidence") >= min_confidence))
+        .select(*pairs.columns, "confidence")
     )
 
 
 def _chain_confidences(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """The confidence of each distinct rule over the baskets of all stores."""
-    distinct_rules = rules.select("antecedent", "consequent").distinct()
-    n_both = (
-        match_baskets(baskets.select("items"), distinct_rules.withColumn("pair", F.expr("sort_array(array(antecedent, consequent))")), "pair")
-        .groupBy("antecedent", "consequent")
-        .agg(F.count("*").alias("n_both"))
-    )
+    wanted = rules.select(_RULE).distinct().withColumn("pair", F.sort_array(F.array(_RULE)))
+    n_both = match_baskets(baskets.select("items"), wanted, "pair").groupBy(_RULE).agg(F.count("*").alias("n_both"))
     n_holding = baskets.select(F.explode("items").alias("antecedent")).groupBy("antecedent").count()
-    return n_both.join(n_holding, "antecedent").selectExpr(
-        "antecedent", "consequent", "n_both / count AS chain_confidence"
-    )
+    return n_both.join(n_holding, "antecedent").selectExpr(*_RULE, "n_both / count AS chain_confidence")

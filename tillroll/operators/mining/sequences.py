@@ -10,6 +10,7 @@ from tillroll.operators.baskets import basket_lines
 from tillroll.operators.joins import use_all_cores
 from tillroll.operators.mining.itemsets import mine_lines
 from tillroll.operators.mining.support import blank_rare_items, min_count, support_for_count
+from tillroll.sources.scratch import materialize
 from tillroll.validation import require_positive, require_share
 
 
@@ -32,10 +33,12 @@ def sequential_patterns(
     n_lines, n_sequences = events.agg(F.count("*"), F.count_distinct("key")).first()
     count = min_count(min_support, n_sequences)
     filled_steps = F.collect_list(F.when(F.size("items") > 0, F.struct("time", "items")))
-    sequences = (
+    # MLlib evaluates its input more than once.
+    sequences = materialize(
         _steps(events, n_lines, count)
         .groupBy("key")
         .agg(F.sort_array(filled_steps).getField("items").alias("sequence"))
+        .drop("key")
     )
     miner = PrefixSpan(minSupport=support_for_count(count, n_sequences), maxPatternLength=max_items)
     return miner.findFrequentSequentialPatterns(sequences).selectExpr(

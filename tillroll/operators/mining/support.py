@@ -19,8 +19,8 @@ def min_count(support: float, n_baskets: int) -> int:
 
 
 def support_for_count(count: int, n_baskets: int) -> float:
-    """A share that MLlib's own rounding turns into exactly `count`."""
-    return (count - 0.5) / max(n_baskets, 1)
+    """A share that MLlib's own rounding turns into exactly `count`, or 1 if there are fewer baskets."""
+    return min(1.0, (count - 0.5) / max(n_baskets, 1))
 
 
 def blank_rare_items(lines: DataFrame, n_lines: int, count: int) -> DataFrame:

@@ -77,24 +77,18 @@ def backtest(lines: DataFrame, keys: Sequence[str], day: Column, amount: str, ho
 
 
 def _fit_series(training: DataFrame, keys: Sequence[str], past_factors: np.ndarray, horizon: int) -> DataFrame:
-    """Each series' `level`, its exponentially weighted amount per unit of calendar factor, and baselines.
-
-    The window runs over one series' daily sums, so the calendar bounds its size.
-    """
+    """Each series' `level`, its exponentially weighted amount per unit of calendar factor, and baselines."""
     decay = 0.5 ** (1 / HALF_LIFE_DAYS)
     # exposure[n] is the weighted sum of the factors of the last n + 1 training days.
     exposure = np.cumsum(past_factors[::-1] * decay ** np.arange(1, len(past_factors) + 1))
-    n_days = F.least(F.greatest(-F.min("offset"), F.lit(horizon)), F.lit(len(exposure)))
+    # A series counts from its first sale, but a few days of history are too little to go by.
+    n_days = F.least(F.greatest(-F.min("offset"), F.lit(HALF_LIFE_DAYS)), F.lit(len(exposure)))
 
     value, offset = F.col("value"), F.col("offset")
-    by_size = Window.partitionBy(*keys).orderBy(F.abs(value).desc())
-    runner_up = F.nth_value(F.abs(value), 2).over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    typical = training.select(F.percentile_approx(F.abs(value), 0.9)).scalar()
-    capped = F.signum(value) * F.least(F.abs(value), F.greatest("runner_up", typical) * SPIKE_FACTOR)
-    level = F.try_divide(F.sum(F.col("capped") * F.pow(F.lit(decay), -offset)), array_literal(exposure.tolist(), "double")[n_days - 1])
+    weighted_sum = F.sum(F.col("capped") * F.pow(F.lit(decay), -offset))
+    level = F.try_divide(weighted_sum, array_literal(exposure.tolist(), "double")[n_days - 1])
     return (
-        training.withColumn("runner_up", runner_up)
-        .withColumn("capped", capped)
+        _with_spikes_capped(training, keys)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_days"),
@@ -106,9 +100,24 @@ def _fit_series(training: DataFrame, keys: Sequence[str], past_factors: np.ndarr
     )
 
 
+def _with_spikes_capped(training: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `capped`, the value without one-off spikes such as a keying error or a load sent many times.
+
+    The window runs over one series' daily sums, so the calendar bounds its size.
+    """
+    size = F.abs("value")
+    by_size = Window.partitionBy(*keys).orderBy(size.desc(), "offset")
+    runner_up = F.nth_value(size, 2).over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    # Powers of two are few, so their exact percentile is cheap.
+    large_day = training.select(F.pow(F.lit(2), F.percentile(F.floor(F.log2(size)), 0.9))).scalar()
+    limit = F.greatest("runner_up", large_day) * SPIKE_FACTOR
+    return training.withColumn("runner_up", runner_up).withColumn("capped", F.signum("value") * F.least(size, limit))
+
+
 def _calendar(training: DataFrame, start: dt.date, horizon: int) -> tuple[np.ndarray, np.ndarray]:
     """Calendar factors of the training days and of the held-out days, from at most three years of totals."""
-    totals = dict(training.where(F.col("offset") >= -7 * MAX_CALENDAR_WEEKS).groupBy("offset").sum("value").collect())
+    recent = training.where(F.col("offset") >= -7 * MAX_CALENDAR_WEEKS)
+    totals = dict(recent.groupBy("offset").agg(F.sum("amount").cast("double")).collect())
     n_days = -min(totals, default=-1)
     history = np.array([max(totals.get(offset, 0.0), 0.0) for offset in range(-n_days, 0)])
     days = [start + dt.timedelta(days=offset) for offset in range(-n_days, horizon)]

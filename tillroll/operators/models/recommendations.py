@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.products import product_family
-from tillroll.operators.joins import as_lookup, broadcast_if_small, use_all_cores
+from tillroll.operators.joins import broadcast_if_small, use_all_cores
 from tillroll.operators.ranking import running_sums, top_per_group
 from tillroll.sources.scratch import materialize, materialize_measured
 
 # Longer than any family name, so it can't be mistaken for one.
 WHOLE_ASSORTMENT = "(all)"
+# Purchases are weighed in whole millionths, so that sums and ranks don't depend on the order of rows.
+WEIGHT_SCALE = 1_000_000
 
 
 def purchase_counts(lines: DataFrame) -> DataFrame:
@@ -36,9 +38,13 @@ def recommend(purchases: DataFrame, k: int = 10, smoothing: float = 5.0) -> Data
     Repeat purchases weigh in logarithmically. `smoothing` is how many purchases the common taste is
     worth beside the customer's own.
     """
-    weighted = purchases.select(
-        "customer_id", "product_id", product_family(F.col("product_id")).alias("family"), F.expr("1 + ln(n_lines) AS weight")
+    weighted = purchases.withColumns(
+        {
+            "family": product_family(F.col("product_id")),
+            "weight": F.round((1 + F.ln("n_lines")) * WEIGHT_SCALE).cast("bigint"),
+        }
     )
+    prior = smoothing * WEIGHT_SCALE
     on_shelves = weighted.withColumn("shelf", F.explode(F.array("family", F.lit(WHOLE_ASSORTMENT))))
     shelves, total_weight = _rank_shelves(on_shelves)
     tastes = on_shelves.groupBy("customer_id", "shelf").agg(
@@ -46,17 +52,17 @@ def recommend(purchases: DataFrame, k: int = 10, smoothing: float = 5.0) -> Data
     )
     # On the whole-assortment shelf a product is scored as if its family were new to the customer. If it
     # is not, the product also stands on its family's shelf with its true, higher score.
-    appeal = (F.col("own_weight") / F.col("shelf_weight") + smoothing / total_weight) * F.col("weight")
+    appeal = (F.col("own_weight") / F.col("shelf_weight") + prior / total_weight) * F.col("weight")
     best = _best_unbought(_offers(tastes, shelves, k).withColumn("score", appeal), purchases, k)
-    customers = weighted.groupBy("customer_id").agg((F.sum("weight") + smoothing).alias("all_appeal"))
-    return best.join(as_lookup(customers), "customer_id").selectExpr(
+    customers = weighted.groupBy("customer_id").agg((F.sum("weight") + prior).alias("all_appeal"))
+    return best.join(customers, "customer_id").selectExpr(
         "customer_id", "position", "product_id", "score / all_appeal AS score"
     )
 
 
 def recommend_best_sellers(purchases: DataFrame, k: int = 10) -> DataFrame:
     """The baseline: each customer's `k` unbought products with the most customers."""
-    on_shelf = purchases.withColumns({"shelf": F.lit(WHOLE_ASSORTMENT), "weight": F.lit(1.0)})
+    on_shelf = purchases.withColumns({"shelf": F.lit(WHOLE_ASSORTMENT), "weight": F.lit(1)})
     shelves, _ = _rank_shelves(on_shelf)
     readers = on_shelf.groupBy("customer_id", "shelf").agg(F.count("*").alias("n_bought"))
     return _best_unbought(_offers(readers, shelves, k).withColumnRenamed("weight", "score"), purchases, k)
@@ -74,15 +80,15 @@ def count_hits(later_lines: DataFrame, **recommendations: DataFrame) -> DataFram
     return reduce(DataFrame.unionByName, scores)
 
 
-def _rank_shelves(on_shelves: DataFrame) -> tuple[DataFrame, float]:
+def _rank_shelves(on_shelves: DataFrame) -> tuple[DataFrame, int]:
     """Each product's `place` and `weight` on each shelf, and the weight of the whole assortment."""
-    products = on_shelves.groupBy("shelf", "product_id").agg(F.round(F.sum("weight"), 6).alias("weight"))
+    products = on_shelves.groupBy("shelf", "product_id").agg(F.sum("weight").alias("weight"))
     ranked = running_sums(products, ["shelf"], [F.desc("weight"), "product_id"], place=F.lit(1), upto=F.col("weight"))
     shelves, measured = materialize_measured(
         ranked.selectExpr("shelf", "place", "product_id", "weight", "upto_total AS shelf_weight"),
         total=F.max("shelf_weight"),
     )
-    return shelves, measured["total"] or 1.0
+    return shelves, measured["total"] or 1
 
 
 def _offers(readers: DataFrame, shelves: DataFrame, k: int) -> DataFrame:

@@ -46,10 +46,8 @@ def segment_baskets(lines: DataFrame, k: int = 8, seed: int = 1) -> Segments:
         array_literal(families, "string"), lambda family: F.coalesce(F.map_from_entries("mix")[family], F.lit(0.0))
     )
     assigned = _cluster(mixes.withColumn("shares", shares), min(k, n_mixes), seed)
-    return Segments(
-        baskets=baskets.join(broadcast_if_small(assigned), "mix").select("receipt_id", "n_products", "segment", "distance"),
-        profiles=_mean_profiles(assigned),
-    )
+    placed = baskets.join(broadcast_if_small(assigned), "mix").select("receipt_id", "n_products", "segment", "distance")
+    return Segments(placed, _mean_profiles(assigned))
 
 
 def _family_mixes(lines: DataFrame) -> DataFrame:
@@ -64,7 +62,9 @@ def _family_mixes(lines: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("family", "n"))).alias("counts"),
         )
         .selectExpr(
-            "receipt_id", "n_products", "transform(counts, c -> struct(c.family AS family, c.n / n_products AS share)) AS mix"
+            "receipt_id",
+            "n_products",
+            "transform(counts, c -> struct(c.family AS family, c.n / n_products AS share)) AS mix",
         )
     )
 
@@ -78,10 +78,8 @@ def _cluster(mixes: DataFrame, k: int, seed: int) -> DataFrame:
         return mixes.selectExpr("mix", "n_baskets", "0 AS segment", "0D AS distance")
     points = mixes.withColumns({"features": array_to_vector(F.col("shares")), "weight": F.expr("double(n_baskets)")})
     for attempt in range(MAX_ATTEMPTS):
-        kmeans = KMeans(
-            k=k, seed=seed + attempt, initSteps=2 + attempt, maxIter=MAX_ITERATIONS, weightCol="weight", predictionCol="segment"
-        )
-        labelled = kmeans.fit(points).transform(points)
+        kmeans = KMeans(k=k, seed=seed + attempt, initSteps=2 + attempt, maxIter=MAX_ITERATIONS, weightCol="weight")
+        labelled = kmeans.fit(points).transform(points).withColumnRenamed("prediction", "segment")
         means = dict(labelled.groupBy("segment").agg(Summarizer.mean(F.col("features"), F.col("weight"))).collect())
         if len(means) < k:
             continue

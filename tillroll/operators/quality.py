@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import is_plain_decimal
 from tillroll.functions.dates import day_of, dotted_day, parse_day
-from tillroll.functions.records import field_value, header_names, is_data_record, is_valid_record, split_fields
+from tillroll.functions.records import field_value, is_data_record, is_valid_record, named_field, split_fields
 from tillroll.operators.cleaning import clean
 from tillroll.operators.joins import use_all_cores
 from tillroll.schemas import STORE_EXPORT
@@ -17,38 +18,23 @@ from tillroll.schemas import STORE_EXPORT
 SKIPPED, GOOD = "skipped", "good"
 
 
-def judge_store_records(records: DataFrame) -> DataFrame:
+def classify_store_records(records: DataFrame) -> DataFrame:
     """Raw store records with a `verdict`: `skipped`, `good`, or the first fault that applies.
 
     The faults are `quoting`, `field_count`, `missing_key` (no receipt or product), `date` and `amount`.
     """
-    header = F.col("header_text")
-    text, names, fields = F.col("_text"), F.col("_names"), F.col("_fields")
-
-    def field(name: str) -> Column:
-        return field_value(F.get(fields, (F.array_position(names, name) - 1).cast("int")))
-
-    receipt, product, day, quantity, price = checked = (
-        "Beleg",
-        "Produkt",
-        "Lieferdatum",
-        "Liefermenge",
-        "VerkaufspreisInkl",
-    )
+    text, fields, header_fields = F.col("_text"), F.col("_fields"), F.col("_header_fields")
+    texts = {column.name: named_field(fields, header_fields, name) for name, column in STORE_EXPORT.fields.items()}
     verdict = (
-        F.when(~is_data_record(text, header), SKIPPED)
+        F.when(~is_data_record(text, F.col("header_text")), SKIPPED)
         .when(~is_valid_record(text), "quoting")
-        .when(F.size(fields) != F.size(names), "field_count")
-        .when((F.col(receipt) == "") | (F.col(product) == ""), "missing_key")
-        .when(parse_day(F.col(day)).isNull(), "date")
-        .when(~(is_plain_decimal(F.col(quantity)) & is_plain_decimal(F.col(price))), "amount")
+        .when(F.size(fields) != F.size(header_fields), "field_count")
+        .when(F.expr("receipt_id = '' OR product_id = ''"), "missing_key")
+        .when(parse_day(F.col("delivery_date")).isNull(), "date")
+        .when(~(is_plain_decimal(F.col("quantity")) & is_plain_decimal(F.col("gross_price"))), "amount")
         .otherwise(GOOD)
     )
-    return (
-        _split_store_records(records)
-        .withColumns({name: field(name) for name in checked})
-        .select(*records.columns, verdict.alias("verdict"))
-    )
+    return _split_store_records(records).withColumns(texts).select(*records.columns, verdict.alias("verdict"))
 
 
 def profile_store_records(records: DataFrame) -> DataFrame:
@@ -68,9 +54,9 @@ def profile_store_records(records: DataFrame) -> DataFrame:
     return (
         _split_store_records(records)
         .where(is_data_record(F.col("_text"), F.col("header_text")))
-        .select("shard", "_fields", F.posexplode("_names").alias("index", "column_name"))
+        .select("shard", "_fields", F.posexplode("_header_fields").alias("index", "heading"))
         .withColumn("value", field_value(F.get("_fields", "index")))
-        .groupBy("shard", (F.col("index") + 1).alias("position"), "column_name")
+        .groupBy("shard", (F.col("index") + 1).alias("position"), field_value(F.col("heading")).alias("column_name"))
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(value == "").alias("n_empty"),
@@ -131,6 +117,27 @@ def row_counts(**subjects: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def describe_tables(**subjects: DataFrame) -> DataFrame:
+    """One row per column of each named table: its position, type and nulls, and the table's row count."""
+
+    def describe(subject: str, table: DataFrame) -> DataFrame:
+        columns = [
+            F.struct(F.lit(name).alias("name"), F.lit(data_type).alias("type"), F.count(table[name]).alias("n"))
+            for name, data_type in table.dtypes
+        ]
+        counted = table.agg(F.count("*").alias("n_rows"), F.array(*columns).alias("columns"))
+        return counted.select(F.lit(subject).alias("subject"), "n_rows", F.posexplode("columns"))
+
+    return reduce(DataFrame.unionByName, starmap(describe, subjects.items())).selectExpr(
+        "subject",
+        "pos + 1 AS position",
+        "col.name AS column_name",
+        "col.type AS data_type",
+        "n_rows",
+        "n_rows - col.n AS n_nulls",
+    )
+
+
 def control_counts(store_lines: DataFrame, web_lines: DataFrame, web_baskets: DataFrame) -> DataFrame:
     """The counts to look at after a load: lines before and after cleaning, report sizes and baskets."""
     return row_counts(
@@ -147,5 +154,5 @@ def _split_store_records(records: DataFrame) -> DataFrame:
     return (
         use_all_cores(records)
         .withColumn("_text", F.decode("record_bytes", STORE_EXPORT.encoding))
-        .withColumns({"_names": header_names(F.col("header_text")), "_fields": split_fields(F.col("_text"))})
+        .withColumns({"_header_fields": split_fields(F.col("header_text")), "_fields": split_fields(F.col("_text"))})
     )

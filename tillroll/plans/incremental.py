@@ -124,12 +124,10 @@ SELECT line_id, coalesce(prediction, []) AS prediction FROM web_baskets LEFT JOI
 
 def stream_channel_same_day_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of store and web lines with the same product and day, matched as they arrive."""
-    store_feed = replay(
-        store_lines(spark, data_dir).select(
-            "receipt_id", "product_id", "supplier_product_id", "delivery_date", "quantity", "gross_price"
-        )
-    )
-    web_feed = replay(web_lines(spark, data_dir).select("order_id", "product_id", "order_date", "quantity", "unit_price"))
+    store_columns = ["receipt_id", "product_id", "supplier_product_id", "delivery_date", "quantity", "gross_price"]
+    web_columns = ["order_id", "product_id", "order_date", "quantity", "unit_price"]
+    store_feed = replay(store_lines(spark, data_dir).select(store_columns))
+    web_feed = replay(web_lines(spark, data_dir).select(web_columns))
     return channels.match_same_day(Warehouse.temporary(spark), store_feed, web_feed)
 
 

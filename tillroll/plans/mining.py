@@ -91,8 +91,8 @@ def list_basket_rules(
     """
     require_share("confidence", confidence)
     mined = itemsets.mine_lines(basket_lines(cleaned_lines(spark, data_dir), item=items_col), support)
-    meets_defaults = rules.meets_thresholds(mined, NETWORK_SUPPORT, NETWORK_CONFIDENCE)
-    return rules.association_rules(mined, confidence).select(*rules.RULE_COLUMNS, meets_defaults.alias("meets_defaults"))
+    meets_defaults = rules.meets_thresholds(mined, NETWORK_SUPPORT, NETWORK_CONFIDENCE).alias("meets_defaults")
+    return rules.association_rules(mined, confidence).select(*rules.RULE_COLUMNS, meets_defaults)
 
 
 LIST_BASKET_RULES_SQL = f"""

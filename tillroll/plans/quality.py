@@ -8,6 +8,7 @@ from tillroll.jobs.store_sales import quarantine_faulty_records
 from tillroll.operators import cleaning, quality
 from tillroll.plans import sql_parts as sql
 from tillroll.plans.inputs import store_lines, web_lines
+from tillroll.schemas import TABLES
 from tillroll.sources.dataset import read_table
 from tillroll.sources.warehouse import Warehouse
 
@@ -120,6 +121,22 @@ UNION ALL SELECT 'web_days', count(*) FROM (SELECT DISTINCT sale_day FROM web)
 UNION ALL SELECT 'web_baskets', count(*) FROM web_baskets"""
 
 
+def sales_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns, types, row counts and nulls of the loaded store and web tables."""
+    return quality.describe_tables(store_lines=store_lines(spark, data_dir), web_lines=web_lines(spark, data_dir))
+
+
+SALES_TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{subject}' AS subject, {position} AS "position", '{column.name}' AS column_name,
+       '{column.dataType.simpleString()}' AS data_type, count(*) AS n_rows,
+       count(*) FILTER ({column.name} IS NULL) AS n_nulls
+FROM {table}"""
+    for subject, table in (("store_lines", "store_trx"), ("web_lines", "web_trx"))
+    for position, column in enumerate(TABLES[table], start=1)
+)
+
+
 def store_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated, incomplete and late lines in each shard's monthly loads."""
     return quality.load_quality(store_lines(spark, data_dir))

@@ -89,7 +89,8 @@ class ExportFormat:
     name: str
     encoding: str
     fields: Mapping[str, StructField]
-    captured: StructType | None = None
+    captured: StructType
+    is_sharded: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -111,7 +112,8 @@ STORE_EXPORT = ExportFormat(
         "Liefermenge": StructField("quantity", QUANTITY),
         "VerkaufspreisInkl": StructField("gross_price", MONEY),
     },
-    STORE_RECORDS,
+    captured=STORE_RECORDS,
+    is_sharded=True,
 )
 
 # Header names as the web shop writes them.
@@ -127,12 +129,5 @@ WEB_EXPORT = ExportFormat(
         "ProduktUmsatz": StructField("line_revenue", MONEY),
         "Liefermethode": StructField("delivery_method", TEXT),
     },
-    WEB_RECORDS,
-)
-
-# Header names of the list of units of measure.
-UNIT_FACTOR_EXPORT = ExportFormat(
-    "unit_factors",
-    "UTF-8",
-    {"Mengeneinheit": StructField("unit", TEXT), "Factor": StructField("factor", IntegerType())},
+    captured=WEB_RECORDS,
 )

@@ -10,20 +10,23 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, StructField, StructType
 
 from tillroll.functions.amounts import parse_amount
 from tillroll.functions.dates import parse_day
-from tillroll.schemas import TEXT, UNIT_FACTOR_EXPORT, ExportFormat
+from tillroll.functions.literals import array_literal
+from tillroll.schemas import TEXT, UNIT_FACTORS, ExportFormat
 from tillroll.sources import files
 from tillroll.sources.dataset import literal_table
 from tillroll.sources.exports import RFC_4180
 
+LAYOUT = "layout"
+
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MISSHAPEN = "_misshapen_record"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class CsvSource:
     """A file, or a folder of files with the same header, that belongs to one shard of an export.
 
@@ -47,8 +50,8 @@ class HeaderGap:
 def find_sources(spark: SparkSession, location: str, record_end: str | None = None) -> list[CsvSource]:
     """The sources of an export that is one file, or a folder with a file or a folder per shard.
 
-    A shard is named after its file (`A-F.csv`) or folder (`A-F`, `shard=A-F`). A shard whose files
-    have different headers keeps them in one subfolder per header.
+    A shard is named after its file (`A-F.csv`) or folder (`A-F`, `shard=A-F`). Its folder holds either
+    files with the same header, or one subfolder `layout=...` of such files per header.
     """
     sources = []
     for entry in files.list_entries(spark, location):
@@ -56,9 +59,9 @@ def find_sources(spark: SparkSession, location: str, record_end: str | None = No
             sources.append(CsvSource(entry.name.partition(".")[0], entry.path, record_end))
             continue
         shard = unquote(entry.name.removeprefix("shard=")).replace(_EMPTY_PARTITION, "")
-        layouts = [child for child in files.list_entries(spark, entry.path) if child.is_folder]
+        layouts = files.list_entries(spark, entry.path, prefix=f"{LAYOUT}=")
         sources += [CsvSource(shard, layout.path, record_end) for layout in layouts or [entry]]
-    return sources
+    return sorted(sources)
 
 
 def read_export(
@@ -71,23 +74,40 @@ def read_export(
     fields become null and surplus fields are ignored. Nothing is inferred, so codes keep their leading
     zeros and the files are read only once. Large files are split among tasks.
     """
-    parts = [literal_table(spark, [], StructType([StructField("shard", TEXT), *export.schema]))]
-    gaps = []
+    parts, gaps = [], []
     for source in sources:
         header = _read_header(spark, source, export.encoding)
         if missing := tuple(name for name in export.fields if name not in header):
             gaps.append(HeaderGap(source.shard, source.path, missing))
         if header:
-            parts.append(_read_source(spark, source, header, export))
-    return reduce(DataFrame.unionByName, parts), gaps
+            parts.append(_read_texts(spark, source, header, export))
+    if not parts:
+        return literal_table(spark, [], StructType([StructField("shard", TEXT), *export.schema])), gaps
+    return reduce(DataFrame.unionByName, parts).select("shard", *map(_typed, export.schema)), gaps
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    *,
+    infer_types: bool = False,
+    encoding: str = "UTF-8",
+    record_end: str | None = None,
+) -> DataFrame:
+    """Any CSV file or folder with a header. Fields may span lines.
+
+    Without a `schema`, the header names the columns and all are text, which keeps the leading zeros of
+    codes. `infer_types` guesses the types instead, at the cost of a second pass over the files.
+    """
+    return spark.read.options(**RFC_4180, header=True, multiLine=True).csv(
+        path, schema=schema, inferSchema=infer_types, encoding=encoding, lineSep=record_end
+    )
 
 
 def read_unit_factors(spark: SparkSession, path: str) -> DataFrame:
-    """The pack multiple (`factor`) of each unit label (`unit`), from a CSV file with a header."""
-    factors, gaps = read_export(spark, [CsvSource("", path)], UNIT_FACTOR_EXPORT)
-    if gaps:
-        raise ValueError(f"the header of {path} lacks {', '.join(gaps[0].missing)}")
-    return factors.drop("shard")
+    """A CSV file with a header and two columns: a `unit` label and its pack multiple, `factor`."""
+    return read_csv(spark, path, UNIT_FACTORS)
 
 
 def _read_header(spark: SparkSession, source: CsvSource, encoding: str) -> list[str]:
@@ -96,33 +116,30 @@ def _read_header(spark: SparkSession, source: CsvSource, encoding: str) -> list[
     return next(csv.reader([first[0].decode(encoding)])) if first else []
 
 
-def _read_source(spark: SparkSession, source: CsvSource, header: list[str], export: ExportFormat) -> DataFrame:
+def _read_texts(spark: SparkSession, source: CsvSource, header: list[str], export: ExportFormat) -> DataFrame:
+    """The data records of one source in the export's columns, all still text."""
     places = [f"field_{place}" for place in range(len(header))]
     # Given the header's own names, Spark verifies that every file of the source starts with them.
     has_usable_names = len({name.lower() for name in header if name}) == len(header)
     names = header if has_usable_names else places
     records = (
-        spark.read.options(**RFC_4180, header=True, encoding=export.encoding)
+        spark.read.options(**RFC_4180, header=True, encoding=export.encoding, columnNameOfCorruptRecord=_MISSHAPEN)
         .schema(StructType([StructField(name, TEXT) for name in (*names, _MISSHAPEN)]))
-        .csv(
-            source.path,
-            lineSep=source.record_end,
-            enforceSchema=not has_usable_names,
-            columnNameOfCorruptRecord=_MISSHAPEN,
-        )
+        .csv(source.path, lineSep=source.record_end, enforceSchema=not has_usable_names)
         .toDF(*places, _MISSHAPEN)
     )
-    repeats_header = F.array(*places).eqNullSafe(F.lit(header)) & F.isnull(_MISSHAPEN)
+    repeats_header = (F.array(*places) == array_literal(header, "string")) & F.isnull(_MISSHAPEN)
     columns = [
-        _typed(F.col(places[header.index(name)]) if name in header else F.lit(None).cast(TEXT), field)
-        for name, field in export.fields.items()
+        f"{places[header.index(name)] if name in header else 'string(NULL)'} AS {column.name}"
+        for name, column in export.fields.items()
     ]
-    return records.where(~repeats_header).select(F.lit(source.shard), *columns).toDF("shard", *export.schema.names)
+    return records.where(~repeats_header).selectExpr(*columns).withColumn("shard", F.lit(source.shard))
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    if isinstance(field.dataType, DateType):
-        return parse_day(text)
-    if isinstance(field.dataType, NumericType):
-        return parse_amount(text, field.dataType)
+def _typed(column: StructField) -> Column:
+    text = F.col(column.name)
+    if isinstance(column.dataType, DateType):
+        return parse_day(text).alias(column.name)
+    if isinstance(column.dataType, DecimalType):
+        return parse_amount(text, column.dataType).alias(column.name)
     return text

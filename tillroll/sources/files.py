@@ -22,24 +22,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
-    return file_system.isDirectory(location)
-
-
-def list_entries(spark: SparkSession, path: str) -> list[Entry]:
-    """What a folder holds, by name, without the hidden entries that Spark's readers skip too.
+def list_entries(spark: SparkSession, path: str, prefix: str = "") -> list[Entry]:
+    """What a folder holds under names with that prefix, without the hidden entries that Spark skips too.
 
     A file lists as itself.
     """
     file_system, location = _resolve(spark, path)
-    entries = []
-    for status in file_system.listStatus(location):
-        entry_path = status.getPath().toString()
-        name = entry_path.rpartition("/")[2]
-        if not name.startswith(("_", ".")):
-            entries.append(Entry(name, entry_path, status.isDirectory()))
-    return sorted(entries, key=lambda entry: entry.name)
+    wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{prefix or '[^_.]'}*")
+    found = [(status.getPath(), status.isDirectory()) for status in file_system.listStatus(location, wanted)]
+    return [Entry(child.getName(), child.toString(), is_folder) for child, is_folder in found]
 
 
 def touch(spark: SparkSession, path: str) -> None:

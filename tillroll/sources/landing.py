@@ -6,31 +6,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.errors import DataCheckError
-from tillroll.sources.csv_ingest import CsvSource, find_sources
+from tillroll.schemas import ExportFormat
+from tillroll.sources.csv_ingest import LAYOUT, CsvSource, find_sources
 
 # Record ends, in order of preference. The later ones serve records that hold line breaks.
 RECORD_ENDS = ("\n", "\r\n", "\x1e\n", "\x1d\n", "\x1c\n")
-RECORDS_PER_FILE = 1_000_000
+RECORDS_PER_PIECE = 100_000
 
 
-def land_csv(records: DataFrame, record: str, encoding: str, folder: str) -> list[CsvSource]:
-    """Write raw records as CSV files below `folder`, replacing an earlier landing.
+def land_csv(records: DataFrame, export: ExportFormat, folder: str) -> list[CsvSource]:
+    """Write the captured records of an export as CSV files below `folder`, replacing an earlier landing.
 
-    `records` has the columns `line_id`, `header_text`, `record` (bytes or text) and optionally `shard`.
     Each shard gets a folder, and in it one per header, whose files all start with that header. The
-    records keep their bytes. A large shard is spread over many files and tasks.
+    records keep their bytes. A large shard is cut into pieces, which spreads it over tasks and files.
     """
+    record = export.captured.names[-1]
     n_records, record_end = _count_and_record_end(records, record)
-    raw = _quoted_if_blank(F.col(record).cast("string")).cast("binary")
-    n_pieces = n_records // RECORDS_PER_FILE + 1
-    folders = [*({"shard"} & set(records.columns)), "layout"]
-    pieces = records.withColumns(
-        {"layout": F.xxhash64("header_text"), "piece": F.pmod(F.xxhash64("line_id"), F.lit(n_pieces))}
-    )
+    folders = ["shard", LAYOUT] if export.is_sharded else [LAYOUT]
+    piece = F.pmod(F.xxhash64("line_id"), F.lit(n_records // RECORDS_PER_PIECE + 1))
+
+    text = F.col(record).cast("string")
+    line = F.when(text == "", text).otherwise(_quoted_if_blank(text)).cast("binary")
+    header = F.encode(F.concat(_quoted_if_blank(F.col("header_text")), F.lit(record_end)), export.encoding)
     opens_piece = F.row_number().over(Window.partitionBy(*folders, "piece").orderBy("line_id")) == 1
-    header = F.encode(F.concat("header_text", F.lit(record_end)), encoding)
     (
-        pieces.withColumn("value", F.when(opens_piece, F.concat(header, raw)).otherwise(raw).cast("string"))
+        records.withColumns({LAYOUT: F.xxhash64("header_text"), "piece": piece})
+        .withColumn("value", F.when(opens_piece, F.concat(header, line)).otherwise(line).cast("string"))
         .sortWithinPartitions(*folders, "piece", "line_id")
         .select(*folders, "value")
         .write.partitionBy(*folders)
@@ -49,9 +50,9 @@ def land_text(lines: DataFrame, column: str, folder: str) -> str:
 
 
 def _quoted_if_blank(record: Column) -> Column:
-    """Spark's CSV reader takes a line of spaces for an empty one, unless it is quoted."""
+    """Spark's CSV reader skips a line with nothing but spaces, unless it is quoted."""
     quote = F.lit('"')
-    return F.when(record.rlike(r"^[\x00-\x20]+\z"), F.concat(quote, record, quote)).otherwise(record)
+    return F.when(record.rlike(r"^[\x00-\x20]*\z"), F.concat(quote, record, quote)).otherwise(record)
 
 
 def _count_and_record_end(records: DataFrame, column: str) -> tuple[int, str]:

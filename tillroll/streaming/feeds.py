@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ BatchWriter = Callable[[DataFrame, int], None]
 # A replayed batch is split into a file per core, but not into files smaller than this.
 MIN_ROWS_PER_SPLIT_FILE = 50_000
 
+_changing_partitions = Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -77,9 +80,10 @@ def process_available(warehouse: Warehouse, name: str, rows: DataFrame, write_ba
 def state_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:
     """Give the streams started in this block that many state stores, instead of one per shuffle partition."""
     setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, n_partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    with _changing_partitions:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, n_partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)

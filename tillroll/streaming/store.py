@@ -93,7 +93,7 @@ def assemble_baskets(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
         table.recover()
-        arrived = broadcast_if_small(lines.select("receipt_id"))
+        arrived = broadcast_if_small(lines.select("receipt_id").distinct())
         homes = table.read().join(arrived, "receipt_id", "left_semi").selectExpr("receipt_id", "first_batch AS home")
         changes = baskets_of(lines, batch_id).join(homes, "receipt_id", "left")
         table.merge(batch_id, changes.withColumn("first_batch", F.coalesce("home", "first_batch")).drop("home"))
