@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
+from tillroll.operators import ranking
 from tillroll.operators.cooccurrence import Cooccurrence
 
 rng = random.Random(3)
@@ -55,7 +56,9 @@ def test_top_partners(counted):
     assert_same_rows(found, best_by_brute_force(4, set()))
 
 
-def test_top_partners_look_past_any_number_of_exclusions(counted, frame):
+@pytest.mark.parametrize("pushed_limit", [ranking.MAX_PUSHED_LIMIT, 10])
+def test_top_partners_look_past_any_number_of_exclusions(counted, frame, monkeypatch, pushed_limit):
+    monkeypatch.setattr(ranking, "MAX_PUSHED_LIMIT", pushed_limit)
     excluded = {row[:2] for row in best_by_brute_force(100, set()) if row[3] <= row[0]}
     found = counted.top_partners(3, frame(excluded, "member int, partner int"))
     assert_same_rows(found.select("member", "partner", "n_shared", "position"), best_by_brute_force(3, excluded))

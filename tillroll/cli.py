@@ -10,7 +10,6 @@ from tillroll.jobs import basket_mining, store_sales, web_sales
 from tillroll.plans.index import all_queries
 from tillroll.schemas import STORE_LINES, WEB_LINES
 from tillroll.session import build_session
-from tillroll.sources.exports import export_parquet
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming import store, web
 from tillroll.streaming.feeds import Feed
@@ -42,7 +41,7 @@ def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or export all of them."""
     result = all_queries()[options.name].run(build_session(), options.data)
     if options.output:
-        export_parquet(result, options.output)
+        result.write.parquet(options.output)
     else:
         result.show(truncate=60)
 
@@ -111,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder with one <table>.parquet per input table")
-    query.add_argument("--output", help="folder to replace by the result, as Parquet")
+    query.add_argument("--output", help="new folder for the whole result, as Parquet")
 
     job("store-sales", _store_sales, "folder with one CSV file or folder per shard")
     web_job = job("web-sales", _web_sales, "CSV file or folder")

@@ -62,12 +62,11 @@ def run_store_basket_job(
     require_share("confidence", confidence)
     lines = warehouse.table(table)
     itemsets = mine_lines(basket_lines(lines), support)
-    rules = warehouse.save(association_rules(itemsets, confidence).select(*RULE_COLUMNS), "store_rules")
-    return StoreBasketTables(
-        warehouse.save(itemsets.table, "store_itemsets"),
-        rules,
-        warehouse.save(predict(item_sets(lines), rules, "receipt_id"), "store_predictions"),
+    saved_itemsets, rules = warehouse.save_all(
+        store_itemsets=itemsets.table, store_rules=association_rules(itemsets, confidence).select(*RULE_COLUMNS)
     )
+    predictions = warehouse.save(predict(item_sets(lines), rules, "receipt_id"), "store_predictions")
+    return StoreBasketTables(saved_itemsets, rules, predictions)
 
 
 def run_web_basket_job(
@@ -78,9 +77,7 @@ def run_web_basket_job(
     itemsets = mine_basket_file(warehouse, location, support)
     parts = ("antecedent", "consequent", "confidence")
     rules = association_rules(itemsets, confidence).select(*parts, rule_text(*map(F.col, parts)).alias("rule_text"))
-    return WebBasketTables(
-        itemsets.n_baskets, warehouse.save(printable(itemsets), "web_itemsets"), warehouse.save(rules, "web_rules")
-    )
+    return WebBasketTables(itemsets.n_baskets, *warehouse.save_all(web_itemsets=printable(itemsets), web_rules=rules))
 
 
 def run_rule_network_job(
@@ -97,8 +94,8 @@ def run_rule_network_job(
     check_cleaned(lines)
     mined = association_rules(mine_lines(basket_lines(lines), support), confidence)
     rules = warehouse.save(flatten_rules(mined), "network_rules")
-    edges = warehouse.save(network_edges(rules, cut), "network_edges")
-    return RuleNetworkTables(rules, edges, warehouse.save(network_nodes(edges), "network_nodes"))
+    edges = network_edges(rules, cut)
+    return RuleNetworkTables(rules, *warehouse.save_all(network_edges=edges, network_nodes=network_nodes(edges)))
 
 
 def mine_basket_file(warehouse: Warehouse, location: str, support: float = WEB_SUPPORT) -> Itemsets:

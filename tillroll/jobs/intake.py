@@ -29,14 +29,14 @@ class Intake:
     gaps: list[HeaderGap]
 
 
-def is_captured(location: str) -> bool:
+def is_parquet(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
 def take_export(warehouse: Warehouse, location: str, export: ExportFormat) -> Intake:
     """Read a CSV export, and warn of every header that lacks one of its fields."""
     spark = warehouse.spark
-    if is_captured(location):
+    if is_parquet(location):
         records = spark.read.schema(export.captured).parquet(location)
         sources = land_csv(records, export, warehouse.path(f"landing/{export.name}"))
     else:
@@ -50,7 +50,7 @@ def take_export(warehouse: Warehouse, location: str, export: ExportFormat) -> In
 def take_baskets(warehouse: Warehouse, location: str) -> DataFrame:
     """Read the `items` of each line of a basket text file."""
     spark = warehouse.spark
-    if not is_captured(location):
+    if not is_parquet(location):
         return read_baskets(spark, location)
     folder = warehouse.path("landing/web_baskets")
     line_end = land_text(spark.read.schema(BASKET_LINES).parquet(location), "line_text", folder)

@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.functions.dates import day_of
 from tillroll.operators.models import recommendations
 from tillroll.operators.models.forecasting import Backtest, backtest
@@ -37,12 +38,12 @@ def run_recommendations(warehouse: Warehouse, cleaned_lines: DataFrame, test_fro
     known = cleaned_lines.where("customer_id IS NOT NULL")
     day = day_of(known, "delivery_date")
     purchases = recommendations.purchase_counts(known.where(day < F.lit(test_from)))
-    offered = warehouse.save(recommendations.recommend(purchases, k), "recommendations")
-    hits = recommendations.count_hits(
-        known.where(day >= F.lit(test_from)),
-        model=offered,
-        best_sellers=recommendations.recommend_best_sellers(purchases, k),
+    offered, baseline = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.save(recommendations.recommend(purchases, k), "recommendations"),
+        lambda: recommendations.recommend_best_sellers(purchases, k),
     )
+    hits = recommendations.count_hits(known.where(day >= F.lit(test_from)), model=offered, best_sellers=baseline)
     _report(warehouse, hits, "recommendation_hits")
     return offered
 
@@ -50,8 +51,8 @@ def run_recommendations(warehouse: Warehouse, cleaned_lines: DataFrame, test_fro
 def run_segmentation(warehouse: Warehouse, cleaned_lines: DataFrame, k: int = 8) -> DataFrame:
     """Cluster the receipts. Saves `basket_segments` and the segments' mean `segment_profiles`."""
     segments = segment_baskets(cleaned_lines, k)
-    warehouse.save(segments.profiles, "segment_profiles")
-    return warehouse.save(segments.baskets, "basket_segments")
+    baskets, _ = warehouse.save_all(basket_segments=segments.baskets, segment_profiles=segments.profiles)
+    return baskets
 
 
 def _save_backtest(warehouse: Warehouse, tested: Backtest, name: str, day: str) -> DataFrame:

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label
 from tillroll.operators.cleaning import clean, with_day
-from tillroll.schemas import MONEY_SUM, QUANTITY_SUM
-from tillroll.sources.incremental import UpsertTable
+from tillroll.sources.incremental import UpsertTable, aggregate_by
 from tillroll.sources.warehouse import Warehouse
 
 MASTER_FIELDS = ("product_name", "supplier_product_id")
@@ -36,26 +35,19 @@ def merge_daily_sales(warehouse: Warehouse, run: int, load: DataFrame) -> DataFr
 
     Only the months that the load has lines for are rewritten, so a late line costs one more month.
     """
-    keys = ["month", "delivery_date", "product_id"]
-
-    def add_up(saved: DataFrame, changes: DataFrame) -> DataFrame:
-        return (
-            saved.unionByName(changes)
-            .groupBy(*keys)
-            .agg(
-                F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
-                F.sum("quantity").cast(QUANTITY_SUM).alias("quantity"),
-                F.sum("n_lines").alias("n_lines"),
-                F.max("last_run").alias("last_run"),
-            )
-        )
-
     totals = (
         with_day(clean(load), "delivery_date")
         .groupBy("delivery_date", "product_id")
         .agg(F.sum("gross_price").alias("revenue"), F.sum("quantity").alias("quantity"), F.count("*").alias("n_lines"))
         .withColumns({"last_run": F.lit(run), "month": month_label(F.col("delivery_date"))})
     )
+    add_up = aggregate_by(
+        ["month", "delivery_date", "product_id"],
+        revenue=F.sum("revenue"),
+        quantity=F.sum("quantity"),
+        n_lines=F.sum("n_lines"),
+        last_run=F.max("last_run"),
+    )
     table = UpsertTable(warehouse, "store_daily_sales", add_up, partition="month")
     table.merge(run, totals)
     return table.read().drop("month")
@@ -73,24 +65,18 @@ def merge_product_master(warehouse: Warehouse, run: int, load: DataFrame) -> Dat
         .agg(F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
         .withColumns({f"{field}_at": F.when(F.isnotnull(field), F.col("last_loaded_at")) for field in MASTER_FIELDS})
     )
-    table = UpsertTable(warehouse, "product_master", _keep_latest)
+    keep_latest = aggregate_by(
+        ["product_id"],
+        first_loaded_at=F.min("first_loaded_at"),
+        last_loaded_at=F.max("last_loaded_at"),
+        **{field: _latest(field) for field in MASTER_FIELDS},
+        **{f"{field}_at": F.max(f"{field}_at") for field in MASTER_FIELDS},
+    )
+    table = UpsertTable(warehouse, "product_master", keep_latest)
     table.merge(run, sightings)
     return table.read().drop(*(f"{field}_at" for field in MASTER_FIELDS))
 
 
-def _keep_latest(saved: DataFrame, sightings: DataFrame) -> DataFrame:
-    return (
-        saved.unionByName(sightings)
-        .groupBy("product_id")
-        .agg(
-            *(_latest(field).alias(field) for field in MASTER_FIELDS),
-            *(F.max(f"{field}_at").alias(f"{field}_at") for field in MASTER_FIELDS),
-            F.min("first_loaded_at").alias("first_loaded_at"),
-            F.max("last_loaded_at").alias("last_loaded_at"),
-        )
-    )
-
-
 def _latest(field: str) -> Column:
     age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") - F.col(f"{field}_at")
     return F.min_by(field, F.when(F.isnotnull(field), F.struct(age, field)))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.errors import DataCheckError
 from tillroll.functions.products import EXCLUDED_PREFIXES
 from tillroll.jobs.intake import take_export
@@ -28,7 +28,6 @@ LINES_TABLE = "store_lines"
 REPORTS_TABLE = "store_reports"
 QUARANTINE_TABLE = "store_quarantine"
 EXPORT_FOLDER = "exports/store_lines"
-CONCURRENT_WRITES = 8
 
 
 @dataclass(frozen=True)
@@ -48,8 +47,12 @@ def run_store_job(warehouse: Warehouse, export_location: str) -> DataFrame:
     warehouse.resume_swap(LINES_TABLE)
     warehouse.save(take_export(warehouse, export_location, STORE_EXPORT).lines, LINES_TABLE)
     cleaned = clean_and_swap(warehouse)
-    export_parquet(cleaned, warehouse.path(EXPORT_FOLDER))
-    return warehouse.save(standard_reports(cleaned), REPORTS_TABLE)
+    _, reports = side_by_side(
+        warehouse.spark,
+        lambda: export_parquet(cleaned, warehouse.path(EXPORT_FOLDER)),
+        lambda: warehouse.save(standard_reports(cleaned), REPORTS_TABLE),
+    )
+    return reports
 
 
 def load_shards(warehouse: Warehouse, export_location: str) -> StoreLoad:
@@ -61,13 +64,8 @@ def load_shards(warehouse: Warehouse, export_location: str) -> StoreLoad:
     intake = take_export(warehouse, export_location, STORE_EXPORT)
     lines = warehouse.save(intake.lines, LINES_TABLE)
     names = {shard: table_name(LINES_TABLE, shard) for shard in intake.shards}
-
-    @inheritable_thread_target(warehouse.spark)
-    def save_shard(shard: str) -> DataFrame:
-        return warehouse.save(lines.where(F.col("shard") == shard), names[shard])
-
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        shard_tables = dict(zip(names.values(), pool.map(save_shard, names), strict=True))
+    saves = [partial(warehouse.save, lines.where(F.col("shard") == shard), name) for shard, name in names.items()]
+    shard_tables = dict(zip(names.values(), side_by_side(warehouse.spark, *saves), strict=True))
 
     counts = dict(row_counts(**shard_tables, **{LINES_TABLE: lines}).collect())
     n_lines = counts.pop(LINES_TABLE)

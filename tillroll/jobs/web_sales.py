@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillroll.jobs.intake import is_captured, take_export
+from tillroll.concurrency import side_by_side
+from tillroll.jobs.intake import is_parquet, take_export
 from tillroll.operators.web_reports import standard_reports
-from tillroll.schemas import POSTCODES, WEB_EXPORT
+from tillroll.schemas import WEB_EXPORT
 from tillroll.sources.csv_ingest import read_csv
-from tillroll.sources.exports import CSV_RECORD_END, export_csv
 from tillroll.sources.warehouse import Warehouse
 
 LINES_TABLE = "web_lines"
@@ -21,8 +21,12 @@ def run_web_job(warehouse: Warehouse, export_location: str, postcodes_location:
 
     Every step replaces its own output, so after a stop the job is simply run again.
     """
-    load_postcodes(warehouse, postcodes_location)
-    return warehouse.save(standard_reports(load_lines(warehouse, export_location)), REPORTS_TABLE)
+    _, lines = side_by_side(
+        warehouse.spark,
+        lambda: load_postcodes(warehouse, postcodes_location),
+        lambda: load_lines(warehouse, export_location),
+    )
+    return warehouse.save(standard_reports(lines), REPORTS_TABLE)
 
 
 def load_lines(warehouse: Warehouse, export_location: str) -> DataFrame:
@@ -30,14 +34,8 @@ def load_lines(warehouse: Warehouse, export_location: str) -> DataFrame:
     return warehouse.save(take_export(warehouse, export_location, WEB_EXPORT).lines.drop("shard"), LINES_TABLE)
 
 
-def load_postcodes(warehouse: Warehouse, location: str) -> DataFrame:
-    """Save the postcode CSV file as a table of text columns named by its header.
-
-    A list that arrives as Parquet is landed as CSV first, like every other captured delivery.
-    """
-    spark, record_end = warehouse.spark, None
-    if is_captured(location):
-        places = spark.read.schema(POSTCODES).parquet(location)
-        location, record_end = warehouse.path("landing/postcodes"), CSV_RECORD_END
-        export_csv(places, location)
-    return warehouse.save(read_csv(spark, location, record_end=record_end), POSTCODES_TABLE)
+def load_postcodes(warehouse: Warehouse, location: str, record_end: str | None = None) -> DataFrame:
+    """Save the postcode list as a table. A CSV file gives text columns named by its header."""
+    spark = warehouse.spark
+    places = spark.read.parquet(location) if is_parquet(location) else read_csv(spark, location, record_end=record_end)
+    return warehouse.save(places, POSTCODES_TABLE)

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import as_lookup, broadcast_if_small, many_to_many_join, use_all_cores
-from tillroll.operators.ranking import number_rows, top_per_group
-from tillroll.sources.scratch import materialize, materialize_counted
+from tillroll.operators.ranking import top_per_group
+from tillroll.sources.scratch import materialize, materialize_counted, materialize_measured
 
 NARROW_ROWS = 1_000
 
@@ -35,7 +35,7 @@ class Cooccurrence:
         self._wide = None
         if n_wide:
             wide_groups = broadcast_if_small(wide_groups)
-            self._wide = materialize(rows.join(wide_groups, "group", "left_semi").distinct())
+            self._wide = _WideGroups(rows.join(wide_groups, "group", "left_semi").distinct())
             rows = rows.join(wide_groups, "group", "left_anti")
         self._narrow, n_narrow = materialize_counted(
             rows.groupBy("group").agg(F.sort_array(F.collect_set("member")).alias("members")).select("members")
@@ -45,10 +45,10 @@ class Cooccurrence:
     @cached_property
     def member_counts(self) -> DataFrame:
         """Each `member` with the number of groups that hold it, `n_member`."""
-        members = self._narrow.select(F.explode("members").alias("member"))
+        members = self._narrow.selectExpr("explode(members) AS member", "1 AS n")
         if self._wide is not None:
-            members = members.unionByName(self._wide.select("member"))
-        return materialize(members.groupBy("member").agg(F.count("*").alias("n_member")))
+            members = members.unionByName(self._wide.members.selectExpr("member", "size(groups) AS n"))
+        return materialize(members.groupBy("member").agg(F.sum("n").alias("n_member")))
 
     def with_member_counts(self, pairs: DataFrame) -> DataFrame:
         """Add to each pair the number of groups that hold its two sides, `n_member` and `n_partner`."""
@@ -63,13 +63,11 @@ class Cooccurrence:
         """
         if min_shared < 2:
             raise ValueError(f"min_shared must be at least 2, not {min_shared}")
-        pairs = self._narrow_pairs()
-        if self._wide is not None:
-            pairs = self._with_wide_counts(pairs, self._pairs_within_wide_groups(min_shared, min_share))
         n_shared = F.col("n_shared")
-        return self.with_member_counts(pairs.where(n_shared >= min_shared)).where(
-            n_shared / F.greatest("n_member", "n_partner") >= min_share
-        )
+        pairs = self._narrow_pairs().where(n_shared >= min_shared)
+        if self._wide is not None:
+            pairs = _with_higher_count(pairs, self._wide.pairs(min_shared, min_share, self.member_counts))
+        return self.with_member_counts(pairs).where(n_shared / F.greatest("n_member", "n_partner") >= min_share)
 
     def top_partners(self, k: int, excluded: DataFrame | None = None) -> DataFrame:
         """Each member's `k` partners with the most shared groups; ties go to the smaller partner.
@@ -77,93 +75,98 @@ class Cooccurrence:
         The columns are `member`, `partner`, `n_shared` and `position`. `excluded` holds the
         (`member`, `partner`) pairs that must not be offered.
         """
-        candidates = both_ways(self._narrow_pairs(), "member", "partner")
-        if self._wide is not None:
-            candidates = self._with_wide_counts(candidates, self._best_within_wide_groups(k, excluded))
-        if excluded is not None:
-            candidates = candidates.join(excluded, ["member", "partner"], "left_anti")
-        return top_per_group(candidates, ["member"], [F.desc("n_shared"), "partner"], k)
+
+        def best(pairs: DataFrame) -> DataFrame:
+            allowed = pairs if excluded is None else pairs.join(excluded, ["member", "partner"], "left_anti")
+            return top_per_group(allowed, ["member"], [F.desc("n_shared"), "partner"], k)
+
+        found = best(both_ways(self._narrow_pairs(), "member", "partner"))
+        if self._wide is None:
+            return found
+        # A pair that shares narrow groups but missed the first top k is undercounted here, to no effect.
+        return best(_with_higher_count(found.drop("position"), self._wide.leading_partners(k, excluded)))
 
     def _narrow_pairs(self) -> DataFrame:
-        return count_pairs(use_all_cores(self._narrow.where("size(members) > 1")), "members")
+        """The pairs that share a narrow group, with the count of all their shared groups."""
+        pairs = count_pairs(use_all_cores(self._narrow.where("size(members) > 1")), "members")
+        return pairs if self._wide is None else self._wide.add_shared(pairs)
 
-    @cached_property
-    def _classes(self) -> DataFrame:
-        """The members of wide groups with their `wide_groups`, and their `class`, named by its least member."""
-        signed = materialize(
-            self._wide.groupBy("member").agg(F.sort_array(F.collect_list("group")).alias("wide_groups"))
-        )
-        names = signed.groupBy("wide_groups").agg(F.min("member").alias("class"))
-        return materialize(signed.join(as_lookup(names), "wide_groups"))
 
-    def _class_overlaps(self, at_least: int = 1) -> DataFrame:
-        """How many wide groups (`overlap`) a `class` shares with an `other` class, or with itself."""
-        holdings = self._classes.where((F.col("member") == F.col("class")) & (F.size("wide_groups") >= at_least))
-        holdings = materialize(holdings.select("class", F.explode("wide_groups").alias("group")))
-        return (
-            many_to_many_join(use_all_cores(holdings), holdings.toDF("other", "group"), ["group"])
-            .groupBy("class", "other")
-            .agg(F.count("*").alias("overlap"))
-            .where(F.col("overlap") >= at_least)
+class _WideGroups:
+    """The distinct rows of the wide groups, seen through classes. `n_shared` counts wide groups only."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.members = materialize(
+            rows.groupBy("member")
+            .agg(F.sort_array(F.collect_list("group")).alias("groups"))
+            .withColumn("class", F.unhex(F.sha2(F.to_json("groups"), 256)))
         )
 
-    def _with_wide_counts(self, narrow_pairs: DataFrame, further_pairs: DataFrame) -> DataFrame:
-        """The full count of each pair: its shared narrow groups, if any, plus its shared wide groups."""
-        signatures = broadcast_if_small(self._classes.select("member", "wide_groups"))
+    def add_shared(self, pairs: DataFrame) -> DataFrame:
+        """Raise each pair's `n_shared` by the wide groups that hold both sides."""
+        groups = broadcast_if_small(self.members.select("member", "groups"))
+        n_wide = F.coalesce(F.array_size(F.array_intersect("ours", "theirs")), F.lit(0))
         return (
-            narrow_pairs.unionByName(further_pairs.withColumn("n_shared", F.lit(0)))
-            .groupBy("member", "partner")
-            .agg(F.max("n_shared").alias("n_narrow"))
-            .join(signatures.toDF("member", "ours"), "member", "left")
-            .join(signatures.toDF("partner", "theirs"), "partner", "left")
-            .selectExpr(
-                "member", "partner", "n_narrow + coalesce(array_size(array_intersect(ours, theirs)), 0) AS n_shared"
-            )
+            pairs.join(groups.toDF("member", "ours"), "member", "left")
+            .join(groups.toDF("partner", "theirs"), "partner", "left")
+            .select("member", "partner", (F.col("n_shared") + n_wide).alias("n_shared"))
         )
 
-    def _pairs_within_wide_groups(self, min_shared: int, min_share: float) -> DataFrame:
+    def pairs(self, min_shared: int, min_share: float, member_counts: DataFrame) -> DataFrame:
         """The pairs that reach both thresholds through wide groups alone."""
-        members = self._classes.join(self.member_counts, "member").select("class", "member", "n_member")
         able = materialize(
             self._class_overlaps(min_shared)
-            .join(members, "class")
-            .where(F.col("overlap") / F.col("n_member") >= min_share)
-            .select("class", "other", "member")
-        )
-        return (
-            many_to_many_join(able, able.toDF("other", "class", "partner"), ["class", "other"])
-            .where("member < partner")
-            .select("member", "partner")
+            .join(self.members.join(member_counts, "member"), "class")
+            .where(F.col("n_shared") / F.col("n_member") >= min_share)
+            .select("class", "other", "member", "n_shared")
         )
+        mirrored = able.drop("n_shared").toDF("other", "class", "partner")
+        return many_to_many_join(able, mirrored, ["class", "other"]).where("member < partner").drop("class", "other")
 
-    def _best_within_wide_groups(self, k: int, excluded: DataFrame | None) -> DataFrame:
+    def leading_partners(self, k: int, excluded: DataFrame | None) -> DataFrame:
         """The only pairs that can make a top `k` without sharing a narrow group.
 
-        Judged by wide groups, all members of a class rank their partners alike, so each class gets one
-        ranking. A member needs its first k entries, plus one for itself and one per excluded partner.
-        Anyone further down is beaten by k allowed partners, whose counts narrow groups can only raise.
+        All members of a class rank their partners alike, so each class gets one ranking. A member needs
+        its first k entries, plus one for itself and one per excluded partner. Anyone further down is
+        beaten by k allowed partners, whose counts narrow groups can only raise.
         """
-        members = self._classes.select("class", "member")
-        needs = members.withColumn("need", F.lit(k + 1))
+        needs, depth = self.members.select("class", "member", F.lit(k + 1).alias("need")), k + 1
         if excluded is not None:
-            needs = members.join(excluded.groupBy("member").count(), "member", "left").select(
-                "class", "member", (F.coalesce("count", F.lit(0)) + k + 1).alias("need")
+            needs = needs.join(excluded.groupBy("member").count(), "member", "left")
+            needs, measured = materialize_measured(
+                needs.selectExpr("class", "member", "need + coalesce(count, 0) AS need"), depth=F.max("need")
             )
-        rosters = materialize(number_rows(members.toDF("other", "partner"), ["other"], ["partner"]))
+            depth = measured["depth"]
+        rosters = self.members.select("class", "member").toDF("other", "partner")
         contenders = (
             self._class_overlaps()
             .join(as_lookup(needs.groupBy("class").agg(F.max("need").alias("need"))), "class")
-            .join(rosters.where("position = 1").select("other", "position_total"), "other")
-            .withColumn("position", F.explode(F.expr("sequence(1L, least(need, position_total))")))
-            .join(rosters.drop("position_total"), ["other", "position"])
-            .select("class", "overlap", "partner")
+            .withColumn("position", F.explode(F.expr("sequence(1, least(need, other_size))")))
+            .join(top_per_group(rosters, ["other"], ["partner"], depth), ["other", "position"])
+            .select("class", "n_shared", "partner")
         )
-        rankings = number_rows(contenders, ["class"], [F.desc("overlap"), "partner"])
+        rankings = top_per_group(contenders, ["class"], [F.desc("n_shared"), "partner"], depth)
         return (
-            needs.withColumn("position", F.explode(F.expr("sequence(1L, need)")))
+            needs.withColumn("position", F.explode(F.expr("sequence(1, need)")))
             .join(rankings, ["class", "position"])
             .where("member != partner")
-            .select("member", "partner")
+            .select("member", "partner", "n_shared")
+        )
+
+    def _class_overlaps(self, at_least: int = 1) -> DataFrame:
+        """Each `class` with every `other` one, itself included, that shares enough groups with it."""
+        holdings = materialize(
+            self.members.where(F.size("groups") >= at_least)
+            .groupBy("class", "groups")
+            .count()
+            .select("class", "count", F.explode("groups").alias("group"))
+        )
+        others = holdings.toDF("other", "other_size", "group")
+        return (
+            many_to_many_join(use_all_cores(holdings.drop("count")), others, ["group"])
+            .groupBy("class", "other", "other_size")
+            .agg(F.count("*").alias("n_shared"))
+            .where(F.col("n_shared") >= at_least)
         )
 
 
@@ -185,3 +188,7 @@ def both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
     """Each row as it is and with the two columns swapped, from a single pass."""
     ways = F.array(F.struct(one, other), F.struct(F.col(other).alias(one), F.col(one).alias(other)))
     return pairs.select(F.inline(ways), *(name for name in pairs.columns if name not in (one, other)))
+
+
+def _with_higher_count(pairs: DataFrame, more_pairs: DataFrame) -> DataFrame:
+    return pairs.unionByName(more_pairs).groupBy("member", "partner").agg(F.max("n_shared").alias("n_shared"))

@@ -19,7 +19,7 @@ from tillroll.validation import require_columns, require_share
 
 # FP-Growth keeps the prefix tree of all baskets with a given item in one task's memory. Beyond this
 # many baskets, itemsets are grown level by level instead, which only ever sums counts.
-MAX_TREE_BASKETS = 20_000_000
+MAX_TREE_BASKETS = 5_000_000
 BASKETS_PER_TREE_TASK = 100_000
 
 

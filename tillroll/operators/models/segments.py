@@ -17,6 +17,8 @@ from tillroll.operators.joins import broadcast_if_small
 from tillroll.sources.scratch import materialize, materialize_counted, materialize_measured
 from tillroll.validation import require_positive
 
+# Every pair of Latin-1 characters, which is what the tills write.
+MAX_FAMILIES = 257**2
 MAX_ITERATIONS = 100
 MAX_ATTEMPTS = 10
 # A fit is accepted once no more than this share of baskets is nearer to another segment's mean.
@@ -40,12 +42,7 @@ def segment_baskets(lines: DataFrame, k: int = 8, seed: int = 1) -> Segments:
     require_positive("k", k)
     baskets = materialize(_family_mixes(lines))
     mixes, n_mixes = materialize_counted(baskets.groupBy("mix").agg(F.count("*").alias("n_baskets")))
-    # A family is two characters of a code, so there are few of them whatever the size of the data.
-    families = sorted(row[0] for row in mixes.select(F.explode("mix.family")).distinct().collect())
-    shares = F.transform(
-        array_literal(families, "string"), lambda family: F.coalesce(F.map_from_entries("mix")[family], F.lit(0.0))
-    )
-    assigned = _cluster(mixes.withColumn("shares", shares), min(k, n_mixes), seed)
+    assigned = _cluster(_with_share_of_every_family(mixes), min(k, n_mixes), seed)
     placed = baskets.join(broadcast_if_small(assigned), "mix").select("receipt_id", "n_products", "segment", "distance")
     return Segments(placed, _mean_profiles(assigned))
 
@@ -69,6 +66,16 @@ def _family_mixes(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_share_of_every_family(mixes: DataFrame) -> DataFrame:
+    """Add `shares`, the mix with one entry per known family. A family has two characters, so they are few."""
+    found = mixes.select(F.explode("mix.family")).distinct().take(MAX_FAMILIES + 1)
+    if len(found) > MAX_FAMILIES:
+        raise DataCheckError(f"the product codes fall into more than {MAX_FAMILIES} families")
+    families = array_literal(sorted(family for (family,) in found), "string")
+    shares = F.transform(families, lambda family: F.coalesce(F.col("by_family")[family], F.lit(0.0)))
+    return mixes.withColumn("by_family", F.map_from_entries("mix")).withColumn("shares", shares).drop("by_family")
+
+
 def _cluster(mixes: DataFrame, k: int, seed: int) -> DataFrame:
     """Each mix with its `segment` and its `distance` from that segment's mean.
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tillroll.sources.scratch import materialize
 from tillroll.validation import require_positive
 
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+MAX_PUSHED_LIMIT = 1_000
+
 
 def sort_descending(report: DataFrame, by: str, *ties: str) -> DataFrame:
     """Largest first with nulls last; `ties` make the order repeatable."""
@@ -25,12 +28,15 @@ def top_rows(frame: DataFrame, order: Sequence[Column | str], k: int) -> DataFra
 def top_per_group(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first `k` rows of each group with their `position`.
 
-    Spark applies a limit on a row number before the shuffle too, so a hot group reaches its task as
-    `k` rows per input partition.
+    Spark applies a small limit on a row number before the shuffle too, so a hot group reaches its task
+    as `k` rows per input partition. For a larger `k` the rows are numbered range by range.
     """
     require_positive("k", k)
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return frame.withColumn("position", position).where(F.col("position") <= k)
+    if k > MAX_PUSHED_LIMIT:
+        numbered = running_sums(frame, by, order, position=F.lit(1)).drop("position_total")
+    else:
+        numbered = frame.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return numbered.where(F.col("position") <= k)
 
 
 def running_sums(
@@ -67,11 +73,6 @@ def running_sums(
     )
 
 
-def number_rows(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's `position` in its group and the group's size (`position_total`), however large."""
-    return running_sums(frame, by, order, position=F.lit(1))
-
-
 def lower_medians(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """The exact `median` of each group's non-null values: the one at place ceil(n / 2).
 

@@ -9,8 +9,8 @@ from tillroll.operators.baskets import sample_baskets
 from tillroll.plans import sql_parts as sql
 from tillroll.plans.inputs import cleaned_lines, store_lines
 from tillroll.schemas import STORE_EXPORT
-from tillroll.sources.dataset import table_path
-from tillroll.sources.exports import export_csv, export_parquet
+from tillroll.sources.dataset import read_table, table_path
+from tillroll.sources.exports import CSV_RECORD_END, export_csv, export_parquet
 from tillroll.sources.scratch import materialize, scratch_path
 from tillroll.sources.warehouse import Warehouse
 
@@ -106,8 +106,11 @@ FROM records"""
 
 
 def postcode_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postcode list, loaded from CSV into a catalog table."""
-    return web_sales.load_postcodes(Warehouse.temporary(spark), table_path(data_dir, "postcodes"))
+    """The postcode list, landed as CSV and loaded from there into a catalog table."""
+    warehouse = Warehouse.temporary(spark)
+    folder = warehouse.path("landing/postcodes")
+    export_csv(read_table(spark, data_dir, "postcodes"), folder)
+    return web_sales.load_postcodes(warehouse, folder, CSV_RECORD_END)
 
 
 POSTCODE_TABLE_LOAD_SQL = "SELECT nullif(COLUMNS(*), '') FROM postcodes"

@@ -9,13 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources import files
 from tillroll.sources.scratch import materialize_measured
 from tillroll.sources.warehouse import Warehouse
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -41,12 +43,33 @@ class AppendTable:
         return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
+def replace_by(key: str) -> Combine:
+    """For changes that are complete rows: each takes the place of the saved row with its `key`, if any."""
+
+    def combine(saved: DataFrame, changes: DataFrame) -> DataFrame:
+        changed_keys = changes.select(F.col(key).alias("_changed"))
+        return saved.join(changed_keys, F.col(key).eqNullSafe(F.col("_changed")), "left_anti").unionByName(changes)
+
+    return combine
+
+
+def aggregate_by(keys: Sequence[str], **measures: Column) -> Combine:
+    """For changes that are partial results: saved and new rows are aggregated together."""
+
+    def combine(saved: DataFrame, changes: DataFrame) -> DataFrame:
+        named = [measure.alias(name) for name, measure in measures.items()]
+        return saved.unionByName(changes).groupBy(*keys).agg(*named)
+
+    return combine
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key, of which a batch rewrites only the partitions that it touches.
 
-    `combine(saved, changes)` returns the new rows of those partitions. A key must stay in its
-    partition, and the partition column must not be null. Without one, the table is rewritten whole.
+    `combine(saved, changes)` returns the new rows of those partitions, which are then cast to the table's
+    types. A key must stay in its partition, and the partition column must not be null. Without one, the
+    table is rewritten whole.
 
     Overwriting partitions is not atomic, so the new rows are first staged beside the table. Marker
     files tell which batch is staged and which are applied. After a stop the staged rows are copied
@@ -55,7 +78,7 @@ class UpsertTable:
 
     warehouse: Warehouse
     name: str
-    combine: Callable[[DataFrame, DataFrame], DataFrame]
+    combine: Combine
     partition: str | None = None
 
     def declare(self, rows: DataFrame) -> None:

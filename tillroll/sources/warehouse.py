@@ -7,10 +7,12 @@ import hashlib
 import json
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.concurrency import side_by_side
 from tillroll.errors import MissingTableError
 from tillroll.sources import files
 from tillroll.sources.scratch import scratch_path
@@ -57,6 +59,10 @@ class Warehouse:
         """Replace the table by `frame` and return it as read back."""
         return self._save_at(frame, name, self.path(name), partition_by)
 
+    def save_all(self, **frames: DataFrame) -> list[DataFrame]:
+        """`save` several independent tables at the same time."""
+        return side_by_side(self.spark, *(partial(self.save, frame, name) for name, frame in frames.items()))
+
     def attach(self, name: str, location: str) -> DataFrame:
         """Give a name to Parquet files that lie elsewhere, without copying them."""
         self._drop(name)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.functions.dates import day_of, month_label
 from tillroll.operators.cleaning import clean, with_day
 from tillroll.operators.joins import broadcast_if_small
-from tillroll.schemas import MONEY_SUM, STORE_EXPORT
-from tillroll.sources.incremental import AppendTable, UpsertTable
+from tillroll.schemas import STORE_EXPORT
+from tillroll.sources.incremental import AppendTable, UpsertTable, aggregate_by, replace_by
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.feeds import Feed, process_available, resumable
 
@@ -28,40 +29,24 @@ def close_store_days(warehouse: Warehouse, feed: Feed, grace_days: int = 7) -> D
     Later and undated lines go to the table `store_lines_set_aside`. Lateness is judged by each line's
     own `loaded_at`; a watermark would make the outcome depend on how the lines are batched.
     """
-    keys = ["month", "store_id", "delivery_date"]
-
-    def totals_of(lines: DataFrame) -> DataFrame:
-        return (
-            lines.where("in_time")
-            .groupBy("store_id", F.col("day").alias("delivery_date"))
-            .agg(F.sum("gross_price").alias("revenue"), F.count("*").alias("n_lines"))
-            .withColumn("month", month_label(F.col("delivery_date")))
-        )
-
-    def rejects_of(lines: DataFrame) -> DataFrame:
-        reason = F.when(F.isnull("day"), "undated").otherwise("late")
-        return lines.where("NOT in_time").withColumn("reason", reason).drop("day", "in_time")
-
-    def add_up(saved: DataFrame, changes: DataFrame) -> DataFrame:
-        return (
-            saved.unionByName(changes)
-            .groupBy(*keys)
-            .agg(F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("n_lines").alias("n_lines"))
-        )
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
-        set_aside.append(batch_id, rejects_of(lines))
-        totals.merge(batch_id, totals_of(lines))
+        side_by_side(
+            lines.sparkSession,
+            lambda: totals.merge(batch_id, _day_totals(lines)),
+            lambda: set_aside.append(batch_id, _not_in_time(lines)),
+        )
 
     cleaned = clean(feed.stream(warehouse.spark))
-    judged = cleaned.withColumn("day", day_of(cleaned, "delivery_date")).withColumn(
+    timed = cleaned.withColumn("day", day_of(cleaned, "delivery_date")).withColumn(
         "in_time", F.coalesce(F.datediff(F.to_date("loaded_at"), "day") <= grace_days, F.lit(False))
     )
+    add_up = aggregate_by(["month", "store_id", "delivery_date"], revenue=F.sum("revenue"), n_lines=F.sum("n_lines"))
     totals = UpsertTable(warehouse, "store_day_totals", add_up, partition="month")
     set_aside = AppendTable(warehouse, "store_lines_set_aside")
-    totals.declare(totals_of(judged))
-    set_aside.declare(rejects_of(judged))
-    process_available(warehouse, totals.name, judged, write_batch)
+    totals.declare(_day_totals(timed))
+    set_aside.declare(_not_in_time(timed))
+    process_available(warehouse, totals.name, timed, write_batch)
     return totals.read().drop("month")
 
 
@@ -72,35 +57,52 @@ def assemble_baskets(warehouse: Warehouse, feed: Feed) -> DataFrame:
     partition, and an old one is only rewritten if a straggler belongs to it.
     """
 
-    def baskets_of(lines: DataFrame, batch_id: int) -> DataFrame:
-        return lines.groupBy("receipt_id").agg(
-            F.collect_set("product_id").alias("items"),
-            F.count("*").alias("n_lines"),
-            F.sum("gross_price").alias("revenue"),
-            F.lit(batch_id).cast("bigint").alias("first_batch"),
-        )
-
-    def unite(saved: DataFrame, changes: DataFrame) -> DataFrame:
-        return (
-            saved.unionByName(changes)
-            .groupBy("receipt_id", "first_batch")
-            .agg(
-                F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-                F.sum("n_lines").alias("n_lines"),
-                F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
-            )
-        )
-
     def write_batch(lines: DataFrame, batch_id: int) -> None:
         table.recover()
-        arrived = broadcast_if_small(lines.select("receipt_id").distinct())
-        homes = table.read().join(arrived, "receipt_id", "left_semi").selectExpr("receipt_id", "first_batch AS home")
-        changes = baskets_of(lines, batch_id).join(homes, "receipt_id", "left")
-        table.merge(batch_id, changes.withColumn("first_batch", F.coalesce("home", "first_batch")).drop("home"))
+        table.merge(batch_id, _with_saved_parts(_baskets(lines, batch_id), table.read()))
 
     cleaned = clean(feed.stream(warehouse.spark)).where("receipt_id IS NOT NULL")
     cleaned = cleaned.select("receipt_id", "product_id", "gross_price")
-    table = UpsertTable(warehouse, "receipt_baskets", unite, partition="first_batch")
-    table.declare(baskets_of(cleaned, 0))
+    table = UpsertTable(warehouse, "receipt_baskets", replace_by("receipt_id"), partition="first_batch")
+    table.declare(_baskets(cleaned, 0))
     process_available(warehouse, table.name, cleaned, write_batch)
     return table.read().drop("first_batch")
+
+
+def _day_totals(timed_lines: DataFrame) -> DataFrame:
+    return (
+        timed_lines.where("in_time")
+        .groupBy("store_id", F.col("day").alias("delivery_date"))
+        .agg(F.sum("gross_price").alias("revenue"), F.count("*").alias("n_lines"))
+        .withColumn("month", month_label(F.col("delivery_date")))
+    )
+
+
+def _not_in_time(timed_lines: DataFrame) -> DataFrame:
+    reason = F.when(F.isnull("day"), "undated").otherwise("late")
+    return timed_lines.where("NOT in_time").withColumn("reason", reason).drop("day", "in_time")
+
+
+def _baskets(lines: DataFrame, batch_id: int) -> DataFrame:
+    return lines.groupBy("receipt_id").agg(
+        F.collect_set("product_id").alias("items"),
+        F.count("*").alias("n_lines"),
+        F.sum("gross_price").alias("revenue"),
+        F.lit(batch_id).cast("bigint").alias("first_batch"),
+    )
+
+
+def _with_saved_parts(arrived: DataFrame, saved: DataFrame) -> DataFrame:
+    """The arrived baskets, each united with what the table already holds of its receipt."""
+    earlier = saved.join(broadcast_if_small(arrived.select("receipt_id")), "receipt_id", "left_semi")
+    return (
+        arrived.alias("new")
+        .join(earlier.alias("old"), "receipt_id", "left")
+        .selectExpr(
+            "receipt_id",
+            "sort_array(coalesce(array_union(old.items, new.items), new.items)) AS items",
+            "coalesce(old.n_lines, 0) + new.n_lines AS n_lines",
+            "coalesce(old.revenue + new.revenue, old.revenue, new.revenue) AS revenue",
+            "coalesce(old.first_batch, new.first_batch) AS first_batch",
+        )
+    )

@@ -9,7 +9,7 @@ from tillroll.functions.items import split_items
 from tillroll.operators.mining.rules import predict
 from tillroll.operators.web_reports import daily_totals
 from tillroll.sources.dataset import literal_table
-from tillroll.sources.incremental import AppendTable, UpsertTable
+from tillroll.sources.incremental import AppendTable, UpsertTable, replace_by
 from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.feeds import Feed, process_available, resumable, state_partitions
@@ -25,16 +25,12 @@ def update_daily_sales(warehouse: Warehouse, feed: Feed) -> DataFrame:
     changed; those replace their rows in the table, rounded once.
     """
 
-    def replace_days(saved: DataFrame, changed: DataFrame) -> DataFrame:
-        days = changed.selectExpr("order_date AS changed_day")
-        return saved.join(days, F.expr("order_date <=> changed_day"), "left_anti").unionByName(changed)
-
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         # Computing the batch is what advances the state, so it must happen once even for a repeat.
         table.merge(batch_id, materialize(changed))
 
     totals = daily_totals(feed.stream(warehouse.spark))
-    table = UpsertTable(warehouse, "web_daily_sales", replace_days)
+    table = UpsertTable(warehouse, "web_daily_sales", replace_by("order_date"))
     table.declare(totals)
     with state_partitions(warehouse.spark, DAILY_STATE_PARTITIONS):
         stream = resumable(warehouse, table.name, totals).outputMode("update").foreachBatch(write_batch).start()
