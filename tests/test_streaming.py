@@ -73,6 +73,14 @@ def test_a_finished_batch_whose_commit_was_lost_is_not_doubled(warehouse, delive
     assert_matches_sql(job(warehouse, deliver(table, 2)), sql, data_dir)
 
 
+def test_a_file_left_by_a_failed_task_is_not_part_of_the_cleaned_table(warehouse, deliver, tmp_path):
+    feed = deliver("store_trx", 0)
+    n_lines = store.append_cleaned_lines(warehouse, feed, "cleaned").count()
+    written = next(tmp_path.glob("warehouse/cleaned/part-*"))
+    written.with_name("part-left-over.parquet").write_bytes(written.read_bytes())
+    assert store.append_cleaned_lines(warehouse, feed, "cleaned").count() == n_lines > 0
+
+
 def test_late_and_undated_lines_are_set_aside(warehouse, tmp_path):
     arrivals = {
         "in time": ("01.03.2023", dt.datetime(2023, 3, 8, 23, 59)),

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, materialize_counted
 
 ROWS_PER_LANE = 10_000
 MAX_LANES = 256
+# Bounds the broadcast table of lanes.
 MAX_SALTED_KEYS = 10_000
 
 
@@ -39,7 +40,10 @@ def as_lookup(summary: DataFrame) -> DataFrame:
 
 
 def use_all_cores(frame: DataFrame) -> DataFrame:
-    """Spread an input too small to give every core a split, ahead of a step that multiplies its rows."""
+    """Spread an input too small to give every core a split, ahead of a step that is costly per row.
+
+    Spark deals the rows in sorted order, so they must come out the same when a task is retried.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     fills_cores = estimated_bytes(frame) >= cores * _sql_settings(frame).filesMaxPartitionBytes()
     return frame if fills_cores else frame.repartition(cores)
@@ -58,7 +62,9 @@ def many_to_many_join(
     keys = list(keys)
     if fits_broadcast(right):
         return left.join(F.broadcast(right), keys)
-    lanes = F.broadcast(materialize(_lanes_of_frequent_keys(left, right, keys, rows_per_lane)))
+    lanes, n_frequent = materialize_counted(_lanes_of_frequent_keys(left, right, keys, rows_per_lane))
+    if not n_frequent:
+        return left.join(right, keys)
     dealt_left = _deal(left, lanes, keys, own="_left_lane", other="_right_lane")
     dealt_right = _deal(right, lanes, keys, own="_right_lane", other="_left_lane")
     return dealt_left.join(dealt_right, [*keys, "_left_lane", "_right_lane"]).drop("_left_lane", "_right_lane")
@@ -87,11 +93,11 @@ def _deal(side: DataFrame, lanes: DataFrame, keys: list[str], own: str, other: s
     """Put each row into one lane of its own side, and copy it for every lane of the other side."""
     n_own, n_other = (F.coalesce(f"{lane}_count", F.lit(1)) for lane in (own, other))
     return (
-        side.join(lanes, keys, "left")
+        side.join(F.broadcast(lanes), keys, "left")
         .where(n_other > 0)
         .select(
             *side.columns,
-            (F.pmod(F.xxhash64(*side.columns), n_own) + 1).alias(own),
+            F.when(n_own > 1, F.pmod(F.xxhash64(*side.columns), n_own) + 1).otherwise(1).alias(own),
             F.explode(F.sequence(F.lit(1), n_other)).alias(other),
         )
     )

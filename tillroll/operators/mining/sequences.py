@@ -84,4 +84,6 @@ def next_visit_rules(purchases: DataFrame, min_support: float = 0.003) -> DataFr
 
 
 def _steps(events: DataFrame, n_lines: int, count: int) -> DataFrame:
-    return blank_rare_items(events, n_lines, count).groupBy("key", "time").agg(F.collect_set("item").alias("items"))
+    """The ascending common `items` of each key and time."""
+    common = blank_rare_items(events, n_lines, count)
+    return common.groupBy("key", "time").agg(F.sort_array(F.collect_set("item")).alias("items"))

@@ -1,13 +1,13 @@
 """Reports on cleaned store lines.
 
-Revenue here is the sum of `gross_price` as it stands, not multiplied by quantity. Credits, returns and
-repeated lines all count. Each report sums within the scanning tasks first, so a best seller or a large
-store reaches the shuffle as one row per task.
+Revenue here is the sum of `gross_price` as it stands, not multiplied by quantity; where the tills record
+unit prices, pass another `amount`. Credits, returns and repeated lines all count. Each report sums within
+the scanning tasks first, so a best seller or a large store reaches the shuffle as one row per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import round_amount, whole_amount
@@ -21,9 +21,9 @@ from tillroll.schemas import MONEY_SUM, QUANTITY_SUM
 DAY_AND_PRODUCT = ("delivery_date", "product_id")
 
 
-def revenue_by_product(lines: DataFrame) -> DataFrame:
+def revenue_by_product(lines: DataFrame, amount: Column | str = "gross_price") -> DataFrame:
     """Products by falling revenue, which is given to two places and in whole amounts."""
-    totals = totals_with_name(lines, ["product_id"], exact=F.sum("gross_price"))
+    totals = totals_with_name(lines, ["product_id"], exact=F.sum(amount))
     exact = F.col("exact")
     return sort_descending(totals, "exact", "product_id").select(
         "product_id",
@@ -33,9 +33,9 @@ def revenue_by_product(lines: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_store(lines: DataFrame) -> DataFrame:
+def revenue_by_store(lines: DataFrame, amount: Column | str = "gross_price") -> DataFrame:
     """Store locations, told apart by name alone, by falling revenue in whole amounts."""
-    totals = lines.groupBy("store_name").agg(whole_amount(F.sum("gross_price")).alias("revenue"))
+    totals = lines.groupBy("store_name").agg(whole_amount(F.sum(amount)).alias("revenue"))
     return sort_descending(totals, "revenue", "store_name")
 
 
@@ -45,10 +45,10 @@ def units_by_day_product(lines: DataFrame) -> DataFrame:
     return sort_descending(totals, *DAY_AND_PRODUCT)
 
 
-def sales_by_day_product(lines: DataFrame) -> DataFrame:
+def sales_by_day_product(lines: DataFrame, amount: Column | str = "gross_price") -> DataFrame:
     """Revenue and quantity per day and product, largest revenue first."""
     totals = totals_with_name(
-        with_day(lines, "delivery_date"), DAY_AND_PRODUCT, revenue=F.sum("gross_price"), quantity=F.sum("quantity")
+        with_day(lines, "delivery_date"), DAY_AND_PRODUCT, revenue=F.sum(amount), quantity=F.sum("quantity")
     )
     return sort_descending(totals, "revenue", *DAY_AND_PRODUCT)
 
@@ -56,7 +56,7 @@ def sales_by_day_product(lines: DataFrame) -> DataFrame:
 def standard_reports(lines: DataFrame) -> DataFrame:
     """The reports `product`, `store` and `day_product` in one table, each with its own rounding.
 
-    The product report is summed from the daily one, whose shuffle it reuses.
+    The product report is summed from the daily one instead of from the lines.
     """
     daily = (
         with_day(lines, "delivery_date")
