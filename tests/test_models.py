@@ -171,6 +171,8 @@ def test_planted_communities_are_found_despite_a_product_on_every_receipt(frame)
     aisles = [[f"{aisle}{n}" for n in range(8)] for aisle in "abc"]
     baskets = [["bag", *rng.sample(rng.choice(aisles), 3)] for _ in range(300)]
     baskets += [["bag", rng.choice(aisles[0]), rng.choice(aisles[1])] for _ in range(10)] + [["bag", "loner"]]
+    baskets.append(["bag", "c0", "c1", "rare"])
+    aisles[2].append("rare")
     communities = defaultdict(list)
     for row in affinity.product_communities(frame(receipt_lines(baskets), LINES)).orderBy("product_id").collect():
         communities[row.community_id, row.community_size].append(row.product_id)

@@ -13,7 +13,7 @@ DOWNHILL_EVERY = 4
 
 
 def modularity_communities(links: DataFrame, sweeps: int = 6, resolution: float = 1.0) -> DataFrame:
-    """The `community` (named by some vertex) and weighted `degree` of each `id` on a link.
+    """The `community` (named by some vertex) of each `id` on a link.
 
     `links` has `src`, `dst` and a positive `weight`, with each link in both directions. This is the
     local-moving phase of the Louvain method with all vertices moving at once. Two vertices could then
@@ -26,7 +26,7 @@ def modularity_communities(links: DataFrame, sweeps: int = 6, resolution: float
     for sweep in range(1, sweeps + 1):
         uphill = sweep % DOWNHILL_EVERY != 0
         members = materialize(_sweep(links, members, resolution / (measured["total"] or 1), uphill))
-    return members
+    return members.select("id", "community")
 
 
 def _sweep(links: DataFrame, members: DataFrame, penalty: float, uphill: bool) -> DataFrame:
