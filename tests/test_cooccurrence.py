@@ -19,7 +19,7 @@ SHARED = Counter(pair for group in GROUPS for pair in permutations(group, 2))
 HOLDING = Counter(member for group in GROUPS for member in group)
 
 
-@pytest.fixture(scope="module", params=[1000, 8], ids=["all narrow", "some wide"])
+@pytest.fixture(scope="module", params=[1000, 100, 8], ids=["all narrow", "one wide", "some wide"])
 def counted(request, frame) -> Cooccurrence:
     rows = [(number, member) for number, group in enumerate(GROUPS) for member in group]
     rows += [rows[-1]] * 20 + [(None, 1), (0, None)]
@@ -64,12 +64,23 @@ def test_top_partners_look_past_any_number_of_exclusions(counted, frame, monkeyp
     assert_same_rows(found.select("member", "partner", "n_shared", "position"), best_by_brute_force(3, excluded))
 
 
-def test_a_group_with_billions_of_pairs_is_never_expanded(spark):
+@pytest.mark.parametrize("n_huge", [1, 3])
+def test_groups_with_billions_of_pairs_are_never_expanded(spark, n_huge):
     n = 100_000
-    everything = spark.range(n).selectExpr("-1L AS g", "id AS m")
+    huge = spark.range(n * n_huge).selectExpr(f"-1 - id div {n} AS g", f"id % {n} AS m")
     couples = spark.range(n).selectExpr("id div 2 AS g", "id AS m")
-    counted = Cooccurrence(everything.union(couples), "g", "m")
+    counted = Cooccurrence(huge.union(couples), "g", "m")
 
     best = counted.top_partners(2).where(F.col("member").isin(0, 777)).select("member", "partner", "n_shared")
-    assert_same_rows(best, [(0, 1, 2), (0, 2, 1), (777, 776, 2), (777, 0, 1)])
+    assert_same_rows(best, [(0, 1, n_huge + 1), (0, 2, n_huge), (777, 776, n_huge + 1), (777, 0, n_huge)])
+    assert counted.pairs(n_huge + 1).count() == n // 2
+
+
+def test_the_largest_group_is_not_expanded_even_among_many_classes(spark):
+    n = 100_000
+    huge = spark.range(n).selectExpr("-1L AS g", "id AS m")
+    couples = spark.range(n).selectExpr("id div 2 AS g", "id AS m")
+    counted = Cooccurrence(huge.union(couples), "g", "m", narrow_rows=1)
+
+    assert_same_rows(counted.top_partners(2).groupBy("position", "n_shared").count(), [(1, 2, n), (2, 1, n)])
     assert counted.pairs().count() == n // 2

@@ -69,9 +69,9 @@ def test_pagerank_with_sinks_and_a_source_split_into_lanes(numbered, without_bro
     rng = random.Random(0)
     edges = [(rng.randrange(30), rng.randrange(40)) for _ in range(80)] + [(0, dst) for dst in range(40)] + [(1, 0)] * 9
     degree, ranks = Counter(src for src, _ in edges), [1.0] * 45
-    for _ in range(7):
+    for _ in range(12):
         ranks = [0.15 + 0.85 * sum(ranks[src] / degree[src] for src, dst in edges if dst == id) for id in range(45)]
-    found = pagerank(numbered(range(45), [*edges, (0, 99), (99, 0)]), reset=0.15, iterations=7, arcs_per_lane=4)
+    found = pagerank(numbered(range(45), [*edges, (0, 99), (99, 0)]), reset=0.15, iterations=12, arcs_per_lane=4)
     assert_same_rows(found, [(id, rank * 45 / sum(ranks)) for id, rank in enumerate(ranks)])
 
 

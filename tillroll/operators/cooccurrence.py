@@ -1,12 +1,14 @@
 """Counting the groups that two members share: products on receipts, or people in circles of friends.
 
-The counts are exact for groups of any size, yet the pairs of a large group are never listed:
+The counts are exact for groups of any size, without listing the pairs of members of a large group:
 
 * A *narrow* group, of at most `narrow_rows` rows, is held as one array and its pairs are counted
   within the task. That costs a bounded amount per input row.
-* *Wide* groups stay as rows. Members that belong to the same wide groups form a *class*, and overlap
-  is worked out between classes instead of members. One receipt holding the whole assortment is a
-  single class and adds work in proportion to its length.
+* *Wide* groups stay as rows. Members that belong to the same wide groups form a *class*, and overlap is
+  worked out between classes instead of members. That pays while wide groups are the exception, so
+  `narrow_rows` should lie above the size of ordinary groups.
+* The *largest* wide group is never paired at all, not even by class. It is only looked up, so a receipt
+  that holds the whole assortment adds work in proportion to its length.
 """
 
 from __future__ import annotations
@@ -29,18 +31,20 @@ class Cooccurrence:
 
     def __init__(self, rows: DataFrame, group: str, member: str, narrow_rows: int = NARROW_ROWS) -> None:
         rows = rows.where(F.isnotnull(group) & F.isnotnull(member)).select(group, member).toDF("group", "member")
-        wide_groups, n_wide = materialize_counted(
-            rows.groupBy("group").count().where(F.col("count") > narrow_rows).select("group")
+        wide_groups, wide = materialize_measured(
+            rows.groupBy("group").count().where(F.col("count") > narrow_rows),
+            n_groups=F.count("*"),
+            largest=F.max_by("group", "count"),
         )
         self._wide = None
-        if n_wide:
-            wide_groups = broadcast_if_small(wide_groups)
-            self._wide = _WideGroups(rows.join(wide_groups, "group", "left_semi").distinct())
+        if wide["n_groups"]:
+            wide_groups = broadcast_if_small(wide_groups.select("group"))
+            self._wide = _WideGroups(rows.join(wide_groups, "group", "left_semi").distinct(), **wide)
             rows = rows.join(wide_groups, "group", "left_anti")
         self._narrow, n_narrow = materialize_counted(
             rows.groupBy("group").agg(F.sort_array(F.collect_set("member")).alias("members")).select("members")
         )
-        self.n_groups = n_wide + n_narrow
+        self.n_groups = wide["n_groups"] + n_narrow
 
     @cached_property
     def member_counts(self) -> DataFrame:
@@ -65,7 +69,7 @@ class Cooccurrence:
             raise ValueError(f"min_shared must be at least 2, not {min_shared}")
         n_shared = F.col("n_shared")
         pairs = self._narrow_pairs().where(n_shared >= min_shared)
-        if self._wide is not None:
+        if self._wide is not None and self._wide.n_groups >= min_shared:
             pairs = _with_higher_count(pairs, self._wide.pairs(min_shared, min_share, self.member_counts))
         return self.with_member_counts(pairs).where(n_shared / F.greatest("n_member", "n_partner") >= min_share)
 
@@ -83,7 +87,7 @@ class Cooccurrence:
         found = best(both_ways(self._narrow_pairs(), "member", "partner"))
         if self._wide is None:
             return found
-        # A pair that shares narrow groups but missed the first top k is undercounted here, to no effect.
+        # A pair can be undercounted here only if its full count has already lost to k others.
         return best(_with_higher_count(found.drop("position"), self._wide.leading_partners(k, excluded)))
 
     def _narrow_pairs(self) -> DataFrame:
@@ -95,11 +99,13 @@ class Cooccurrence:
 class _WideGroups:
     """The distinct rows of the wide groups, seen through classes. `n_shared` counts wide groups only."""
 
-    def __init__(self, rows: DataFrame) -> None:
+    def __init__(self, rows: DataFrame, n_groups: int, largest: object) -> None:
+        self.n_groups, self._largest = n_groups, F.lit(largest)
         self.members = materialize(
             rows.groupBy("member")
             .agg(F.sort_array(F.collect_list("group")).alias("groups"))
             .withColumn("class", F.unhex(F.sha2(F.to_json("groups"), 256)))
+            .withColumn("in_largest", F.array_contains("groups", self._largest))
         )
 
     def add_shared(self, pairs: DataFrame) -> DataFrame:
@@ -126,17 +132,26 @@ class _WideGroups:
     def leading_partners(self, k: int, excluded: DataFrame | None) -> DataFrame:
         """The only pairs that can make a top `k` without sharing a narrow group.
 
-        All members of a class rank their partners alike, so each class gets one ranking. A member needs
-        its first k entries, plus one for itself and one per excluded partner. Anyone further down is
-        beaten by k allowed partners, whose counts narrow groups can only raise.
+        All members of the largest group rank each other alike, and so do all members of a class. Of each
+        such ranking a member needs the first k entries, plus one for itself and one per excluded partner.
+        Anyone further down is beaten by k allowed partners, whose counts other groups can only raise.
         """
-        needs, depth = self.members.select("class", "member", F.lit(k + 1).alias("need")), k + 1
+        needs, depth = self.members.drop("groups").withColumn("need", F.lit(k + 1)), k + 1
         if excluded is not None:
             needs = needs.join(excluded.groupBy("member").count(), "member", "left")
             needs, measured = materialize_measured(
-                needs.selectExpr("class", "member", "need + coalesce(count, 0) AS need"), depth=F.max("need")
+                needs.withColumn("need", F.expr("need + coalesce(count, 0)")).drop("count"), depth=F.max("need")
             )
             depth = measured["depth"]
+        places = needs.withColumn("position", F.explode(F.expr("sequence(1, need)")))
+        largest = self.members.where("in_largest").selectExpr("in_largest", "member AS partner", "1L AS n_shared")
+        found = places.join(top_per_group(largest, ["in_largest"], ["partner"], depth), ["in_largest", "position"])
+        if self.n_groups > 1:
+            found = found.unionByName(places.join(self._class_rankings(needs, depth), ["class", "position"]))
+        return found.where("member != partner").select("member", "partner", "n_shared")
+
+    def _class_rankings(self, needs: DataFrame, depth: int) -> DataFrame:
+        """Each class's best partners by `position`, as far down as any of its members needs."""
         rosters = self.members.select("class", "member").toDF("other", "partner")
         contenders = (
             self._class_overlaps()
@@ -145,27 +160,22 @@ class _WideGroups:
             .join(top_per_group(rosters, ["other"], ["partner"], depth), ["other", "position"])
             .select("class", "n_shared", "partner")
         )
-        rankings = top_per_group(contenders, ["class"], [F.desc("n_shared"), "partner"], depth)
-        return (
-            needs.withColumn("position", F.explode(F.expr("sequence(1, need)")))
-            .join(rankings, ["class", "position"])
-            .where("member != partner")
-            .select("member", "partner", "n_shared")
-        )
+        return top_per_group(contenders, ["class"], [F.desc("n_shared"), "partner"], depth)
 
     def _class_overlaps(self, at_least: int = 1) -> DataFrame:
-        """Each `class` with every `other` one, itself included, that shares enough groups with it."""
+        """Each `class` with every `other` one, itself included, that it meets outside the largest group."""
         holdings = materialize(
             self.members.where(F.size("groups") >= at_least)
-            .groupBy("class", "groups")
+            .groupBy("class", "in_largest", "groups")
             .count()
-            .select("class", "count", F.explode("groups").alias("group"))
+            .select("class", "in_largest", "count", F.explode("groups").alias("group"))
+            .where(F.col("group") != self._largest)
         )
-        others = holdings.toDF("other", "other_size", "group")
+        others = holdings.toDF("other", "other_in_largest", "other_size", "group")
         return (
             many_to_many_join(use_all_cores(holdings.drop("count")), others, ["group"])
             .groupBy("class", "other", "other_size")
-            .agg(F.count("*").alias("n_shared"))
+            .agg(F.expr("count(*) + int(bool_or(in_largest AND other_in_largest)) AS n_shared"))
             .where(F.col("n_shared") >= at_least)
         )
 

@@ -12,7 +12,7 @@ from tillroll.operators.joins import broadcast_if_small
 from tillroll.sources.scratch import materialize, materialize_measured
 from tillroll.validation import require_positive
 
-HOPS_PER_WRITE = 6
+HOPS_PER_WRITE = 8
 MAX_UNMERGED_TABLES = 8
 
 

@@ -10,7 +10,7 @@ from tillroll.operators.joins import as_lookup, broadcast_if_small
 from tillroll.sources.scratch import materialize, materialize_measured
 from tillroll.validation import require_positive, require_share
 
-ITERATIONS_PER_WRITE = 5
+ITERATIONS_PER_WRITE = 10
 ARCS_PER_LANE = 100_000
 
 
