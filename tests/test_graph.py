@@ -90,6 +90,23 @@ def test_hops_follow_the_direction_for_any_distance(numbered, monkeypatch):
     assert_same_rows(distances.hops_to_hubs(graph, n_hubs=1), expected)
 
 
+def test_distances_along_chains_of_a_thousand_links_match_brute_force(frame):
+    rng = random.Random(0)
+    one_way, two_way = [(n + 1, n) for n in range(1200)], [(n, n + 1) for n in range(400, 700)]
+    shortcuts = [(n + rng.randrange(2, 9), n) for n in rng.sample(range(1100), 40)]
+    arcs, landmarks = sorted({*one_way, *two_way, *shortcuts}), [0, 650, 1195]
+
+    expected = []
+    for landmark in landmarks:
+        hops, level = {}, {landmark}
+        while level:
+            hops |= dict.fromkeys(level, len(set(hops.values())))
+            level = {src for src, dst in arcs if dst in level and src not in hops}
+        expected += [(id, landmark, n) for id, n in hops.items()]
+    assert max(n for *_, n in expected) > 1000
+    assert_same_rows(distances.hops_to(frame(arcs, "src int, dst int"), frame(zip(landmarks), "id int")), expected)
+
+
 def test_a_celebrity_with_thousands_of_friends(numbered):
     n = 5000
     graph = numbered(range(n + 1), [(fan, 0) for fan in range(1, n + 1)] + [(1, 2), (2, 1), (2, 900)])

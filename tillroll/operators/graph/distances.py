@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.graph.property_graph import Graph
-from tillroll.operators.joins import broadcast_if_small
-from tillroll.sources.scratch import materialize, materialize_measured
+from tillroll.operators.joins import as_lookup, broadcast_if_small
+from tillroll.sources.scratch import materialize, materialize_counted, materialize_measured
 from tillroll.validation import require_positive
 
-HOPS_PER_WRITE = 8
+STEPS_PER_WRITE = 8
 MAX_UNMERGED_TABLES = 8
+UNUSUAL_DEPTH = 24
+# Doubling may form as many paths as the graph has steps to begin with, or this many if that is more.
+MIN_DOUBLING_BUDGET = 1_000_000
 
 
 def hops_to_hubs(graph: Graph, n_hubs: int = 3) -> DataFrame:
@@ -28,34 +31,62 @@ def hops_to(arcs: DataFrame, landmarks: DataFrame) -> DataFrame:
     """The fewest `hops` along (`src`, `dst`) arcs from each `id` to each `landmark`, at any distance.
 
     This is a breadth-first search backwards from all landmarks at once. Only the vertices found last
-    are expanded, and each (vertex, landmark) is written once.
+    are expanded. A search that goes unusually deep is following long chains; it then doubles the length
+    of its steps for as long as that stays affordable.
     """
     frontier = materialize(landmarks.toDF("id").selectExpr("id", "id AS landmark", "0 AS hops").distinct())
     # A step of length 0 keeps what has been found without an outer join, whose hot keys could not be split.
-    stays = arcs.select("src").union(frontier.select("id")).distinct().selectExpr("src", "src", "0")
-    steps = broadcast_if_small(materialize(arcs.selectExpr("src", "dst", "1 AS length").union(stays)))
-    reached, depth = [frontier], 0
-    while True:
-        if len(reached) > MAX_UNMERGED_TABLES:
-            reached = [materialize(reduce(DataFrame.unionByName, reached))]
-        known = broadcast_if_small(reduce(DataFrame.unionByName, reached).select("id", "landmark"))
-        found, measured = materialize_measured(_advance(frontier, steps, known, depth), farthest=F.max("hops"))
-        reached.append(found)
-        depth += HOPS_PER_WRITE
+    stays = arcs.select("src").distinct().selectExpr("src", "src", "0")
+    steps, n_steps = materialize_counted(arcs.selectExpr("src", "dst", "1 AS length").union(stays))
+    reached, depth, stride = frontier, 0, 1
+    for n_writes in count(1):
+        depths = range(depth, depth + STEPS_PER_WRITE * stride, stride)
+        found, measured = materialize_measured(_advance(frontier, steps, reached, depths), farthest=F.max("hops"))
+        reached, depth = reached.unionByName(found), depths.stop
         if measured["farthest"] != depth:
-            return reduce(DataFrame.unionByName, reached)
+            return reached
         frontier = found.where(F.col("hops") == depth)
+        if n_writes % MAX_UNMERGED_TABLES == 0:
+            reached = materialize(reached)
+        if depth >= UNUSUAL_DEPTH:
+            steps = materialize(_still_useful(steps, reached, frontier))
+            if _cost_of_doubling(steps, stride) <= max(n_steps, MIN_DOUBLING_BUDGET):
+                steps, stride = materialize(_doubled(steps, stride)), 2 * stride
 
 
-def _advance(frontier: DataFrame, steps: DataFrame, known: DataFrame, depth: int) -> DataFrame:
-    """Everything new within `HOPS_PER_WRITE` of the frontier, which lies at `depth`."""
+def _advance(frontier: DataFrame, steps: DataFrame, reached: DataFrame, depths: range) -> DataFrame:
+    """Everything new that is found by taking one step from each of the `depths` in turn."""
+    steps, known = broadcast_if_small(steps), broadcast_if_small(reached.select("id", "landmark"))
     found = frontier
-    for hops in range(depth, depth + HOPS_PER_WRITE):
+    for depth in depths:
         found = (
-            found.join(steps, F.expr(f"id = dst AND (length = 0 OR hops = {hops})"))
+            found.join(steps, F.expr(f"id = dst AND (length = 0 OR hops = {depth})"))
             .selectExpr("src AS id", "landmark", "hops + length AS hops")
             .groupBy("id", "landmark")
             .agg(F.min("hops").alias("hops"))
             .join(known, ["id", "landmark"], "left_anti")
         )
     return found
+
+
+def _still_useful(steps: DataFrame, reached: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The steps from vertices that some unfinished search has not found yet."""
+    searching = frontier.select("landmark").distinct()
+    times_found = reached.join(searching, "landmark").groupBy(F.col("id").alias("src")).count()
+    settled = times_found.where(F.col("count") == searching.select(F.count("*")).scalar())
+    return steps.join(as_lookup(settled), "src", "left_anti")
+
+
+def _cost_of_doubling(steps: DataFrame, stride: int) -> float:
+    """How many paths `_doubled` would form, worked out from degrees alone."""
+    arriving = steps.where(F.col("length") == stride).groupBy("dst").count().toDF("via", "n_in")
+    leaving = steps.groupBy("src").count().toDF("via", "n_out")
+    return arriving.join(leaving, "via").selectExpr("sum(double(n_in) * n_out)").first()[0] or 0
+
+
+def _doubled(steps: DataFrame, stride: int) -> DataFrame:
+    """From the shortest paths of up to `stride` arcs, those of up to twice as many."""
+    first_halves = steps.where(F.col("length") == stride).toDF("src", "via", "first_length")
+    longer = first_halves.join(steps.toDF("via", "dst", "length"), "via")
+    every = steps.union(longer.selectExpr("src", "dst", "first_length + length"))
+    return every.groupBy("src", "dst").agg(F.min("length").alias("length"))
