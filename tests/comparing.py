@@ -27,6 +27,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [_frozen(row) for row in frame.collect()]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Equal as multisets; floats may differ in their last digits."""
     ours, theirs = (_sorted(side.collect() if isinstance(side, DataFrame) else side) for side in (actual, expected))

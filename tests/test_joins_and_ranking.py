@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tillroll.operators.joins import many_to_many_join
 from tillroll.operators.ranking import lower_medians, running_sums, top_per_group
 
@@ -61,6 +61,6 @@ def test_medians_are_exact(frame, uncoalesced):
 
 
 def test_top_per_group_is_cut_before_the_shuffle(spark):
-    best = top_per_group(spark.range(100).withColumn("g", F.col("id") % 2), ["g"], [F.desc("id")], 2)
-    assert "2, Partial" in best._jdf.queryExecution().executedPlan().toString()
+    best = top_per_group(spark.range(100, numPartitions=4).withColumn("g", F.col("id") % 2), ["g"], [F.desc("id")], 2)
+    assert "2, Partial" in plan_of(best)
     assert_same_rows(best, [(98, 0, 1), (96, 0, 2), (99, 1, 1), (97, 1, 2)])

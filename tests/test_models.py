@@ -10,7 +10,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, connect
 from tillroll.jobs import modelling
@@ -79,7 +78,7 @@ def test_forecasts_follow_the_week_and_ignore_spikes_and_held_out_amounts(frame)
         rows = [("steady", day, 12.0 if day.weekday() == 5 else 2.0) for day in days[:-7]]
         rows += [("spike", days[-9], 1e9), ("returned", days[-20], -1.0), ("undated", None, 1.0)]
         rows += [(product, days[-1], held_out_amount) for product in ("steady", "new")]
-        tested = backtest(frame(rows, SERIES), ["product"], F.col("day"), "amount", horizon=7)
+        tested = backtest(frame(rows, SERIES), ["product"], "day", "amount", horizon=7)
         return {(row.product, row.day.weekday()): row.forecast for row in tested.table.collect()}
 
     found = forecasts(1.0)

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, plan_of, rows_of
 from tests.datasets import awkward_tables, write_dataset
 from tillroll.plans.index import all_queries
 
@@ -38,7 +38,7 @@ def outcomes(request, spark, folders):
             assert rows_of(result) == []
         else:
             rows_of(result)
-        assert not UNWANTED_STEPS.search(result._jdf.queryExecution().executedPlan().toString())
+        assert not UNWANTED_STEPS.search(plan_of(result))
 
     cases = [item.callspec.params for item in request.session.items if item.function is test_query]
     pool = ThreadPoolExecutor(6)
@@ -75,6 +75,11 @@ def test_reports_come_in_descending_order_with_nulls_last(spark, folders, name,
 def test_cleaning_and_column_choice_reach_the_scan(spark, folders):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     report = QUERIES["store_revenue_by_store"].run(spark, folders["sf0.001"])
-    plan = report._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(report)
     assert "Not(StringStartsWith(product_id,MAT))" in plan.partition("PushedFilters")[2]
     assert "ReadSchema: struct<product_id:string,store_name:string,gross_price:decimal(18,4)>" in plan
+
+
+def test_dropping_undated_lines_parses_each_date_once(spark, folders):
+    series = QUERIES["product_weekly_series"].run(spark, folders["sf0.001"])
+    assert plan_of(series).count("regexp_replace(delivery_date") == 1

@@ -20,13 +20,13 @@ logger = logging.getLogger(__name__)
 
 def run_demand_forecast(warehouse: Warehouse, cleaned_lines: DataFrame, horizon: int = 28) -> DataFrame:
     """Backtest daily units per product. Saves `demand_forecast` and `demand_forecast_errors`."""
-    tested = backtest(cleaned_lines, ["product_id"], day_of(cleaned_lines, "delivery_date"), "quantity", horizon)
+    tested = backtest(cleaned_lines, ["product_id"], "delivery_date", "quantity", horizon)
     return _save_backtest(warehouse, tested, "demand_forecast", day="sale_date")
 
 
 def run_web_forecast(warehouse: Warehouse, web_lines: DataFrame, horizon: int = 28) -> DataFrame:
     """Backtest the web shop's daily revenue. Saves `web_forecast` and `web_forecast_errors`."""
-    tested = backtest(web_lines, [], day_of(web_lines, "order_date"), "line_revenue", horizon)
+    tested = backtest(web_lines, [], "order_date", "line_revenue", horizon)
     return _save_backtest(warehouse, tested, "web_forecast", day="order_date")
 
 

@@ -30,6 +30,15 @@ def with_day(lines: DataFrame, column: str) -> DataFrame:
     return lines.withColumn(column, day_of(lines, column))
 
 
+def dated_only(lines: DataFrame, column: str) -> DataFrame:
+    """The lines whose date column can be read, with the result as `day`.
+
+    Spark would push a plain filter below the projection and parse every date twice. It cannot push one
+    below a generator.
+    """
+    return lines.withColumn("day", F.explode(F.array(day_of(lines, column)))).where("day IS NOT NULL")
+
+
 def check_cleaned(store_lines: DataFrame, prefixes: Sequence[str] = EXCLUDED_PREFIXES) -> None:
     """Fail if a line with one of the prefixes is left."""
     if leftover := with_prefix(store_lines, *prefixes).select("product_id").first():

@@ -13,16 +13,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.literals import array_literal
+from tillroll.operators.cleaning import dated_only
 from tillroll.sources.scratch import materialize_measured
 from tillroll.validation import require_positive
 
 MIN_CALENDAR_WEEKS, MAX_CALENDAR_WEEKS = 4, 156
 HALF_LIFE_DAYS = 28
-# A day may weigh at most this many times the series' second-largest day, or a typical large day.
+# A day weighs at most this many times the larger of its series' second-largest day and a typical large day.
 SPIKE_FACTOR = 3
 BASELINES = ("zero", "last_week", "recent_mean")
 
@@ -46,16 +47,16 @@ class Backtest:
         )
 
 
-def backtest(lines: DataFrame, keys: Sequence[str], day: Column, amount: str, horizon: int = 28) -> Backtest:
+def backtest(lines: DataFrame, keys: Sequence[str], date: str, amount: str, horizon: int = 28) -> Backtest:
     """Hold out the last `horizon` calendar days and forecast them for every series with an earlier line.
 
-    A series is the daily sum of `amount` per `keys`, 0 on days without any. Lines without a day are
-    ignored. The baselines are 0, the last seven training days repeated, and the mean of the last
+    A series is the daily sum of `amount` per `keys`, 0 on days without any. Lines whose `date` cannot be
+    read are ignored. The baselines are 0, the last seven training days repeated, and the mean of the last
     `horizon` training days.
     """
     require_positive("horizon", horizon)
-    totals = lines.groupBy(*keys, day.alias("day")).agg(F.coalesce(F.sum(amount), F.lit(0)).alias("amount"))
-    daily, measured = materialize_measured(totals.dropna(subset="day"), last_day=F.max(F.unix_date("day")))
+    totals = dated_only(lines, date).groupBy(*keys, "day").agg(F.coalesce(F.sum(amount), F.lit(0)).alias("amount"))
+    daily, measured = materialize_measured(totals, last_day=F.max(F.unix_date("day")))
     start = dt.date(1970, 1, 1) + dt.timedelta(days=(measured["last_day"] or 0) - horizon + 1)
     # Day 0 is the first held-out day; training days are negative.
     daily = daily.withColumn("offset", F.datediff("day", F.lit(start)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import round_amount, whole_amount
 from tillroll.functions.dates import day_of
-from tillroll.operators.cleaning import with_day
+from tillroll.operators.cleaning import dated_only, with_day
 from tillroll.operators.joins import as_lookup, broadcast_if_small
 from tillroll.operators.ranking import lower_medians, running_sums, sort_descending, top_per_group, top_rows
 from tillroll.operators.totals import totals_with_name
@@ -155,9 +155,9 @@ def weekly_series(lines: DataFrame) -> DataFrame:
     The windows run over weekly sums, so the calendar bounds their size, and they share one shuffle.
     """
     sold = (
-        lines.groupBy("product_id", F.trunc(day_of(lines, "delivery_date"), "week").alias("sold_in"))
+        dated_only(lines, "delivery_date")
+        .groupBy("product_id", F.trunc("day", "week").alias("sold_in"))
         .agg(F.sum("quantity").alias("quantity"))
-        .dropna(subset="sold_in")
     )
     next_sale = F.lead("sold_in").over(Window.partitionBy("product_id").orderBy("sold_in"))
     weeks = (

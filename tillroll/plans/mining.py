@@ -11,7 +11,7 @@ from tillroll.functions.items import pattern_text
 from tillroll.jobs import basket_mining
 from tillroll.jobs.basket_mining import CONFIDENCE, NETWORK_CONFIDENCE, NETWORK_CUT, NETWORK_SUPPORT, STORE_SUPPORT
 from tillroll.operators.baskets import basket_lines
-from tillroll.operators.cleaning import with_day
+from tillroll.operators.cleaning import dated_only
 from tillroll.operators.graph import Graph
 from tillroll.operators.graph.pagerank import pagerank
 from tillroll.operators.mining import itemsets, rules, sequences
@@ -244,7 +244,7 @@ def _store_itemsets(spark: SparkSession, data_dir: str, support: float) -> items
 
 
 def _dated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_day(cleaned_lines(spark, data_dir), "delivery_date").withColumnRenamed("delivery_date", "day")
+    return dated_only(cleaned_lines(spark, data_dir), "delivery_date")
 
 
 def _with_receipt_lines(spark: SparkSession, data_dir: str) -> Warehouse:

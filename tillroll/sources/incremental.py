@@ -115,7 +115,8 @@ class UpsertTable:
         spark = self.warehouse.spark
         staged = spark.read.schema(self.read().schema).parquet(self._folder("staged"))
         if self.partition:
-            staged = staged.hint("rebalance", self.partition)
+            # Few files for a small partition, many tasks for a large one.
+            staged = staged.repartitionByRange(self.partition, F.xxhash64(*staged.columns))
         self.warehouse.replace_partitions(staged, self.name)
         files.touch(spark, self._folder(f"applied/{batch_id}"))
 
