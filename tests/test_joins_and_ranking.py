@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of
-from tillroll.operators.joins import many_to_many_join
+from tillroll.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, many_to_many_join
 from tillroll.operators.ranking import lower_medians, running_sums, top_per_group
+from tillroll.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -39,6 +40,13 @@ def test_a_hot_key_is_joined_completely_and_spread_over_tasks(frame, without_bro
     assert max(sum(row.task == task for row in joined) for task in range(8)) < len(expected) / 3
 
 
+def test_a_small_file_of_very_many_copies_is_not_broadcast(spark):
+    copies = materialize(spark.range(MAX_BROADCAST_ROWS + 1).selectExpr("0L AS id", "'copy' AS text"))
+    joined = many_to_many_join(spark.range(10), copies, ["id"])
+    assert fits_broadcast(copies) and "SortMergeJoin" in plan_of(joined)
+    assert joined.count() == MAX_BROADCAST_ROWS + 1
+
+
 def test_running_sums_continue_across_ranges(frame, uncoalesced):
     groups = grouped_values(400)
     rows = [(group, place, value) for group, values in groups.items() for place, value in enumerate(values)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.scratch import materialize, materialize_counted
 
+MAX_BROADCAST_ROWS = 2_000_000
 ROWS_PER_LANE = 10_000
 MAX_LANES = 256
 # Bounds the broadcast table of lanes.
@@ -57,16 +58,19 @@ def many_to_many_join(
     A small `right` is broadcast. Otherwise the rows of each frequent key are dealt into lanes on both
     sides, and every pair of a left and a right lane becomes a join key of its own. That divides the
     *output* of a hot key, which adaptive execution, going by input bytes, would leave to one task.
-    Lanes depend on row contents alone, so a retried task deals its rows the same way.
+    Lanes depend on row contents alone, so a retried task deals its rows the same way. Exact copies thus
+    share a lane, which is left to adaptive execution to split.
     """
     keys = list(keys)
     if fits_broadcast(right):
-        return left.join(F.broadcast(right), keys)
+        # Repeated rows compress to almost nothing, so here a small file is no proof of a small table.
+        if right.count() <= MAX_BROADCAST_ROWS:
+            return left.join(F.broadcast(right), keys)
     lanes, n_frequent = materialize_counted(_lanes_of_frequent_keys(left, right, keys, rows_per_lane))
     if not n_frequent:
-        return left.join(right, keys)
+        return left.join(right.hint("merge"), keys)
     dealt_left = _deal(left, lanes, keys, own="_left_lane", other="_right_lane")
-    dealt_right = _deal(right, lanes, keys, own="_right_lane", other="_left_lane")
+    dealt_right = _deal(right, lanes, keys, own="_right_lane", other="_left_lane").hint("merge")
     return dealt_left.join(dealt_right, [*keys, "_left_lane", "_right_lane"]).drop("_left_lane", "_right_lane")
 
 

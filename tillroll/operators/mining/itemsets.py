@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 from tillroll.operators.baskets import sample_baskets
 from tillroll.operators.joins import broadcast_if_small, use_all_cores
 from tillroll.operators.mining.support import blank_rare_items, min_count, support_for_count
-from tillroll.sources.scratch import materialize, materialize_counted
+from tillroll.sources.scratch import materialize, materialize_counted, materialize_measured
 from tillroll.validation import require_columns, require_share
 
 # FP-Growth keeps the prefix tree of all baskets with a given item in one task's memory. Beyond this
@@ -37,7 +37,9 @@ def mine_lines(lines: DataFrame, min_support: float, max_size: int | None = None
     n_lines, n_baskets = lines.agg(F.count("*"), F.count_distinct("basket")).first()
     count = min_count(min_support, n_baskets)
     baskets = blank_rare_items(lines, n_lines, count).groupBy("basket").agg(F.collect_set("item").alias("items"))
-    return _mine(baskets.select("items"), n_baskets, count, max_size)
+    if _suits_trees(n_baskets, max_size):
+        return Itemsets(_mine_trees(materialize(baskets.select("items")), n_baskets, count), n_baskets)
+    return Itemsets(_mine_levels(baskets, count, max_size), n_baskets)
 
 
 def mine_baskets(
@@ -51,9 +53,14 @@ def mine_baskets(
     require_columns("baskets", baskets, items_col)
     if not isinstance(baskets.schema[items_col].dataType, ArrayType):
         raise ValueError(f"column {items_col!r} must hold arrays of items")
-    distinct = baskets.where(F.isnotnull(items_col)).select(F.array_distinct(F.array_compact(items_col)).alias("items"))
-    n_baskets = distinct.count()
-    return _mine(distinct, n_baskets, min_count(min_support, n_baskets), max_size)
+    # Taking the nulls out of an array also takes out its repeats.
+    distinct = baskets.select(F.array_except(items_col, F.array(F.lit(None))).alias("items"))
+    stored, measured = materialize_measured(distinct, n_baskets=F.count("items"))
+    stored, n_baskets = stored.dropna(), measured["n_baskets"]
+    count = min_count(min_support, n_baskets)
+    if _suits_trees(n_baskets, max_size):
+        return Itemsets(_mine_trees(stored, n_baskets, count), n_baskets)
+    return Itemsets(_mine_levels(stored, count, max_size), n_baskets)
 
 
 def preview_lines(lines: DataFrame, min_support: float, tolerance: float = 0.001) -> DataFrame:
@@ -94,20 +101,16 @@ def without_one_item(itemsets: Itemsets) -> DataFrame:
     )
 
 
-def _mine(baskets: DataFrame, n_baskets: int, count: int, max_size: int | None) -> Itemsets:
-    filled = baskets.where("size(items) > 0")
-    if max_size is None and n_baskets <= MAX_TREE_BASKETS:
-        return Itemsets(_mine_trees(filled, count), n_baskets)
-    return Itemsets(_mine_levels(filled, count, max_size), n_baskets)
+def _suits_trees(n_baskets: int, max_size: int | None) -> bool:
+    """FP-Growth cannot stop at a given set size, and needs its trees to fit in memory."""
+    return max_size is None and n_baskets <= MAX_TREE_BASKETS
 
 
-def _mine_trees(baskets: DataFrame, count: int) -> DataFrame:
-    # MLlib evaluates its input more than once.
-    baskets, n_baskets = materialize_counted(baskets)
-    n_tasks = max(baskets.sparkSession.sparkContext.defaultParallelism, n_baskets // BASKETS_PER_TREE_TASK)
-    model = FPGrowth(minSupport=support_for_count(count, n_baskets), numPartitions=n_tasks).fit(baskets)
-    found = model.freqItemsets.where(F.col("freq") >= count)
-    return materialize(found.select(F.sort_array("items").alias("items"), "freq"))
+def _mine_trees(stored_baskets: DataFrame, n_baskets: int, count: int) -> DataFrame:
+    """MLlib's FP-Growth. It evaluates its input several times, which is why that has to be stored."""
+    n_tasks = max(stored_baskets.sparkSession.sparkContext.defaultParallelism, n_baskets // BASKETS_PER_TREE_TASK)
+    model = FPGrowth(minSupport=support_for_count(count, n_baskets), numPartitions=n_tasks).fit(stored_baskets)
+    return materialize(model.freqItemsets.select(F.sort_array("items").alias("items"), "freq"))
 
 
 def _mine_levels(baskets: DataFrame, count: int, max_size: int | None) -> DataFrame:
