@@ -41,11 +41,18 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+    """The same columns, types and rows as a DuckDB statement over the dataset."""
     result = connect(data_dir).execute(sql)
-    assert frame.columns == [column[0] for column in result.description]
+    assert frame.dtypes == [(name, _spark_type(str(data_type))) for name, data_type, *_ in result.description]
     assert_same_rows(frame, result.fetchall())
 
 
+def _spark_type(duckdb_type: str) -> str:
+    if duckdb_type.endswith("[]"):
+        return f"array<{_spark_type(duckdb_type.removesuffix('[]'))}>"
+    return {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}.get(duckdb_type, duckdb_type.lower())
+
+
 def _frozen(value):
     return tuple(map(_frozen, value)) if isinstance(value, (list, tuple)) else value
 

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.functions.items import split_items
 from tillroll.jobs import store_loads
 from tillroll.jobs.basket_mining import CONFIDENCE, WEB_SUPPORT
@@ -112,9 +113,10 @@ STREAM_WEB_DEDUP_SQL = "SELECT DISTINCT * EXCLUDE (loaded_at) FROM web_trx"
 def stream_basket_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Further products for each arriving web basket, from rules that were mined and saved beforehand."""
     warehouse, lines = Warehouse.temporary(spark), read_table(spark, data_dir, "web_baskets")
-    mined = mine_baskets(lines.select(split_items(F.col("line_text")).alias("items")), WEB_SUPPORT)
+    baskets = lines.select(split_items(F.col("line_text")).alias("items"))
+    mined, feed = side_by_side(spark, lambda: mine_baskets(baskets, WEB_SUPPORT), lambda: replay(lines))
     warehouse.save(association_rules(mined, CONFIDENCE), "web_rules")
-    return web.score_baskets(warehouse, replay(lines), "web_rules")
+    return web.score_baskets(warehouse, feed, "web_rules")
 
 
 STREAM_BASKET_PREDICTIONS_SQL = f"""
@@ -126,8 +128,11 @@ def stream_channel_same_day_join(spark: SparkSession, data_dir: str) -> DataFram
     """The pairs of store and web lines with the same product and day, matched as they arrive."""
     store_columns = ["receipt_id", "product_id", "supplier_product_id", "delivery_date", "quantity", "gross_price"]
     web_columns = ["order_id", "product_id", "order_date", "quantity", "unit_price"]
-    store_feed = replay(store_lines(spark, data_dir).select(store_columns))
-    web_feed = replay(web_lines(spark, data_dir).select(web_columns))
+    store_feed, web_feed = side_by_side(
+        spark,
+        lambda: replay(store_lines(spark, data_dir).select(store_columns)),
+        lambda: replay(web_lines(spark, data_dir).select(web_columns)),
+    )
     return channels.match_same_day(Warehouse.temporary(spark), store_feed, web_feed)
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StructField, StructType
 
+from tillroll.concurrency import side_by_side
 from tillroll.functions.amounts import parse_amount
 from tillroll.functions.dates import parse_day
 from tillroll.functions.literals import array_literal
@@ -74,9 +75,9 @@ def read_export(
     fields become null and surplus fields are ignored. Nothing is inferred, so codes keep their leading
     zeros and the files are read only once. Large files are split among tasks.
     """
+    headers = side_by_side(spark, *(partial(_read_header, spark, source, export.encoding) for source in sources))
     parts, gaps = [], []
-    for source in sources:
-        header = _read_header(spark, source, export.encoding)
+    for source, header in zip(sources, headers, strict=True):
         if missing := tuple(name for name in export.fields if name not in header):
             gaps.append(HeaderGap(source.shard, source.path, missing))
         if header:
