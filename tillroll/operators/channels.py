@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import line_revenue
 from tillroll.functions.dates import day_of
+from tillroll.functions.evaluation import once
 from tillroll.operators.joins import many_to_many_join, use_all_cores
 
 CHANNELS = ("store", "web")
@@ -50,8 +51,11 @@ def pair_lines(store_lines: DataFrame, web_lines: DataFrame) -> DataFrame:
 
     Sums over these pairs count lines many times; `sales_by_day_product` is the one to add up.
     """
-    store = store_sales(store_lines, "product_id").selectExpr(
-        "supplier_product_id", "sale_date AS delivery_date", "product_id", "revenue AS store_revenue"
+    store = store_sales(store_lines, "product_id").select(
+        "supplier_product_id",
+        "product_id",
+        once(F.col("sale_date")).alias("delivery_date"),
+        once(F.col("revenue")).alias("store_revenue"),
     )
     web = web_sales(web_lines).selectExpr(
         "supplier_product_id", "sale_date AS order_date", "revenue AS web_revenue"

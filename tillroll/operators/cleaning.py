@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.errors import DataCheckError
 from tillroll.functions.dates import day_of
+from tillroll.functions.evaluation import once
 from tillroll.functions.products import AUDITED_PREFIXES, EXCLUDED_PREFIXES, has_prefix
 from tillroll.schemas import TEXT, struct
 from tillroll.sources.dataset import literal_table
@@ -31,12 +32,8 @@ def with_day(lines: DataFrame, column: str) -> DataFrame:
 
 
 def dated_only(lines: DataFrame, column: str) -> DataFrame:
-    """The lines whose date column can be read, with the result as `day`.
-
-    Spark would push a plain filter below the projection and parse every date twice. It cannot push one
-    below a generator.
-    """
-    return lines.withColumn("day", F.explode(F.array(day_of(lines, column)))).where("day IS NOT NULL")
+    """The lines whose date column can be read, with the result as `day`."""
+    return lines.withColumn("day", once(day_of(lines, column))).where("day IS NOT NULL")
 
 
 def check_cleaned(store_lines: DataFrame, prefixes: Sequence[str] = EXCLUDED_PREFIXES) -> None:

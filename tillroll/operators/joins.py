@@ -46,8 +46,20 @@ def use_all_cores(frame: DataFrame) -> DataFrame:
     Spark deals the rows in sorted order, so they must come out the same when a task is retried.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    fills_cores = estimated_bytes(frame) >= cores * _sql_settings(frame).filesMaxPartitionBytes()
-    return frame if fills_cores else frame.repartition(cores)
+    scans = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    input_bytes = max(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
+    smallest_split = _sql_settings(frame).filesOpenCostInBytes()
+    return frame if input_bytes >= cores * smallest_split else frame.repartition(cores)
+
+
+def may_match(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The part of a large stored table that can match a batch on `key`, found without shuffling it.
+
+    Only the batch's range of keys is kept, and null keys. Where keys rise with time, Parquet's statistics
+    then skip all but the recent files.
+    """
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return history.where(F.col(key).between(lowest, highest) | F.isnull(key))
 
 
 def many_to_many_join(

@@ -61,7 +61,10 @@ def match_baskets(baskets: DataFrame, wanted: DataFrame, column: str = "antecede
     else:
         # Each probe carries its basket through the shuffle, so send only those that can match.
         probes = probes.join(as_lookup(filed.select("_anchor").distinct()), "_anchor", "left_semi")
-    return probes.join(filed, "_anchor").where(holds_all(F.col("items"), F.col(column))).drop("_anchor")
+    # With the last item matched, a look for the first settles most cases without an intersection.
+    items, itemset = F.col("items"), F.col(column)
+    holds_rest = F.array_contains(items, itemset[0]) & ((F.size(itemset) <= 2) | holds_all(items, itemset))
+    return probes.join(filed, "_anchor").where(holds_rest).drop("_anchor")
 
 
 def predict(baskets: DataFrame, rules: DataFrame, key: str) -> DataFrame:

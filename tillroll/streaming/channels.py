@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.channels import store_sales, web_sales
 from tillroll.operators.cleaning import clean
-from tillroll.operators.joins import many_to_many_join
+from tillroll.operators.joins import many_to_many_join, may_match
 from tillroll.sources.incremental import AppendTable
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.feeds import Feed, process_available
@@ -27,9 +27,8 @@ def match_same_day(warehouse: Warehouse, store_feed: Feed, web_feed: Feed) -> Da
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         history.append(batch_id, batch)
         is_new, is_old = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
-        lines = history.read()
-        first_day, last_day = lines.where(is_new).agg(F.min("sale_date"), F.max("sale_date")).first()
-        lines = lines.where(F.col("sale_date").between(first_day, last_day))
+        saved = history.read()
+        lines = may_match(saved, saved.where(is_new), "sale_date")
         new_store_lines = _pairs(lines.where(is_new), lines.where(is_new | is_old))
         matches.append(batch_id, new_store_lines.unionByName(_pairs(lines.where(is_old), lines.where(is_new))))
 

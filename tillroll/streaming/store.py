@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import side_by_side
 from tillroll.functions.dates import day_of, month_label
 from tillroll.operators.cleaning import clean, with_day
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import may_match
 from tillroll.schemas import STORE_EXPORT
 from tillroll.sources.incremental import AppendTable, UpsertTable, aggregate_by, replace_by
 from tillroll.sources.warehouse import Warehouse
@@ -59,7 +59,8 @@ def assemble_baskets(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
         table.recover()
-        table.merge(batch_id, _with_saved_parts(_baskets(lines, batch_id), table.read()))
+        saved = may_match(table.read(), lines, "receipt_id")
+        table.merge(batch_id, _with_saved_parts(_baskets(lines, batch_id), saved))
 
     cleaned = clean(feed.stream(warehouse.spark)).where("receipt_id IS NOT NULL")
     cleaned = cleaned.select("receipt_id", "product_id", "gross_price")
@@ -94,10 +95,9 @@ def _baskets(lines: DataFrame, batch_id: int) -> DataFrame:
 
 def _with_saved_parts(arrived: DataFrame, saved: DataFrame) -> DataFrame:
     """The arrived baskets, each united with what the table already holds of its receipt."""
-    earlier = saved.join(broadcast_if_small(arrived.select("receipt_id")), "receipt_id", "left_semi")
     return (
         arrived.alias("new")
-        .join(earlier.alias("old"), "receipt_id", "left")
+        .join(saved.alias("old"), "receipt_id", "left")
         .selectExpr(
             "receipt_id",
             "sort_array(coalesce(array_union(old.items, new.items), new.items)) AS items",

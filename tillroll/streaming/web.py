@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.items import split_items
+from tillroll.operators.joins import may_match
 from tillroll.operators.mining.rules import predict
 from tillroll.operators.web_reports import daily_totals
 from tillroll.sources.dataset import literal_table
@@ -42,13 +43,11 @@ def drop_repeated_lines(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Append each order line once, ignoring `loaded_at`, however far apart its copies arrive.
 
     Copies within a batch collapse before the shuffle. Copies share their `order_id`, so the batch is
-    compared only with the saved lines in its own range of ids, and Parquet's statistics skip the rest.
+    compared only with the saved lines in its own range of ids.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lowest, highest = batch.agg(F.min("order_id"), F.max("order_id")).first()
-        in_range = F.col("order_id").between(lowest, highest) | F.isnull("order_id")
-        seen = table.read().where((F.col("batch_id") < batch_id) & in_range)
+        seen = may_match(table.read().where(F.col("batch_id") < batch_id), batch, "order_id")
         distinct = batch.distinct()
         is_copy = [distinct[name].eqNullSafe(seen[name]) for name in distinct.columns]
         table.append(batch_id, distinct.join(seen, is_copy, "left_anti"))
