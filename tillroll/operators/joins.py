@@ -11,6 +11,8 @@ from tillroll.sources.scratch import materialize, materialize_counted
 
 MAX_BROADCAST_ROWS = 2_000_000
 ROWS_PER_LANE = 10_000
+LOOKUP_ROWS_PER_LANE = 500
+PIECES_PER_TASK = 8
 MAX_LANES = 256
 # Bounds the broadcast table of lanes.
 MAX_SALTED_KEYS = 10_000
@@ -40,6 +42,39 @@ def as_lookup(summary: DataFrame) -> DataFrame:
     return F.broadcast(summary) if fits_broadcast(summary) else broadcast_if_small(materialize(summary))
 
 
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Join `rows`, in which one key may be very frequent, to a stored `table` with few rows per key.
+
+    `how` is an inner or a left join of any kind. A small table is broadcast. Otherwise the rows of each
+    frequent key are dealt into lanes by the hash of `spread_by` (by default all columns), and the table's
+    rows for that key are copied into every lane. `rows` is read twice, so it should be cheap to compute.
+    """
+    keys = list(keys)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    lanes = F.broadcast(
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / LOOKUP_ROWS_PER_LANE).alias("_lanes"))
+        .where("_lanes > 1")
+        .orderBy(F.desc("_lanes"), *keys)
+        .limit(_pieces(rows))
+    )
+    n_lanes = F.least(F.coalesce("_lanes", F.lit(1)), F.lit(_pieces(rows)))
+    dealt = rows.join(lanes, keys, "left").withColumn("_lane", F.pmod(F.xxhash64(*spread_by or rows.columns), n_lanes))
+    copied = table.join(lanes, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    return dealt.drop("_lanes").join(copied.drop("_lanes").hint("merge"), [*keys, "_lane"], how).drop("_lane")
+
+
+def _pieces(frame: DataFrame) -> int:
+    """So many parts that each is a fraction of one task's work.
+
+    No key needs more lanes than this, and only this many keys can each be larger than such a part.
+    """
+    return PIECES_PER_TASK * _sql_settings(frame).numShufflePartitions()
+
+
 def use_all_cores(frame: DataFrame) -> DataFrame:
     """Spread an input too small to give every core a split, ahead of a step that is costly per row.
 

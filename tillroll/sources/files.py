@@ -53,6 +53,12 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all that it holds. Only for folders that this application has named and made."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme and without relative parts."""
     file_system, location = _resolve(spark, path)

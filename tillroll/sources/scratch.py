@@ -2,12 +2,16 @@
 
 A written table cuts lineage, outlives lost executors and tells Spark its true size, which a cached
 DataFrame or an estimate does not. Each application works in one folder of its own below
-`spark.checkpoint.dir`, which is removed when the application ends.
+`spark.checkpoint.dir`. A job releases a table once it has written the next; what is left goes when the
+application ends.
 """
 
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -18,6 +22,8 @@ from pyspark.sql import functions as F
 from tillroll.sources import files
 
 _application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope_paths: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -25,7 +31,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     if context not in _application_folders:
         _application_folders[context] = files.make_temporary_folder(spark, shared_folder(spark), "tillroll")
-    return f"{_application_folders[context]}/{label}-{uuid4().hex[:12]}"
+    path = f"{_application_folders[context]}/{label}-{uuid4().hex[:12]}"
+    if (scope := _scope_paths.get()) is not None:
+        scope.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all that this thread puts into the shared folder within the block, such as one batch of a stream."""
+    paths: list[str] = []
+    token = _scope_paths.set(paths)
+    try:
+        yield
+    finally:
+        _scope_paths.reset(token)
+        for path in paths:
+            files.remove(spark, path)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +65,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that `materialize` has returned and that nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            files.remove(table.sparkSession, path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished jobs now, before the next large shuffle adds its own.
+
+    Spark notices that they are unused only when its JVM collects garbage, by default every half hour.
+    """
+    spark._jvm.System.gc()
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
