@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tillroll.llm.batches import offsets_of, python_values
+from tillroll.llm.batches import binary_array, flat_bytes, offsets_of, python_values
 
 # A word is a run of anything but ASCII white space.
 SPACES = " \t\n\v\f\r"
