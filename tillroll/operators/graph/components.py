@@ -7,59 +7,74 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cooccurrence import both_ways
 from tillroll.operators.graph.property_graph import Graph
-from tillroll.operators.joins import as_lookup, broadcast_if_small, fits_broadcast
-from tillroll.sources.scratch import materialize, materialize_counted
+from tillroll.operators.joins import fits_broadcast, lookup_join
+from tillroll.sources.scratch import materialize, materialize_counted, release
 
 CONTRACTION_RADIUS = 4
 
 
 def connected_components(graph: Graph) -> DataFrame:
-    """For every vertex, the smallest id (`component_id`) and the size of its component, ignoring direction.
+    """For every vertex, the smallest id (`component_id`) and the size of its component, ignoring direction."""
+    labels = relabel_connected(graph.vertices.selectExpr("id", "id AS leader"), "leader", graph.neighbour_pairs())
+    components = labels.groupBy("leader").agg(F.min("id").alias("component_id"), F.count("*").alias("component_size"))
+    return lookup_join(labels, materialize(components), ["leader"], counted_in="component_size").drop("leader")
+
+
+def relabel_connected(rows: DataFrame, label: str, links: DataFrame) -> DataFrame:
+    """`rows` as a written table in which labels that `links` (`src`, `dst`) connect have become one of them.
 
     Each pass merges every vertex into the one with the lowest hash nearby and keeps only the edges
     between different merged vertices. The graph shrinks by a constant factor per pass whatever its
     shape, so a chain of a million links takes about ten passes rather than a million.
     """
-    pairs, n_pairs = materialize_counted(graph.neighbour_pairs())
+    pairs, n_pairs = materialize_counted(links.select("src", "dst"))
     merges = []
     while n_pairs:
-        merged = broadcast_if_small(materialize(_nearby_leaders(pairs, seed=len(merges))))
-        merges.append(merged)
+        merges.append(_nearby_leaders(pairs, seed=len(merges)))
+        contracted = _renamed(_renamed(pairs, "src", merges[-1]), "dst", merges[-1]).where("src != dst")
+        previous = pairs
         pairs, n_pairs = materialize_counted(
-            pairs.join(merged.toDF("src", "one"), "src")
-            .join(merged.toDF("dst", "other"), "dst")
-            .where("one != other")
-            .selectExpr("least(one, other) AS src", "greatest(one, other) AS dst")
-            .distinct()
+            contracted.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
         )
+        release(previous)
 
-    labels = materialize(_follow_merges(graph.vertices.select("id"), merges))
-    components = labels.groupBy("leader").agg(F.min("id").alias("component_id"), F.count("*").alias("component_size"))
-    return labels.join(as_lookup(components), "leader").select("id", "component_id", "component_size")
+    # From the last and smallest table backwards, so that each table is joined only once.
+    while len(merges) > 1:
+        later, earlier = merges.pop(), merges.pop()
+        merges.append(materialize(_renamed(earlier, "leader", later)))
+        release(later, earlier)
+    relabelled = materialize(_renamed(rows, label, merges[0]) if merges else rows)
+    release(pairs, *merges)
+    return relabelled
 
 
-def _follow_merges(ids: DataFrame, merges: list[DataFrame]) -> DataFrame:
-    """The final `leader` of each `id`, given successive tables of (id, the id that it was merged into)."""
-    labels = ids.selectExpr("id", "id AS leader")
-    for merged in merges:
-        labels = labels.join(merged.toDF("leader", "next"), "leader", "left").selectExpr(
-            "id", "coalesce(next, leader) AS leader"
-        )
-    return labels
+def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
+    """`rows` with each id in `column` replaced by its leader, if `merged` has one for it."""
+    return (
+        lookup_join(rows, merged.toDF(column, "_leader"), [column], "left")
+        .withColumn(column, F.coalesce("_leader", column))
+        .select(*rows.columns)
+    )
 
 
 def _nearby_leaders(pairs: DataFrame, seed: int) -> DataFrame:
-    """For each vertex on an edge, the vertex with the lowest hash within `CONTRACTION_RADIUS` edges."""
+    """A table of each vertex on an edge with the vertex of the lowest hash within `CONTRACTION_RADIUS` edges."""
     is_small = fits_broadcast(pairs)
     arcs = both_ways(pairs, "src", "dst").toDF("id", "neighbour")
     both_ends = F.explode(F.array("id", "neighbour")).alias("id")
     lowest = F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader")
 
     def lowest_offered(offers: DataFrame) -> DataFrame:
-        return offers.select(both_ends, "leader").groupBy("id").agg(lowest)
+        return offers.select(both_ends, "leader").groupBy("id").agg(lowest, F.count("*").alias("n_offers"))
 
-    leaders = lowest_offered(arcs.withColumn("leader", F.col("id")))
+    leaders, steps = lowest_offered(arcs.withColumn("leader", F.col("id"))), []
     for _ in range(CONTRACTION_RADIUS - 1):
-        offers = leaders.join(F.broadcast(arcs), "id") if is_small else arcs.join(as_lookup(leaders), "id")
+        if is_small:
+            offers = leaders.join(F.broadcast(arcs), "id")
+        else:
+            steps.append(materialize(leaders))
+            offers = lookup_join(arcs, steps[-1], ["id"], counted_in="n_offers")
         leaders = lowest_offered(offers)
-    return leaders
+    merged = materialize(leaders.select("id", "leader"))
+    release(*steps)
+    return merged

@@ -11,7 +11,7 @@ from tillroll.sources.scratch import materialize, materialize_counted
 
 MAX_BROADCAST_ROWS = 2_000_000
 ROWS_PER_LANE = 10_000
-LOOKUP_ROWS_PER_LANE = 500
+LOOKUP_ROWS_PER_LANE = 250
 PIECES_PER_TASK = 8
 MAX_LANES = 256
 # Bounds the broadcast table of lanes.
@@ -43,23 +43,29 @@ def as_lookup(summary: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a stored `table` with few rows per key.
 
     `how` is an inner or a left join of any kind. A small table is broadcast. Otherwise the rows of each
     frequent key are dealt into lanes by the hash of `spread_by` (by default all columns), and the table's
-    rows for that key are copied into every lane. `rows` is read twice, so it should be cheap to compute.
+    rows for that key are copied into every lane. Finding those keys takes a pass over `rows`, unless the
+    table has one row per key and holds its number of rows in the column `counted_in`.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    counts = table.select(*keys, F.col(counted_in).alias("count")) if counted_in else rows.groupBy(*keys).count()
     lanes = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / LOOKUP_ROWS_PER_LANE).alias("_lanes"))
-        .where("_lanes > 1")
-        .orderBy(F.desc("_lanes"), *keys)
+        counts.where(F.col("count") > LOOKUP_ROWS_PER_LANE)
+        .orderBy(F.desc("count"), *keys)
         .limit(_pieces(rows))
+        .select(*keys, F.ceil(F.col("count") / LOOKUP_ROWS_PER_LANE).alias("_lanes"))
     )
     n_lanes = F.least(F.coalesce("_lanes", F.lit(1)), F.lit(_pieces(rows)))
     dealt = rows.join(lanes, keys, "left").withColumn("_lane", F.pmod(F.xxhash64(*spread_by or rows.columns), n_lanes))

@@ -9,7 +9,7 @@ application ends.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -62,10 +62,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, write it to the shared folder and return the written table."""
-    spark = frame.sparkSession
+    return _written(frame, scratch_path(frame.sparkSession, "table"))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `step` returns, and free all the tables that it has made on the way."""
     path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _written(step(), path)
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    table = spark.read.schema(frame.schema).parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _table_paths[table] = path
     return table
 
