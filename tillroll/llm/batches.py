@@ -8,13 +8,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 # Bounds a task's working memory. A longer text is a portion of its own.
 PORTION_BYTES = 2 << 20
 
 
 def text_udf(
-    function: Callable[..., pa.Array], return_type: str, portion_bytes: int = PORTION_BYTES
+    function: Callable[..., pa.Array], return_type: DataType | str, portion_bytes: int = PORTION_BYTES
 ) -> Callable[..., Column]:
     """A column function that hands `function` non-null binary texts, and any further columns, in portions."""
 
@@ -26,16 +27,16 @@ def text_udf(
     return F.arrow_udf(apply, return_type)
 
 
-def portions(texts: pa.Array, portion_bytes: int = PORTION_BYTES, row_bytes: int = 0) -> list[slice]:
-    """Consecutive rows in runs of about `portion_bytes`, where each row weighs `row_bytes` more than its text."""
+def portions(texts: pa.Array, portion_bytes: int = PORTION_BYTES) -> list[slice]:
+    """Consecutive rows in runs of about `portion_bytes`."""
     _, offsets = flat_bytes(texts)
-    return run_slices((offsets[:-1] + row_bytes * np.arange(len(texts))) // portion_bytes)
+    return run_slices(offsets[:-1] // portion_bytes)
 
 
-def body_portions(batches: Iterable[pa.RecordBatch], row_bytes: int = 0) -> Iterator[pa.RecordBatch]:
+def body_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches cut into portions by the size of their column `body`."""
     for batch in batches:
-        for part in portions(batch["body"], row_bytes=row_bytes):
+        for part in portions(batch["body"]):
             yield batch[part]
 
 

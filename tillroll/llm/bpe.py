@@ -37,6 +37,7 @@ from tillroll.llm.batches import (
     text_udf,
 )
 from tillroll.llm.corpus import Corpus, text_bytes
+from tillroll.llm.words import is_space
 from tillroll.operators.joins import use_all_cores
 
 # Larger portions repeat more of their words, each of which is merged only once.
@@ -232,12 +233,11 @@ def decode_ids(encoded: DataFrame, tokenizer: Tokenizer, ids_col: str = "token_i
 
 def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Cut between texts, and before ASCII white space that follows a character which is surely not white space."""
-    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     # Visible ASCII, or the end of a two-byte character from U+00C0 on.
     ends_visible = (data > 0x20) & (data < 0x7F)
     ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0) & (data[1:] >= 0x80)
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = is_space[1:] & ends_visible[:-1]
+    cuts[1:-1] = is_space(data[1:]) & ends_visible[:-1]
     cuts[text_offsets] = True
     return np.flatnonzero(cuts)
 

@@ -46,6 +46,20 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(vocabulary, np.delete(codes, blanks), offsets - np.searchsorted(blanks, offsets))
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are among the `SPACES`."""
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+
+
+def count_words(texts: pa.Array) -> pa.Array:
+    """The number of words in each non-null binary text."""
+    data, offsets = flat_bytes(texts)
+    space = is_space(data)
+    may_begin = np.append(True, space)
+    may_begin[offsets] = True
+    return pa.array(np.diff(np.flatnonzero(may_begin[:-1] & ~space).searchsorted(offsets)))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values mapped one to one onto values that look random."""
     values = (values ^ (values >> np.uint64(30))) * FIRST_MULTIPLIER
