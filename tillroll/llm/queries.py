@@ -7,8 +7,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, quality_classifier, quality_rules
+from tillroll.llm import (
+    bpe,
+    exact_repeats,
+    fuzzy_passages,
+    mixing,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    top_k,
+    toxicity,
+)
 from tillroll.llm.batches import binary_array, offsets_of
+from tillroll.llm.corpus import text_bytes
 from tillroll.llm.tables import read_corpus_table
 from tillroll.llm.training import in_fold
 
@@ -17,6 +28,58 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 MIN_SCORE = 0.3
 # The number of folds, and the one whose labels are held out.
 QUALITY_HOLDOUT = (5, 0)
+TOXICITY_HOLDOUT = (4, 2)
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document is covered by 400-byte strings that occur twice, with a digest of the rest."""
+    cleaned = exact_repeats.remove_repeats(read_corpus_table(spark, sf_dir, "documents"))
+    n_bytes = F.length(text_bytes()).cast("long")
+    return cleaned.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group among those that share 80% of their word pairs, and whether it is the one to keep."""
+    settings = near_duplicates.NearSettings(shingle_words=2)
+    return near_duplicates.near_duplicate_groups(read_corpus_table(spark, sf_dir, "documents"), settings)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that it shares, nearly or wholly, with an earlier one."""
+    cleaned = fuzzy_passages.remove_fuzzy_passages(read_corpus_table(spark, sf_dir, "documents"))
+    n_passages = F.size("passages").cast("long").alias("n_passages")
+    return cleaned.select("doc_id", "n_words", "n_removed_words", n_passages, "passages", F.col("kept_text").alias("text"))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every use of a document in a mix as large as the corpus, with the sources' weights flattened."""
+    mixed = mixing.mix_sources(read_corpus_table(spark, sf_dir, "documents"))
+    return mixed.select("doc_id", "source", *mixing.MIX_COLUMNS)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256."""
+    vectors = read_corpus_table(spark, sf_dir, "embeddings").withColumn("vector", top_k.quantise("embedding", 256))
+    return top_k.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0
+), scored AS (
+    SELECT asked.vec_id AS query_id, vectors.vec_id, list_dot_product(asked.vector, vectors.vector)::BIGINT AS score
+    FROM (SELECT DISTINCT * FROM vectors WHERE vec_id % 50 = 0) asked JOIN vectors ON asked.vec_id != vectors.vec_id
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
 
 
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,6 +136,14 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _predictions(quality_classifier.score_quality(docs, model), "quality_score", QUALITY_HOLDOUT)
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learnt from three quarters of the labels."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    model = toxicity.fit_toxicity_model(docs, training_labels(spark, sf_dir, TOXICITY_HOLDOUT))
+    scored = toxicity.score_toxicity(docs, model)
+    return _predictions(scored, "toxicity_score", TOXICITY_HOLDOUT, "n_hits", "n_quoted_hits")
+
+
 def training_labels(spark: SparkSession, sf_dir: str, holdout: tuple[int, int]) -> DataFrame:
     """The labels outside the held-out fold."""
     return read_corpus_table(spark, sf_dir, "labels").where(~in_fold(F.col("doc_id"), *holdout))
