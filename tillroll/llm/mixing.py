@@ -70,12 +70,14 @@ def mix_sources(
     """
     counted = {"tokens": tokens_col} if tokens_col else {}
     corpus = Corpus(docs, doc_id=id_col, text=text_col, source=source_col, **counted)
+    # Spark would otherwise count the words again for the filter.
+    n_words = text_udf(count_words, "long").asNondeterministic()(text_bytes())
     rows = corpus.rows.withColumns(
         {
             # A struct as the join key lets null sources match.
             "origin": F.struct("source"),
             "draw": F.xxhash64(F.lit(settings.seed), "doc_id", "text"),
-            "mix_tokens": F.col("tokens").cast("long") if tokens_col else text_udf(count_words, "long")(text_bytes()),
+            "mix_tokens": F.col("tokens").cast("long") if tokens_col else n_words,
         }
     ).where("mix_tokens > 0")
     sizes = materialize(rows.select("origin", "draw", "mix_tokens"))
