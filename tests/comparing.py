@@ -9,16 +9,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillroll.schemas import TABLES
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the dataset."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

@@ -117,3 +117,14 @@ def test_a_celebrity_with_thousands_of_friends(numbered):
     assert len(suggestions) == 2 * n
     expected = [(1, 1, 900, 2), (1, 2, 3, 1), (2, 1, 3, 1), (2, 2, 4, 1)]
     assert_same_rows([row for row in suggestions if row.id <= 2], expected)
+
+
+def test_a_hub_with_a_third_of_the_edges_is_split_over_tasks(numbered, without_broadcasts, uncoalesced):
+    spokes = range(1, 6_000, 3)
+    graph = numbered(range(6_002), [edge for n in spokes for edge in ((n, 0), (n + 1, n), (n + 2, n + 1))])
+    tasks = Counter(task for (task,) in graph.arcs().where("dst = 0").selectExpr("spark_partition_id()").collect())
+    assert len(tasks) > 3
+
+    hops = distances.hops_to_hubs(graph, n_hubs=1).groupBy("hub_id", "hops").count()
+    assert_same_rows(hops, [(0, 0, 1), (0, 1, 2_000), (0, 2, 2_000), (0, 3, 2_000)])
+    assert_same_rows(connected_components(graph).drop("id").distinct(), [(0, 6_001), (6_001, 1)])

@@ -9,17 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of
-from tillroll.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, many_to_many_join
+from tillroll.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, lookup_join, many_to_many_join, may_match
 from tillroll.operators.ranking import lower_medians, running_sums, top_per_group
 from tillroll.sources.scratch import materialize
 
 
-@pytest.fixture
-def uncoalesced(spark):
-    """Keeps small shuffles in several partitions, as large ones would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def largest_task_share(rows) -> float:
+    counts = [
+        row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    ]
+    return max(counts) / sum(counts)
 
 
 def grouped_values(n: int) -> dict[str | None, list[int]]:
@@ -40,10 +39,32 @@ def test_a_hot_key_is_joined_completely_and_spread_over_tasks(frame, without_bro
     assert max(sum(row.task == task for row in joined) for task in range(8)) < len(expected) / 3
 
 
+def test_equal_rows_are_spread_over_tasks(spark, without_broadcasts, uncoalesced):
+    equal = spark.range(100_003).selectExpr("'hot' AS key", "'same' AS text")
+    joined = many_to_many_join(equal, spark.range(200).selectExpr("'hot' AS key", "id % 100 AS n"), ["key"])
+    assert_same_rows(joined.groupBy("key", "text", "n").count(), [("hot", "same", n, 200_006) for n in range(100)])
+    assert largest_task_share(joined) < 0.35
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_splits_a_key_with_most_of_the_rows(spark, without_broadcasts, uncoalesced, how):
+    rows = spark.range(9_000).selectExpr("nullif(if(id % 3 = 0, id, -1), 3) AS key", "id")
+    table = spark.range(-1, 5_000).selectExpr("id AS key", "-id AS value")
+    assert_same_rows(lookup_join(rows, table, ["key"], how), rows.join(table, "key", how))
+    assert largest_task_share(lookup_join(rows, table, ["key"], how)) < 0.3
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_a_straggler_does_not_widen_the_history_that_a_batch_reads(spark, without_broadcasts, kind):
+    history = spark.range(100_000, 200_000).select(F.col("id").cast(kind))
+    batch = history.where("id >= 199500 OR id = 100007")
+    assert may_match(history, batch, "id").count() == 501
+
+
 def test_a_small_file_of_very_many_copies_is_not_broadcast(spark):
     copies = materialize(spark.range(MAX_BROADCAST_ROWS + 1).selectExpr("0L AS id", "'copy' AS text"))
     joined = many_to_many_join(spark.range(10), copies, ["id"])
-    assert fits_broadcast(copies) and "SortMergeJoin" in plan_of(joined)
+    assert not fits_broadcast(copies) and "SortMergeJoin" in plan_of(joined)
     assert joined.count() == MAX_BROADCAST_ROWS + 1
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.cooccurrence import both_ways
 from tillroll.operators.graph.property_graph import Graph
 from tillroll.operators.joins import fits_broadcast, lookup_join
-from tillroll.sources.scratch import materialize, materialize_counted, release
+from tillroll.sources.scratch import materialize, materialize_counted, release, supersede
 
 CONTRACTION_RADIUS = 4
 
@@ -41,11 +41,8 @@ def relabel_connected(rows: DataFrame, label: str, links: DataFrame) -> DataFram
     # From the last and smallest table backwards, so that each table is joined only once.
     while len(merges) > 1:
         later, earlier = merges.pop(), merges.pop()
-        merges.append(materialize(_renamed(earlier, "leader", later)))
-        release(later, earlier)
-    relabelled = materialize(_renamed(rows, label, merges[0]) if merges else rows)
-    release(pairs, *merges)
-    return relabelled
+        merges.append(supersede(_renamed(earlier, "leader", later), later, earlier))
+    return supersede(_renamed(rows, label, merges[0]) if merges else rows, pairs, *merges)
 
 
 def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
@@ -75,6 +72,4 @@ def _nearby_leaders(pairs: DataFrame, seed: int) -> DataFrame:
             steps.append(materialize(leaders))
             offers = lookup_join(arcs, steps[-1], ["id"], counted_in="n_offers")
         leaders = lowest_offered(offers)
-    merged = materialize(leaders.select("id", "leader"))
-    release(*steps)
-    return merged
+    return supersede(leaders.select("id", "leader"), *steps)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.graph.property_graph import Graph
-from tillroll.operators.joins import as_lookup, broadcast_if_small
-from tillroll.sources.scratch import materialize, materialize_counted, materialize_measured
+from tillroll.operators.joins import Lanes, as_lookup, broadcast_if_small, fits_broadcast, many_to_many_join
+from tillroll.sources.scratch import materialize, materialize_counted, materialize_measured, supersede
 from tillroll.validation import require_positive
 
 STEPS_PER_WRITE = 8
@@ -38,29 +36,34 @@ def hops_to(arcs: DataFrame, landmarks: DataFrame) -> DataFrame:
     # A step of length 0 keeps what has been found without an outer join, whose hot keys could not be split.
     stays = arcs.select("src").distinct().selectExpr("src", "src", "0")
     steps, n_steps = materialize_counted(arcs.selectExpr("src", "dst", "1 AS length").union(stays))
-    reached, depth, stride = frontier, 0, 1
-    for n_writes in count(1):
+    reached, parts, depth, stride = frontier, [frontier], 0, 1
+    while True:
         depths = range(depth, depth + STEPS_PER_WRITE * stride, stride)
         found, measured = materialize_measured(_advance(frontier, steps, reached, depths), farthest=F.max("hops"))
         reached, depth = reached.unionByName(found), depths.stop
         if measured["farthest"] != depth:
             return reached
-        frontier = found.where(F.col("hops") == depth)
-        if n_writes % MAX_UNMERGED_TABLES == 0:
-            reached = materialize(reached)
+        parts.append(found)
+        if len(parts) > MAX_UNMERGED_TABLES:
+            reached = supersede(reached, *parts)
+            parts = [reached]
+        frontier = parts[-1].where(F.col("hops") == depth)
         if depth >= UNUSUAL_DEPTH:
-            steps = materialize(_still_useful(steps, reached, frontier))
+            steps = supersede(_still_useful(steps, reached, frontier), steps)
             if _cost_of_doubling(steps, stride) <= max(n_steps, MIN_DOUBLING_BUDGET):
-                steps, stride = materialize(_doubled(steps, stride)), 2 * stride
+                steps, stride = supersede(_doubled(steps, stride), steps), 2 * stride
 
 
 def _advance(frontier: DataFrame, steps: DataFrame, reached: DataFrame, depths: range) -> DataFrame:
     """Everything new that is found by taking one step from each of the `depths` in turn."""
-    steps, known = broadcast_if_small(steps), broadcast_if_small(reached.select("id", "landmark"))
-    found = frontier
+    known, found = broadcast_if_small(reached.select("id", "landmark")), frontier
+    steps = steps.withColumnRenamed("dst", "id")
+    lanes = None if fits_broadcast(steps) else Lanes(steps.groupBy("id").count(), ["id"])
+    steps = lanes.deal(steps) if lanes else F.broadcast(steps)
     for depth in depths:
+        stepped = lanes.copy(found).join(steps, ["id", "_lane"]) if lanes else found.join(steps, "id")
         found = (
-            found.join(steps, F.expr(f"id = dst AND (length = 0 OR hops = {depth})"))
+            stepped.where(f"length = 0 OR hops = {depth}")
             .selectExpr("src AS id", "landmark", "hops + length AS hops")
             .groupBy("id", "landmark")
             .agg(F.min("hops").alias("hops"))
@@ -87,6 +90,6 @@ def _cost_of_doubling(steps: DataFrame, stride: int) -> float:
 def _doubled(steps: DataFrame, stride: int) -> DataFrame:
     """From the shortest paths of up to `stride` arcs, those of up to twice as many."""
     first_halves = steps.where(F.col("length") == stride).toDF("src", "via", "first_length")
-    longer = first_halves.join(steps.toDF("via", "dst", "length"), "via")
+    longer = many_to_many_join(first_halves, steps.toDF("via", "dst", "length"), ["via"])
     every = steps.union(longer.selectExpr("src", "dst", "first_length + length"))
     return every.groupBy("src", "dst").agg(F.min("length").alias("length"))

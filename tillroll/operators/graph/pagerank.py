@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.graph.property_graph import Graph
-from tillroll.operators.joins import as_lookup, broadcast_if_small
+from tillroll.operators.joins import as_lookup, fits_broadcast
 from tillroll.sources.scratch import materialize, materialize_measured
 from tillroll.validation import require_positive, require_share
 
@@ -30,15 +30,16 @@ def pagerank(
     require_positive("iterations", iterations)
     flows, measured = materialize_measured(_flows(graph, arcs_per_lane), has_lanes=F.max("dst_lanes") > 1)
     ranks = flows.where("dst_lanes IS NOT NULL").selectExpr("id", "dst_lanes AS n_lanes", "1D AS rank")
-    flows = broadcast_if_small(flows)
+    is_small = fits_broadcast(flows)
+    keys = ["id", "lane"] if measured["has_lanes"] else ["id"]
     new_rank = reset + (1 - reset) * F.expr("sum(rank * share)")
     for done in range(iterations):
         if done and done % ITERATIONS_PER_WRITE == 0:
             ranks = materialize(ranks)
         if measured["has_lanes"]:
-            flowing = ranks.selectExpr("*", "explode(sequence(0L, n_lanes - 1)) AS lane").join(flows, ["id", "lane"])
-        else:
-            flowing = ranks.join(flows, "id")
+            ranks = ranks.selectExpr("*", "explode(sequence(0L, n_lanes - 1)) AS lane")
+        # Hashing the ranks lets the flows stream by, instead of being sorted again in every iteration.
+        flowing = ranks.join(F.broadcast(flows), keys) if is_small else flows.join(ranks.hint("shuffle_hash"), keys)
         ranks = flowing.groupBy("dst").agg(F.max("dst_lanes"), new_rank).toDF("id", "n_lanes", "rank")
 
     ranks, totals = materialize_measured(ranks.select("id", "rank"), mean=F.avg("rank"))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import Lanes, fits_broadcast
 from tillroll.validation import require_columns
 
 
@@ -31,13 +32,9 @@ class Graph:
     def triplets(self) -> DataFrame:
         """Each edge between known vertices as three structs: `src`, `edge` and `dst`."""
         vertex = self.vertices.select("id", F.struct("*"))
-        return (
-            self.edges.select("src", "dst", F.struct("*"))
-            .toDF("src_id", "dst_id", "edge")
-            .join(vertex.toDF("src_id", "src"), "src_id")
-            .join(vertex.toDF("dst_id", "dst"), "dst_id")
-            .select("src", "edge", "dst")
-        )
+        edges = self.edges.select("src", "dst", F.struct("*").alias("edge"))
+        joined = self._join_ends(edges, vertex.toDF("src", "src_vertex"), vertex.toDF("dst", "dst_vertex"), "inner")
+        return joined.selectExpr("src_vertex AS src", "edge", "dst_vertex AS dst")
 
     def arcs(self) -> DataFrame:
         """The distinct (`src`, `dst`) between known vertices, with the number of edges `n` behind each."""
@@ -50,8 +47,16 @@ class Graph:
 
     def _between_vertices(self, pairs: DataFrame) -> DataFrame:
         ids = self.vertices.select("id")
-        known = pairs.join(ids.toDF("src"), "src", "left_semi").join(ids.toDF("dst"), "dst", "left_semi")
-        return known.select(*pairs.columns)
+        return self._join_ends(pairs, ids.toDF("src"), ids.toDF("dst"), "left_semi").select(*pairs.columns)
+
+    def _join_ends(self, rows: DataFrame, by_src: DataFrame, by_dst: DataFrame, how: str) -> DataFrame:
+        """Join rows that stem from the edges to the vertices at both ends, with each hub split into lanes."""
+        if fits_broadcast(by_src):
+            return rows.join(F.broadcast(by_src), "src", how).join(F.broadcast(by_dst), "dst", how)
+        for end, vertices in (("src", by_src), ("dst", by_dst)):
+            lanes = Lanes(self.edges.select(F.explode(F.array("src", "dst")).alias(end)).groupBy(end).count(), [end])
+            rows = lanes.deal(rows, ["src", "dst"]).join(lanes.copy(vertices), [end, "_lane"], how).drop("_lane")
+        return rows
 
 
 def in_degrees(edges: DataFrame) -> DataFrame:

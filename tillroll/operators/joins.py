@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+from os.path import commonprefix
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.scratch import materialize, materialize_counted
+from tillroll.sources.scratch import materialize, materialize_counted, stored_rows
 
 MAX_BROADCAST_ROWS = 2_000_000
-ROWS_PER_LANE = 10_000
+ROWS_PER_LANE = 2_000
 LOOKUP_ROWS_PER_LANE = 250
 PIECES_PER_TASK = 8
-MAX_LANES = 256
-# Bounds the broadcast table of lanes.
-MAX_SALTED_KEYS = 10_000
+KEY_RANGES = 32
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -24,8 +26,14 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(frame) <= _sql_settings(frame).autoBroadcastJoinThreshold()
+    """Whether the frame is within `spark.sql.autoBroadcastJoinThreshold` and `MAX_BROADCAST_ROWS`.
+
+    Repeated rows compress to almost nothing, so a small file alone is no proof of a small table.
+    """
+    if estimated_bytes(frame) > _sql_settings(frame).autoBroadcastJoinThreshold():
+        return False
+    n_rows = stored_rows(frame)
+    return (frame.count() if n_rows is None else n_rows) <= MAX_BROADCAST_ROWS
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -35,11 +43,37 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 def as_lookup(summary: DataFrame) -> DataFrame:
     """Prepare a per-key summary for being joined to many rows of the same keys.
 
-    A small summary is broadcast. Any other is written out first: its measured size may still allow a
-    broadcast, and if not, adaptive execution can split the hot keys of the join, which it does not do
-    while one side comes straight from an aggregation.
+    It is written out first. Its measured size may allow a broadcast, and if not, adaptive execution can
+    split the hot keys of the join, which it does not do while one side comes straight from an aggregation.
+    """
+    return broadcast_if_small(materialize(summary))
+
+
+class Lanes:
+    """Splits the frequent keys of a join: the large side is dealt into lanes, the other is copied into each.
+
+    `counts` has the `keys` and the `count` of each on the large side. Both sides then join on `_lane` too.
     """
-    return F.broadcast(summary) if fits_broadcast(summary) else broadcast_if_small(materialize(summary))
+
+    def __init__(self, counts: DataFrame, keys: Sequence[str]) -> None:
+        self._keys, pieces = list(keys), _pieces(counts)
+        self._frequent = F.broadcast(
+            counts.where(F.col("count") > LOOKUP_ROWS_PER_LANE)
+            .orderBy(F.desc("count"), *keys)
+            .limit(pieces)
+            .select(*keys, F.least(F.ceil(F.col("count") / LOOKUP_ROWS_PER_LANE), F.lit(pieces)).alias("_lanes"))
+        )
+        self._n_lanes = F.coalesce("_lanes", F.lit(1))
+
+    def deal(self, rows: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+        """Each row in one lane, by the hash of `spread_by` or else of all its columns."""
+        return self._with_lane(rows, F.pmod(F.xxhash64(*spread_by or rows.columns), self._n_lanes))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        return self._with_lane(rows, F.explode(F.sequence(F.lit(0), self._n_lanes - 1)))
+
+    def _with_lane(self, rows: DataFrame, lane: Column) -> DataFrame:
+        return rows.join(self._frequent, self._keys, "left").withColumn("_lane", lane).drop("_lanes")
 
 
 def lookup_join(
@@ -52,33 +86,16 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a stored `table` with few rows per key.
 
-    `how` is an inner or a left join of any kind. A small table is broadcast. Otherwise the rows of each
-    frequent key are dealt into lanes by the hash of `spread_by` (by default all columns), and the table's
-    rows for that key are copied into every lane. Finding those keys takes a pass over `rows`, unless the
-    table has one row per key and holds its number of rows in the column `counted_in`.
+    `how` is an inner or a left join of any kind. A small table is broadcast. Otherwise the frequent keys are
+    split into `Lanes`. Finding them takes a pass over `rows`, unless the table has one row per key and holds
+    the key's number of rows in the column `counted_in`.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     counts = table.select(*keys, F.col(counted_in).alias("count")) if counted_in else rows.groupBy(*keys).count()
-    lanes = F.broadcast(
-        counts.where(F.col("count") > LOOKUP_ROWS_PER_LANE)
-        .orderBy(F.desc("count"), *keys)
-        .limit(_pieces(rows))
-        .select(*keys, F.ceil(F.col("count") / LOOKUP_ROWS_PER_LANE).alias("_lanes"))
-    )
-    n_lanes = F.least(F.coalesce("_lanes", F.lit(1)), F.lit(_pieces(rows)))
-    dealt = rows.join(lanes, keys, "left").withColumn("_lane", F.pmod(F.xxhash64(*spread_by or rows.columns), n_lanes))
-    copied = table.join(lanes, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-    return dealt.drop("_lanes").join(copied.drop("_lanes").hint("merge"), [*keys, "_lane"], how).drop("_lane")
-
-
-def _pieces(frame: DataFrame) -> int:
-    """So many parts that each is a fraction of one task's work.
-
-    No key needs more lanes than this, and only this many keys can each be larger than such a part.
-    """
-    return PIECES_PER_TASK * _sql_settings(frame).numShufflePartitions()
+    lanes = Lanes(counts, keys)
+    return lanes.deal(rows, spread_by).join(lanes.copy(table).hint("merge"), [*keys, "_lane"], how).drop("_lane")
 
 
 def use_all_cores(frame: DataFrame) -> DataFrame:
@@ -94,13 +111,26 @@ def use_all_cores(frame: DataFrame) -> DataFrame:
 
 
 def may_match(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The part of a large stored table that can match a batch on `key`, found without shuffling it.
+    """The part of a large stored table that can match a batch on a text or integer `key`, found without a shuffle.
 
-    Only the batch's range of keys is kept, and null keys. Where keys rise with time, Parquet's statistics
-    then skip all but the recent files.
+    The batch's keys are covered by a few ranges, which reach the Parquet scan, and null keys are kept. Where
+    keys rise with time, only recent files are read, and a straggler adds just the files around its own key.
     """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return history.where(F.col(key).between(lowest, highest) | F.isnull(key))
+    keys, column = materialize(batch.select(key).distinct()), F.col(key)
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return history.where(column.isNull())
+    if isinstance(lowest, str):
+        cell = F.substring(column.cast("binary"), 1, len(commonprefix([lowest.encode(), highest.encode()])) + 2)
+    else:
+        cell = F.floor((column.cast("double") - lowest) / (highest - lowest + 1.0) * KEY_RANGES)
+    cells = sorted(row[1:] for row in keys.dropna().groupBy(cell).agg(F.min(key), F.max(key)).collect())
+    step = math.ceil(len(cells) / KEY_RANGES)
+    ranges = [column.between(cells[at][0], cells[at : at + step][-1][1]) for at in range(0, len(cells), step)]
+    near = history.where(reduce(or_, ranges, column.isNull()))
+    if not fits_broadcast(keys):
+        return near
+    return near.join(F.broadcast(keys.toDF("_wanted")), column.eqNullSafe(F.col("_wanted")), "left_semi")
 
 
 def many_to_many_join(
@@ -111,53 +141,63 @@ def many_to_many_join(
     A small `right` is broadcast. Otherwise the rows of each frequent key are dealt into lanes on both
     sides, and every pair of a left and a right lane becomes a join key of its own. That divides the
     *output* of a hot key, which adaptive execution, going by input bytes, would leave to one task.
-    Lanes depend on row contents alone, so a retried task deals its rows the same way. Exact copies thus
-    share a lane, which is left to adaptive execution to split.
+    Exact copies are counted and dealt by their count, so a retried task deals its rows the same way.
     """
     keys = list(keys)
     if fits_broadcast(right):
-        # Repeated rows compress to almost nothing, so here a small file is no proof of a small table.
-        if right.count() <= MAX_BROADCAST_ROWS:
-            return left.join(F.broadcast(right), keys)
+        return left.join(F.broadcast(right), keys)
     lanes, n_frequent = materialize_counted(_lanes_of_frequent_keys(left, right, keys, rows_per_lane))
     if not n_frequent:
         return left.join(right.hint("merge"), keys)
-    dealt_left = _deal(left, lanes, keys, own="_left_lane", other="_right_lane")
-    dealt_right = _deal(right, lanes, keys, own="_right_lane", other="_left_lane").hint("merge")
-    return dealt_left.join(dealt_right, [*keys, "_left_lane", "_right_lane"]).drop("_left_lane", "_right_lane")
+    dealt_left = _deal(left, lanes, keys, own="_left", other="_right")
+    dealt_right = _deal(right, lanes, keys, own="_right", other="_left").hint("merge")
+    joined = dealt_left.join(dealt_right, [*keys, "_left_lane", "_right_lane"])
+    for copies in ("_left_copies", "_right_copies"):
+        joined = joined.withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
+    return joined.drop("_left_lane", "_right_lane", "_left_copies", "_right_copies")
 
 
 def _lanes_of_frequent_keys(left: DataFrame, right: DataFrame, keys: list[str], rows_per_lane: int) -> DataFrame:
-    """Lane counts for the keys with the largest outputs. All other keys are joined in a single lane."""
+    """Lane counts for the keys with the most work. Any other key is a small part of one task's share."""
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
-    n_left, n_right = F.col("_n_left"), F.col("_n_right")
+    n_left, n_right, pieces = F.col("_n_left"), F.col("_n_right"), _pieces(left)
+    # The lanes are widened until their pairs are no more than the tasks can use.
+    width = F.greatest(F.lit(rows_per_lane), F.sqrt(n_left / pieces * n_right), F.greatest(n_left, n_right) / pieces)
     return (
         sides.dropna()
         .groupBy(*keys)
         .agg(F.count_if("_is_left").alias("_n_left"), F.count_if(~F.col("_is_left")).alias("_n_right"))
         .where(F.greatest(n_left, n_right) > rows_per_lane)
         .orderBy(((n_left + 1.0) * (n_right + 1.0)).desc())
-        .limit(MAX_SALTED_KEYS)
-        .select(
-            *keys,
-            F.least(F.ceil(n_left / rows_per_lane), F.lit(MAX_LANES)).alias("_left_lane_count"),
-            F.least(F.ceil(n_right / rows_per_lane), F.lit(MAX_LANES)).alias("_right_lane_count"),
-        )
+        .limit(pieces)
+        .select(*keys, F.ceil(n_left / width).alias("_left_lanes"), F.ceil(n_right / width).alias("_right_lanes"))
     )
 
 
 def _deal(side: DataFrame, lanes: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
-    """Put each row into one lane of its own side, and copy it for every lane of the other side."""
-    n_own, n_other = (F.coalesce(f"{lane}_count", F.lit(1)) for lane in (own, other))
-    return (
-        side.join(F.broadcast(lanes), keys, "left")
-        .where(n_other > 0)
+    """Share out the copies of each row among the lanes of its own side, and repeat that for each lane of the other."""
+    ordinary = side.join(F.broadcast(lanes), keys, "left_anti").select(*side.columns, F.lit(0), F.lit(1), F.lit(0))
+    frequent = (
+        side.join(F.broadcast(lanes.where(f"{other}_lanes > 0")), keys)
+        .groupBy(*side.columns, f"{own}_lanes", f"{other}_lanes")
+        .agg(F.count("*").alias("_n"))
+        .withColumn("_part", F.explode(F.expr(f"sequence(0, least(_n, {own}_lanes) - 1)")))
         .select(
             *side.columns,
-            F.when(n_own > 1, F.pmod(F.xxhash64(*side.columns), n_own) + 1).otherwise(1).alias(own),
-            F.explode(F.sequence(F.lit(1), n_other)).alias(other),
+            F.pmod(F.hash(*side.columns) + F.col("_part"), F.col(f"{own}_lanes")).alias(f"{own}_lane"),
+            F.expr(f"(_n - _part - 1) div {own}_lanes + 1").alias(f"{own}_copies"),
+            F.explode(F.expr(f"sequence(0, {other}_lanes - 1)")).alias(f"{other}_lane"),
         )
     )
+    return frequent.union(ordinary)
+
+
+def _pieces(frame: DataFrame) -> int:
+    """So many parts that each is a fraction of one task's work.
+
+    No key needs more lanes than this, and only this many keys can each be larger than such a part.
+    """
+    return PIECES_PER_TASK * _sql_settings(frame).numShufflePartitions()
 
 
 def _sql_settings(frame: DataFrame):

@@ -23,6 +23,7 @@ from tillroll.sources import files
 
 _application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_row_counts: dict[str, int] = {}
 _scope_paths: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -47,7 +48,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope_paths.reset(token)
         for path in paths:
-            files.remove(spark, path)
+            _remove(spark, path)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,28 +63,45 @@ def shared_folder(spark: SparkSession) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, write it to the shared folder and return the written table."""
-    return _written(frame, scratch_path(frame.sparkSession, "table"))
+    return materialize_measured(frame)[0]
+
+
+def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, with aggregates over all rows taken in the same pass."""
+    return _written(frame, scratch_path(frame.sparkSession, "table"), measures)
+
+
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, with the number of rows written."""
+    table, measures = materialize_measured(frame, rows=F.count("*"))
+    return table, measures["rows"]
+
+
+def supersede(frame: DataFrame, *outdated: DataFrame) -> DataFrame:
+    """`materialize` the successor of some tables, and then release those."""
+    table = materialize(frame)
+    release(*outdated)
+    return table
 
 
 def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
     """`materialize` what `step` returns, and free all the tables that it has made on the way."""
     path = scratch_path(spark, "table")
     with scratch_scope(spark):
-        return _written(step(), path)
+        return _written(step(), path, {})[0]
 
 
-def _written(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
-    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    _table_paths[table] = path
-    return table
+def stored_rows(frame: DataFrame) -> int | None:
+    """The number of rows in the materialized tables that `frame` reads, or None if it reads other files or none."""
+    counts = [_row_counts.get(folder) for folder in {file.split("/")[-2] for file in frame.inputFiles()}]
+    return None if None in counts or not counts else sum(counts)
 
 
 def release(*tables: DataFrame) -> None:
     """Delete tables that `materialize` has returned and that nothing will read again. Other frames are left alone."""
     for table in tables:
         if path := _table_paths.pop(table, None):
-            files.remove(table.sparkSession, path)
+            _remove(table.sparkSession, path)
 
 
 def release_shuffles(spark: SparkSession) -> None:
@@ -94,14 +112,15 @@ def release_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
-def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, with aggregates over all rows taken in the same pass."""
+def _written(frame: DataFrame, path: str, measures: dict[str, Column]) -> tuple[DataFrame, dict]:
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(frame.observe(observation, *named)), observation.get
+    frame.observe(observation, F.count("*").alias("_rows"), *named).write.parquet(path)
+    table, measured = frame.sparkSession.read.schema(frame.schema).parquet(path), observation.get
+    _table_paths[table], _row_counts[path.rpartition("/")[2]] = path, measured.pop("_rows")
+    return table, measured
 
 
-def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, with the number of rows written."""
-    table, measures = materialize_measured(frame, rows=F.count("*"))
-    return table, measures["rows"]
+def _remove(spark: SparkSession, path: str) -> None:
+    _row_counts.pop(path.rpartition("/")[2], None)
+    files.remove(spark, path)
