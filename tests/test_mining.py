@@ -19,12 +19,6 @@ BASKETS = ["hkprz", "stuvwxyz", "norsx", "emqstxyz", "z", "pqrtxyz"]
 ITEMS = "items array<string>"
 
 
-@pytest.fixture(params=["trees", "levels"])
-def either_miner(request, monkeypatch):
-    if request.param == "levels":
-        monkeypatch.setattr(itemsets, "MAX_TREE_BASKETS", 0)
-
-
 @pytest.fixture(scope="module")
 def mined(frame) -> itemsets.Itemsets:
     return itemsets.mine_baskets(frame([(list(basket),) for basket in BASKETS], ITEMS), 0.2)
@@ -51,7 +45,7 @@ def test_known_itemsets_and_rules(mined):
     assert (found[("x",), "z"], found[("z",), "x"], found[("z",), "p"]) == (0.75, 0.6, 0.4)
 
 
-def test_lines_with_repeats_and_a_huge_basket_match_brute_force(frame, either_miner):
+def test_lines_with_repeats_and_a_huge_basket_match_brute_force(frame):
     rng = random.Random(0)
     baskets = [rng.choices("abcdefgh", weights=range(8, 0, -1), k=rng.randint(1, 7)) for _ in range(349)]
     lines = [(number, item) for number, basket in enumerate(baskets) for item in basket]
@@ -61,7 +55,15 @@ def test_lines_with_repeats_and_a_huge_basket_match_brute_force(frame, either_mi
     assert_same_rows(found.table, itemsets_by_brute_force([*baskets, "a"], 7))
 
 
-def test_empty_baskets_count_and_null_ones_do_not(frame, either_miner, without_broadcasts):
+def test_a_planted_set_of_twelve_items_matches_brute_force(frame):
+    rng = random.Random(1)
+    baskets = [[*"abcdefghijkl" * (n % 10 == 0), *rng.sample("abcdmnopqrstuvwxyz", 2)] for n in range(100)]
+    found = itemsets.mine_baskets(frame(zip(baskets), ITEMS), 0.1).table
+    assert_same_rows(found, itemsets_by_brute_force(baskets, 10))
+    assert found.where("size(items) = 12").count() == 1
+
+
+def test_empty_baskets_count_and_null_ones_do_not(frame, without_broadcasts):
     baskets = frame([(["b", "a", "b"],), (["a", None, "b"],), (["c"],), ([],), (None,), (None,)], ITEMS)
     found = itemsets.mine_baskets(baskets, 0.3)
     assert found.n_baskets == 4
@@ -110,12 +112,10 @@ def test_rules_are_padded_cut_and_turned_into_a_network(frame):
     assert [row.id for row in rules.network_nodes(edges).collect()] == ["a", "b", "d"]
 
 
-def test_a_preview_from_a_sample_stays_within_its_tolerance(spark):
+def test_a_preview_counts_every_basket(spark):
     divisors = "explode(filter(array(1, 3, 50), n -> id % n = 0)) AS item"
-    lines = spark.range(200_000).selectExpr("id AS basket", divisors)
-    found = dict(rows_of(itemsets.preview_lines(lines, min_support=0.05, tolerance=0.01)))
-    assert found == pytest.approx({(1,): 1, (3,): 1 / 3, (1, 3): 1 / 3}, rel=0.1)
-    assert found[3,] != 66_667 / 200_000
+    lines = spark.range(600_000).selectExpr("id AS basket", divisors)
+    assert dict(rows_of(itemsets.preview_lines(lines, min_support=0.05))) == {(1,): 1, (3,): 1 / 3, (1, 3): 1 / 3}
 
 
 def test_sequences_allow_gaps_and_count_once(frame):

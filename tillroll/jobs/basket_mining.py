@@ -22,6 +22,7 @@ from tillroll.operators.mining.rules import (
     predict,
 )
 from tillroll.sources.landing import land_text
+from tillroll.sources.scratch import materialize, release
 from tillroll.sources.warehouse import Warehouse
 from tillroll.validation import require_share
 
@@ -60,12 +61,13 @@ def run_store_basket_job(
 ) -> StoreBasketTables:
     """Mine a saved table of cleaned lines; save its itemsets, its rules and suggestions for each receipt."""
     require_share("confidence", confidence)
-    lines = warehouse.table(table)
-    itemsets = mine_lines(basket_lines(lines), support)
+    baskets = materialize(item_sets(warehouse.table(table)))
+    itemsets = mine_baskets(baskets, support)
     saved_itemsets, rules = warehouse.save_all(
         store_itemsets=itemsets.table, store_rules=association_rules(itemsets, confidence).select(*RULE_COLUMNS)
     )
-    predictions = warehouse.save(predict(item_sets(lines), rules, "receipt_id"), "store_predictions")
+    predictions = warehouse.save(predict(baskets, rules, "receipt_id"), "store_predictions")
+    release(baskets)
     return StoreBasketTables(saved_itemsets, rules, predictions)
 
 

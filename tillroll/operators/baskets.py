@@ -27,8 +27,15 @@ def item_sets(lines: DataFrame, key: str = "receipt_id", item: str = "product_id
 
 
 def item_lists(lines: DataFrame, key: str = "receipt_id", item: str = "product_id") -> DataFrame:
-    """The `items` of each basket with one entry per line, ascending."""
-    return lines.where(F.isnotnull(key)).groupBy(key).agg(F.sort_array(F.collect_list(item)).alias("items"))
+    """The `items` of each basket with one entry per line, ascending. Repeats are shuffled as counts."""
+    counts = F.sort_array(F.collect_list(F.when(F.isnotnull(item), F.struct(item, "_n"))))
+    return (
+        lines.where(F.isnotnull(key))
+        .groupBy(key, item)
+        .agg(F.count("*").cast("int").alias("_n"))
+        .groupBy(key)
+        .agg(F.flatten(F.transform(counts, lambda one: F.array_repeat(one[item], one["_n"]))).alias("items"))
+    )
 
 
 def item_texts(lines: DataFrame, key: str = "receipt_id", item: str = "product_id") -> DataFrame:

@@ -1,27 +1,23 @@
-"""Frequent itemsets: the sets of items that a given share of all baskets hold."""
+"""Frequent itemsets: the sets of items that a given share of all baskets hold.
+
+Sets are grown one item per level from *conditional baskets*, as in FP-Growth. These are rows of a table
+rather than trees in a task's memory, so the same plan serves any number of baskets.
+"""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillroll.operators.baskets import sample_baskets
-from tillroll.operators.joins import broadcast_if_small, use_all_cores
-from tillroll.operators.mining.support import blank_rare_items, min_count, support_for_count
-from tillroll.sources.scratch import materialize, materialize_counted, materialize_measured
+from tillroll.operators.joins import lookup_join
+from tillroll.operators.mining.support import blank_rare_items, min_count
+from tillroll.sources.scratch import materialize, materialize_counted, materialize_measured, release
 from tillroll.validation import require_columns, require_share
 
-# FP-Growth keeps the prefix tree of all baskets with a given item in one task's memory. Beyond this
-# many baskets, itemsets are grown level by level instead, which only ever sums counts.
-MAX_TREE_BASKETS = 5_000_000
-BASKETS_PER_TREE_TASK = 100_000
-
 
 @dataclass(frozen=True)
 class Itemsets:
@@ -37,9 +33,8 @@ def mine_lines(lines: DataFrame, min_support: float, max_size: int | None = None
     n_lines, n_baskets = lines.agg(F.count("*"), F.count_distinct("basket")).first()
     count = min_count(min_support, n_baskets)
     baskets = blank_rare_items(lines, n_lines, count).groupBy("basket").agg(F.collect_set("item").alias("items"))
-    if _suits_trees(n_baskets, max_size):
-        return Itemsets(_mine_trees(materialize(baskets.select("items")), n_baskets, count), n_baskets)
-    return Itemsets(_mine_levels(baskets, count, max_size), n_baskets)
+    merged = baskets.groupBy(F.sort_array("items").alias("later")).agg(F.count("*").alias("n"))
+    return Itemsets(_mine_levels(materialize(_as_conditional(merged)), count, max_size), n_baskets)
 
 
 def mine_baskets(
@@ -54,26 +49,19 @@ def mine_baskets(
     if not isinstance(baskets.schema[items_col].dataType, ArrayType):
         raise ValueError(f"column {items_col!r} must hold arrays of items")
     # Taking the nulls out of an array also takes out its repeats.
-    distinct = baskets.select(F.array_except(items_col, F.array(F.lit(None))).alias("items"))
-    stored, measured = materialize_measured(distinct, n_baskets=F.count("items"))
-    stored, n_baskets = stored.dropna(), measured["n_baskets"]
-    count = min_count(min_support, n_baskets)
-    if _suits_trees(n_baskets, max_size):
-        return Itemsets(_mine_trees(stored, n_baskets, count), n_baskets)
-    return Itemsets(_mine_levels(stored, count, max_size), n_baskets)
+    distinct = baskets.select(F.array_except(items_col, F.array(F.lit(None))).alias("later"), F.lit(1).alias("n"))
+    stored, measured = materialize_measured(_as_conditional(distinct), n_baskets=F.count("later"))
+    n_baskets = measured["n_baskets"]
+    return Itemsets(_mine_levels(stored, min_count(min_support, n_baskets), max_size), n_baskets)
 
 
-def preview_lines(lines: DataFrame, min_support: float, tolerance: float = 0.001) -> DataFrame:
-    """Itemsets with their estimated `support`, mined from a sample of whole baskets of bounded size.
+def preview_lines(lines: DataFrame, min_support: float) -> DataFrame:
+    """Itemsets with their `support`, counted over all baskets.
 
-    An estimate is off by less than `tolerance` or a tenth of itself, whichever is more. That is hardest
-    where the two meet, and the sample is sized for six standard errors there. Sampling comes before the
-    first shuffle, so beyond the scan the cost does not grow with the data.
+    Baskets are told apart by a 64-bit hash of their key, which makes the shuffles narrow. The rare
+    collision joins two baskets and so moves a support by about one basket.
     """
-    hardest_support = 10 * tolerance
-    n_wanted = math.ceil(hardest_support * (6 / tolerance) ** 2)
-    n_baskets = lines.agg(F.approx_count_distinct("basket")).first()[0]
-    found = mine_lines(sample_baskets(lines, min(1.0, n_wanted / max(n_baskets, 1)), "basket"), min_support)
+    found = mine_lines(lines.withColumn("basket", F.xxhash64("basket")), min_support)
     return found.table.select("items", (F.col("freq") / max(found.n_baskets, 1)).alias("support"))
 
 
@@ -101,37 +89,36 @@ def without_one_item(itemsets: Itemsets) -> DataFrame:
     )
 
 
-def _suits_trees(n_baskets: int, max_size: int | None) -> bool:
-    """FP-Growth cannot stop at a given set size, and needs its trees to fit in memory."""
-    return max_size is None and n_baskets <= MAX_TREE_BASKETS
-
+def _as_conditional(baskets: DataFrame) -> DataFrame:
+    """Whole baskets (`later`), each standing for `n`, are the conditional baskets of the empty set."""
+    return baskets.withColumns({"items": F.slice("later", 1, 0), "row": F.monotonically_increasing_id()})
 
-def _mine_trees(stored_baskets: DataFrame, n_baskets: int, count: int) -> DataFrame:
-    """MLlib's FP-Growth. It evaluates its input several times, which is why that has to be stored."""
-    n_tasks = max(stored_baskets.sparkSession.sparkContext.defaultParallelism, n_baskets // BASKETS_PER_TREE_TASK)
-    model = FPGrowth(minSupport=support_for_count(count, n_baskets), numPartitions=n_tasks).fit(stored_baskets)
-    return materialize(model.freqItemsets.select(F.sort_array("items").alias("items"), "freq"))
 
+def _mine_levels(conditional: DataFrame, count: int, max_size: int | None) -> DataFrame:
+    """From a stored table in which each `row` stands for `n` baskets that hold `items` and the `later` items.
 
-def _mine_levels(baskets: DataFrame, count: int, max_size: int | None) -> DataFrame:
-    """One pass per set size: extend each frequent set within a basket by one of the basket's later items.
-
-    Equal baskets are merged first. While the frequent sets fit a broadcast, only counts are shuffled.
+    A level counts which later items are frequent beside which set, and drops the others. What is left is
+    stored for the next level, with equal rows merged, so no level repeats the work of an earlier one.
     """
-    merged = materialize(baskets.groupBy(F.sort_array("items").alias("later")).agg(F.count("*").alias("n")))
-    growing = use_all_cores(merged).withColumn("items", F.slice("later", 1, 0))
     levels = []
     while True:
-        grown = growing.select("*", F.posexplode("later").alias("index", "item")).withColumn(
-            "items", F.array_append("items", F.col("item"))
-        )
-        frequent, n_frequent = materialize_counted(
-            grown.groupBy("items").agg(F.sum("n").alias("freq")).where(F.col("freq") >= count)
-        )
-        levels.append(frequent)
+        extended = conditional.select("row", "n", "items", F.explode("later").alias("item"))
+        counted = extended.groupBy("items", "item").agg(F.sum("n").alias("freq"), F.count("*").alias("n_rows"))
+        frequent, n_frequent = materialize_counted(counted.where(F.col("freq") >= count))
+        levels.append(frequent.select(F.array_append("items", F.col("item")).alias("items"), "freq"))
         # A set one item larger needs all of its subsets of this size to be frequent.
         if n_frequent <= len(levels) or len(levels) == max_size:
+            release(conditional)
             return reduce(DataFrame.unionByName, levels)
-        growing = grown.join(broadcast_if_small(frequent), "items", "left_semi").selectExpr(
-            "slice(later, index + 2, size(later)) AS later", "n", "items"
+        survivors = materialize(
+            lookup_join(extended, frequent, ["items", "item"], "left_semi", ["row"], counted_in="n_rows")
+            .groupBy("row", "n", "items")
+            .agg(F.sort_array(F.collect_list("item")).alias("later"))
+            .select("*", F.posexplode(F.expr("slice(later, 1, size(later) - 1)")).alias("index", "item"))
+            .selectExpr("array_append(items, item) AS items", "slice(later, index + 2, size(later)) AS later", "n")
+            .groupBy("items", "later")
+            .agg(F.sum("n").alias("n"))
+            .withColumn("row", F.monotonically_increasing_id())
         )
+        release(conditional)
+        conditional = survivors

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.items import holds_all, item_at
-from tillroll.operators.joins import as_lookup, broadcast_if_small, fits_broadcast
+from tillroll.operators.joins import broadcast_if_small, many_to_many_join
 from tillroll.operators.mining.itemsets import Itemsets, mine_baskets, without_one_item
 from tillroll.operators.mining.support import blank_rare_items, min_count
 from tillroll.sources.scratch import materialize
@@ -56,15 +56,10 @@ def match_baskets(baskets: DataFrame, wanted: DataFrame, column: str = "antecede
     """
     filed = wanted.withColumn("_anchor", F.element_at(column, -1))
     probes = baskets.withColumn("_anchor", F.explode("items"))
-    if fits_broadcast(filed):
-        filed = F.broadcast(filed)
-    else:
-        # Each probe carries its basket through the shuffle, so send only those that can match.
-        probes = probes.join(as_lookup(filed.select("_anchor").distinct()), "_anchor", "left_semi")
     # With the last item matched, a look for the first settles most cases without an intersection.
     items, itemset = F.col("items"), F.col(column)
     holds_rest = F.array_contains(items, itemset[0]) & ((F.size(itemset) <= 2) | holds_all(items, itemset))
-    return probes.join(filed, "_anchor").where(holds_rest).drop("_anchor")
+    return many_to_many_join(probes, filed, ["_anchor"]).where(holds_rest).drop("_anchor")
 
 
 def predict(baskets: DataFrame, rules: DataFrame, key: str) -> DataFrame:
@@ -73,14 +68,18 @@ def predict(baskets: DataFrame, rules: DataFrame, key: str) -> DataFrame:
     `key` identifies a basket. The prediction is ascending, and empty where no rule applies.
     """
     outcomes = rules.groupBy("antecedent").agg(F.collect_list("consequent").alias("consequents"))
-    suggested = (
-        match_baskets(baskets.select(key, "items"), outcomes)
-        .select(key, F.explode("consequents").alias("item"))
-        .groupBy(key)
-        .agg(F.collect_set("item").alias("prediction"))
+    suggested = match_baskets(baskets.select(key, "items"), outcomes).select(
+        key, F.explode("consequents").alias("_item")
     )
+    # The baskets and their suggestions meet in one aggregation, which spares a join.
+    own = [F.first(name, ignorenulls=True).alias(name) for name in baskets.columns if name != key]
     new_items = F.coalesce(F.sort_array(F.array_except("prediction", "items")), F.array())
-    return baskets.join(suggested, key, "left").withColumn("prediction", new_items)
+    return (
+        baskets.unionByName(suggested, allowMissingColumns=True)
+        .groupBy(key)
+        .agg(*own, F.collect_set("_item").alias("prediction"))
+        .withColumn("prediction", new_items)
+    )
 
 
 def holdout_check(lines: DataFrame, test_from: dt.date, min_support: float, min_confidence: float) -> DataFrame:

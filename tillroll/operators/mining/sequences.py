@@ -35,7 +35,7 @@ def sequential_patterns(
     filled_steps = F.collect_list(F.when(F.size("items") > 0, F.struct("time", "items")))
     # MLlib evaluates its input more than once.
     sequences = materialize(
-        _steps(events, n_lines, count)
+        _steps(blank_rare_items(events, n_lines, count, key="key"))
         .groupBy("key")
         .agg(F.sort_array(filled_steps).getField("items").alias("sequence"))
         .drop("key")
@@ -63,7 +63,7 @@ def next_visit_rules(purchases: DataFrame, min_support: float = 0.003) -> DataFr
     )
     count = min_count(min_support, n_steps)
     visits = Window.partitionBy("key").orderBy("time")
-    steps = _steps(events, n_lines, count).select(
+    steps = _steps(blank_rare_items(events, n_lines, count)).select(
         "items",
         F.lead("items").over(visits).alias("next_items"),
         F.datediff(F.lead("time").over(visits), "time").alias("gap"),
@@ -83,7 +83,6 @@ def next_visit_rules(purchases: DataFrame, min_support: float = 0.003) -> DataFr
     )
 
 
-def _steps(events: DataFrame, n_lines: int, count: int) -> DataFrame:
-    """The ascending common `items` of each key and time."""
-    common = blank_rare_items(events, n_lines, count)
-    return common.groupBy("key", "time").agg(F.sort_array(F.collect_set("item")).alias("items"))
+def _steps(events: DataFrame) -> DataFrame:
+    """The ascending `items` of each key and time."""
+    return events.groupBy("key", "time").agg(F.sort_array(F.collect_set("item")).alias("items"))

@@ -23,13 +23,14 @@ def support_for_count(count: int, n_baskets: int) -> float:
     return (count - 0.5) / max(n_baskets, 1)
 
 
-def blank_rare_items(lines: DataFrame, n_lines: int, count: int) -> DataFrame:
-    """Set `item` to null wherever it has too few lines to be in `count` baskets.
+def blank_rare_items(lines: DataFrame, n_lines: int, count: int, key: str | None = None) -> DataFrame:
+    """Set `item` to null wherever it has fewer than `count` lines or, given a `key`, distinct keys.
 
     At most n_lines / count items remain, however large the data. That bounds both the broadcast and
     every basket collected afterwards, even one that holds a third of all lines.
     """
-    common = lines.groupBy("item").count().where(F.col("count") >= count).select(F.col("item").alias("_common"))
+    counted = lines.groupBy("item").agg((F.count_distinct(key) if key else F.count("*")).alias("count"))
+    common = counted.where(F.col("count") >= count).select(F.col("item").alias("_common"))
     common = F.broadcast(common) if n_lines // count <= MAX_BROADCAST_ITEMS else as_lookup(common)
     return (
         lines.join(common, F.col("item") == F.col("_common"), "left")
