@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,3 +85,16 @@ def test_the_largest_group_is_not_expanded_even_among_many_classes(spark):
 
     assert_same_rows(counted.top_partners(2).groupBy("position", "n_shared").count(), [(1, 2, n), (2, 1, n)])
     assert counted.pairs().count() == n // 2
+
+
+@pytest.mark.parametrize(("n_groups", "n_members", "narrow_rows"), [(16, 4_400, 1_000), (150, 300, 10)])
+def test_wide_groups_that_overlap_at_random_match_brute_force(frame, n_groups, n_members, narrow_rows):
+    holds = np.random.default_rng(0).random((n_groups, n_members)) < 0.5
+    shared = holds.T.astype(np.float32) @ holds.astype(np.float32)
+    np.fill_diagonal(shared, 0)
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :5]
+    counted = Cooccurrence(frame(np.argwhere(holds).tolist(), "g int, m int"), "g", "m", narrow_rows)
+    assert_same_rows(
+        counted.top_partners(5).select("member", "partner", "n_shared"),
+        [(one, other, int(shared[one, other])) for one, others in enumerate(best.tolist()) for other in others],
+    )

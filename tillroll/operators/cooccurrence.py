@@ -1,29 +1,34 @@
 """Counting the groups that two members share: products on receipts, or people in circles of friends.
 
-The counts are exact for groups of any size, without listing the pairs of members of a large group:
+The counts are exact for groups of any size, and the pairs of a large group's members are never shuffled:
 
 * A *narrow* group, of at most `narrow_rows` rows, is held as one array and its pairs are counted
   within the task. That costs a bounded amount per input row.
-* *Wide* groups stay as rows. Members that belong to the same wide groups form a *class*, and overlap is
-  worked out between classes instead of members. That pays while wide groups are the exception, so
-  `narrow_rows` should lie above the size of ordinary groups.
-* The *largest* wide group is never paired at all, not even by class. It is only looked up, so a receipt
-  that holds the whole assortment adds work in proportion to its length.
+* *Wide* groups stay as rows. Members that belong to the same wide groups form a *class*. A class that
+  needs n shared groups looks for partners only in all but its n - 1 largest. Each one that it meets there is
+  judged on the spot, first by a bit mask, and only those that qualify leave the task. Where many wide groups
+  overlap at random, these comparisons still grow with the square of the number of classes.
+* The *largest* wide group is never searched at all. It is only looked up, so a receipt that holds the
+  whole assortment adds work in proportion to its length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import as_lookup, broadcast_if_small, many_to_many_join, use_all_cores
-from tillroll.operators.ranking import top_per_group
+from tillroll.operators.joins import fits_broadcast, lookup_join, many_to_many_join, use_all_cores
+from tillroll.operators.ranking import running_sums, top_per_group
 from tillroll.sources.scratch import materialize, materialize_counted, materialize_measured
 
 NARROW_ROWS = 1_000
+# A first look at this many classes of each wide group tells a class how good its best partners are at least.
+SCOUTED_CLASSES = 32
+# Stands for a group that holds every class.
+EVERYONE = 0
 
 
 class Cooccurrence:
@@ -31,20 +36,17 @@ class Cooccurrence:
 
     def __init__(self, rows: DataFrame, group: str, member: str, narrow_rows: int = NARROW_ROWS) -> None:
         rows = rows.where(F.isnotnull(group) & F.isnotnull(member)).select(group, member).toDF("group", "member")
-        wide_groups, wide = materialize_measured(
-            rows.groupBy("group").count().where(F.col("count") > narrow_rows),
-            n_groups=F.count("*"),
-            largest=F.max_by("group", "count"),
-        )
+        wide_groups, n_wide = materialize_counted(rows.groupBy("group").count().where(F.col("count") > narrow_rows))
         self._wide = None
-        if wide["n_groups"]:
-            wide_groups = broadcast_if_small(wide_groups.select("group"))
-            self._wide = _WideGroups(rows.join(wide_groups, "group", "left_semi").distinct(), **wide)
-            rows = rows.join(wide_groups, "group", "left_anti")
+        if n_wide:
+            by_size = materialize(running_sums(wide_groups, [], ["count", "group"], number=F.lit(1)))
+            rows = lookup_join(rows, by_size, ["group"], "left", counted_in="count")
+            self._wide = _WideGroups(rows.where("number IS NOT NULL").distinct(), n_wide)
+            rows = rows.where("number IS NULL")
         self._narrow, n_narrow = materialize_counted(
             rows.groupBy("group").agg(F.sort_array(F.collect_set("member")).alias("members")).select("members")
         )
-        self.n_groups = wide["n_groups"] + n_narrow
+        self.n_groups = n_wide + n_narrow
 
     @cached_property
     def member_counts(self) -> DataFrame:
@@ -56,8 +58,7 @@ class Cooccurrence:
 
     def with_member_counts(self, pairs: DataFrame) -> DataFrame:
         """Add to each pair the number of groups that hold its two sides, `n_member` and `n_partner`."""
-        counts = broadcast_if_small(self.member_counts)
-        return pairs.join(counts, "member").join(counts.toDF("partner", "n_partner"), "partner")
+        return _join_both_sides(pairs, self.member_counts, "n_member", "n_partner")
 
     def pairs(self, min_shared: int = 2, min_share: float = 0.0) -> DataFrame:
         """Every pair with `member` < `partner` that shares enough groups, with all three counts.
@@ -73,6 +74,15 @@ class Cooccurrence:
             pairs = _with_higher_count(pairs, self._wide.pairs(min_shared, min_share, self.member_counts))
         return self.with_member_counts(pairs).where(n_shared / F.greatest("n_member", "n_partner") >= min_share)
 
+    def network(self) -> tuple[DataFrame, DataFrame | None]:
+        """Who meets whom, in a size that is linear in the input.
+
+        First the pairs that share two or more narrow groups, with all three counts. Then each `member` of a wide
+        group with that group's `number`, which stands for its links to all the other members.
+        """
+        pairs = self.with_member_counts(self._count_narrow().where("n_shared > 1"))
+        return pairs, self._wide and self._wide.members.select("member", F.explode("groups").alias("number"))
+
     def top_partners(self, k: int, excluded: DataFrame | None = None) -> DataFrame:
         """Each member's `k` partners with the most shared groups; ties go to the smaller partner.
 
@@ -92,37 +102,44 @@ class Cooccurrence:
 
     def _narrow_pairs(self) -> DataFrame:
         """The pairs that share a narrow group, with the count of all their shared groups."""
-        pairs = count_pairs(use_all_cores(self._narrow.where("size(members) > 1")), "members")
-        return pairs if self._wide is None else self._wide.add_shared(pairs)
+        return self._count_narrow() if self._wide is None else self._wide.add_shared(self._count_narrow())
+
+    def _count_narrow(self) -> DataFrame:
+        return count_pairs(use_all_cores(self._narrow.where("size(members) > 1")), "members")
 
 
 class _WideGroups:
-    """The distinct rows of the wide groups, seen through classes. `n_shared` counts wide groups only."""
+    """The distinct rows of the wide groups, numbered from 1 by rising size. `n_shared` counts wide groups only."""
 
-    def __init__(self, rows: DataFrame, n_groups: int, largest: object) -> None:
-        self.n_groups, self._largest = n_groups, F.lit(largest)
-        self.members = materialize(
+    def __init__(self, rows: DataFrame, n_groups: int) -> None:
+        self.n_groups = n_groups
+        self.members, self._n_members = materialize_counted(
             rows.groupBy("member")
-            .agg(F.sort_array(F.collect_list("group")).alias("groups"))
+            .agg(
+                F.sort_array(F.collect_list(F.col("number").cast("int"))).alias("groups"),
+                F.bit_or(F.expr("shiftleft(1L, int(number % 64))")).alias("mask"),
+                F.sum(F.when(F.col("number") < n_groups, F.col("count"))).alias("company"),
+            )
             .withColumn("class", F.unhex(F.sha2(F.to_json("groups"), 256)))
-            .withColumn("in_largest", F.array_contains("groups", self._largest))
+            .withColumn("in_largest", F.array_contains("groups", n_groups))
         )
 
     def add_shared(self, pairs: DataFrame) -> DataFrame:
         """Raise each pair's `n_shared` by the wide groups that hold both sides."""
-        groups = broadcast_if_small(self.members.select("member", "groups"))
-        n_wide = F.coalesce(F.array_size(F.array_intersect("ours", "theirs")), F.lit(0))
-        return (
-            pairs.join(groups.toDF("member", "ours"), "member", "left")
-            .join(groups.toDF("partner", "theirs"), "partner", "left")
-            .select("member", "partner", (F.col("n_shared") + n_wide).alias("n_shared"))
+        profiles = self.members.select("member", F.struct("mask", "groups"))
+        n_wide = F.coalesce(self._n_common("ours.mask", "ours.groups", "theirs.mask", "theirs.groups"), F.lit(0))
+        return _join_both_sides(pairs, profiles, "ours", "theirs").select(
+            "member", "partner", (F.col("n_shared") + n_wide).alias("n_shared")
         )
 
     def pairs(self, min_shared: int, min_share: float, member_counts: DataFrame) -> DataFrame:
         """The pairs that reach both thresholds through wide groups alone."""
+        members = materialize(self.members.join(member_counts, "member"))
+        at_least = F.greatest(F.floor(F.min("n_member") * min_share), F.lit(min_shared))
+        classes = materialize(_classes(members, at_least=at_least).where("size(groups) >= at_least"))
+        overlaps = materialize(self._overlaps(classes, self._listings(classes)))
         able = materialize(
-            self._class_overlaps(min_shared)
-            .join(self.members.join(member_counts, "member"), "class")
+            many_to_many_join(overlaps, members.select("class", "member", "n_member"), ["class"])
             .where(F.col("n_shared") / F.col("n_member") >= min_share)
             .select("class", "other", "member", "n_shared")
         )
@@ -136,49 +153,96 @@ class _WideGroups:
         such ranking a member needs the first k entries, plus one for itself and one per excluded partner.
         Anyone further down is beaten by k allowed partners, whose counts other groups can only raise.
         """
-        needs, depth = self.members.drop("groups").withColumn("need", F.lit(k + 1)), k + 1
+        needs, depth = self.members.withColumn("need", F.lit(k + 1)), k + 1
         if excluded is not None:
             needs = needs.join(excluded.groupBy("member").count(), "member", "left")
             needs, measured = materialize_measured(
                 needs.withColumn("need", F.expr("need + coalesce(count, 0)")).drop("count"), depth=F.max("need")
             )
             depth = measured["depth"]
-        places = needs.withColumn("position", F.explode(F.expr("sequence(1, need)")))
+        places = needs.select("member", "class", "in_largest", F.explode(F.expr("sequence(1, need)")).alias("position"))
         largest = self.members.where("in_largest").selectExpr("in_largest", "member AS partner", "1L AS n_shared")
-        found = places.join(top_per_group(largest, ["in_largest"], ["partner"], depth), ["in_largest", "position"])
+        rankings = {"in_largest": top_per_group(largest, ["in_largest"], ["partner"], depth)}
         if self.n_groups > 1:
-            found = found.unionByName(places.join(self._class_rankings(needs, depth), ["class", "position"]))
-        return found.where("member != partner").select("member", "partner", "n_shared")
+            rankings["class"] = self._class_rankings(materialize(_classes(needs, need=F.max("need"))), depth)
+        found = [lookup_join(places, materialize(ranking), [key, "position"]) for key, ranking in rankings.items()]
+        return reduce(DataFrame.unionByName, found).where("member != partner").select("member", "partner", "n_shared")
+
+    def _class_rankings(self, classes: DataFrame, depth: int) -> DataFrame:
+        """Each class's best partners by `position`, as far down as its `need`.
+
+        These are among the members of as many best classes. The last of those is first bounded from a few.
+        """
+
+        def best(overlaps: DataFrame) -> DataFrame:
+            return top_per_group(overlaps, ["class"], [F.desc("n_shared"), "other_first"], depth)
 
-    def _class_rankings(self, needs: DataFrame, depth: int) -> DataFrame:
-        """Each class's best partners by `position`, as far down as any of its members needs."""
-        rosters = self.members.select("class", "member").toDF("other", "partner")
+        listings = self._listings(classes)
+        scouted = top_per_group(listings, ["group"], [F.size("other_groups").desc(), "other_first"], SCOUTED_CLASSES)
+        first_look = self._overlaps(classes.withColumn("at_least", F.lit(1)), materialize(scouted), "need")
+        bars = best(first_look).where("position = need").selectExpr(
+            "class", "n_shared AS at_least", "other_first AS bar"
+        )
+        bounded = materialize(classes.join(bars, "class", "left").fillna(1, ["at_least"]))
+        winners = materialize(best(self._overlaps(bounded, listings, "need")).where("position <= need"))
+
+        rosters = top_per_group(
+            self.members.selectExpr("class AS other", "member AS partner"), ["other"], ["partner"], depth
+        )
+        seats = winners.withColumn("position", F.explode(F.expr("sequence(1, least(need, other_size))")))
         contenders = (
-            self._class_overlaps()
-            .join(as_lookup(needs.groupBy("class").agg(F.max("need").alias("need"))), "class")
-            .withColumn("position", F.explode(F.expr("sequence(1, least(need, other_size))")))
-            .join(top_per_group(rosters, ["other"], ["partner"], depth), ["other", "position"])
-            .select("class", "n_shared", "partner")
+            lookup_join(seats, materialize(rosters), ["other", "position"]).select("class", "n_shared", "partner")
         )
         return top_per_group(contenders, ["class"], [F.desc("n_shared"), "partner"], depth)
 
-    def _class_overlaps(self, at_least: int = 1) -> DataFrame:
-        """Each `class` with every `other` one, itself included, that it meets outside the largest group."""
-        holdings = materialize(
-            self.members.where(F.size("groups") >= at_least)
-            .groupBy("class", "in_largest", "groups")
-            .count()
-            .select("class", "in_largest", "count", F.explode("groups").alias("group"))
-            .where(F.col("group") != self._largest)
-        )
-        others = holdings.toDF("other", "other_in_largest", "other_size", "group")
+    def _listings(self, classes: DataFrame) -> DataFrame:
+        """Each class as an `other`, filed under `EVERYONE` and under each of its groups but the largest."""
+        filed = F.explode(F.array_append(F.array_remove("groups", self.n_groups), EVERYONE)).alias("group")
+        listings = classes.select("class", "first", "size", "mask", "groups", filed)
+        return listings.toDF("other", "other_first", "other_size", "other_mask", "other_groups", "group")
+
+    def _overlaps(self, classes: DataFrame, listings: DataFrame, *carried: str) -> DataFrame:
+        """Each `class` with every listed `other`, itself included, that shares `at_least` groups with it.
+
+        If the class has a `bar`, others whose first member comes after it must share one more. Classes that
+        share only the largest group may be left out.
+        """
+        prefix = F.array_remove(F.expr("slice(groups, 1, size(groups) - at_least + 1)"), self.n_groups)
+        meets_everyone = F.col("company") / F.size("groups") * F.size(prefix) > self._n_members
+        searched = F.explode(F.when(meets_everyone, F.array(F.lit(EVERYONE))).otherwise(prefix))
+        needed = F.expr("at_least + if(other_first > bar, 1, 0)" if "bar" in classes.columns else "at_least")
+        at_most = F.expr("bit_count(mask & other_mask) + size(groups) - bit_count(mask)")
+        first_common = F.get(F.array_intersect("groups", "other_groups"), 0)
+        is_first_meeting = (F.col("group") == EVERYONE) | (F.col("group") == first_common)
+        n_shared = self._n_common("mask", "groups", "other_mask", "other_groups").cast("long")
         return (
-            many_to_many_join(use_all_cores(holdings.drop("count")), others, ["group"])
-            .groupBy("class", "other", "other_size")
-            .agg(F.expr("count(*) + int(bool_or(in_largest AND other_in_largest)) AS n_shared"))
-            .where(F.col("n_shared") >= at_least)
+            many_to_many_join(use_all_cores(classes).withColumn("group", searched), listings, ["group"])
+            .where((at_most >= needed) & (n_shared >= needed) & is_first_meeting)
+            .select("class", *carried, "other", "other_first", "other_size", n_shared.alias("n_shared"))
         )
 
+    def _n_common(self, mask: str, groups: str, other_mask: str, other_groups: str) -> Column:
+        """Up to 64 groups each have a bit of their own, and the lists need not be read."""
+        if self.n_groups <= 64:
+            return F.bit_count(F.col(mask).bitwiseAND(F.col(other_mask)))
+        return F.array_size(F.array_intersect(groups, other_groups))
+
+
+def _classes(members: DataFrame, **measures: Column) -> DataFrame:
+    """The classes of the members, with their `first` member, their `size` and further measures."""
+    named = (measure.alias(name) for name, measure in measures.items())
+    by_class = members.groupBy("class", "groups", "mask", "company")
+    return by_class.agg(F.min("member").alias("first"), F.count("*").alias("size"), *named)
+
+
+def _join_both_sides(pairs: DataFrame, values: DataFrame, of_member: str, of_partner: str) -> DataFrame:
+    """Add what a stored table of (member, value) has for either side of each pair."""
+    if not fits_broadcast(values):
+        # Finding the frequent members reads the pairs again.
+        pairs = materialize(pairs)
+    with_own = lookup_join(pairs, values.toDF("member", of_member), ["member"], "left")
+    return lookup_join(with_own, values.toDF("partner", of_partner), ["partner"], "left", ["member"])
+
 
 def count_pairs(lists: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """In how many of the ascending lists each `member` precedes each `partner`, as `n_shared`.
