@@ -88,6 +88,23 @@ def test_forecasts_follow_the_week_and_ignore_spikes_and_held_out_amounts(frame)
     assert found["spike", 0] < 2 and found["returned", 0] == 0
 
 
+def test_a_fourth_year_of_history_reaches_the_calendar(frame):
+    days = [MONDAY + dt.timedelta(days=n) for n in (*range(70), *range(1400, 1414))]
+    rows = [("old", day, 8.0 if day.weekday() == 5 and day.year == MONDAY.year else 1.0) for day in days]
+    found = {
+        row.day.weekday(): row.forecast for row in backtest(frame(rows, SERIES), [], "day", "amount", 7).table.collect()
+    }
+    assert found[5] == pytest.approx(8 * found[0]) and found[0] > 0
+
+
+def test_spikes_count_in_full_on_request(frame):
+    rows = [("spike", MONDAY + dt.timedelta(days=n), 1e6 if n == 12 else 1.0) for n in range(21)]
+    capped, whole = (
+        backtest(frame(rows, SERIES), ["product"], "day", "amount", 7, factor).table for factor in (3, None)
+    )
+    assert capped.first().forecast < 2 and whole.first().forecast > 10_000
+
+
 def test_the_calendar_learns_a_yearly_holiday():
     days = [MONDAY + dt.timedelta(days=n) for n in range(500)]
     history = np.array([10.0 if (day.month, day.day) == (5, 1) else 100.0 for day in days[:470]])
@@ -188,3 +205,21 @@ def test_planted_substitutes_are_found_and_complements_are_not(frame):
     expected = [(one, 1, other) for either, _ in trips for one, other in (either, either[::-1])]
     assert_same_rows(found.drop("similarity"), expected)
     assert all(0.9 < row.similarity <= 1 for row in found.collect())
+
+
+@pytest.mark.parametrize("n_receipts", [6_000, 120_000])
+def test_large_aisles_are_found_however_many_receipts_there_are(frame, n_receipts):
+    rng = random.Random(0)
+    aisles = [[f"{aisle}{n}" for n in range(250)] for aisle in "abc"]
+    baskets = [rng.sample(rng.choice(aisles), 6) for _ in range(n_receipts)] + [2 * sum(aisles, [])]
+    found = affinity.product_communities(frame(receipt_lines(baskets), LINES)).collect()
+    assert Counter((row.product_id[0], row.community_id[0], row.community_size) for row in found) == {
+        (aisle, aisle, 250): 250 for aisle in "abc"
+    }
+
+
+def test_substitutes_are_found_however_many_companions_they_have(frame):
+    rivals = {("butter", "margarine"): 150, ("nails", "screws"): 1_000}
+    baskets = 2 * [[one, f"{size}-{n}"] for pair, size in rivals.items() for one in pair for n in range(size)]
+    found = affinity.product_substitutes(frame(receipt_lines(baskets), LINES)).where("product_id > 'a'")
+    assert_same_rows(found, [(one, 1, other, 1.0) for pair in rivals for one, other in (pair, pair[::-1])])

@@ -1,54 +1,104 @@
-"""Communities of a weighted network, by moving vertices to raise modularity."""
+"""Communities of a weighted network by the Louvain method (Blondel and others, 2008)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import as_lookup, broadcast_if_small
-from tillroll.sources.scratch import materialize, materialize_measured
-from tillroll.validation import require_positive
+from tillroll.operators.joins import lookup_join
+from tillroll.sources.scratch import materialize, materialize_measured, release, supersede
 
-DOWNHILL_EVERY = 4
+# A rise in modularity below this is no rise.
+TOLERANCE = 1e-3
+# The vertices have settled after this many sweeps in a row without a rise.
+PATIENCE = 3
 
 
-def modularity_communities(links: DataFrame, sweeps: int = 6, resolution: float = 1.0) -> DataFrame:
+def modularity_communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
     """The `community` (named by some vertex) of each `id` on a link.
 
-    `links` has `src`, `dst` and a positive `weight`, with each link in both directions. This is the
-    local-moving phase of the Louvain method with all vertices moving at once. Two vertices could then
-    swap places for ever, so a sweep allows moves in one direction only: towards heavier communities,
-    or, every few sweeps, towards lighter ones. A higher `resolution` gives smaller communities.
+    `links` is a stored table of `src`, `dst` and a positive `weight`, with each link in both directions.
+    Vertices move between communities until modularity stops rising. Each community then becomes a vertex,
+    and that repeats until it gains nothing. A higher `resolution` gives smaller communities.
     """
-    require_positive("sweeps", sweeps)
-    degrees = links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
-    members, measured = materialize_measured(degrees.withColumn("community", F.col("id")), total=F.sum("degree"))
-    for sweep in range(1, sweeps + 1):
-        uphill = sweep % DOWNHILL_EVERY != 0
-        members = materialize(_sweep(links, members, resolution / (measured["total"] or 1), uphill))
-    return members.select("id", "community")
-
-
-def _sweep(links: DataFrame, members: DataFrame, penalty: float, uphill: bool) -> DataFrame:
-    """Move each vertex to the neighbouring community that gains most, or leave it where it is."""
-    volumes = as_lookup(members.groupBy("community").agg(F.sum("degree").alias("volume")))
-    members = broadcast_if_small(members)
+    members, measured = materialize_measured(_singletons(links), total=F.sum("degree"))
+    labels, network = materialize(members.select("id", "community")), links.select("src", "dst", "weight")
+    while (settled := _settle(network, members, measured["total"] or 1, resolution)) is not None:
+        labels = supersede(_renamed(labels, "community", settled), labels)
+        merged = _renamed(_renamed(network, "src", settled), "dst", settled)
+        network = supersede(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), network, settled)
+        members = supersede(_singletons(network), members)
+    release(network, members)
+    return labels
+
+
+def _singletons(links: DataFrame) -> DataFrame:
+    vertices = links.groupBy(F.col("src").alias("id")).agg(
+        F.sum("weight").alias("degree"), F.count("*").alias("n_links")
+    )
+    return vertices.withColumn("community", F.col("id"))
+
+
+def _renamed(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
+    names = members.select("id", "community").toDF(column, "_name")
+    return lookup_join(rows, names, [column]).withColumn(column, F.col("_name")).drop("_name")
+
+
+def _settle(links: DataFrame, singletons: DataFrame, total: float, resolution: float) -> DataFrame | None:
+    """The best membership that sweeps reach, or None if it is no better than leaving every vertex alone.
+
+    All vertices move at once, so two could swap places for ever. A sweep therefore allows only moves towards
+    heavier communities. If that brings no rise, a random half of the vertices may move in any direction.
+    """
+    members, best, best_modularity, n_idle, written = singletons, singletons, -math.inf, 0, []
+    for sweep in count():
+        may_move = F.xxhash64("id", F.lit(sweep)) > 0 if n_idle else F.col("is_heavier")
+        moved, measured = materialize_measured(
+            _sweep(links, members, resolution / total, may_move),
+            modularity=F.coalesce(F.sum("own_gain") / total, F.lit(0.0)),
+            n_restless=F.count_if(F.expr("best_gain > own_gain")),
+        )
+        written.append(moved)
+        n_idle = 0 if measured["modularity"] > best_modularity + TOLERANCE else n_idle + 1
+        if measured["modularity"] > best_modularity + 1e-12:
+            best, best_modularity = members, measured["modularity"]
+        is_settled = not measured["n_restless"] or n_idle == PATIENCE
+        release(*(table for table in written if table is not best and (is_settled or table is not moved)))
+        if is_settled:
+            return None if best is singletons else best
+        members = moved
+
+
+def _sweep(links: DataFrame, members: DataFrame, penalty: float, may_move: Column) -> DataFrame:
+    """Move each vertex to the allowed community that gains most; `own_gain` is that of its place before."""
+    members = members.select("id", "degree", "n_links", "community")
+    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"), F.sum("n_links").alias("n_ends"))
+    neighbours = members.selectExpr("id AS dst", "community AS option", "n_links")
     ties = (
-        links.join(members.selectExpr("id AS dst", "community AS option"), "dst")
+        lookup_join(links.where("src != dst"), neighbours, ["dst"], counted_in="n_links")
         .selectExpr("src AS id", "option", "weight")
         .unionByName(members.selectExpr("id", "community AS option", "0 AS weight"))
         .groupBy("id", "option")
         .agg(F.sum("weight").alias("weight"))
     )
+    options = lookup_join(ties, members, ["id"], counted_in="n_links")
+    options = lookup_join(options, volumes, ["community"], counted_in="n_ends").drop("n_ends")
+    options = lookup_join(options, volumes.toDF("option", "option_volume", "n_ends"), ["option"], counted_in="n_ends")
+
     stays = F.col("option") == F.col("community")
-    is_heavier = F.expr("option_volume > volume OR (option_volume = volume AND option < community)")
     others_volume = F.col("option_volume") - F.when(stays, F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * penalty * others_volume
     return (
-        ties.join(members, "id")
-        .join(volumes, "community")
-        .join(volumes.toDF("option", "option_volume"), "option")
-        .where(stays | (is_heavier == uphill))
-        .groupBy("id", "degree")
-        .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("community"))
+        options.withColumn(
+            "is_heavier", F.expr("option_volume > volume OR (option_volume = volume AND option < community)")
+        )
+        .groupBy("id", "degree", "n_links")
+        .agg(
+            F.max_by("option", F.when(stays | may_move, F.struct(gain, stays, "option"))).alias("community"),
+            F.max(F.when(stays, gain)).alias("own_gain"),
+            F.max(gain).alias("best_gain"),
+        )
     )

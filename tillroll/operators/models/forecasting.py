@@ -21,10 +21,8 @@ from tillroll.operators.cleaning import dated_only
 from tillroll.sources.scratch import materialize_measured
 from tillroll.validation import require_positive
 
-MIN_CALENDAR_WEEKS, MAX_CALENDAR_WEEKS = 4, 156
+MIN_CALENDAR_WEEKS = 4
 HALF_LIFE_DAYS = 28
-# A day weighs at most this many times the larger of its series' second-largest day and a typical large day.
-SPIKE_FACTOR = 3
 BASELINES = ("zero", "last_week", "recent_mean")
 
 
@@ -47,12 +45,17 @@ class Backtest:
         )
 
 
-def backtest(lines: DataFrame, keys: Sequence[str], date: str, amount: str, horizon: int = 28) -> Backtest:
+def backtest(
+    lines: DataFrame, keys: Sequence[str], date: str, amount: str, horizon: int = 28, spike_factor: float | None = 3
+) -> Backtest:
     """Hold out the last `horizon` calendar days and forecast them for every series with an earlier line.
 
     A series is the daily sum of `amount` per `keys`, 0 on days without any. Lines whose `date` cannot be
     read are ignored. The baselines are 0, the last seven training days repeated, and the mean of the last
     `horizon` training days.
+
+    In a level, a day weighs at most `spike_factor` times the larger of its series' second-largest day and a
+    typical large day. With None, every day counts as it is.
     """
     require_positive("horizon", horizon)
     totals = dated_only(lines, date).groupBy(*keys, "day").agg(F.coalesce(F.sum(amount), F.lit(0)).alias("amount"))
@@ -63,7 +66,7 @@ def backtest(lines: DataFrame, keys: Sequence[str], date: str, amount: str, hori
     training = daily.where("offset < 0").withColumn("value", F.col("amount").cast("double"))
 
     past, future = _calendar(training, start, horizon)
-    series = _fit_series(training, keys, past, horizon)
+    series = _fit_series(_with_spikes_capped(training, keys, spike_factor), keys, past, horizon)
     held_out = series.select("*", F.posexplode(array_literal(future.tolist(), "double")).alias("offset", "factor"))
     table = held_out.join(daily.where("offset >= 0"), [*keys, "offset"], "left").select(
         *keys,
@@ -82,6 +85,8 @@ def _fit_series(training: DataFrame, keys: Sequence[str], past_factors: np.ndarr
     decay = 0.5 ** (1 / HALF_LIFE_DAYS)
     # exposure[n] is the weighted sum of the factors of the last n + 1 training days.
     exposure = np.cumsum(past_factors[::-1] * decay ** np.arange(1, len(past_factors) + 1))
+    # Far enough back, the sum no longer changes in any digit.
+    exposure = exposure[: exposure.searchsorted(exposure[-1]) + 1]
     # A series counts from its first sale, but a few days of history are too little to go by.
     n_days = F.least(F.greatest(-F.min("offset"), F.lit(HALF_LIFE_DAYS)), F.lit(len(exposure)))
 
@@ -89,8 +94,7 @@ def _fit_series(training: DataFrame, keys: Sequence[str], past_factors: np.ndarr
     weighted_sum = F.sum(F.col("capped") * F.pow(F.lit(decay), -offset))
     level = F.try_divide(weighted_sum, array_literal(exposure.tolist(), "double")[n_days - 1])
     return (
-        _with_spikes_capped(training, keys)
-        .groupBy(*keys)
+        training.groupBy(*keys)
         .agg(
             F.count("*").alias("n_days"),
             F.greatest(level, F.lit(0.0)).alias("level"),
@@ -101,32 +105,33 @@ def _fit_series(training: DataFrame, keys: Sequence[str], past_factors: np.ndarr
     )
 
 
-def _with_spikes_capped(training: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_spikes_capped(training: DataFrame, keys: Sequence[str], spike_factor: float | None) -> DataFrame:
     """Add `capped`, the value without one-off spikes such as a keying error or a load sent many times.
 
     The window runs over one series' daily sums, so the calendar bounds its size.
     """
+    if spike_factor is None:
+        return training.withColumn("capped", F.col("value"))
     size = F.abs("value")
     by_size = Window.partitionBy(*keys).orderBy(size.desc(), "offset")
     runner_up = F.nth_value(size, 2).over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     # Powers of two are few, so their exact percentile is cheap.
     large_day = training.select(F.pow(F.lit(2), F.percentile(F.floor(F.log2(size)), 0.9))).scalar()
-    limit = F.greatest("runner_up", large_day) * SPIKE_FACTOR
+    limit = F.greatest("runner_up", large_day) * spike_factor
     return training.withColumn("runner_up", runner_up).withColumn("capped", F.signum("value") * F.least(size, limit))
 
 
 def _calendar(training: DataFrame, start: dt.date, horizon: int) -> tuple[np.ndarray, np.ndarray]:
-    """Calendar factors of the training days and of the held-out days, from at most three years of totals."""
-    recent = training.where(F.col("offset") >= -7 * MAX_CALENDAR_WEEKS)
-    totals = dict(recent.groupBy("offset").agg(F.sum("amount").cast("double")).collect())
+    """Calendar factors of the training days and of the held-out days, from the daily totals of the whole history."""
+    totals = dict(training.groupBy("offset").agg(F.sum("amount").cast("double")).collect())
     n_days = -min(totals, default=-1)
-    history = np.array([max(totals.get(offset, 0.0), 0.0) for offset in range(-n_days, 0)])
-    days = [start + dt.timedelta(days=offset) for offset in range(-n_days, horizon)]
-    factors = calendar_factors(history, days)
+    history = np.zeros(n_days)
+    history[list(totals)] = np.maximum(list(totals.values()), 0)
+    factors = calendar_factors(history, np.datetime64(start) + np.arange(-n_days, horizon))
     return factors[:n_days], factors[n_days:]
 
 
-def calendar_factors(history: np.ndarray, days: Sequence[dt.date]) -> np.ndarray:
+def calendar_factors(history: np.ndarray, days: Sequence[dt.date] | np.ndarray) -> np.ndarray:
     """How busy each of `days` is, compared with an average day. `history` has the totals of the first ones.
 
     A weekday's factor is its median share of a week. A date that was far quieter than its weekday in
@@ -142,17 +147,20 @@ def calendar_factors(history: np.ndarray, days: Sequence[dt.date]) -> np.ndarray
     rhythm = rhythm / rhythm.mean() if rhythm.any() else shares.mean(axis=0)
 
     open_days = weeks[:, rhythm > 0]
-    dips = _yearly_dips(history[open_days] / rhythm[rhythm > 0], np.array(days)[open_days])
+    days = np.asarray(days, "datetime64[D]")
+    months = days.astype("datetime64[M]")
+    dates = months.astype(int) % 12 * 31 + (days - months).astype(int)
+    dips = _yearly_dips(history[open_days] / rhythm[rhythm > 0], dates[open_days])
     weekday_factors = rhythm[(np.arange(len(days)) - len(history)) % 7]
-    return weekday_factors * np.array([dips.get((day.month, day.day), 1.0) for day in days])
+    return weekday_factors * dips[dates]
 
 
-def _yearly_dips(adjusted: np.ndarray, days: np.ndarray) -> dict[tuple[int, int], float]:
-    """The (month, day)s that always fell far below their week, given weekday-adjusted totals by week."""
+def _yearly_dips(adjusted: np.ndarray, dates: np.ndarray) -> np.ndarray:
+    """A factor for each of 12 x 31 dates: 1, unless its weekday-adjusted total always fell far below its week."""
     usual = np.median(adjusted, axis=1, keepdims=True)
     ratios = np.divide(adjusted, usual, out=np.ones_like(adjusted), where=usual > 0)
     quiet = min(0.5, 1 - 4 * np.median(np.abs(ratios - 1)))
     by_date = defaultdict(list)
-    for day, ratio in zip(days.ravel(), ratios.ravel(), strict=True):
-        by_date[day.month, day.day].append(ratio)
-    return {date: np.mean(seen) for date, seen in by_date.items() if max(seen) < quiet}
+    for date, ratio in zip(dates.ravel(), ratios.ravel(), strict=True):
+        by_date[date].append(ratio)
+    return np.array([np.mean(seen) if max(seen := by_date[date], default=1) < quiet else 1 for date in range(12 * 31)])

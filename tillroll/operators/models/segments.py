@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import DataCheckError
+from tillroll.functions.evaluation import once
 from tillroll.functions.literals import array_literal
 from tillroll.functions.products import product_family
 from tillroll.operators.joins import broadcast_if_small
 from tillroll.sources.scratch import materialize, materialize_counted, materialize_measured
 from tillroll.validation import require_positive
 
-# Every pair of Latin-1 characters, which is what the tills write.
-MAX_FAMILIES = 257**2
 MAX_ITERATIONS = 100
 MAX_ATTEMPTS = 10
 # A fit is accepted once no more than this share of baskets is nearer to another segment's mean.
@@ -42,7 +43,7 @@ def segment_baskets(lines: DataFrame, k: int = 8, seed: int = 1) -> Segments:
     require_positive("k", k)
     baskets = materialize(_family_mixes(lines))
     mixes, n_mixes = materialize_counted(baskets.groupBy("mix").agg(F.count("*").alias("n_baskets")))
-    assigned = _cluster(_with_share_of_every_family(mixes), min(k, n_mixes), seed)
+    assigned = _cluster(mixes, min(k, n_mixes), seed)
     placed = baskets.join(broadcast_if_small(assigned), "mix").select("receipt_id", "n_products", "segment", "distance")
     return Segments(placed, _mean_profiles(assigned))
 
@@ -66,14 +67,20 @@ def _family_mixes(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_share_of_every_family(mixes: DataFrame) -> DataFrame:
-    """Add `shares`, the mix with one entry per known family. A family has two characters, so they are few."""
-    found = mixes.select(F.explode("mix.family")).distinct().take(MAX_FAMILIES + 1)
-    if len(found) > MAX_FAMILIES:
-        raise DataCheckError(f"the product codes fall into more than {MAX_FAMILIES} families")
-    families = array_literal(sorted(family for (family,) in found), "string")
-    shares = F.transform(families, lambda family: F.coalesce(F.col("by_family")[family], F.lit(0.0)))
-    return mixes.withColumn("by_family", F.map_from_entries("mix")).withColumn("shares", shares).drop("by_family")
+def _as_points(mixes: DataFrame) -> DataFrame:
+    """Add the mix as a vector over the families that occur (`features`), and its `weight`."""
+    # MLlib takes no empty name for a category.
+    entries = mixes.select("mix", "n_baskets", F.inline("mix")).withColumn("family", F.expr("'_' || family"))
+    numbering = StringIndexer(
+        inputCol="family", outputCol="number", stringOrderType="alphabetAsc", handleInvalid="keep"
+    )
+    encoding = Pipeline(stages=[numbering, OneHotEncoder(inputCol="number", outputCol="unit")]).fit(entries)
+    return (
+        encoding.transform(entries)
+        .groupBy("mix", "n_baskets")
+        .agg(Summarizer.sum(F.col("unit"), F.col("share")).alias("features"))
+        .withColumn("weight", F.expr("double(n_baskets)"))
+    )
 
 
 def _cluster(mixes: DataFrame, k: int, seed: int) -> DataFrame:
@@ -83,7 +90,7 @@ def _cluster(mixes: DataFrame, k: int, seed: int) -> DataFrame:
     """
     if k < 2:
         return mixes.selectExpr("mix", "n_baskets", "0 AS segment", "0D AS distance")
-    points = mixes.withColumns({"features": array_to_vector(F.col("shares")), "weight": F.expr("double(n_baskets)")})
+    points = materialize(_as_points(mixes))
     for attempt in range(MAX_ATTEMPTS):
         kmeans = KMeans(k=k, seed=seed + attempt, initSteps=2 + attempt, maxIter=MAX_ITERATIONS, weightCol="weight")
         labelled = kmeans.fit(points).transform(points).withColumnRenamed("prediction", "segment")
@@ -105,7 +112,8 @@ def _with_distances(labelled: DataFrame, means: list[list[float]]) -> DataFrame:
         return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
     distances = F.transform(array_literal(means, "array<double>"), distance_to)
-    return labelled.withColumn("distances", distances).selectExpr(
+    shares = labelled.withColumn("shares", once(vector_to_array(F.col("features"))))
+    return shares.withColumn("distances", distances).selectExpr(
         "mix", "n_baskets", "segment", "distances[segment] AS distance", "array_min(distances) AS nearest"
     )
 
