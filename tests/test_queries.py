@@ -83,3 +83,11 @@ def test_cleaning_and_column_choice_reach_the_scan(spark, folders):
 def test_dropping_undated_lines_parses_each_date_once(spark, folders):
     series = QUERIES["product_weekly_series"].run(spark, folders["sf0.001"])
     assert plan_of(series).count("regexp_replace(delivery_date") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["store_units_by_day_product", "store_sales_by_day_product", "web_sales_by_day_product"]
+)
+def test_daily_product_reports_shuffle_once_to_sum_and_once_to_sort(spark, folders, name):
+    plan = plan_of(QUERIES[name].run(spark, folders["sf0.001"]))
+    assert re.findall(r"Exchange (\w+)", plan) == ["rangepartitioning", "hashpartitioning"]

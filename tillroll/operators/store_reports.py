@@ -15,7 +15,7 @@ from tillroll.functions.dates import day_of
 from tillroll.operators.cleaning import dated_only, with_day
 from tillroll.operators.joins import as_lookup, broadcast_if_small
 from tillroll.operators.ranking import lower_medians, running_sums, sort_descending, top_per_group, top_rows
-from tillroll.operators.totals import totals_with_name
+from tillroll.operators.totals import fine_totals_with_name, totals_with_name
 from tillroll.schemas import MONEY_SUM, QUANTITY_SUM
 
 DAY_AND_PRODUCT = ("delivery_date", "product_id")
@@ -41,13 +41,13 @@ def revenue_by_store(lines: DataFrame, amount: Column | str = "gross_price") ->
 
 def units_by_day_product(lines: DataFrame) -> DataFrame:
     """Quantity per day and product, newest day first."""
-    totals = totals_with_name(with_day(lines, "delivery_date"), DAY_AND_PRODUCT, quantity=F.sum("quantity"))
+    totals = fine_totals_with_name(with_day(lines, "delivery_date"), DAY_AND_PRODUCT, quantity=F.sum("quantity"))
     return sort_descending(totals, *DAY_AND_PRODUCT)
 
 
 def sales_by_day_product(lines: DataFrame, amount: Column | str = "gross_price") -> DataFrame:
     """Revenue and quantity per day and product, largest revenue first."""
-    totals = totals_with_name(
+    totals = fine_totals_with_name(
         with_day(lines, "delivery_date"), DAY_AND_PRODUCT, revenue=F.sum(amount), quantity=F.sum("quantity")
     )
     return sort_descending(totals, "revenue", *DAY_AND_PRODUCT)

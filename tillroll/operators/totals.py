@@ -20,3 +20,9 @@ def totals_with_name(lines: DataFrame, keys: Sequence[str], **totals: Column) ->
         F.min("product_name").alias("product_name"),
         *(F.sum(name).cast(types[name].dataType).alias(name) for name in totals),
     )
+
+
+def fine_totals_with_name(lines: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """The same in one shuffle, for groups as small as a product's day, which rarely have two spellings."""
+    named = (total.alias(name) for name, total in totals.items())
+    return lines.groupBy(*keys).agg(F.min("product_name").alias("product_name"), *named)

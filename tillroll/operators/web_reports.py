@@ -11,7 +11,7 @@ from tillroll.functions.amounts import line_revenue, round_amount
 from tillroll.operators.cleaning import with_day
 from tillroll.operators.joins import as_lookup
 from tillroll.operators.ranking import sort_descending
-from tillroll.operators.totals import totals_with_name
+from tillroll.operators.totals import fine_totals_with_name, totals_with_name
 from tillroll.schemas import MONEY_SUM, QUANTITY_SUM
 
 
@@ -59,7 +59,7 @@ def sales_by_day(lines: DataFrame) -> DataFrame:
 def sales_by_day_product(lines: DataFrame) -> DataFrame:
     """Unrounded revenue and quantity per day and product, largest revenue first."""
     keys = ["order_date", "product_id"]
-    totals = totals_with_name(
+    totals = fine_totals_with_name(
         with_day(lines, "order_date"), keys, revenue=F.sum("line_revenue"), quantity=F.sum("quantity")
     )
     return sort_descending(totals, "revenue", *keys)
