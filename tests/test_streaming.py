@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,7 @@ from tests.stopping import stop_at
 from tillroll.jobs.basket_mining import run_web_basket_job
 from tillroll.plans import incremental
 from tillroll.schemas import STORE_LINES, TABLES
+from tillroll.sources.scratch import scratch_path
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming import channels, store, web
 from tillroll.streaming.feeds import Feed, process_available, replay, replay_in_order
@@ -111,3 +113,23 @@ def test_a_replay_delivers_every_row_once_in_several_batches(warehouse, frame, i
     delivered = [row.at for batch in batches for row in sorted(batch)]
     assert len(batches) == 3
     assert (delivered if in_order else sorted(delivered)) == times
+
+
+def test_a_straggler_rewrites_one_bounded_partition_and_batches_leave_no_scratch(spark, warehouse, tmp_path):
+    def deliver_receipts(name: str, receipts) -> None:
+        lines = [{"receipt_id": f"{receipt:04}", "product_id": name} for receipt in receipts]
+        write_table(tmp_path / "feed" / f"{name}.parquet", lines, STORE_LINES)
+
+    def run() -> set[Path]:
+        store.assemble_baskets(warehouse, Feed(str(tmp_path / "feed"), STORE_LINES, 1), partition_receipts=50)
+        return set(tmp_path.glob("warehouse/receipt_baskets/*/part-*"))
+
+    scratch = Path(scratch_path(spark, "any")).parent
+    scratch_before = set(scratch.iterdir())
+    for batch in range(9):
+        deliver_receipts(f"P{batch}", range(120 * batch, 120 * batch + 120))
+    files_before = run()
+    deliver_receipts("late", [7])
+    (rewritten,) = {file.parent for file in run() ^ files_before}
+    assert spark.read.parquet(str(rewritten)).count() <= 50
+    assert set(scratch.iterdir()) == scratch_before

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources import files
-from tillroll.sources.scratch import materialize_measured
+from tillroll.sources.scratch import materialize_measured, scratch_scope
 from tillroll.sources.warehouse import Warehouse
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -89,7 +89,8 @@ class UpsertTable:
         self.declare(changes)
         self.recover()
         if not self._is_applied(batch_id):
-            self._stage(batch_id, changes)
+            with scratch_scope(self.warehouse.spark):
+                self._stage(batch_id, changes)
             self._apply(batch_id)
 
     def recover(self) -> None:

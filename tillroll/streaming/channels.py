@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import month_label
 from tillroll.operators.channels import store_sales, web_sales
 from tillroll.operators.cleaning import clean
-from tillroll.operators.joins import many_to_many_join, may_match
+from tillroll.operators.joins import many_to_many_join
 from tillroll.sources.incremental import AppendTable
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.feeds import Feed, process_available
@@ -19,16 +20,19 @@ def match_same_day(warehouse: Warehouse, store_feed: Feed, web_feed: Feed) -> Da
     """Append every pair of a cleaned store line and a web line with the same product and day.
 
     Either side may come arbitrarily late, so a stream-stream join would have to keep every line in
-    executor state for ever. The lines are kept in the table `channel_lines` instead. A batch joins its
-    new lines to the saved ones of the days that it covers, so a pair is emitted once, by the batch that
-    completes it.
+    executor state for ever. The lines are kept in the table `channel_lines` instead, by month. A batch
+    joins its new lines to the saved ones of the days that it covers, so a pair is emitted once, by the
+    batch that completes it.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        history.append(batch_id, batch)
+        history.append(batch_id, batch.repartitionByRange("channel", *reversed(MATCH_KEYS), "receipt_id", "order_id"))
         is_new, is_old = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
         saved = history.read()
-        lines = may_match(saved, saved.where(is_new), "sale_date")
+        # The calendar bounds the number of days.
+        days = saved.where(is_new).select("month", F.unix_date("sale_date")).distinct().collect()
+        dates = ", ".join(f"date_from_unix_date({day})" for _, day in days) or "NULL"
+        lines = saved.where(F.col("month").isin({month for month, _ in days})).where(f"sale_date IN ({dates})")
         new_store_lines = _pairs(lines.where(is_new), lines.where(is_new | is_old))
         matches.append(batch_id, new_store_lines.unionByName(_pairs(lines.where(is_old), lines.where(is_new))))
 
@@ -38,8 +42,9 @@ def match_same_day(warehouse: Warehouse, store_feed: Feed, web_feed: Feed) -> Da
         .unionByName(web_sales(web_feed.stream(spark), "order_id"), allowMissingColumns=True)
         .dropna(subset=MATCH_KEYS)
         .drop("quantity")
+        .withColumn("month", month_label(F.col("sale_date")))
     )
-    history = AppendTable(warehouse, "channel_lines", partition_by=["channel"])
+    history = AppendTable(warehouse, "channel_lines", partition_by=["channel", "month"])
     matches = AppendTable(warehouse, "same_day_matches")
     history.declare(sales)
     no_lines = history.read().limit(0)

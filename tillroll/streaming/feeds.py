@@ -4,17 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillroll.sources.scratch import scratch_path
+from tillroll.sources.scratch import scratch_path, scratch_scope
 from tillroll.sources.warehouse import Warehouse
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -22,8 +20,6 @@ BatchWriter = Callable[[DataFrame, int], None]
 # A replayed batch is split into a file per core, but not into files smaller than this.
 MIN_ROWS_PER_SPLIT_FILE = 50_000
 
-_changing_partitions = Lock()
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -68,22 +64,17 @@ def resumable(warehouse: Warehouse, name: str, rows: DataFrame) -> DataStreamWri
     return rows.writeStream.option("checkpointLocation", warehouse.path(f"{name}_progress")).trigger(availableNow=True)
 
 
-def process_available(warehouse: Warehouse, name: str, rows: DataFrame, write_batch: BatchWriter) -> None:
+def process_available(
+    warehouse: Warehouse, name: str, rows: DataFrame, write_batch: BatchWriter, mode: str = "append"
+) -> None:
     """Pass each new batch of a stream, with its number, to `write_batch`.
 
     After a stop the last batch comes again under the same number, so `write_batch` must be idempotent.
+    Its intermediate tables are freed when it returns.
     """
-    resumable(warehouse, name, rows).foreachBatch(write_batch).start().awaitTermination()
-
-
-@contextmanager
-def state_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:
-    """Give the streams started in this block that many state stores, instead of one per shuffle partition."""
-    setting = "spark.sql.shuffle.partitions"
-    with _changing_partitions:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, n_partitions)
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, usual)
+
+    def write_and_free(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            write_batch(batch, batch_id)
+
+    resumable(warehouse, name, rows).outputMode(mode).foreachBatch(write_and_free).start().awaitTermination()

@@ -11,6 +11,7 @@ from tillroll.operators.cleaning import clean, with_day
 from tillroll.operators.joins import may_match
 from tillroll.schemas import STORE_EXPORT
 from tillroll.sources.incremental import AppendTable, UpsertTable, aggregate_by, replace_by
+from tillroll.sources.scratch import materialize_counted
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.feeds import Feed, process_available, resumable
 
@@ -50,24 +51,26 @@ def close_store_days(warehouse: Warehouse, feed: Feed, grace_days: int = 7) -> D
     return totals.read().drop("month")
 
 
-def assemble_baskets(warehouse: Warehouse, feed: Feed) -> DataFrame:
+def assemble_baskets(warehouse: Warehouse, feed: Feed, partition_receipts: int = 500_000) -> DataFrame:
     """Keep one row per receipt with its distinct products, lines and revenue, however late lines come.
 
-    The table is partitioned by the batch that first brought a receipt. New receipts thus go to a new
-    partition, and an old one is only rewritten if a straggler belongs to it.
+    A batch's new receipts go to new partitions of about `partition_receipts` at most. An old partition is
+    only rewritten if a straggler belongs to it.
     """
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
         table.recover()
-        saved = may_match(table.read(), lines, "receipt_id")
-        table.merge(batch_id, _with_saved_parts(_baskets(lines, batch_id), saved))
+        arrived, n_arrived = materialize_counted(_baskets(lines))
+        saved = may_match(table.read(), arrived, "receipt_id")
+        n_lots = n_arrived // partition_receipts + 1
+        table.merge(batch_id, _with_saved_parts(_in_lots(arrived, batch_id, n_lots), saved))
 
     cleaned = clean(feed.stream(warehouse.spark)).where("receipt_id IS NOT NULL")
     cleaned = cleaned.select("receipt_id", "product_id", "gross_price")
-    table = UpsertTable(warehouse, "receipt_baskets", replace_by("receipt_id"), partition="first_batch")
-    table.declare(_baskets(cleaned, 0))
+    table = UpsertTable(warehouse, "receipt_baskets", replace_by("receipt_id"), partition="lot")
+    table.declare(_in_lots(_baskets(cleaned), 0, 1))
     process_available(warehouse, table.name, cleaned, write_batch)
-    return table.read().drop("first_batch")
+    return table.read().drop("lot")
 
 
 def _day_totals(timed_lines: DataFrame) -> DataFrame:
@@ -84,15 +87,18 @@ def _not_in_time(timed_lines: DataFrame) -> DataFrame:
     return timed_lines.where("NOT in_time").withColumn("reason", reason).drop("day", "in_time")
 
 
-def _baskets(lines: DataFrame, batch_id: int) -> DataFrame:
+def _baskets(lines: DataFrame) -> DataFrame:
     return lines.groupBy("receipt_id").agg(
         F.collect_set("product_id").alias("items"),
         F.count("*").alias("n_lines"),
         F.sum("gross_price").alias("revenue"),
-        F.lit(batch_id).cast("bigint").alias("first_batch"),
     )
 
 
+def _in_lots(baskets: DataFrame, batch_id: int, n_lots: int) -> DataFrame:
+    return baskets.withColumn("lot", F.expr(f"'{batch_id}-' || pmod(xxhash64(receipt_id), {n_lots})"))
+
+
 def _with_saved_parts(arrived: DataFrame, saved: DataFrame) -> DataFrame:
     """The arrived baskets, each united with what the table already holds of its receipt."""
     return (
@@ -103,6 +109,6 @@ def _with_saved_parts(arrived: DataFrame, saved: DataFrame) -> DataFrame:
             "sort_array(coalesce(array_union(old.items, new.items), new.items)) AS items",
             "coalesce(old.n_lines, 0) + new.n_lines AS n_lines",
             "coalesce(old.revenue + new.revenue, old.revenue, new.revenue) AS revenue",
-            "coalesce(old.first_batch, new.first_batch) AS first_batch",
+            "coalesce(old.lot, new.lot) AS lot",
         )
     )

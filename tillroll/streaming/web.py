@@ -9,11 +9,12 @@ from tillroll.functions.items import split_items
 from tillroll.operators.joins import may_match
 from tillroll.operators.mining.rules import predict
 from tillroll.operators.web_reports import daily_totals
+from tillroll.session import session_with
 from tillroll.sources.dataset import literal_table
 from tillroll.sources.incremental import AppendTable, UpsertTable, replace_by
 from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Warehouse
-from tillroll.streaming.feeds import Feed, process_available, resumable, state_partitions
+from tillroll.streaming.feeds import Feed, process_available
 
 # Lines are summed per day before the shuffle, so a few state stores are enough at any volume.
 DAILY_STATE_PARTITIONS = 4
@@ -30,12 +31,11 @@ def update_daily_sales(warehouse: Warehouse, feed: Feed) -> DataFrame:
         # Computing the batch is what advances the state, so it must happen once even for a repeat.
         table.merge(batch_id, materialize(changed))
 
-    totals = daily_totals(feed.stream(warehouse.spark))
+    own_session = session_with(warehouse.spark, {"spark.sql.shuffle.partitions": str(DAILY_STATE_PARTITIONS)})
+    totals = daily_totals(feed.stream(own_session))
     table = UpsertTable(warehouse, "web_daily_sales", replace_by("order_date"))
     table.declare(totals)
-    with state_partitions(warehouse.spark, DAILY_STATE_PARTITIONS):
-        stream = resumable(warehouse, table.name, totals).outputMode("update").foreachBatch(write_batch).start()
-    stream.awaitTermination()
+    process_available(warehouse, table.name, totals, write_batch, mode="update")
     return table.read()
 
 
@@ -43,7 +43,7 @@ def drop_repeated_lines(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Append each order line once, ignoring `loaded_at`, however far apart its copies arrive.
 
     Copies within a batch collapse before the shuffle. Copies share their `order_id`, so the batch is
-    compared only with the saved lines in its own range of ids.
+    compared only with the saved lines of its own orders.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
