@@ -9,10 +9,10 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.datasets import STORE_HEADER, write_dataset
 from tillroll.plans.store import unit_factor_lookup
-from tillroll.schemas import STORE_EXPORT, STORE_RECORDS
+from tillroll.schemas import STORE_EXPORT, STORE_RECORDS, WEB_EXPORT
 from tillroll.sources import landing
 from tillroll.sources.basket_files import read_baskets
 from tillroll.sources.csv_ingest import find_sources, read_csv, read_export, read_unit_factors
@@ -34,12 +34,50 @@ def test_shards_are_matched_by_header_name_and_read_as_latin_1(spark, tmp_path):
     assert [(gap.shard, gap.missing) for gap in gaps] == [("G-L", tuple(STORE_EXPORT.fields)[2:])]
 
 
-def test_a_file_whose_header_differs_from_its_folder_is_refused(spark, tmp_path):
+def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "A-F").mkdir()
-    (tmp_path / "A-F" / "one.csv").write_text("Beleg,Produkt\n1,P\n")
-    (tmp_path / "A-F" / "two.csv").write_text("Produkt,Beleg\nP,1\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_store_files(spark, tmp_path)[0].collect()
+    (tmp_path / "A-F" / "one [1] 5%.csv").write_text("Beleg,Produkt\n1,P\n")
+    (tmp_path / "A-F" / "two.csv").write_text("Produkt,Beleg\nQ,2\n")
+    (tmp_path / "G L+ü.csv").write_text("Beleg,Produkt\n3,R\n")
+    lines = read_store_files(spark, tmp_path)[0].select("shard", "receipt_id", "product_id")
+    assert_same_rows(lines, [("A-F", "1", "P"), ("A-F", "2", "Q"), ("G L+ü", "3", "R")])
+
+
+@pytest.mark.parametrize(
+    ("export", "header", "price"),
+    [(STORE_EXPORT, "Bezeichnung,VerkaufspreisInkl", "gross_price"), (WEB_EXPORT, "Product,UnitPrice", "unit_price")],
+    ids=["Latin-1", "UTF-8"],
+)
+def test_a_quoted_line_break_stays_within_its_record(spark, tmp_path, export, header, price):
+    names = [f'zwei\nZeilen, "Öl"\n\n {n}' for n in range(60_000)]
+    records = ['"' + name.replace('"', '""') + '",9.50' for name in names]
+    (tmp_path / "A.csv").write_bytes(
+        "\n".join([header, ' 5" Nägel ,1', header, "", "alone", *records]).encode(export.encoding)
+    )
+    lines, _ = read_export(spark, find_sources(spark, str(tmp_path)), export)
+    expected = [(' 5" Nägel ', 1), ("alone", None), *((name, Decimal("9.5")) for name in names)]
+    assert_same_rows(lines.select("product_name", price), expected)
+
+
+def test_only_an_exact_copy_of_the_header_is_skipped(spark, tmp_path):
+    (tmp_path / "A.csv").write_text('Beleg,Produkt\n"Beleg",Produkt\nBeleg,Produkt\n \n')
+    lines = read_store_files(spark, tmp_path)[0]
+    assert_same_rows(lines.select("receipt_id", "product_id"), [("Beleg", "Produkt"), (" ", None)])
+
+
+def test_many_files_with_one_header_make_one_scan(spark, tmp_path):
+    for number in range(500):
+        (tmp_path / f"{number}.csv").write_text(f"Beleg,Produkt\n{number},P\n")
+    lines = read_store_files(spark, tmp_path)[0].select("shard", "receipt_id")
+    assert plan_of(lines).count("FileScan") == 1
+    assert_same_rows(lines, [(str(number), str(number)) for number in range(500)])
+
+
+def test_further_columns_can_be_kept(spark, tmp_path):
+    (tmp_path / "A.csv").write_text("Beleg,Kasse Nr.,shard\n1,007,x\n")
+    (tmp_path / "B.csv").write_text("Beleg\n2\n")
+    lines, _ = read_export(spark, find_sources(spark, str(tmp_path)), STORE_EXPORT, keep_further=True)
+    assert_same_rows(lines.select("shard", "`Kasse Nr.`", "shard_"), [("A", "007", "x"), ("B", None, None)])
 
 
 def test_a_large_file_is_split_among_tasks_without_losing_records(spark, tmp_path):
@@ -53,8 +91,7 @@ def test_a_large_file_is_split_among_tasks_without_losing_records(spark, tmp_pat
     assert len({task for _, task in receipts}) > 3
 
 
-def test_landed_files_start_with_their_header_and_a_broken_record_stays_one_row(frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(landing, "RECORDS_PER_PIECE", 10)
+def test_landed_files_start_with_their_header_and_a_broken_record_stays_one_row(frame, tmp_path):
     # The record with the unclosed quote is damaged on purpose.
     texts = ['0,"never closed', *(f"{n},Öl" for n in range(1, 60))]
     records = frame([(n, "A-F", STORE_HEADER, text.encode("latin-1")) for n, text in enumerate(texts)], STORE_RECORDS)

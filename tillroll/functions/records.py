@@ -14,6 +14,7 @@ _VALID_RECORD = rf"^{_VALID_FIELD}(?:,{_VALID_FIELD})*+\z"
 
 # A comma and the field after it. A field with broken quoting runs to the next comma.
 _NEXT_FIELD = r',((?:"[^"]*+")*+[^,]*+)'
+_OPEN_RECORD = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def is_valid_record(record: Column) -> Column:
@@ -21,6 +22,11 @@ def is_valid_record(record: Column) -> Column:
     return record.rlike(_VALID_RECORD)
 
 
+def ends_within_quotes(line: Column) -> Column:
+    """Whether the line opens a quoted field and leaves it open, so that its record goes on in the next line."""
+    return line.contains('"') & line.rlike(_OPEN_RECORD)
+
+
 def is_data_record(record: Column, header: Column) -> Column:
     """Whether the record is neither an empty line nor a repeat of its file's header."""
     return (record != "") & (record != header)

@@ -11,9 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillroll.schemas import BASKET_LINES, ExportFormat
+from tillroll.schemas import BASKET_LINES, STORE_EXPORT, ExportFormat
+from tillroll.sources import files
 from tillroll.sources.basket_files import read_baskets
-from tillroll.sources.csv_ingest import CsvSource, HeaderGap, find_sources, read_export
+from tillroll.sources.csv_ingest import CsvSource, HeaderGap, find_sources, read_export, read_records
 from tillroll.sources.landing import land_csv, land_text
 from tillroll.sources.warehouse import Warehouse
 
@@ -33,20 +34,30 @@ def is_parquet(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def take_export(warehouse: Warehouse, location: str, export: ExportFormat) -> Intake:
+def take_export(warehouse: Warehouse, location: str, export: ExportFormat, keep_further: bool = False) -> Intake:
     """Read a CSV export, and warn of every header that lacks one of its fields."""
     spark = warehouse.spark
     if is_parquet(location):
         records = spark.read.schema(export.captured).parquet(location)
         sources = land_csv(records, export, warehouse.path(f"landing/{export.name}"))
+    elif export.is_sharded:
+        sources = find_sources(spark, location)
     else:
-        sources = find_sources(spark, location) if export.is_sharded else [CsvSource("", location)]
-    lines, gaps = read_export(spark, sources, export)
+        sources = [CsvSource("", files.absolute(spark, location))]
+    lines, gaps = read_export(spark, sources, export, keep_further)
     for gap in gaps:
         logger.warning("the header of %s lacks %s; loading them as null", gap.path, ", ".join(gap.missing))
     return Intake(lines, sorted({source.shard for source in sources}), gaps)
 
 
+def take_store_records(warehouse: Warehouse, location: str) -> DataFrame:
+    """Read the records of a store export without parsing them."""
+    spark = warehouse.spark
+    if is_parquet(location):
+        return spark.read.schema(STORE_EXPORT.captured).parquet(location)
+    return read_records(spark, find_sources(spark, location), STORE_EXPORT.encoding)
+
+
 def take_baskets(warehouse: Warehouse, location: str) -> DataFrame:
     """Read the `items` of each line of a basket text file."""
     spark = warehouse.spark

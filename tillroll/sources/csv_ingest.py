@@ -3,40 +3,43 @@
 from __future__ import annotations
 
 import csv
+import re
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from dataclasses import dataclass, replace
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StructField, StructType
 
-from tillroll.concurrency import side_by_side
 from tillroll.functions.amounts import parse_amount
 from tillroll.functions.dates import parse_day
+from tillroll.functions.evaluation import once
 from tillroll.functions.literals import array_literal
+from tillroll.functions.records import ends_within_quotes, is_data_record
 from tillroll.schemas import TEXT, UNIT_FACTORS, ExportFormat
 from tillroll.sources import files
 from tillroll.sources.dataset import literal_table
 from tillroll.sources.exports import RFC_4180
 
-LAYOUT = "layout"
-
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_MISSHAPEN = "_misshapen_record"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True, order=True)
 class CsvSource:
-    """A file, or a folder of files with the same header, that belongs to one shard of an export.
+    """The absolute `path` of a file, or of a folder of files, that belongs to one shard of an export.
 
-    Without a `record_end`, any of the usual line ends closes a record.
+    Without a `record_end`, any of the usual line ends closes a record. Where the `header` is not known, the
+    files are looked through for theirs, and for whether a record of theirs `spans_lines`.
     """
 
     shard: str
     path: str
     record_end: str | None = None
+    header: str | None = None
+    spans_lines: bool = False
 
 
 @dataclass(frozen=True)
@@ -51,40 +54,48 @@ class HeaderGap:
 def find_sources(spark: SparkSession, location: str, record_end: str | None = None) -> list[CsvSource]:
     """The sources of an export that is one file, or a folder with a file or a folder per shard.
 
-    A shard is named after its file (`A-F.csv`) or folder (`A-F`, `shard=A-F`). Its folder holds either
-    files with the same header, or one subfolder `layout=...` of such files per header.
+    A shard is named after its file (`A-F.csv`) or folder (`A-F`, `shard=A-F`).
     """
-    sources = []
-    for entry in files.list_entries(spark, location):
-        if not entry.is_folder:
-            sources.append(CsvSource(entry.name.partition(".")[0], entry.path, record_end))
-            continue
-        shard = unquote(entry.name.removeprefix("shard=")).replace(_EMPTY_PARTITION, "")
-        layouts = files.list_entries(spark, entry.path, prefix=f"{LAYOUT}=")
-        sources += [CsvSource(shard, layout.path, record_end) for layout in layouts or [entry]]
-    return sorted(sources)
+    return sorted(
+        CsvSource(
+            unquote(entry.name.removeprefix("shard=")) if entry.is_folder else entry.name.partition(".")[0],
+            entry.path,
+            record_end,
+        )
+        for entry in files.list_entries(spark, location)
+    )
 
 
 def read_export(
-    spark: SparkSession, sources: Sequence[CsvSource], export: ExportFormat
+    spark: SparkSession, sources: Sequence[CsvSource], export: ExportFormat, keep_further: bool = False
 ) -> tuple[DataFrame, list[HeaderGap]]:
     """All records of the sources as typed rows with their `shard`, and the headers that lack fields.
 
-    Fields are matched by header name, so their order may differ between sources. Empty lines and
-    repeated headers are skipped; every other record gives one row. Empty, missing and unreadable
-    fields become null and surplus fields are ignored. Nothing is inferred, so codes keep their leading
-    zeros and the files are read only once. Large files are split among tasks.
+    Fields are matched by header name, so their order may differ between files. Empty lines and exact
+    repeats of the header are skipped; every other record gives one row. Empty, missing and unreadable
+    fields become null and surplus fields are ignored. With `keep_further`, fields under other names follow
+    as text columns. Nothing is inferred, so codes keep their leading zeros. All files with one header make
+    one scan, and a large file is split among tasks unless a record of it spans lines.
     """
-    headers = side_by_side(spark, *(partial(_read_header, spark, source, export.encoding) for source in sources))
     parts, gaps = [], []
-    for source, header in zip(sources, headers, strict=True):
-        if missing := tuple(name for name in export.fields if name not in header):
-            gaps.append(HeaderGap(source.shard, source.path, missing))
-        if header:
-            parts.append(_read_texts(spark, source, header, export))
+    for alike in _by_layout(spark, sources, export.encoding):
+        names = next(csv.reader([alike[0].header]), [])
+        if missing := tuple(name for name in export.fields if name not in names):
+            gaps += [HeaderGap(source.shard, source.path, missing) for source in alike]
+        parts.append(_parsed(_records(spark, alike, export.encoding), names, export, keep_further))
     if not parts:
         return literal_table(spark, [], StructType([StructField("shard", TEXT), *export.schema])), gaps
-    return reduce(DataFrame.unionByName, parts).select("shard", *map(_typed, export.schema)), gaps
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts), gaps
+
+
+def read_records(spark: SparkSession, sources: Sequence[CsvSource], encoding: str) -> DataFrame:
+    """The data records of the sources before parsing: `shard`, `header_text` and `record_bytes`."""
+    nothing = literal_table(spark, [], StructType.fromDDL("shard string, header_text string, record_bytes binary"))
+    parts = (
+        _records(spark, alike, encoding).select("shard", F.lit(alike[0].header), F.encode("record", encoding))
+        for alike in _by_layout(spark, sources, encoding)
+    )
+    return reduce(DataFrame.union, parts, nothing)
 
 
 def read_csv(
@@ -111,36 +122,109 @@ def read_unit_factors(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, UNIT_FACTORS)
 
 
-def _read_header(spark: SparkSession, source: CsvSource, encoding: str) -> list[str]:
-    lines = spark.read.text(source.path, lineSep=source.record_end)
-    first = lines.where("_metadata.file_block_start = 0 AND value != ''").selectExpr("binary(value)").first()
-    return next(csv.reader([first[0].decode(encoding)])) if first else []
+def _by_layout(spark: SparkSession, sources: Sequence[CsvSource], encoding: str) -> list[list[CsvSource]]:
+    """The sources with their headers, in groups that one scan can read."""
+    known, unknown = [source for source in sources if source.header is not None], defaultdict(list)
+    for source in sources:
+        if source.header is None:
+            unknown[source.record_end].append(source)
+    layouts = defaultdict(list)
+    for source in known + [file for some in unknown.values() for file in _look_through(spark, some, encoding)]:
+        layouts[source.header, source.record_end, source.spans_lines].append(source)
+    return list(layouts.values())
+
+
+def _look_through(spark: SparkSession, sources: Sequence[CsvSource], encoding: str) -> list[CsvSource]:
+    """Each non-empty file of the sources as a source with its header, from one pass that returns a row per file."""
+    found = (
+        spark.read.text(_literal_paths(sources), lineSep=sources[0].record_end, recursiveFileLookup=True)
+        .where("value != ''")
+        .select("_metadata.file_path", "_metadata.file_block_start", _decoded(encoding).alias("line"))
+        .withColumn("place", F.monotonically_increasing_id())
+        .where(F.expr("file_block_start = 0") | ends_within_quotes(F.col("line")))
+        .groupBy("file_path")
+        .agg(F.min_by("line", F.struct("file_block_start", "place")), F.bool_or(ends_within_quotes(F.col("line"))))
+        .collect()
+    )
+    by_path = _by_path(sources)
+    return sorted(
+        replace(_owner(by_path, uri), path=unquote(uri), header=header.removeprefix(BYTE_ORDER_MARK), spans_lines=spans)
+        for uri, header, spans in found
+    )
 
 
-def _read_texts(spark: SparkSession, source: CsvSource, header: list[str], export: ExportFormat) -> DataFrame:
-    """The data records of one source in the export's columns, all still text."""
-    places = [f"field_{place}" for place in range(len(header))]
-    # Given the header's own names, Spark verifies that every file of the source starts with them.
-    has_usable_names = len({name.lower() for name in header if name}) == len(header)
-    names = header if has_usable_names else places
-    records = (
-        spark.read.options(**RFC_4180, header=True, encoding=export.encoding, columnNameOfCorruptRecord=_MISSHAPEN)
-        .schema(StructType([StructField(name, TEXT) for name in (*names, _MISSHAPEN)]))
-        .csv(source.path, lineSep=source.record_end, enforceSchema=not has_usable_names)
-        .toDF(*places, _MISSHAPEN)
+def _records(spark: SparkSession, alike: Sequence[CsvSource], encoding: str) -> DataFrame:
+    """The `shard` and the raw text of each data `record` of sources with one layout."""
+    paths, layout = _literal_paths(alike), alike[0]
+    if layout.spans_lines:
+        # Asked for a single field, the CSV reader hands over each longer record whole, as one that does not fit.
+        reader = spark.read.options(**RFC_4180, multiLine=True, encoding=encoding, columnNameOfCorruptRecord="whole")
+        scan = reader.csv(paths, "single string, whole string", lineSep=layout.record_end)
+        record = F.expr("""coalesce(whole, '"' || replace(coalesce(single, ''), '"', '""') || '"')""")
+    else:
+        scan, record = spark.read.text(paths, lineSep=layout.record_end, recursiveFileLookup=True), _decoded(encoding)
+    records = scan.select(F.col("_metadata.file_path").alias("file"), once(record).alias("record")).where(
+        is_data_record(F.col("record"), F.lit(layout.header)) & (F.col("record") != BYTE_ORDER_MARK + layout.header)
+    )
+    if len({source.shard for source in alike}) == 1:
+        return records.select(F.lit(layout.shard).alias("shard"), "record")
+    # One entry per file: no more than the listing that Spark holds for the scan anyway.
+    by_path = _by_path(alike)
+    entries = [{"file": _single_slash(uri), "shard": _owner(by_path, uri).shard} for uri in scan.inputFiles()]
+    shards = spark.range(1, numPartitions=1).select(
+        F.inline(array_literal(entries, "struct<file: string, shard: string>"))
     )
-    repeats_header = (F.array(*places) == array_literal(header, "string")) & F.isnull(_MISSHAPEN)
-    columns = [
-        f"{places[header.index(name)] if name in header else 'string(NULL)'} AS {column.name}"
-        for name, column in export.fields.items()
-    ]
-    return records.where(~repeats_header).selectExpr(*columns).withColumn("shard", F.lit(source.shard))
+    return records.join(F.broadcast(shards), "file", "left").select("shard", "record")
+
+
+def _parsed(records: DataFrame, names: list[str], export: ExportFormat, keep_further: bool) -> DataFrame:
+    places = ", ".join(f"field_{place} string" for place in range(max(1, len(names))))
+
+    def text_under(name: str) -> Column:
+        return F.col(f"fields.field_{names.index(name)}") if name in names else F.lit(None).cast(TEXT)
 
+    columns = [_typed(text_under(name), column) for name, column in export.fields.items()]
+    taken = {"", "shard", *export.schema.names}
+    for name in dict.fromkeys(names) if keep_further else ():
+        if name not in export.fields:
+            free = name
+            while free.lower() in taken:
+                free += "_"
+            taken.add(free.lower())
+            columns.append(text_under(name).alias(free))
+    return records.withColumn("fields", F.from_csv("record", places, RFC_4180)).select("shard", *columns)
 
-def _typed(column: StructField) -> Column:
-    text = F.col(column.name)
+
+def _typed(text: Column, column: StructField) -> Column:
     if isinstance(column.dataType, DateType):
         return parse_day(text).alias(column.name)
     if isinstance(column.dataType, DecimalType):
         return parse_amount(text, column.dataType).alias(column.name)
-    return text
+    return text.alias(column.name)
+
+
+def _decoded(encoding: str) -> Column:
+    if encoding.upper() == "UTF-8":
+        return F.make_valid_utf8("value")
+    return F.decode(F.col("value").cast("binary"), encoding)
+
+
+def _literal_paths(sources: Sequence[CsvSource]) -> list[str]:
+    """The paths, with the signs escaped that Spark would take for a pattern."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", source.path) for source in sources]
+
+
+def _by_path(sources: Sequence[CsvSource]) -> dict[str, CsvSource]:
+    return {_single_slash(source.path).rstrip("/"): source for source in sources}
+
+
+def _owner(by_path: dict[str, CsvSource], file_uri: str) -> CsvSource:
+    """The source that is the file, or the nearest folder above it."""
+    path = _single_slash(unquote(file_uri))
+    while path and path not in by_path:
+        path = path.rpartition("/")[0]
+    return by_path[path]
+
+
+def _single_slash(uri: str) -> str:
+    return uri.replace(":///", ":/", 1)

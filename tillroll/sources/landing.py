@@ -2,65 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+from functools import partial
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.errors import DataCheckError
+from tillroll.functions.evaluation import once
 from tillroll.schemas import ExportFormat
-from tillroll.sources.csv_ingest import LAYOUT, CsvSource, find_sources
+from tillroll.sources import files
+from tillroll.sources.csv_ingest import CsvSource
 
 # Record ends, in order of preference. The later ones serve records that hold line breaks.
 RECORD_ENDS = ("\n", "\r\n", "\x1e\n", "\x1d\n", "\x1c\n")
-RECORDS_PER_PIECE = 100_000
+# `monotonically_increasing_id` counts the rows of each task in this many low bits.
+ROW_NUMBER_BITS = 33
 
 
 def land_csv(records: DataFrame, export: ExportFormat, folder: str) -> list[CsvSource]:
     """Write the captured records of an export as CSV files below `folder`, replacing an earlier landing.
 
     Each shard gets a folder, and in it one per header, whose files all start with that header. The
-    records keep their bytes. A large shard is cut into pieces, which spreads it over tasks and files.
+    records keep their bytes. Every task writes what it reads, so nothing is shuffled or sorted.
     """
-    record = export.captured.names[-1]
-    n_records, record_end = _count_and_record_end(records, record)
-    folders = ["shard", LAYOUT] if export.is_sharded else [LAYOUT]
-    piece = F.pmod(F.xxhash64("line_id"), F.lit(n_records // RECORDS_PER_PIECE + 1))
-
-    text = F.col(record).cast("string")
-    line = F.when(text == "", text).otherwise(_quoted_if_blank(text)).cast("binary")
-    header = F.encode(F.concat(_quoted_if_blank(F.col("header_text")), F.lit(record_end)), export.encoding)
-    opens_piece = F.row_number().over(Window.partitionBy(*folders, "piece").orderBy("line_id")) == 1
-    (
-        records.withColumns({LAYOUT: F.xxhash64("header_text"), "piece": piece})
-        .withColumn("value", F.when(opens_piece, F.concat(header, line)).otherwise(line).cast("string"))
-        .sortWithinPartitions(*folders, "piece", "line_id")
-        .select(*folders, "value")
-        .write.partitionBy(*folders)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .text(folder, lineSep=record_end)
-    )
-    return find_sources(records.sparkSession, folder, record_end)
+    spark, record = records.sparkSession, export.captured.names[-1]
+    shard = F.col("shard") if export.is_sharded else F.lit("")
+    found = records.groupBy(shard.alias("name"), "header_text").agg(_clashes(record).alias("clashes")).collect()
+    record_end = _free_record_end([row.clashes for row in found])
+
+    def land(number: int, name: str, header: str) -> CsvSource:
+        path = files.absolute(spark, f"{folder}/shard={quote(name, safe='')}/layout={number}")
+        line, opening = F.col("line"), F.encode(F.lit(header + record_end), export.encoding)
+        opens_file = F.monotonically_increasing_id() % 2**ROW_NUMBER_BITS == 0
+        own = records.where((shard == name) & (F.col("header_text") == header))
+        # The generator also keeps Spark from numbering a table held in memory before it is split into tasks.
+        own = own.select(once(F.col(record).cast("binary")).alias("line"))
+        lines = own.select(F.when(opens_file, F.concat(opening, line)).otherwise(line).cast("string"))
+        lines.write.option("maxRecordsPerFile", 0).text(path, lineSep=record_end)
+        return CsvSource(name, path, record_end, header)
+
+    if files.exists(spark, folder):
+        no_lines = spark.range(0).selectExpr("'' AS value", "'' AS shard")
+        no_lines.write.partitionBy("shard").mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
+    return side_by_side(spark, *(partial(land, number, *row[:2]) for number, row in enumerate(sorted(found))))
 
 
 def land_text(lines: DataFrame, column: str, folder: str) -> str:
     """Write a column as text files, one line per row, and return the line end that was used."""
-    _, record_end = _count_and_record_end(lines, column)
+    record_end = _free_record_end(lines.agg(_clashes(column)).first())
     lines.select(column).write.mode("overwrite").text(folder, lineSep=record_end)
     return record_end
 
 
-def _quoted_if_blank(record: Column) -> Column:
-    """Spark's CSV reader skips a line with nothing but spaces, unless it is quoted."""
-    quote = F.lit('"')
-    return F.when(record.rlike(r"^[\x00-\x20]*\z"), F.concat(quote, record, quote)).otherwise(record)
+def _clashes(column: str) -> Column:
+    """For each of the `RECORD_ENDS`, the number of records that contain it."""
+    text = F.col(column).cast("string")
+    return F.array(*(F.count_if(text.contains("\n") & text.contains(end)) for end in RECORD_ENDS))
 
 
-def _count_and_record_end(records: DataFrame, column: str) -> tuple[int, str]:
-    text = F.col(column).cast("string")
-    has_break = text.contains("\n")
-    n_records, *clashes = records.agg(
-        F.count("*"), *(F.count_if(has_break & text.contains(end)) for end in RECORD_ENDS)
-    ).first()
-    if all(clashes):
-        raise DataCheckError("the records contain every supported record end, so no text file can hold them")
-    return n_records, RECORD_ENDS[clashes.index(0)]
+def _free_record_end(clashes: Sequence[Sequence[int]]) -> str:
+    for place, record_end in enumerate(RECORD_ENDS):
+        if not any(counts[place] for counts in clashes):
+            return record_end
+    raise DataCheckError("the records contain every supported record end, so no text file can hold them")
