@@ -149,3 +149,22 @@ def test_the_command_line_lists_and_runs_queries(spark, data_root, capsys):
     assert "graph_pagerank" in capsys.readouterr().out
     cli.main(["query", "prefix_audit", "--data", str(data_root / "sf0.001")])
     assert "remainder" in capsys.readouterr().out
+
+
+def test_the_command_line_keeps_side_outputs(spark, shards, data_root, tmp_path):
+    (tmp_path / "shards" / "M-N.csv").write_text("Beleg,Produkt,Kasse\n2,P3,07\n")
+    out, kept = tmp_path / "out", tmp_path / "kept"
+    cli.main(
+        ["store-sales", "--input", shards, "--warehouse", str(out), "--shard-tables", "--quarantine", "--keep-columns"]
+    )
+    (first_shard,) = out.glob("store_lines_a_f_*")
+    assert spark.read.parquet(str(first_shard)).count() == 2
+    faults = spark.read.parquet(str(out / store_sales.QUARANTINE_TABLE)).select("shard", "reason")
+    assert_same_rows(faults, [("G-L", "date"), ("M-N", "date")])
+    assert_same_rows(spark.read.parquet(str(out / store_sales.EXPORT_FOLDER)).select("Kasse").dropna(), [("07",)])
+
+    query = ["query", "store_csv_validation", "--data", str(data_root / "sf0.001"), "--warehouse", str(kept)]
+    cli.main(query)
+    assert spark.read.parquet(str(kept / store_sales.QUARANTINE_TABLE)).count() > 0
+    with pytest.raises(SystemExit, match="exists already"):
+        cli.main(query)

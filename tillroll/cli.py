@@ -9,8 +9,9 @@ from collections.abc import Callable, Sequence
 from tillroll.jobs import basket_mining, store_sales, web_sales
 from tillroll.plans.index import all_queries
 from tillroll.schemas import STORE_LINES, WEB_LINES
-from tillroll.session import build_session
-from tillroll.sources.warehouse import Warehouse
+from tillroll.session import build_session, session_with
+from tillroll.sources import files
+from tillroll.sources.warehouse import KEPT_WAREHOUSE, Warehouse
 from tillroll.streaming import store, web
 from tillroll.streaming.feeds import Feed
 
@@ -39,7 +40,13 @@ def _list(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or export all of them."""
-    result = all_queries()[options.name].run(build_session(), options.data)
+    spark = build_session()
+    if options.warehouse:
+        # A query feeds its tables from the start, so it would add to those of an earlier run.
+        if files.exists(spark, options.warehouse):
+            raise SystemExit(f"{options.warehouse} exists already")
+        spark = session_with(spark, {KEPT_WAREHOUSE: options.warehouse})
+    result = all_queries()[options.name].run(spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -48,12 +55,13 @@ def _query(options: argparse.Namespace) -> None:
 
 def _store_sales(options: argparse.Namespace) -> None:
     """Load, clean, export and report on the store CSV shards."""
-    store_sales.run_store_job(_warehouse(options), options.input)
+    extras = options.keep_columns, options.shard_tables, options.quarantine
+    store_sales.run_store_job(_warehouse(options), options.input, *extras)
 
 
 def _web_sales(options: argparse.Namespace) -> None:
     """Load and report on the web shop's CSV export."""
-    web_sales.run_web_job(_warehouse(options), options.input, options.postcodes)
+    web_sales.run_web_job(_warehouse(options), options.input, options.postcodes, options.keep_columns)
 
 
 def _store_baskets(options: argparse.Namespace) -> None:
@@ -111,10 +119,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder with one <table>.parquet per input table")
     query.add_argument("--output", help="new folder for the whole result, as Parquet")
+    query.add_argument("--warehouse", help="new folder in which to keep the tables that the query saves on the way")
 
-    job("store-sales", _store_sales, "folder with one CSV file or folder per shard")
+    store_job = job("store-sales", _store_sales, "folder with one CSV file or folder per shard")
+    store_job.add_argument("--shard-tables", action="store_true", help="also save each shard as a table")
+    store_job.add_argument("--quarantine", action="store_true", help="also save the faulty records")
     web_job = job("web-sales", _web_sales, "CSV file or folder")
     web_job.add_argument("--postcodes", required=True, help="CSV file of postcodes")
+    for loading_job in (store_job, web_job):
+        loading_job.add_argument("--keep-columns", action="store_true", help="keep further CSV columns, as text")
     lines, confidence = "Parquet folder of cleaned store lines", basket_mining.CONFIDENCE
     job("store-baskets", _store_baskets, lines, support=basket_mining.STORE_SUPPORT, confidence=confidence)
     job("web-baskets", _web_baskets, "text file or folder", support=basket_mining.WEB_SUPPORT, confidence=confidence)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import side_by_side
 from tillroll.errors import DataCheckError
 from tillroll.functions.products import EXCLUDED_PREFIXES
-from tillroll.jobs.intake import take_export
+from tillroll.jobs.intake import take_export, take_store_records
 from tillroll.operators.cleaning import check_cleaned, clean
 from tillroll.operators.quality import GOOD, SKIPPED, classify_store_records, row_counts
 from tillroll.operators.store_reports import standard_reports
@@ -39,13 +39,26 @@ class StoreLoad:
     gaps: list[HeaderGap]
 
 
-def run_store_job(warehouse: Warehouse, export_location: str) -> DataFrame:
+def run_store_job(
+    warehouse: Warehouse,
+    export_location: str,
+    keep_further: bool = False,
+    shard_tables: bool = False,
+    quarantine: bool = False,
+) -> DataFrame:
     """Load, clean and export the store lines; save the standard reports and return them.
 
-    Every step replaces its own output, so after a stop the job is simply run again.
+    On request, the lines keep the files' further columns, each shard is saved as a table too, and the faulty
+    records are saved in a quarantine. Every step replaces its own output, so after a stop the job is simply
+    run again.
     """
     warehouse.resume_swap(LINES_TABLE)
-    warehouse.save(take_export(warehouse, export_location, STORE_EXPORT).lines, LINES_TABLE)
+    if quarantine:
+        quarantine_faulty_records(warehouse, take_store_records(warehouse, export_location))
+    if shard_tables:
+        load_shards(warehouse, export_location, keep_further)
+    else:
+        warehouse.save(take_export(warehouse, export_location, STORE_EXPORT, keep_further).lines, LINES_TABLE)
     cleaned = clean_and_swap(warehouse)
     _, reports = side_by_side(
         warehouse.spark,
@@ -55,13 +68,13 @@ def run_store_job(warehouse: Warehouse, export_location: str) -> DataFrame:
     return reports
 
 
-def load_shards(warehouse: Warehouse, export_location: str) -> StoreLoad:
+def load_shards(warehouse: Warehouse, export_location: str, keep_further: bool = False) -> StoreLoad:
     """Save all shards as one table and each as a table of its own, and check that their counts agree.
 
-    The CSV files are parsed once. Each file of the whole table then holds a single shard, so Parquet's
-    statistics let every shard table be cut from it without reading the other shards.
+    The CSV files are parsed once. A shard's lines stay together in the whole table, so Parquet's
+    statistics let every shard table be cut from it while skipping most of the other shards.
     """
-    intake = take_export(warehouse, export_location, STORE_EXPORT)
+    intake = take_export(warehouse, export_location, STORE_EXPORT, keep_further)
     lines = warehouse.save(intake.lines, LINES_TABLE)
     names = {shard: table_name(LINES_TABLE, shard) for shard in intake.shards}
     saves = [partial(warehouse.save, lines.where(F.col("shard") == shard), name) for shard, name in names.items()]

@@ -16,7 +16,9 @@ POSTCODES_TABLE = "postcodes"
 REPORTS_TABLE = "web_reports"
 
 
-def run_web_job(warehouse: Warehouse, export_location: str, postcodes_location: str) -> DataFrame:
+def run_web_job(
+    warehouse: Warehouse, export_location: str, postcodes_location: str, keep_further: bool = False
+) -> DataFrame:
     """Save the postcodes, the web lines and the standard reports, and return the reports.
 
     Every step replaces its own output, so after a stop the job is simply run again.
@@ -24,14 +26,15 @@ def run_web_job(warehouse: Warehouse, export_location: str, postcodes_location:
     _, lines = side_by_side(
         warehouse.spark,
         lambda: load_postcodes(warehouse, postcodes_location),
-        lambda: load_lines(warehouse, export_location),
+        lambda: load_lines(warehouse, export_location, keep_further),
     )
     return warehouse.save(standard_reports(lines), REPORTS_TABLE)
 
 
-def load_lines(warehouse: Warehouse, export_location: str) -> DataFrame:
-    """Save the web shop's CSV export as a table of typed order lines."""
-    return warehouse.save(take_export(warehouse, export_location, WEB_EXPORT).lines.drop("shard"), LINES_TABLE)
+def load_lines(warehouse: Warehouse, export_location: str, keep_further: bool = False) -> DataFrame:
+    """Save the web shop's CSV export as a table of typed order lines, on request with its further columns."""
+    lines = take_export(warehouse, export_location, WEB_EXPORT, keep_further).lines
+    return warehouse.save(lines.drop("shard"), LINES_TABLE)
 
 
 def load_postcodes(warehouse: Warehouse, location: str, record_end: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ pairs AS (
 
 def web_basket_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the web basket file as item lists, with their lengths."""
-    lines = take_baskets(Warehouse.temporary(spark), table_path(data_dir, "web_baskets"))
+    lines = take_baskets(Warehouse.for_query(spark), table_path(data_dir, "web_baskets"))
     return lines.selectExpr("items", "size(items) AS n_items", "size(array_distinct(items)) AS n_distinct")
 
 
@@ -53,7 +53,7 @@ FROM cleaned WHERE receipt_id IS NOT NULL GROUP BY receipt_id"""
 
 def receipt_baskets_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store receipts as lines of a basket text file, which is written too."""
-    return export_basket_file(Warehouse.temporary(spark), cleaned_lines(spark, data_dir))
+    return export_basket_file(Warehouse.for_query(spark), cleaned_lines(spark, data_dir))
 
 
 RECEIPT_BASKETS_TEXT_SQL = f"""

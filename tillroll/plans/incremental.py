@@ -56,7 +56,7 @@ FROM cleaned GROUP BY product_id"""
 def stream_store_clean_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table to which a stream has appended each cleaned store line exactly once."""
     feed = replay(store_lines(spark, data_dir).select(*STORE_EXPORT.schema.names))
-    return store.append_cleaned_lines(Warehouse.temporary(spark), feed)
+    return store.append_cleaned_lines(Warehouse.for_query(spark), feed)
 
 
 STREAM_STORE_CLEAN_APPEND_SQL = f"""
@@ -68,7 +68,7 @@ FROM cleaned"""
 
 def stream_store_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily revenue from the lines that arrived within seven days; others are set aside."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.for_query(spark)
     for feed in replay_in_order(store_lines(spark, data_dir), "loaded_at"):
         totals = store.close_store_days(warehouse, feed)
     return totals
@@ -83,7 +83,7 @@ FROM cleaned WHERE loaded_at::DATE <= sale_day + 7 GROUP BY store_id, sale_day""
 def stream_receipt_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt baskets, assembled from store lines that arrived in different batches."""
     feed = replay(store_lines(spark, data_dir).select("receipt_id", "product_id", "gross_price"))
-    return store.assemble_baskets(Warehouse.temporary(spark), feed)
+    return store.assemble_baskets(Warehouse.for_query(spark), feed)
 
 
 STREAM_RECEIPT_BASKETS_SQL = f"""
@@ -96,7 +96,7 @@ FROM cleaned WHERE receipt_id IS NOT NULL GROUP BY receipt_id"""
 def stream_web_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The web shop's daily series, kept up to date from a stream of order lines."""
     feed = replay(web_lines(spark, data_dir).select("order_date", "product_id", "quantity", "line_revenue"))
-    return web.update_daily_sales(Warehouse.temporary(spark), feed)
+    return web.update_daily_sales(Warehouse.for_query(spark), feed)
 
 
 STREAM_WEB_DAILY_SALES_SQL = WEB_SALES_BY_DAY_SQL
@@ -104,7 +104,7 @@ STREAM_WEB_DAILY_SALES_SQL = WEB_SALES_BY_DAY_SQL
 
 def stream_web_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The web order lines without those that the feed delivered more than once."""
-    return web.drop_repeated_lines(Warehouse.temporary(spark), replay(web_lines(spark, data_dir)))
+    return web.drop_repeated_lines(Warehouse.for_query(spark), replay(web_lines(spark, data_dir)))
 
 
 STREAM_WEB_DEDUP_SQL = "SELECT DISTINCT * EXCLUDE (loaded_at) FROM web_trx"
@@ -112,7 +112,7 @@ STREAM_WEB_DEDUP_SQL = "SELECT DISTINCT * EXCLUDE (loaded_at) FROM web_trx"
 
 def stream_basket_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Further products for each arriving web basket, from rules that were mined and saved beforehand."""
-    warehouse, lines = Warehouse.temporary(spark), read_table(spark, data_dir, "web_baskets")
+    warehouse, lines = Warehouse.for_query(spark), read_table(spark, data_dir, "web_baskets")
     baskets = lines.select(split_items(F.col("line_text")).alias("items"))
     mined, feed = side_by_side(spark, lambda: mine_baskets(baskets, WEB_SUPPORT), lambda: replay(lines))
     warehouse.save(association_rules(mined, CONFIDENCE), "web_rules")
@@ -133,7 +133,7 @@ def stream_channel_same_day_join(spark: SparkSession, data_dir: str) -> DataFram
         lambda: replay(store_lines(spark, data_dir).select(store_columns)),
         lambda: replay(web_lines(spark, data_dir).select(web_columns)),
     )
-    return channels.match_same_day(Warehouse.temporary(spark), store_feed, web_feed)
+    return channels.match_same_day(Warehouse.for_query(spark), store_feed, web_feed)
 
 
 STREAM_CHANNEL_SAME_DAY_JOIN_SQL = f"""
@@ -147,7 +147,7 @@ FROM cleaned JOIN web ON supplier_product_id = web.product_id AND cleaned.sale_d
 def _merge_loads(
     spark: SparkSession, data_dir: str, merge: Callable[[Warehouse, int, DataFrame], DataFrame]
 ) -> DataFrame:
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.for_query(spark)
     for run, load in store_loads.split_into_loads(store_lines(spark, data_dir), LOAD_STARTS):
         table = merge(warehouse, run, load)
     return table

@@ -17,7 +17,7 @@ from tillroll.sources.warehouse import Warehouse
 
 def store_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store CSV shards as one typed table of sales lines, saved along with one table per shard."""
-    return store_sales.load_shards(Warehouse.temporary(spark), table_path(data_dir, "store_csv")).lines
+    return store_sales.load_shards(Warehouse.for_query(spark), table_path(data_dir, "store_csv")).lines
 
 
 STORE_CSV_INGEST_SQL = f"""
@@ -34,7 +34,7 @@ FROM records"""
 
 def store_clean_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved store table after its cleaned copy has taken its place."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.for_query(spark)
     warehouse.save(store_lines(spark, data_dir), store_sales.LINES_TABLE)
     return store_sales.clean_and_swap(warehouse)
 
@@ -72,7 +72,7 @@ def receipt_sample_export(spark: SparkSession, data_dir: str, folder: str | None
 
 def store_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product, store and daily reports that the whole store job makes from the raw CSV shards."""
-    return store_sales.run_store_job(Warehouse.temporary(spark), table_path(data_dir, "store_csv"))
+    return store_sales.run_store_job(Warehouse.for_query(spark), table_path(data_dir, "store_csv"))
 
 
 STORE_SALES_JOB_SQL = f"""
@@ -91,7 +91,7 @@ SELECT * REPLACE (quantity::DECIMAL(28, 3) AS quantity) FROM reports"""
 
 def web_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The web shop's CSV export as a saved table of typed order lines."""
-    return web_sales.load_lines(Warehouse.temporary(spark), table_path(data_dir, "web_csv"))
+    return web_sales.load_lines(Warehouse.for_query(spark), table_path(data_dir, "web_csv"))
 
 
 WEB_CSV_INGEST_SQL = f"""
@@ -107,7 +107,7 @@ FROM records"""
 
 def postcode_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postcode list, landed as CSV and loaded from there into a catalog table."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.for_query(spark)
     folder = warehouse.path("landing/postcodes")
     export_csv(read_table(spark, data_dir, "postcodes"), folder)
     return web_sales.load_postcodes(warehouse, folder, CSV_RECORD_END)
@@ -119,7 +119,7 @@ POSTCODE_TABLE_LOAD_SQL = "SELECT nullif(COLUMNS(*), '') FROM postcodes"
 def web_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five reports that the whole web shop job makes from the raw CSV export."""
     return web_sales.run_web_job(
-        Warehouse.temporary(spark), table_path(data_dir, "web_csv"), table_path(data_dir, "postcodes")
+        Warehouse.for_query(spark), table_path(data_dir, "web_csv"), table_path(data_dir, "postcodes")
     )
 
 

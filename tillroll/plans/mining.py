@@ -123,7 +123,7 @@ GROUP BY antecedent, consequent, confidence"""
 
 def web_basket_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product sets in at least 0.5% of the lines of the web basket file, each with a printable line."""
-    mined = basket_mining.mine_basket_file(Warehouse.temporary(spark), table_path(data_dir, "web_baskets"))
+    mined = basket_mining.mine_basket_file(Warehouse.for_query(spark), table_path(data_dir, "web_baskets"))
     return basket_mining.printable(mined)
 
 
@@ -134,7 +134,7 @@ SELECT *, '[' || array_to_string(items, ',') || '], ' || freq AS itemset_text FR
 
 def web_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The printable rules that the whole web basket job mines from the basket file."""
-    return basket_mining.run_web_basket_job(Warehouse.temporary(spark), table_path(data_dir, "web_baskets")).rules
+    return basket_mining.run_web_basket_job(Warehouse.for_query(spark), table_path(data_dir, "web_baskets")).rules
 
 
 WEB_BASKET_RULES_SQL = f"""
@@ -249,7 +249,7 @@ def _dated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_receipt_lines(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse with the saved table of cleaned lines that the mining jobs start from."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.for_query(spark)
     warehouse.save(cleaned_lines(spark, data_dir).select("receipt_id", "product_id"), _RECEIPT_LINES)
     return warehouse
 

@@ -16,7 +16,7 @@ from tillroll.sources.warehouse import Warehouse
 def store_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined store CSV records, each with the first reason why it would load badly."""
     records = read_table(spark, data_dir, "store_csv")
-    return quarantine_faulty_records(Warehouse.temporary(spark), records).select("line_id", "shard", "reason")
+    return quarantine_faulty_records(Warehouse.for_query(spark), records).select("line_id", "shard", "reason")
 
 
 STORE_CSV_VALIDATION_SQL = rf"""

@@ -17,6 +17,8 @@ from tillroll.errors import MissingTableError
 from tillroll.sources import files
 from tillroll.sources.scratch import scratch_path
 
+KEPT_WAREHOUSE = "spark.tillroll.warehouse"
+
 
 class Warehouse:
     """A catalog database of external Parquet tables below one folder.
@@ -39,6 +41,12 @@ class Warehouse:
             atexit.register(warehouse._drop_own_database)
         return warehouse
 
+    @classmethod
+    def for_query(cls, spark: SparkSession) -> Warehouse:
+        """Where a ready-made query saves its tables: in the folder that `KEPT_WAREHOUSE` names, or temporarily."""
+        root = spark.conf.get(KEPT_WAREHOUSE, None)
+        return cls(spark, root) if root else cls.temporary(spark)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
