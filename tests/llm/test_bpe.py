@@ -14,12 +14,15 @@ from hypothesis import strategies as st
 from tests.llm.texts import prose
 from tillroll.llm.bpe import Tokenizer, decode_ids, encode_texts
 
-PIECES = [" ", "  ", "\n", " ", "\x85", "\x1c", "'s", "'LL", "aaa", "Σ", "İ", "é", "ß", "12", "!!!", "<|endoftext|>", "<|"]
+SPACES = [" ", "  ", "\n", "\xa0", "\x85", "\x1c"]
+PIECES = [*SPACES, "'s", "'LL", "aaa", "Σ", "İ", "e\u0301", "ß", "12", "!!!", "<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def both(request):
-    return Tokenizer.load(request.param), tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{request.param}")
+    return Tokenizer.load(request.param), tokenizers.Tokenizer.from_file(
+        f"{os.environ['TOKENIZER_DIR']}/{request.param}"
+    )
 
 
 @settings(deadline=None)

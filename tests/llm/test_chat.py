@@ -55,8 +55,8 @@ def digests(messages):
 def test_odd_turns_are_read_back_exactly(frame):
     long = "\\<text>" * 300_000
     rows = [
-        *((1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, -300, None, None)),
-        *((None, 0, "assistant", ""), (2, 0, "assistant", long), (2, 1, "assistant", "ü")),
+        *((1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")),
+        *((1, -300, None, None), (None, 0, "assistant", ""), (2, 0, "assistant", long), (2, 1, "assistant", "ü")),
     ]
     turns = frame(rows, TURNS).withColumn("kind", F.lit("delete"))
     events = turns_as_events(turns).withColumn("segment", F.lit("clash"))

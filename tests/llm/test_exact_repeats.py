@@ -14,9 +14,11 @@ from tests.llm.texts import edited, prose
 from tillroll.llm.exact_repeats import remove_repeats
 from tillroll.llm.suffix_array import permuted_common_prefixes, suffix_array
 
+REPETITIVE = st.lists(st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"abaabab"]), max_size=60).map(b"".join)
+
 
 @settings(max_examples=300, deadline=None)
-@given(st.binary(max_size=60) | st.lists(st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"abaabab"]), max_size=60).map(b"".join))
+@given(st.binary(max_size=60) | REPETITIVE)
 def test_suffixes_and_common_prefixes_match_plain_sorting(text):
     data = np.frombuffer(text, np.uint8)
     order = suffix_array(data)
@@ -56,7 +58,11 @@ def test_awkward_documents_match_brute_force(frame):
         *(long, edited(long[:30_000], 40, 1), prose(4, 90) + "|" + prose(4, 90)),
     ]
     twice = prose(5, 100)
-    assert_exact(frame, [*enumerate(texts), (None, prose(6, 100)), (None, long[9:900]), (4, prose(7, 99)), (50, twice), (50, twice)], 400)
+    assert_exact(
+        frame,
+        [*enumerate(texts), (None, prose(6, 100)), (None, long[9:900]), (4, prose(7, 99)), (50, twice), (50, twice)],
+        400,
+    )
 
 
 @pytest.mark.parametrize("window", [1, 12])
@@ -75,7 +81,9 @@ def test_kept_text_has_whole_characters_and_other_columns_survive(frame):
     docs = frame(rows, "doc_id long, text string, spans string, kept_text string, `a.b` int")
     found = remove_repeats(docs, 8).orderBy("doc_id")
     assert found.columns == ["doc_id", "text", "spans", "a.b", "removed_spans", "kept_bytes", "kept_text"]
-    assert [(row.kept_text, row.spans, row["a.b"]) for row in found.collect()] == [("ab", "x", 3), ("cd", "x", 4), (None,) * 3]
+    assert [(row.kept_text, row.spans, row["a.b"]) for row in found.collect()] == [
+        ("ab", "x", 3), ("cd", "x", 4), (None,) * 3
+    ]
 
 
 def test_empty_table(frame):

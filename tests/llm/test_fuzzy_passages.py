@@ -72,7 +72,14 @@ def test_a_passage_is_found_although_all_its_phrases_are_older(frame, without_br
 
 def test_nulls_repeated_rows_and_clashing_columns(frame):
     text = prose(1, 80)
-    rows = [(None, text, "a", 1), (1, None, "b", 1), (2, "", None, 1), (3, text, "c", 1), (3, text, "c", 1), (4, text, "d", 1)]
+    rows = [
+        (None, text, "a", 1),
+        (1, None, "b", 1),
+        (2, "", None, 1),
+        (3, text, "c", 1),
+        (3, text, "c", 1),
+        (4, text, "d", 1),
+    ]
     found = remove_fuzzy_passages(frame(rows, "doc_id long, text string, chains string, n_words int")).orderBy("doc_id")
     assert [(row.chains, row.n_words, row.kept_text) for row in found.collect()] == [
         *(("a", 80, ""), ("b", 0, None), (None, 0, "")),

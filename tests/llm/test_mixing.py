@@ -45,9 +45,18 @@ def test_quotas_are_met_by_whole_epochs_and_one_partial(frame, without_broadcast
 
 
 def test_odd_rows_and_clashing_columns(frame):
-    rows = [(1, None, "a", 1), (2, " ", "a", 2), (None, "x y", "a", 3), (4, "z", "a", 4), (4, "z", "a", 4), (5, "w " * 99_999, "a", None)]
+    rows = [
+        (1, None, "a", 1),
+        (2, " ", "a", 2),
+        (None, "x y", "a", 3),
+        (4, "z", "a", 4),
+        (4, "z", "a", 4),
+        (5, "w " * 99_999, "a", None),
+    ]
     mixed = mix_sources(frame(rows, SCHEMA + ", block int")).collect()
-    assert Counter((row.block, row.mix_tokens, row.mix_epoch) for row in mixed) == {(3, 2, 0): 1, (4, 1, 0): 2, (None, 99_999, 0): 1}
+    assert Counter((row.block, row.mix_tokens, row.mix_epoch) for row in mixed) == {
+        (3, 2, 0): 1, (4, 1, 0): 2, (None, 99_999, 0): 1
+    }
 
 
 def test_given_token_counts(frame):

@@ -57,7 +57,7 @@ def assert_exact(frame, rows, settings):
 def test_awkward_documents_match_brute_force(frame):
     long, path = prose(1, 80_000), words(2, 700)
     texts = [
-        *(None, "", " \n", "", "one", "ONE ", "É", "é", "a b", "a\tb", "a b"),
+        *(None, "", " \n", "", "one", "ONE ", "É", "é", "a b", "a\tb", "a\xa0b"),
         *("p q r s t", "p q r s t u", "k l m n", "k l m n o"),
         *(long, edited(long, 500, 1), "x " * 900, "x x"),
         *(" ".join(path[start : start + 100]) for start in range(0, 600, 10)),
@@ -76,7 +76,9 @@ def test_large_groups_near_the_threshold_lose_no_link(frame, without_broadcasts)
 
 def test_one_row_of_each_group_stays_with_its_columns(frame):
     text = prose(1, 200)
-    rows = [(5, text, "a"), (5, text, "a"), (7, edited(text, 1, 1), "b"), (8, None, "c"), (9, None, None), (None, "x", "d")]
+    rows = [
+        (5, text, "a"), (5, text, "a"), (7, edited(text, 1, 1), "b"), (8, None, "c"), (9, None, None), (None, "x", "d")
+    ]
     kept = drop_near_duplicates(frame(rows, "doc_id long, text string, place string"))
     assert kept.columns == ["doc_id", "text", "place"]
     assert Counter(map(tuple, kept.collect())) == Counter([rows[0], *rows[3:]])

@@ -5,7 +5,13 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.texts import prose
-from tillroll.llm.quality_classifier import document_statistics, filter_by_quality, fit_quality_model, isotonic_curve, score_quality
+from tillroll.llm.quality_classifier import (
+    document_statistics,
+    filter_by_quality,
+    fit_quality_model,
+    isotonic_curve,
+    score_quality,
+)
 
 SCHEMA, LABELS = "doc_id long, text string", "doc_id long, quality int"
 
@@ -27,7 +33,9 @@ def model(frame):
 def test_unseen_documents_are_told_apart(frame, model):
     docs = frame([(number, example(number), "mine") for number in range(1000, 1200)], SCHEMA + ", quality_score string")
     kept = filter_by_quality(docs, model, 0.3).collect()
-    assert sorted((row.doc_id, row.quality_score) for row in kept) == [(number, "mine") for number in range(1000, 1200, 2)]
+    assert sorted((row.doc_id, row.quality_score) for row in kept) == [
+        (number, "mine") for number in range(1000, 1200, 2)
+    ]
 
 
 def test_odd_texts_get_a_probability(frame, model):

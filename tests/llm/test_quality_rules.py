@@ -23,9 +23,11 @@ def brute_force(text):
 
 def test_counts_match_brute_force(frame):
     chance = random.Random(1)
-    pieces = ["a", "b", "😀", "#", "|", " ", " ", " ", "\n", "\r", "\x0b", "\x0c", "\t"]
+    pieces = ["a", "b", "😀", "#", "|", "\xa0", " ", " ", "\n", "\r", "\x0b", "\x0c", "\t"]
     half_repeated = " ".join([*(f"u{n}" for n in range(30)), *(f"r{n % 15}" for n in range(30))])
-    texts = [None, "", " \n \n", "a b", "a a a a", half_repeated, prose(1, 49), prose(1, 50), prose(2, 50_000) + " x" * 9_999]
+    texts = [
+        None, "", " \n \n", "a b", "a a a a", half_repeated, prose(1, 49), prose(1, 50), prose(2, 50_000) + " x" * 9_999
+    ]
     texts += ["".join(chance.choices(pieces, k=chance.randint(1, 400))) for _ in range(200)]
     rows = [(number % 100 or None, text, None, None) for number, text in enumerate(texts)]
     rows.append(rows[-1])
@@ -40,9 +42,13 @@ def test_fences_follow_each_source_and_small_groups_borrow_them(frame, without_b
 
     rows = [(n, prose(n, 80), "en", "news") for n in range(200)] + [(n, code(n), "en", None) for n in range(200, 240)]
     strays = [(300, code(1), "en", "news"), (301, code(2), "en", "tiny"), (302, code(3), None, "tiny")]
-    docs = frame([*rows, *strays, (303, prose(4, 80), None, "tiny")], SCHEMA).selectExpr("*", "7 AS kept", "8 AS fences")
+    docs = (
+        frame([*rows, *strays, (303, prose(4, 80), None, "tiny")], SCHEMA).selectExpr("*", "7 AS kept", "8 AS fences")
+    )
     verdicts = judge_documents(docs)
-    assert {row.doc_id: row.failed_rules for row in verdicts.collect() if not row.kept} == dict.fromkeys((300, 301, 302), ["symbols"])
+    assert {row.doc_id: row.failed_rules for row in verdicts.collect() if not row.kept} == dict.fromkeys(
+        (300, 301, 302), ["symbols"]
+    )
     kept = filter_documents(docs)
     assert kept.columns == docs.columns and Counter((row.kept, row.fences) for row in kept.collect()) == {(7, 8): 241}
     assert not re.search("Python|Arrow|Pandas", kept._jdf.queryExecution().optimizedPlan().toString())

@@ -36,7 +36,9 @@ def test_many_blocks_with_ties_and_a_hot_vector(frame, without_broadcasts, n_sli
 
 
 def test_odd_vectors(frame):
-    rows = [(1, None), (None, [9, 9]), (2, [1, None]), (3, []), (4, [-5]), (5, [1, 2, 3]), (5, [1, 2, 3]), (6, [1] * 5000)]
+    rows = [
+        (1, None), (None, [9, 9]), (2, [1, None]), (3, []), (4, [-5]), (5, [1, 2, 3]), (5, [1, 2, 3]), (6, [1] * 5000)
+    ]
     rows += [(7, [2**53 + 1, 0]), (8, [2**53, 0]), (9, [2**62, -(2**62)])]
     assert_exact(frame, rows, rows, 3)
 

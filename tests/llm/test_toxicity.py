@@ -20,13 +20,18 @@ SCHEMA, LABELS = "doc_id long, text string", "doc_id long, toxic int"
 def distance(one, other):
     if not one or not other:
         return len(one + other)
-    ways = [distance(one[1:], other) + 1, distance(one, other[1:]) + 1, distance(one[1:], other[1:]) + (one[0] != other[0])]
+    ways = [
+        distance(one[1:], other) + 1, distance(one, other[1:]) + 1, distance(one[1:], other[1:]) + (one[0] != other[0])
+    ]
     swapped = len(one) > 1 and one[:2] == other[1::-1]
     return min(ways + [distance(one[2:], other[2:]) + 1] * swapped)
 
 
 @settings(deadline=None)
-@given(st.lists(st.builds(Term, st.text("bcé", min_size=1, max_size=11), st.booleans())), st.lists(st.text("bcéx", max_size=12)))
+@given(
+    st.lists(st.builds(Term, st.text("bcé", min_size=1, max_size=11), st.booleans())),
+    st.lists(st.text("bcéx", max_size=12)),
+)
 def test_automaton_matches_brute_force(terms, candidates):
     candidates += [term.text[:2] + term.text[3:][::step] for term in terms for step in (1, -1)]
     for word, number, edits in zip(candidates, *LexiconAutomaton(terms).match(pa.array(candidates, pa.string()))):
@@ -46,15 +51,31 @@ def given_lexicon(frame):
 
 
 def test_misspellings_count_and_quotations_do_not(frame, given_lexicon):
-    abuse = ["What a NITWIT!", "you n1tw17", "such a nitiwt", "utter blokheadd", 'He said "no". You nitwit.', '"Hi" nitwit "ho"']
-    harmless = ['She wrote "you nitwit, you blockhead." and left', "> you nitwit\nPlease stop.", "He called me a nitwit", "A kit"]
-    assert verdicts(frame, given_lexicon, abuse + harmless) == dict.fromkeys(abuse, True) | dict.fromkeys(harmless, False)
+    abuse = [
+        "What a NITWIT!",
+        "you n1tw17",
+        "such a nitiwt",
+        "utter blokheadd",
+        'He said "no". You nitwit.',
+        '"Hi" nitwit "ho"',
+    ]
+    harmless = [
+        'She wrote "you nitwit, you blockhead." and left',
+        "> you nitwit\nPlease stop.",
+        "He called me a nitwit",
+        "A kit",
+    ]
+    assert verdicts(frame, given_lexicon, abuse + harmless) == dict.fromkeys(abuse, True) | dict.fromkeys(
+        harmless, False
+    )
 
 
 def test_odd_rows_and_clashing_columns(frame, given_lexicon):
     tirade = prose(1, 200_000) + " you nitwit, you blockhead, you nitwit"
     rows = [(1, None, "a", 1), (2, "", "b", 1), (3, "nitwit", "c", 1), (3, "nitwit", "c", 1), (4, tirade, None, 1)]
-    found = score_toxicity(frame(rows, SCHEMA + ", evidence string, n_hits int"), given_lexicon).orderBy("doc_id").collect()
+    found = (
+        score_toxicity(frame(rows, SCHEMA + ", evidence string, n_hits int"), given_lexicon).orderBy("doc_id").collect()
+    )
     assert [(row.evidence, row.n_hits) for row in found] == [("a", 0), ("b", 0), ("c", 1), ("c", 1), (None, 3)]
     assert 0 < found[0].toxicity_score == found[1].toxicity_score < 0.3 < found[4].toxicity_score < 1
     assert score_toxicity(frame([], SCHEMA), given_lexicon).collect() == []
@@ -72,5 +93,9 @@ def test_a_lexicon_is_learnt_despite_copies_and_lookalikes(frame):
     labels = [*((number, int(number % 5 == 0 or number >= 300)) for number in range(340)), (1, None), (None, 1), (2, 0)]
     model = fit_toxicity_model(docs, frame(labels, LABELS))
     expected = {example(number): number % 5 == 0 for number in range(1000, 1100)}
-    expected |= {example(2000, ("grobnick", "snarlfe", "tw3rpish")): True, "ordinary garden furniture": False, "snaffle " * 9: False}
+    expected |= {
+        example(2000, ("grobnick", "snarlfe", "tw3rpish")): True,
+        "ordinary garden furniture": False,
+        "snaffle " * 9: False,
+    }
     assert verdicts(frame, model, list(expected)) == expected

@@ -121,7 +121,9 @@ def align_chain(chain: Sequence[Match], words: Sequence, source: Sequence, min_i
         first, last = parts.pop()
         head, tail, inner = chain[first], chain[last], gaps[first:last]
         if max(inner, default=0) <= MAX_GAP_EDITS:
-            core = Passage(head.start, tail.start + tail.length, head.source_start, tail.source_start + tail.length, sum(inner))
+            core = Passage(
+                head.start, tail.start + tail.length, head.source_start, tail.source_start + tail.length, sum(inner)
+            )
             passage = _extended(core, words, source, PATIENCE)
             if passage.identity < min_identity:
                 passage = _extended(core, words, source, 0)
@@ -144,7 +146,9 @@ def _extended(core: Passage, words: Sequence, source: Sequence, patience: int) -
     back, source_back, back_edits = _extension(words[: core.start][::-1], source[: core.source_start][::-1], patience)
     on, source_on, on_edits = _extension(words[core.end :], source[core.source_end :], patience)
     n_edits = core.n_edits + back_edits + on_edits
-    return Passage(core.start - back, core.end + on, core.source_start - source_back, core.source_end + source_on, n_edits)
+    return Passage(
+        core.start - back, core.end + on, core.source_start - source_back, core.source_end + source_on, n_edits
+    )
 
 
 def _extension(one: Sequence, other: Sequence, patience: int) -> tuple[int, int, int]:

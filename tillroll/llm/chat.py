@@ -81,7 +81,7 @@ class ChatTemplate:
     def __post_init__(self) -> None:
         firsts = {marker[:1] for marker in self._markers}
         if any(len(marker) < 2 or "\\" in marker or firsts & set(marker[1:]) for marker in self._markers):
-            raise ValueError("markers need two characters, no backslash, and first characters that are in no other place")
+            raise ValueError("a marker needs two characters and no backslash, and must not overlap any marker")
 
     @property
     def _markers(self) -> tuple[str, str, str]:

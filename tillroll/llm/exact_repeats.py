@@ -45,6 +45,7 @@ from tillroll.sources.scratch import materialize, release, release_shuffles
 from tillroll.validation import require_positive
 
 SPANS = "array<struct<start: int, end: int>>"
+FINDINGS = "digest binary, first int, last int, high long, low long"
 SHARD_BYTES = 2 << 20
 # An anchor with more runs than this is a home of its own.
 RARE_RUNS = 48
@@ -55,7 +56,11 @@ HASH_BLOCK = 1 << 15
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = SHARD_BYTES, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    min_bytes: int = 400,
+    shard_bytes: int = SHARD_BYTES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Cut out each byte covered by a string of `min_bytes` UTF-8 bytes that also starts anywhere else.
 
@@ -139,11 +144,12 @@ def _joined_runs(runs: Column) -> Column:
     def apart(one: Column, following: Column) -> Column:
         return ~((one["route"] == following["route"]) & (following["start"] < one["end"])).eqNullSafe(True)
 
+    def joined(first: Column, last: Column) -> Column:
+        return first["route"].withField("start", first["start"]).withField("end", last["end"])
+
     firsts = F.filter(runs, lambda run, place: apart(F.get(runs, place - 1), run))
     lasts = F.filter(runs, lambda run, place: apart(run, F.get(runs, place + 1)))
-    return F.zip_with(
-        firsts, lasts, lambda first, last: first["route"].withField("start", first["start"]).withField("end", last["end"])
-    )
+    return F.zip_with(firsts, lasts, joined)
 
 
 def _repeated_spans(passages: DataFrame, window: int, shard_bytes: int) -> DataFrame:
@@ -153,7 +159,7 @@ def _repeated_spans(passages: DataFrame, window: int, shard_bytes: int) -> DataF
         .agg(F.count("*").alias("copies"))
         .repartition("home")
         .sortWithinPartitions("home")
-        .mapInArrow(partial(_search_shards, window, shard_bytes), "digest binary, first int, last int, high long, low long")
+        .mapInArrow(partial(_search_shards, window, shard_bytes), FINDINGS)
     )
     classes = findings.where("high IS NOT NULL")
     in_two_shards = materialize(classes.groupBy("high", "low").count().where("count > 1"))
@@ -165,7 +171,7 @@ def _repeated_spans(passages: DataFrame, window: int, shard_bytes: int) -> DataF
         .groupBy("digest")
         .agg(F.collect_set(F.struct("first", "last")).alias("windows"))
     )
-    span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + window).alias("end"))
+    span = F.expr(f"struct(start + `first` AS start, start + `last` + {window} AS `end`)")
     spans = materialize(
         lookup_join(passages.select(*ROW_KEY, "start", "digest"), repeats, ["digest"])
         .select(*ROW_KEY, "start", F.inline("windows"))

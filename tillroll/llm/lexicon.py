@@ -83,7 +83,8 @@ class LexiconAutomaton:
         cursor, ends, state = offsets[:-1].copy(), offsets[1:], np.full(len(words), START)
         reading = np.flatnonzero(cursor < ends)
         while len(reading):
-            moves = state[reading] * len(self._letters) + self._column_of.take(code_points[cursor[reading]], mode="clip")
+            columns = self._column_of.take(code_points[cursor[reading]], mode="clip")
+            moves = state[reading] * len(self._letters) + columns
             for move in np.unique(moves[self._moves.take(moves) == UNKNOWN]).tolist():
                 origin, column = divmod(move, len(self._letters))
                 target = self._number(self._step(self._states[origin], self._letters[column]))

@@ -86,7 +86,9 @@ def mix_sources(
     schedule = materialize(_schedule(sizes.withColumn("block", block), quotas, settings.seed))
     release(sizes)
 
-    so_far = Window.partitionBy("origin", "block").orderBy("draw", "mix_tokens").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("origin", "block").orderBy("draw", "mix_tokens").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
     middle = F.col("block_start") + F.col("upto") - F.col("mix_tokens") / 2
     used = (
         rows.withColumn("block", block)

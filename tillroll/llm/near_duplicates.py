@@ -149,7 +149,9 @@ def _link_nodes(corpus: Corpus, nodes: DataFrame, settings: NearSettings) -> Dat
     release_shuffles(nodes.sparkSession)
 
     leaders = members.groupBy("node").agg(F.min("leader").alias("leader"))
-    wanted = nodes.join(leaders, "node").select("first.id", "first.text_hash", "node", "leader", "n_shingles", "registers")
+    wanted = nodes.join(leaders, "node").select(
+        "first.id", "first.text_hash", "node", "leader", "n_shingles", "registers"
+    )
     # The part of a block that the node fills.
     load = (1 / settings.block_nodes + F.col("n_shingles") / BLOCK_SHINGLES).alias("load")
     details = materialize(

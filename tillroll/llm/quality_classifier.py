@@ -19,7 +19,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import body_portions, flat_bytes, python_values, text_udf
+from tillroll.llm.batches import body_portions, python_values, text_udf
 from tillroll.llm.corpus import Corpus, text_bytes
 from tillroll.llm.training import MAX_EXAMPLES, labelled_bodies
 from tillroll.llm.words import gram_hashes, scramble, split_words
@@ -130,7 +130,6 @@ def _scored(corpus: Corpus, model: QualityModel) -> DataFrame:
 
 def document_statistics(texts: pa.Array) -> np.ndarray:
     """For each binary text, `N_STATISTICS` numbers on its length, its repetitiveness and its kinds of characters."""
-    data, byte_offsets = flat_bytes(texts)
     words = split_words(texts, lower=True)
     trigrams = gram_hashes(scramble(words.codes.astype(np.uint64)), 3)
     kinds = np.array([[chr(byte) in kind for byte in range(256)] for kind in CHARACTER_KINDS], float)
@@ -149,7 +148,7 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
             1 - len(distinct_lines) / len(lines),
             1 - sum(map(len, distinct_lines)) / sum(map(len, lines)),
         )
-        shares[row, 5:] = kinds @ np.bincount(data[byte_offsets[row] : byte_offsets[row + 1]], minlength=256) / len(text)
+        shares[row, 5:] = kinds @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / len(text)
     return np.column_stack([np.log1p(sizes), np.sqrt(shares)])
 
 

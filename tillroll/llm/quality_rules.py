@@ -77,7 +77,9 @@ def judge_documents(
     rows = Corpus(docs, doc_id=id_col, text=text_col, lang=lang_col, source=source_col).rows
     counts = materialize(_with_counts(use_all_cores(rows)).select("doc_id", "lang", "source", *COUNTS))
     fenced = _with_fences(counts, fit_fences(counts, settings), spread_by="doc_id")
-    return _with_verdict(fenced, settings).select("doc_id", *COUNTS[:5], "base_failed", "kept", "failed_rules", *COUNTS[5:])
+    return _with_verdict(fenced, settings).select(
+        "doc_id", *COUNTS[:5], "base_failed", "kept", "failed_rules", *COUNTS[5:]
+    )
 
 
 def filter_documents(
@@ -195,7 +197,8 @@ def _sorted_suspects(words: Column, keys: Column) -> Column:
 
     def window(key: Column) -> Column:
         start = key.bitwiseAND(2**START_BITS - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *(words[start + step] for step in range(3))).alias("gram"), start.alias("start"))
+        gram = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(gram.alias("gram"), start.alias("start"))
 
     return F.sort_array(F.transform(F.filter(keys, shares_hash), window))
 

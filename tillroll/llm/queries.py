@@ -54,7 +54,9 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the passages of 50 words or more that it shares, nearly or wholly, with an earlier one."""
     cleaned = fuzzy_passages.remove_fuzzy_passages(read_corpus_table(spark, sf_dir, "documents"))
     n_passages = F.size("passages").cast("long").alias("n_passages")
-    return cleaned.select("doc_id", "n_words", "n_removed_words", n_passages, "passages", F.col("kept_text").alias("text"))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed_words", n_passages, "passages", F.col("kept_text").alias("text")
+    )
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -83,7 +85,7 @@ FROM scored QUALIFY rank <= 5
 
 
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's word, symbol and repetition counts, and whether it passes the rules of its language and source."""
+    """Each document's word, symbol and repeat counts, and whether it passes the rules of its language and source."""
     return quality_rules.judge_documents(read_corpus_table(spark, sf_dir, "documents"))
 
 

@@ -196,7 +196,9 @@ def _word_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_own_speech = _context_factors(tokens, spellings, places, row) >= 1
         n_clean = np.bincount(tokens.codes[~is_toxic & is_own_speech], minlength=len(spellings))
         used = np.flatnonzero(n_clean)
-        yield pa.record_batch({"word": spellings.take(used), "context": pa.nulls(len(used), pa.int64()), "clean": n_clean[used]})
+        yield pa.record_batch(
+            {"word": spellings.take(used), "context": pa.nulls(len(used), pa.int64()), "clean": n_clean[used]}
+        )
 
         hashes, places = tokens.hashes().view(np.int64), places[is_toxic]
         before = hashes[np.maximum(places - 1, tokens.offsets[row[places]])]
@@ -260,6 +262,7 @@ def _fit_curve(examples: DataFrame, model: ToxicityModel) -> tuple[float, float]
     for _ in range(100):
         chance = 1 / (1 + np.exp(-design @ curve))
         gradient = design.T @ (n_toxic - n_all * chance) - PRIOR_PRECISION * (curve - PRIOR_CURVE)
-        step = np.linalg.solve(design.T * (n_all * chance * (1 - chance)) @ design + PRIOR_PRECISION * np.eye(2), gradient)
+        curvature = design.T * (n_all * chance * (1 - chance)) @ design + PRIOR_PRECISION * np.eye(2)
+        step = np.linalg.solve(curvature, gradient)
         curve += step / (1 + np.abs(step).max())
     return float(curve[0]), float(max(curve[1], 0))
