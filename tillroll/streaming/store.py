@@ -62,7 +62,8 @@ def assemble_baskets(warehouse: Warehouse, feed: Feed, partition_receipts: int =
         table.recover()
         arrived, n_arrived = materialize_counted(_baskets(lines))
         saved = may_match(table.read(), arrived, "receipt_id")
-        n_lots = n_arrived // partition_receipts + 1
+        # Hashing fills the lots unevenly, so they are half full on average.
+        n_lots = 2 * n_arrived // partition_receipts + 1
         table.merge(batch_id, _with_saved_parts(_in_lots(arrived, batch_id, n_lots), saved))
 
     cleaned = clean(feed.stream(warehouse.spark)).where("receipt_id IS NOT NULL")
