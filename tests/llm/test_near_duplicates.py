@@ -71,7 +71,7 @@ def test_large_groups_near_the_threshold_lose_no_link(frame, without_broadcasts)
     base, passage = prose(1, 200), prose(2, 100)
     copies = [edited(base, number % 9, number) for number in range(150)]
     sharers = [f"{passage} {prose(number, 9 + number % 17)}" for number in range(10, 130)]
-    assert_exact(frame, list(enumerate(copies + sharers)), NearSettings(block_nodes=16))
+    assert_exact(frame, list(enumerate([*copies, *sharers, "a b c", "a b b c"])), NearSettings(block_nodes=16))
 
 
 def test_one_row_of_each_group_stays_with_its_columns(frame):

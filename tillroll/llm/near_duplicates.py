@@ -237,7 +237,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     sets = []
     for start, end in pairwise(words.offsets.tolist()):
         if end - start < shingle_words:
-            sets.append(gram_hashes(hashes[start:end], end - start))
+            sets.append(gram_hashes(hashes[start:end], end - start) + np.uint64(end - start))
         else:
             ordered = np.sort(shingles[start : end - shingle_words + 1])
             sets.append(ordered[run_starts(ordered)])

@@ -70,7 +70,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def gram_hashes(hashes: np.ndarray, k: int) -> np.ndarray:
-    """A hash of hashes[i:i + k] for every i at which k items are left. The span doubles with each pass."""
+    """A hash of hashes[i:i + k] for every i at which k items are left.
+
+    The span doubles with each pass, and the last two halves may overlap. So only hashes of one k compare.
+    """
     span = 1
     while span < k:
         step = min(span, k - span)
