@@ -96,11 +96,12 @@ def _tiles(queries: DataFrame, query_blocks: int, vectors: DataFrame, vector_blo
         block = F.pmod(F.xxhash64(id_col, "vector"), F.lit(n_own))
         return rows.select("*", block.alias(own), F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
 
+    tile = F.col("row") * vector_blocks + F.col("column")
     return (
         dealt(queries, "query_id", "row", query_blocks, "column", vector_blocks)
         .unionByName(dealt(vectors, "vec_id", "column", vector_blocks, "row", query_blocks), allowMissingColumns=True)
-        .repartition(query_blocks * vector_blocks, "row", "column")
-        .withColumn("run", 2 * (F.col("row") * vector_blocks + F.col("column")) + F.isnull("query_id").cast("int"))
+        .repartitionById(query_blocks * vector_blocks, tile.cast("int"))
+        .withColumn("run", 2 * tile + F.isnull("query_id").cast("int"))
         .sortWithinPartitions("run")
     )
 
