@@ -23,7 +23,7 @@ ROW_NUMBER_BITS = 33
 
 
 def land_csv(records: DataFrame, export: ExportFormat, folder: str) -> list[CsvSource]:
-    """Write the captured records of an export as CSV files below `folder`, replacing an earlier landing.
+    """Write the captured records of an export as CSV files below `folder`, and return where they lie.
 
     Each shard gets a folder, and in it one per header, whose files all start with that header. The
     records keep their bytes. Every task writes what it reads, so nothing is shuffled or sorted.
@@ -41,12 +41,9 @@ def land_csv(records: DataFrame, export: ExportFormat, folder: str) -> list[CsvS
         # The generator also keeps Spark from numbering a table held in memory before it is split into tasks.
         own = own.select(once(F.col(record).cast("binary")).alias("line"))
         lines = own.select(F.when(opens_file, F.concat(opening, line)).otherwise(line).cast("string"))
-        lines.write.option("maxRecordsPerFile", 0).text(path, lineSep=record_end)
+        lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep=record_end)
         return CsvSource(name, path, record_end, header)
 
-    if files.exists(spark, folder):
-        no_lines = spark.range(0).selectExpr("'' AS value", "'' AS shard")
-        no_lines.write.partitionBy("shard").mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
     return side_by_side(spark, *(partial(land, number, *row[:2]) for number, row in enumerate(sorted(found))))
 
 
