@@ -3,9 +3,9 @@
 The operators take and return DataFrames. Nothing else in the library depends on this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Functions that run in tasks travel with the job, so the executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import tillroll
+
+# Functions that run in tasks travel with the job, so the executors need not have the library installed.
+cloudpickle.register_pickle_by_value(tillroll)
