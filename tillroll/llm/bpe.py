@@ -212,7 +212,8 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text")
     A null or empty text has no ids. Every row stays, repeated ones too.
     """
     corpus = Corpus(docs, text=text_col)
-    ids = text_udf(tokenizer.encode, "array<int>", PORTION_BYTES)(text_bytes())
+    # Spark would otherwise encode the text again for every function that reads the ids.
+    ids = text_udf(tokenizer.encode, "array<int>", PORTION_BYTES).asNondeterministic()(text_bytes())
     return corpus.restore(use_all_cores(corpus.rows).withColumn("token_ids", ids), "token_ids")
 
 
@@ -242,7 +243,9 @@ def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
-def _gather(ids: np.ndarray, offsets: np.ndarray, picks: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _gather(
+    ids: np.ndarray, offsets: np.ndarray, picks: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """For each run picks[bounds[i]:bounds[i + 1]], the picked lists of ids joined into one."""
     lengths = np.diff(offsets)[picks]
     return ids[ranges(offsets[picks], lengths)], offsets_of(lengths)[bounds]
