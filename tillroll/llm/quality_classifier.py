@@ -30,20 +30,27 @@ from tillroll.validation import require_positive
 # Kinds of characters whose shares of a text are statistics: capitals, digits, stops, exclamations, other signs.
 CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#$%&*+/<=>@[\\]^_`{|}~")
 N_STATISTICS = 8 + len(CHARACTER_KINDS)
+# Repeated words are counted within stretches of this length, as any long text repeats most of its words.
+STRETCH_WORDS = 100
 MIN_SCALE = 0.05
 SCORE_BINS = 200
 
 
 @dataclass(frozen=True)
 class FourierFeatures:
-    """Maps statistics to features whose inner products approximate a Gaussian kernel, plus a constant."""
+    """Maps statistics to features whose inner products approximate a Gaussian kernel, plus a constant.
 
-    centre: np.ndarray
+    Far from all examples such features are noise, so a statistic counts only from `lowest` to `highest`.
+    """
+
+    lowest: np.ndarray
+    highest: np.ndarray
     frequencies: np.ndarray
     phases: np.ndarray
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
-        waves = np.cos((statistics - self.centre) @ self.frequencies + self.phases) * np.sqrt(2 / len(self.phases))
+        angles = np.clip(statistics, self.lowest, self.highest) @ self.frequencies + self.phases
+        waves = np.cos(angles) * np.sqrt(2 / len(self.phases))
         return np.column_stack([waves, np.ones(len(waves))])
 
 
@@ -84,12 +91,14 @@ def fit_quality_model(
     each = [F.col("statistics")[place] for place in range(N_STATISTICS)]
     examples, moments = materialize_measured(
         bodies.mapInArrow(_measure_examples, "statistics array<double>, label double"),
-        centre=F.array(*(F.coalesce(F.avg(value), F.lit(0.0)) for value in each)),
+        lowest=F.array(*(F.coalesce(F.min(value), F.lit(0.0)) for value in each)),
+        highest=F.array(*(F.coalesce(F.max(value), F.lit(0.0)) for value in each)),
         scale=F.array(*(F.greatest(F.stddev_pop(value), F.lit(MIN_SCALE)) for value in each)),
     )
     random = np.random.default_rng(seed)
     frequencies = random.normal(size=(N_STATISTICS, n_features)) / (bandwidth * np.array(moments["scale"]))[:, None]
-    features = FourierFeatures(np.array(moments["centre"]), frequencies, random.uniform(0, 2 * np.pi, n_features))
+    phases = random.uniform(0, 2 * np.pi, n_features)
+    features = FourierFeatures(np.array(moments["lowest"]), np.array(moments["highest"]), frequencies, phases)
 
     system = np.zeros((n_features + 1, n_features + 2))
     rows = examples.mapInArrow(partial(_normal_equations, features), "place long, values array<double>")
@@ -143,7 +152,7 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
         sizes[row] = n_words, len(text) / n_words, n_words / len(lines)
         shares[row, :5] = (
             _equal_neighbours(codes) / n_words,
-            _equal_neighbours(np.sort(codes)) / n_words,
+            _equal_neighbours(np.sort(np.arange(n_words) // STRETCH_WORDS << 32 | codes)) / n_words,
             _equal_neighbours(np.sort(trigrams[start : max(start, end - 2)])) / n_words,
             1 - len(distinct_lines) / len(lines),
             1 - sum(map(len, distinct_lines)) / sum(map(len, lines)),
