@@ -76,6 +76,11 @@ def test_frequent_passages_are_exact_across_shards(frame, without_broadcasts, wi
     assert_exact(frame, [*rows, (600, "~")], window, shard_bytes=1000)
 
 
+def test_a_window_is_not_its_own_repeat_where_passages_overlap(frame):
+    copies = [edited(prose(number // 5, 300), 12, number) for number in range(100)]
+    assert_exact(frame, list(enumerate(copies)), 100)
+
+
 def test_kept_text_has_whole_characters_and_other_columns_survive(frame):
     rows = [(1, "aé-common-äb", "x", "y", 3), (2, "cũ-common-öd", "x", "y", 4), (3, None, None, None, None)]
     docs = frame(rows, "doc_id long, text string, spans string, kept_text string, `a.b` int")

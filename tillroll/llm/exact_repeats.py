@@ -8,8 +8,8 @@ A suffix array finds repeats only within its shard, so equal windows must be sen
    neighbouring runs stay together and travel as one *passage*. Equal passages are counted before the shuffle.
 3. A task packs whole homes into shards, sorts each shard's suffixes by induction, and reads the classes of
    equal windows off the common prefixes.
-4. An anchor too frequent for one shard is dealt over many. These shards also report one digest per class of
-   windows, and counting the digests settles the rest, so the result is exact whatever the skew.
+4. An anchor too frequent for one shard is dealt over many *lanes*. These then exchange one digest per class of
+   windows, each lane taking a share of the digests. That settles the rest, whatever the skew.
 """
 
 from __future__ import annotations
@@ -20,12 +20,15 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.functions.evaluation import once
 from tillroll.llm.batches import (
+    binary_array,
     body_portions,
     flat_bytes,
     offsets_of,
@@ -41,11 +44,14 @@ from tillroll.llm.corpus import ROW_KEY, Corpus, text_bytes
 from tillroll.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tillroll.llm.words import GOLDEN_GAMMA, gram_hashes, scramble, sliding_minima
 from tillroll.operators.joins import lookup_join
-from tillroll.sources.scratch import materialize, release, release_shuffles
+from tillroll.sources.scratch import materialize, release, release_shuffles, supersede
 from tillroll.validation import require_positive
 
 SPANS = "array<struct<start: int, end: int>>"
-FINDINGS = "digest binary, first int, last int, high long, low long"
+PASSAGE_SPANS = pa.schema({"digest": pa.binary(), "start": pa.int32(), "end": pa.int32()})
+FINDINGS = pa.schema([*PASSAGE_SPANS, ("meeting", pa.int64()), ("classes", pa.binary())])
+# A class of equal windows: their 128-bit digest, and the passage and start of one of them.
+WINDOW_CLASS = np.dtype([("high", "i8"), ("low", "i8"), ("passage", "V32"), ("start", "i4")])
 SHARD_BYTES = 2 << 20
 # An anchor with more runs than this is a home of its own.
 RARE_RUNS = 48
@@ -92,7 +98,7 @@ def remove_repeats(
 
 
 def _shared_passages(corpus: Corpus, window: int, runs_per_shard: int) -> DataFrame:
-    """Every passage that may hold a repeat: where it stands, its `body` and `digest`, and its `home`."""
+    """Every passage that may hold a repeat: where it stands, its `body` and `digest`, its `home` and `n_lanes`."""
     spark = corpus.rows.sparkSession
     schema = "id long, text_hash long, anchor long, start int, n_windows int"
     runs = materialize(corpus.bodies().mapInArrow(partial(_anchored_runs, window), schema))
@@ -112,7 +118,7 @@ def _shared_passages(corpus: Corpus, window: int, runs_per_shard: int) -> DataFr
         lookup_join(runs, shared, ["anchor"], counted_in="n_runs")
         .groupBy(*ROW_KEY)
         .agg(F.sort_array(F.collect_set(run)).alias("runs"))
-        .select(*ROW_KEY, _joined_runs(F.col("runs")).alias("passages"))
+        .select(*ROW_KEY, _joined_runs(F.col("runs"), window).alias("passages"))
     )
     release(runs, shared)
     release_shuffles(spark)
@@ -129,8 +135,8 @@ def _shared_passages(corpus: Corpus, window: int, runs_per_shard: int) -> DataFr
             "start",
             "body",
             F.unhex(F.sha2("body", 256)).alias("digest"),
-            F.xxhash64("home", F.pmod(F.xxhash64("body"), "n_lanes")).alias("home"),
-            (F.col("n_lanes") > 1).alias("dealt"),
+            "home",
+            "n_lanes",
         )
     )
     release(wanted)
@@ -138,11 +144,12 @@ def _shared_passages(corpus: Corpus, window: int, runs_per_shard: int) -> DataFr
     return passages
 
 
-def _joined_runs(runs: Column) -> Column:
-    """Sorted runs, with those that overlap and take the same route joined."""
+def _joined_runs(runs: Column, window: int) -> Column:
+    """Sorted runs, with those joined that take the same route and have no other window between them."""
 
     def apart(one: Column, following: Column) -> Column:
-        return ~((one["route"] == following["route"]) & (following["start"] < one["end"])).eqNullSafe(True)
+        is_next = following["start"] == one["end"] - window + 1
+        return ~((one["route"] == following["route"]) & is_next).eqNullSafe(True)
 
     def joined(first: Column, last: Column) -> Column:
         return first["route"].withField("start", first["start"]).withField("end", last["end"])
@@ -155,32 +162,31 @@ def _joined_runs(runs: Column) -> Column:
 def _repeated_spans(passages: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """The `spans` to remove from each document that has any."""
     findings = materialize(
-        passages.groupBy("home", "dealt", "digest", "body")
+        passages.groupBy("home", "n_lanes", "digest", "body")
         .agg(F.count("*").alias("copies"))
-        .repartition("home")
-        .sortWithinPartitions("home")
-        .mapInArrow(partial(_search_shards, window, shard_bytes), FINDINGS)
+        .withColumn("lane", F.xxhash64("home", F.pmod(F.xxhash64("digest"), "n_lanes")))
+        .repartition("lane")
+        .sortWithinPartitions("lane")
+        .mapInArrow(partial(_search_shards, window, shard_bytes), from_arrow_schema(FINDINGS))
     )
-    classes = findings.where("high IS NOT NULL")
-    in_two_shards = materialize(classes.groupBy("high", "low").count().where("count > 1"))
-    single = classes.where("digest IS NOT NULL")
-    across = lookup_join(single, in_two_shards, ["high", "low"], "left_semi", counted_in="count")
-    repeats = materialize(
-        findings.where("high IS NULL")
-        .unionByName(across)
-        .groupBy("digest")
-        .agg(F.collect_set(F.struct("first", "last")).alias("windows"))
+    across_lanes = (
+        findings.select("meeting", "classes")
+        .dropna()
+        .repartition("meeting")
+        .sortWithinPartitions("meeting")
+        .mapInArrow(partial(_compare_classes, window), from_arrow_schema(PASSAGE_SPANS))
     )
-    span = F.expr(f"struct(start + `first` AS start, start + `last` + {window} AS `end`)")
-    spans = materialize(
-        lookup_join(passages.select(*ROW_KEY, "start", "digest"), repeats, ["digest"])
-        .select(*ROW_KEY, "start", F.inline("windows"))
+    merged = F.arrow_udf(_merged, SPANS)(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("spans")
+    within_lanes = findings.select(*across_lanes.columns).dropna()
+    by_passage = supersede(within_lanes.union(across_lanes).groupBy("digest").agg(merged), findings)
+    by_document = (
+        lookup_join(passages.selectExpr(*ROW_KEY, "start AS base", "digest"), by_passage, ["digest"])
+        .select(*ROW_KEY, "base", F.inline("spans"))
+        .withColumns({edge: F.col("base") + F.col(edge) for edge in ("start", "end")})
         .groupBy(*ROW_KEY)
-        .agg(F.sort_array(F.collect_set(span)).alias("spans"))
-        .withColumn("spans", F.arrow_udf(_merged, SPANS)("spans"))
+        .agg(merged)
     )
-    release(findings, in_two_shards, repeats)
-    return spans
+    return supersede(by_document, by_passage)
 
 
 def _anchored_runs(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,47 +234,86 @@ def _anchored_runs(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
 
 
 def _search_shards(window: int, shard_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "home"):
+    for batch in whole_groups(batches, "lane"):
+        # A lane in which every passage has a copy is repeated from end to end.
+        lane = batch["lane"].to_numpy()
+        is_open = np.isin(lane, lane[(batch["copies"].to_numpy() == 1) | (batch["n_lanes"].to_numpy() > 1)])
+        copied, batch = batch.filter(~is_open), batch.filter(is_open)
+        whole = [copied["digest"], np.zeros(len(copied), np.int32), pc.binary_length(copied["body"])]
+        yield _as_findings(pa.record_batch(whole, schema=PASSAGE_SPANS))
+
         _, offsets = flat_bytes(batch["body"])
-        home_starts = run_starts(batch["home"].to_numpy())
-        shard = np.repeat(offsets[home_starts] // shard_bytes, np.diff(home_starts, append=len(batch)))
+        lane_starts = run_starts(batch["lane"].to_numpy())
+        shard = np.repeat(offsets[lane_starts] // shard_bytes, np.diff(lane_starts, append=len(batch)))
         for part in run_slices(shard):
             yield from _search_shard(batch[part], window)
 
 
 def _search_shard(passages: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
-    """First the runs of repeated windows, from `first` to `last`, in the passage with each `digest`.
-
-    Then the classes of windows that other shards may hold too, each with a 128-bit digest (`high`, `low`),
-    and with its place if it has occurred only once so far.
-    """
+    """First the spans that repeat within the shard, then the classes that other lanes may hold too."""
     data, offsets = flat_bytes(passages["body"])
     order = suffix_array(data)
-    classes = np.cumsum(permuted_common_prefixes(data, order)[order] < window, dtype=np.int32)
-    passage = owners(offsets).astype(np.int32)
-    is_inside = order + window <= offsets[1:].astype(np.int32)[passage[order]]
-    starts, classes = order[is_inside], classes[is_inside]
-    has_copies, is_dealt = passages["copies"].to_numpy() > 1, python_values(passages["dealt"])
-    repeats = np.zeros(len(data), bool)
-    repeats[starts] = (np.bincount(classes) > 1)[classes] | has_copies[passage[starts]]
-
-    def findings(firsts: np.ndarray, lasts: np.ndarray, hidden: np.ndarray | None, digests: list[pa.Array]):
-        own = passage[firsts]
-        places = [(where - offsets[own]).astype(np.int32) for where in (firsts, lasts)]
-        columns = [passages["digest"].take(pa.array(own, mask=hidden)), *places, *digests]
-        return pa.record_batch(columns, names=["digest", "first", "last", "high", "low"])
-
-    switches = np.flatnonzero(np.diff(np.where(repeats, passage + 1, 0), prepend=0, append=0))
-    firsts, ends = switches[:-1], switches[1:]
-    firsts, ends = firsts[repeats[firsts]], ends[repeats[firsts]]
-    yield findings(firsts, ends - 1, None, [pa.nulls(len(firsts), pa.int64())] * 2)
-
-    open_to_others = is_dealt[passage[starts]]
-    examples = np.sort(starts[open_to_others][run_starts(classes[open_to_others])])
-    text = data.tobytes()
-    for some in np.split(examples, range(HASH_BLOCK, len(examples), HASH_BLOCK)):
-        digests = b"".join([xxhash.xxh3_128_digest(text[start : start + window]) for start in some.tolist()])
-        yield findings(some, some, repeats[some], list(np.frombuffer(digests, np.int64).reshape(-1, 2).T))
+    classes = np.cumsum((permuted_common_prefixes(data, order) < window)[order], dtype=np.int32)
+    is_inside = np.ones(len(data), bool)
+    is_inside[offsets[1:, None] - np.arange(1, window)] = False
+    inside = np.flatnonzero(is_inside[order])
+    starts, classes = order[inside], classes[inside]
+
+    repeats = np.repeat(passages["copies"].to_numpy() > 1, np.diff(offsets)) & is_inside
+    twins = np.flatnonzero(classes[1:] == classes[:-1])
+    repeats[starts[twins]] = repeats[starts[twins + 1]] = True
+    repeated = np.flatnonzero(repeats)
+    owner = offsets.searchsorted(repeated, "right") - 1
+    spans = _covered(passages["digest"], owner, repeated - offsets[owner], window)
+    yield _as_findings(spans)
+
+    is_dealt = np.repeat(passages["n_lanes"].to_numpy() > 1, np.diff(offsets))
+    if is_dealt.any():
+        dealt = np.flatnonzero(is_dealt[starts])
+        yield _as_findings(_parcels(passages, np.sort(starts[dealt][run_starts(classes[dealt])]), window))
+
+
+def _parcels(passages: pa.RecordBatch, starts: np.ndarray, window: int) -> pa.RecordBatch:
+    """The windows at `starts` as packed `classes`, one row for each lane (`meeting`) that is to compare some."""
+    data, offsets = flat_bytes(passages["body"])
+    text, digests = memoryview(data), bytearray()
+    for start in starts.tolist():
+        digests += xxhash.xxh3_128_digest(text[start : start + window])
+    owner = offsets.searchsorted(starts, "right") - 1
+    classes = np.empty(len(starts), WINDOW_CLASS)
+    classes["high"], classes["low"] = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+    classes["passage"], classes["start"] = flat_bytes(passages["digest"])[0].view("V32")[owner], starts - offsets[owner]
+    meeting = passages["home"].to_numpy()[owner] ^ classes["low"] % passages["n_lanes"].to_numpy()[owner]
+    order = np.argsort(meeting, kind="stable")
+    firsts = run_starts(meeting[order])
+    packed = binary_array(classes[order].view(np.uint8), np.append(firsts, len(order)) * WINDOW_CLASS.itemsize)
+    return pa.record_batch({"meeting": meeting[order[firsts]], "classes": packed})
+
+
+def _compare_classes(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spans of the windows that two lanes have reported."""
+    for batch in whole_groups(batches, "meeting"):
+        for meeting in run_slices(batch["meeting"].to_numpy()):
+            classes = flat_bytes(batch["classes"][meeting])[0].view(WINDOW_CLASS)
+            order = np.lexsort((classes["low"], classes["high"]))
+            twins = np.flatnonzero((np.diff(classes["high"][order]) == 0) & (np.diff(classes["low"][order]) == 0))
+            repeated = classes[order[np.union1d(twins, twins + 1)]]
+            digests, owner = np.unique(repeated["passage"], return_inverse=True)
+            order = np.lexsort((repeated["start"], owner))
+            yield _covered(pa.array(digests.tolist(), pa.binary()), owner[order], repeated["start"][order], window)
+
+
+def _covered(digests: pa.Array, owner: np.ndarray, starts: np.ndarray, window: int) -> pa.RecordBatch:
+    """The spans that windows cover, given each one's passage and its start there, in rising order."""
+    places = (owner << 32) + starts
+    firsts = np.flatnonzero(np.diff(places, prepend=-(2**32)) > window)
+    spans = {"start": starts[firsts], "end": np.maximum.reduceat(starts, firsts) + window}
+    return pa.record_batch({"digest": digests.take(owner[firsts]), **spans}, schema=PASSAGE_SPANS)
+
+
+def _as_findings(some: pa.RecordBatch) -> pa.RecordBatch:
+    nulls = {field.name: pa.nulls(len(some), field.type) for field in FINDINGS}
+    return pa.record_batch(nulls | dict(zip(some.column_names, some.columns)))
 
 
 def _merged(spans: pa.Array) -> pa.Array:
