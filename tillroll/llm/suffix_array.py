@@ -8,6 +8,7 @@ from tillroll.llm.batches import offsets_of, ranges
 
 # Marks a slot that the current scan has yet to fill.
 PENDING = -1
+FEW_SLOTS = 64
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -57,19 +58,26 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
 def _scan(order: np.ndarray, heads: np.ndarray, symbol_before: np.ndarray) -> None:
     """Read `order` once, appending to its bucket the predecessor of each suffix whose `symbol_before` is not -1.
 
-    All slots up to the next pending one are final, so they are read in one step.
+    All slots up to the next pending one are final, so they are read in one step. Where they are few, as in
+    periodic text, a plain loop is faster.
     """
+    slots, next_free, before = map(memoryview, (order, heads, symbol_before))
     cursor, reach = 0, 1
     while cursor < len(order):
         block = order[cursor : cursor + 2 * reach + 256]
-        gap = block.argmin()
-        if block[gap] == PENDING:
-            block = block[:gap]
-        reach = len(block)
+        gap = int(block.argmin())
+        reach = gap if block[gap] == PENDING else len(block)
+        if reach < FEW_SLOTS:
+            reach = FEW_SLOTS
+            for suffix in slots[cursor : cursor + reach]:
+                if (symbol := before[suffix]) >= 0:
+                    slots[next_free[symbol]] = suffix - 1
+                    next_free[symbol] += 1
+        else:
+            symbols = symbol_before.take(block[:reach])
+            wanted = (symbols >= 0).nonzero()[0]
+            _place(order, heads, symbols[wanted], block[wanted] - 1)
         cursor += reach
-        symbols = symbol_before.take(block)
-        wanted = (symbols >= 0).nonzero()[0]
-        _place(order, heads, symbols[wanted], block[wanted] - 1)
 
 
 def _place(order: np.ndarray, heads: np.ndarray, symbols: np.ndarray, suffixes: np.ndarray) -> None:
