@@ -87,14 +87,17 @@ def test_the_largest_group_is_not_expanded_even_among_many_classes(spark):
     assert counted.pairs().count() == n // 2
 
 
-@pytest.mark.parametrize(("n_groups", "n_members", "narrow_rows"), [(16, 4_400, 1_000), (150, 300, 10)])
-def test_wide_groups_that_overlap_at_random_match_brute_force(frame, n_groups, n_members, narrow_rows):
-    holds = np.random.default_rng(0).random((n_groups, n_members)) < 0.5
+@pytest.mark.parametrize(
+    ("n_groups", "chances", "narrow_rows"),
+    [(16, np.full(4_400, 0.5), 1_000), (150, np.geomspace(0.9, 0.01, 300), 10)],
+    ids=["random halves", "rare and ubiquitous members"],
+)
+def test_wide_groups_that_overlap_at_random_match_brute_force(frame, n_groups, chances, narrow_rows):
+    holds = np.random.default_rng(0).random((n_groups, len(chances))) < chances
     shared = holds.T.astype(np.float32) @ holds.astype(np.float32)
     np.fill_diagonal(shared, 0)
     best = np.argsort(-shared, axis=1, kind="stable")[:, :5]
     counted = Cooccurrence(frame(np.argwhere(holds).tolist(), "g int, m int"), "g", "m", narrow_rows)
-    assert_same_rows(
-        counted.top_partners(5).select("member", "partner", "n_shared"),
-        [(one, other, int(shared[one, other])) for one, others in enumerate(best.tolist()) for other in others],
-    )
+    expected = [(one, other, int(shared[one, other])) for one, others in enumerate(best.tolist()) for other in others]
+    found = counted.top_partners(5).select("member", "partner", "n_shared")
+    assert_same_rows(found, [row for row in expected if row[2]])

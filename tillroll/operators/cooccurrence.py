@@ -27,8 +27,10 @@ from tillroll.sources.scratch import materialize, materialize_counted, materiali
 NARROW_ROWS = 1_000
 # A first look at this many classes of each wide group tells a class how good its best partners are at least.
 SCOUTED_CLASSES = 32
-# Stands for a group that holds every class.
-EVERYONE = 0
+# A class in more wide groups than this is *ubiquitous*. Its long list of groups is not copied for each of them.
+MANY_GROUPS = 64
+# These stand for a group that holds every class, and for one that holds the ubiquitous ones.
+EVERYONE, UBIQUITOUS = 0, -1
 
 
 class Cooccurrence:
@@ -180,24 +182,21 @@ class _WideGroups:
         listings = self._listings(classes)
         scouted = top_per_group(listings, ["group"], [F.size("other_groups").desc(), "other_first"], SCOUTED_CLASSES)
         first_look = self._overlaps(classes.withColumn("at_least", F.lit(1)), materialize(scouted), "need")
-        bars = best(first_look).where("position = need").selectExpr(
-            "class", "n_shared AS at_least", "other_first AS bar"
-        )
+        last = best(first_look).where("position = need")
+        bars = last.selectExpr("class", "n_shared AS at_least", "other_first AS bar")
         bounded = materialize(classes.join(bars, "class", "left").fillna(1, ["at_least"]))
         winners = materialize(best(self._overlaps(bounded, listings, "need")).where("position <= need"))
 
-        rosters = top_per_group(
-            self.members.selectExpr("class AS other", "member AS partner"), ["other"], ["partner"], depth
-        )
+        partners = self.members.selectExpr("class AS other", "member AS partner")
+        rosters = materialize(top_per_group(partners, ["other"], ["partner"], depth))
         seats = winners.withColumn("position", F.explode(F.expr("sequence(1, least(need, other_size))")))
-        contenders = (
-            lookup_join(seats, materialize(rosters), ["other", "position"]).select("class", "n_shared", "partner")
-        )
+        contenders = lookup_join(seats, rosters, ["other", "position"]).select("class", "n_shared", "partner")
         return top_per_group(contenders, ["class"], [F.desc("n_shared"), "partner"], depth)
 
     def _listings(self, classes: DataFrame) -> DataFrame:
-        """Each class as an `other`, filed under `EVERYONE` and under each of its groups but the largest."""
-        filed = F.explode(F.array_append(F.array_remove("groups", self.n_groups), EVERYONE)).alias("group")
+        """Each class as an `other`, filed under `EVERYONE`, and under `UBIQUITOUS` or its groups but the largest."""
+        own = F.when(F.size("groups") <= MANY_GROUPS, F.array_remove("groups", self.n_groups))
+        filed = F.explode(F.array_append(own.otherwise(F.array(F.lit(UBIQUITOUS))), EVERYONE)).alias("group")
         listings = classes.select("class", "first", "size", "mask", "groups", filed)
         return listings.toDF("other", "other_first", "other_size", "other_mask", "other_groups", "group")
 
@@ -208,12 +207,13 @@ class _WideGroups:
         share only the largest group may be left out.
         """
         prefix = F.array_remove(F.expr("slice(groups, 1, size(groups) - at_least + 1)"), self.n_groups)
-        meets_everyone = F.col("company") / F.size("groups") * F.size(prefix) > self._n_members
-        searched = F.explode(F.when(meets_everyone, F.array(F.lit(EVERYONE))).otherwise(prefix))
+        n_met = F.col("company") / F.size("groups") * F.size(prefix)
+        everywhere = F.when((n_met > self._n_members) | (F.size("groups") > MANY_GROUPS), F.array(F.lit(EVERYONE)))
+        searched = F.explode(everywhere.otherwise(F.array_append(prefix, UBIQUITOUS)))
         needed = F.expr("at_least + if(other_first > bar, 1, 0)" if "bar" in classes.columns else "at_least")
         at_most = F.expr("bit_count(mask & other_mask) + size(groups) - bit_count(mask)")
         first_common = F.get(F.array_intersect("groups", "other_groups"), 0)
-        is_first_meeting = (F.col("group") == EVERYONE) | (F.col("group") == first_common)
+        is_first_meeting = F.col("group").isin(EVERYONE, UBIQUITOUS) | (F.col("group") == first_common)
         n_shared = self._n_common("mask", "groups", "other_mask", "other_groups").cast("long")
         return (
             many_to_many_join(use_all_cores(classes).withColumn("group", searched), listings, ["group"])
