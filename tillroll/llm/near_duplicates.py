@@ -41,7 +41,7 @@ from tillroll.llm.corpus import ROW_KEY, Corpus, text_bytes
 from tillroll.llm.words import gram_hashes, split_words
 from tillroll.operators.graph.components import relabel_connected
 from tillroll.operators.joins import lookup_join, use_all_cores
-from tillroll.sources.scratch import materialize, release, release_shuffles
+from tillroll.sources.scratch import materialize, release, release_shuffles, supersede
 from tillroll.validation import require_positive, require_share
 
 # How often the screening may turn away a pair that is exactly at the threshold.
@@ -126,16 +126,13 @@ def _groups(corpus: Corpus, settings: NearSettings) -> DataFrame:
     components = _link_nodes(corpus, nodes, settings)
     placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = materialize(placed.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("n_nodes")))
-    verdicts = materialize(
-        lookup_join(placed.select("digest", "n_rows", "component"), firsts, ["component"], counted_in="n_nodes").select(
-            "digest", "n_rows", "first"
-        )
-    )
-    release(nodes, components, firsts)
-    rows = sketches.select("digest", "n_shingles", F.col("first").alias("own"))
-    return lookup_join(rows, verdicts, ["digest"], "left", counted_in="n_rows").select(
-        "own.doc_id", "n_shingles", F.coalesce("first", "own").alias("first")
-    )
+    verdicts = lookup_join(placed.select("digest", "n_rows", "component"), firsts, ["component"], counted_in="n_nodes")
+    verdicts = supersede(verdicts.select("digest", "n_rows", "first"), nodes, components, firsts)
+
+    rows = sketches.select("first.doc_id", "n_shingles", "digest", F.col("first").alias("own"))
+    grouped = lookup_join(rows.where("n_shingles > 0"), verdicts, ["digest"], counted_in="n_rows")
+    blank = rows.where("n_shingles = 0").select("doc_id", "n_shingles", "own")
+    return grouped.select("doc_id", "n_shingles", "first").union(blank)
 
 
 def _link_nodes(corpus: Corpus, nodes: DataFrame, settings: NearSettings) -> DataFrame:
