@@ -30,7 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillroll.validation import require_columns, require_positive
+from tillroll.llm.corpus import Corpus
+from tillroll.validation import require_positive
 
 # A row of output ends with the first message that takes it beyond this length.
 MAX_PART_CHARS = 1 << 20
@@ -109,7 +110,8 @@ class ChatTemplate:
 
 def turns_as_events(turns: DataFrame) -> DataFrame:
     """A table of finished messages (`conv_id`, `turn`, `role`, `text`) as a log. Every row is a message of its own."""
-    return turns.selectExpr("conv_id", "turn", "CAST(NULL AS long) AS seq", "'message' AS kind", "role", "text")
+    messages = _only(turns, "conv_id", "turn", "role", "text")
+    return messages.withColumns({"seq": F.lit(None).cast("long"), "kind": F.lit("message")})
 
 
 def format_conversations(
@@ -123,10 +125,10 @@ def format_conversations(
     `seq` applies once; without `seq`, repeats each count. A delta or edit with no message to apply to starts
     one. Unknown kinds and further columns are ignored. Without messages, there is no row.
     """
-    require_columns("events", events, "conv_id", "turn", "seq", "kind", "role", "text")
     require_positive("turns_per_segment", turns_per_segment)
     return (
-        events.selectExpr(
+        _only(events, "conv_id", "turn", "seq", "kind", "role", "text")
+        .selectExpr(
             "bigint(conv_id)",
             f"turn div {turns_per_segment}",
             "bigint(turn)",
@@ -180,6 +182,10 @@ def fold_turn(events: Iterable[Event]) -> list[tuple[str, str]]:
     return [(role, "".join(pieces)) for role, pieces in messages]
 
 
+def _only(rows: DataFrame, *names: str) -> DataFrame:
+    return Corpus(rows, **{name: name for name in names}).rows.select(*names)
+
+
 def _format_partition(template: ChatTemplate, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, n_chars = [], 0
     for key, events in groupby(map(Event._make, _rows(batches)), attrgetter("conv_id", "segment")):
