@@ -1,11 +1,13 @@
 """Frequent itemsets: the sets of items that a given share of all baskets hold.
 
-Sets are grown one item per level from *conditional baskets*, as in FP-Growth. These are rows of a table
+Sets are grown two items per pass from *conditional baskets*, as in FP-Growth. These are rows of a table
 rather than trees in a task's memory, so the same plan serves any number of baskets.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,7 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.mining.support import blank_rare_items, min_count
-from tillroll.sources.scratch import materialize, materialize_counted, materialize_measured, release
+from tillroll.sources.scratch import materialize, materialize_measured, release, supersede
 from tillroll.validation import require_columns, require_share
 
 
@@ -31,10 +33,7 @@ def mine_lines(lines: DataFrame, min_support: float, max_size: int | None = None
     """The frequent itemsets of (`basket`, `item`) lines. An item counts once per basket."""
     require_share("min_support", min_support)
     n_lines, n_baskets = lines.agg(F.count("*"), F.count_distinct("basket")).first()
-    count = min_count(min_support, n_baskets)
-    baskets = blank_rare_items(lines, n_lines, count).groupBy("basket").agg(F.collect_set("item").alias("items"))
-    merged = baskets.groupBy(F.sort_array("items").alias("later")).agg(F.count("*").alias("n"))
-    return Itemsets(_mine_levels(materialize(_as_conditional(merged)), count, max_size), n_baskets)
+    return Itemsets(_mine(lines, n_lines, min_count(min_support, n_baskets), max_size), n_baskets)
 
 
 def mine_baskets(
@@ -49,10 +48,16 @@ def mine_baskets(
     if not isinstance(baskets.schema[items_col].dataType, ArrayType):
         raise ValueError(f"column {items_col!r} must hold arrays of items")
     # Taking the nulls out of an array also takes out its repeats.
-    distinct = baskets.select(F.array_except(items_col, F.array(F.lit(None))).alias("later"), F.lit(1).alias("n"))
-    stored, measured = materialize_measured(_as_conditional(distinct), n_baskets=F.count("later"))
-    n_baskets = measured["n_baskets"]
-    return Itemsets(_mine_levels(stored, min_count(min_support, n_baskets), max_size), n_baskets)
+    distinct = F.array_except(items_col, F.array(F.lit(None))).alias("items")
+    stored, measured = materialize_measured(
+        baskets.select(F.monotonically_increasing_id().alias("basket"), distinct),
+        n_baskets=F.count("items"),
+        n_lines=F.coalesce(F.sum(F.array_size("items")), F.lit(0)),
+    )
+    lines = stored.select("basket", F.explode("items").alias("item"))
+    table = _mine(lines, measured["n_lines"], min_count(min_support, measured["n_baskets"]), max_size)
+    release(stored)
+    return Itemsets(table, measured["n_baskets"])
 
 
 def preview_lines(lines: DataFrame, min_support: float) -> DataFrame:
@@ -89,36 +94,44 @@ def without_one_item(itemsets: Itemsets) -> DataFrame:
     )
 
 
-def _as_conditional(baskets: DataFrame) -> DataFrame:
-    """Whole baskets (`later`), each standing for `n`, are the conditional baskets of the empty set."""
-    return baskets.withColumns({"items": F.slice("later", 1, 0), "row": F.monotonically_increasing_id()})
-
+def _mine(lines: DataFrame, n_lines: int, count: int, max_size: int | None) -> DataFrame:
+    """The sets in `count` baskets or more. A conditional basket stands for `n` that hold `items` and `later` ones.
 
-def _mine_levels(conditional: DataFrame, count: int, max_size: int | None) -> DataFrame:
-    """From a stored table in which each `row` stands for `n` baskets that hold `items` and the `later` items.
-
-    A level counts which later items are frequent beside which set, and drops the others. What is left is
-    stored for the next level, with equal rows merged, so no level repeats the work of an earlier one.
+    A pass counts every set extended by one and by two later items, and drops the items that extend nothing.
+    What is left is stored for the next pass, with equal rows merged, so no pass repeats an earlier one's work.
     """
-    levels = []
-    while True:
-        extended = conditional.select("row", "n", "items", F.explode("later").alias("item"))
+    common = blank_rare_items(lines, n_lines, count).dropna()
+    baskets = common.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("later"))
+    conditional, found = materialize(_merged(baskets.selectExpr("slice(later, 1, 0) AS items", "later", "1 AS n"))), []
+    for size in itertools.count(2, 2):
+        # A null item stands for no second extension.
+        second = F.expr("explode(concat(later, array(NULL)))").alias("item")
+        extended = _extended(conditional).select("row", "n", "items", second)
         counted = extended.groupBy("items", "item").agg(F.sum("n").alias("freq"), F.count("*").alias("n_rows"))
-        frequent, n_frequent = materialize_counted(counted.where(F.col("freq") >= count))
-        levels.append(frequent.select(F.array_append("items", F.col("item")).alias("items"), "freq"))
+        frequent, measured = materialize_measured(counted.where(F.col("freq") >= count), n_longest=F.count("item"))
+        found.append(frequent.selectExpr("if(item IS NULL, items, array_append(items, item)) AS items", "freq"))
         # A set one item larger needs all of its subsets of this size to be frequent.
-        if n_frequent <= len(levels) or len(levels) == max_size:
-            release(conditional)
-            return reduce(DataFrame.unionByName, levels)
-        survivors = materialize(
-            lookup_join(extended, frequent, ["items", "item"], "left_semi", ["row"], counted_in="n_rows")
+        if measured["n_longest"] <= size or size >= (max_size or math.inf):
+            break
+        pruned = (
+            lookup_join(extended.dropna(), frequent, ["items", "item"], "left_semi", ["row"], counted_in="n_rows")
             .groupBy("row", "n", "items")
             .agg(F.sort_array(F.collect_list("item")).alias("later"))
-            .select("*", F.posexplode(F.expr("slice(later, 1, size(later) - 1)")).alias("index", "item"))
-            .selectExpr("array_append(items, item) AS items", "slice(later, index + 2, size(later)) AS later", "n")
-            .groupBy("items", "later")
-            .agg(F.sum("n").alias("n"))
-            .withColumn("row", F.monotonically_increasing_id())
         )
-        release(conditional)
-        conditional = survivors
+        conditional = supersede(_merged(_extended(pruned).where("size(later) > 0")), conditional)
+    release(conditional)
+    table = reduce(DataFrame.unionByName, found)
+    return table.where(F.size("items") <= max_size) if max_size else table
+
+
+def _extended(conditional: DataFrame) -> DataFrame:
+    """For each later item, the conditional basket of the set with that item added."""
+    return conditional.select("*", F.posexplode("later").alias("index", "item")).selectExpr(
+        "row", "n", "array_append(items, item) AS items", "slice(later, index + 2, size(later)) AS later"
+    )
+
+
+def _merged(conditional: DataFrame) -> DataFrame:
+    """Equal conditional baskets as one, with a `row` number that writing the table fixes."""
+    merged = conditional.groupBy("items", "later").agg(F.sum("n").alias("n"))
+    return merged.withColumn("row", F.monotonically_increasing_id())
