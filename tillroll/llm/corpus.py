@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import fits_broadcast, use_all_cores
+from tillroll.operators.joins import use_all_cores
 from tillroll.validation import require_columns
 
 # Identifies a document even where ids are null or repeated. Rows that agree in both are copies of one row.
@@ -18,7 +18,7 @@ class Corpus:
     """`rows` has the named columns under their role (`text="body"`), and all others under neutral names."""
 
     def __init__(self, docs: DataFrame, **roles: str) -> None:
-        require_columns("docs", docs, *roles.values())
+        require_columns("the input", docs, *roles.values())
         role_of = {name: role for role, name in roles.items()}
         self._names = {role_of.get(name, f"_c{place}"): name for place, name in enumerate(docs.columns)}
         self.rows = docs.toDF(*self._names)
@@ -34,9 +34,11 @@ class Corpus:
         return use_all_cores(self.keyed().select(*ROW_KEY, text_bytes().alias("body")))
 
     def join(self, findings: DataFrame, how: str) -> DataFrame:
-        """The keyed rows with a narrow table that has one row per `ROW_KEY`. The texts are not sorted for it."""
-        narrow = F.broadcast(findings) if fits_broadcast(findings) else findings.hint("shuffle_hash")
-        return self.keyed().join(narrow, ROW_KEY, how)
+        """The keyed rows with a narrow table that has one row per `ROW_KEY`.
+
+        Such a table grows with the corpus, so it is never broadcast. It is hashed, which spares sorting the texts.
+        """
+        return self.keyed().join(findings.hint("shuffle_hash"), ROW_KEY, how)
 
     def restore(self, rows: DataFrame, *added: str) -> DataFrame:
         """The caller's columns under their own names, then `added`, which replace any column of the same name."""
