@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import prose
-from tillroll.llm.bpe import Tokenizer, decode_ids, encode_texts
+from tillroll.llm.bpe import Tokenizer, decode_ids, encode_texts, round_trip
 
 SPACES = [" ", "  ", "\n", "\xa0", "\x85", "\x1c"]
 PIECES = [*SPACES, "'s", "'LL", "aaa", "Σ", "İ", "e\u0301", "ß", "12", "!!!", "<|endoftext|>", "<|"]
@@ -41,6 +41,7 @@ def test_odd_rows_and_clashing_columns(frame, both):
     docs = frame([(text, "mine", "old") for text in texts], "text string, ids string, token_ids string")
     found = decode_ids(encode_texts(docs, own), own).collect()
     assert Counter((row.text, row.ids) for row in found) == Counter((text, "mine") for text in texts)
+    assert sorted(round_trip(docs, own).collect(), key=str) == sorted(found, key=str)
     for row in found:
         assert row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded_text == library.decode(row.token_ids, skip_special_tokens=False)

@@ -19,9 +19,11 @@ def text_udf(
 ) -> Callable[..., Column]:
     """A column function that hands `function` non-null binary texts, and any further columns, in portions."""
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        parts = portions(columns[0], portion_bytes)
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in portions(columns[0], portion_bytes):
+                yield function(*(column[part] for column in columns))
 
     apply.__name__ = getattr(function, "func", function).__name__
     return F.arrow_udf(apply, return_type)

@@ -232,6 +232,24 @@ def decode_ids(encoded: DataFrame, tokenizer: Tokenizer, ids_col: str = "token_i
     return corpus.restore(corpus.rows.withColumn("decoded_text", decode("ids")), "decoded_text")
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False, text_col: str = "text") -> DataFrame:
+    """`encode_texts` and `decode_ids` in one Python worker instead of two.
+
+    With `packed`, the `token_ids` are little-endian unsigned 32-bit integers in one binary value.
+    """
+
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        stored = binary_array(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()) if packed else ids
+        return pa.StructArray.from_arrays([stored, tokenizer.decode(ids)], ["token_ids", "decoded_text"])
+
+    corpus = Corpus(docs, text=text_col)
+    schema = f"token_ids {'binary' if packed else 'array<int>'}, decoded_text string"
+    both = text_udf(encode_and_decode, schema, PORTION_BYTES)(text_bytes())
+    rows = use_all_cores(corpus.rows).withColumn("both", both).select("*", "both.*")
+    return corpus.restore(rows, "token_ids", "decoded_text")
+
+
 def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Cut between texts, and before ASCII white space that follows a character which is surely not white space."""
     # Visible ASCII, or the end of a two-byte character from U+00C0 on.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ from tillroll.llm import (
     top_k,
     toxicity,
 )
-from tillroll.llm.batches import binary_array, offsets_of
 from tillroll.llm.corpus import text_bytes
 from tillroll.llm.tables import read_corpus_table
 from tillroll.llm.training import in_fold
@@ -117,20 +114,15 @@ FROM split LEFT JOIN covered USING (row_id)
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    tokenizer = bpe.Tokenizer.load(TOKENIZER_FILE)
-    encoded = bpe.encode_texts(read_corpus_table(spark, sf_dir, "documents"), tokenizer)
-    return bpe.decode_ids(encoded, tokenizer).select(
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    return bpe.round_trip(docs, bpe.Tokenizer.load(TOKENIZER_FILE), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.arrow_udf(_little_endian, "binary")("token_ids"), 256).alias("ids_sha256"),
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
 
-def _little_endian(ids: pa.Array) -> pa.Array:
-    return binary_array(ids.flatten().to_numpy().astype(np.dtype("<u4")), offsets_of(ids.value_lengths().to_numpy()))
-
-
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability of being good, learnt from four fifths of the labels."""
     docs = read_corpus_table(spark, sf_dir, "documents")
