@@ -50,7 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's `token_ids`, their number, and a digest of the text that they decode to. A null text has none."""
     tokenizer = bpe.Tokenizer.load(TOKENIZER_FILE)
-    return bpe.decode_ids(bpe.encode_texts(docs.select(*COLUMNS), tokenizer), tokenizer).select(
+    return bpe.round_trip(docs.select(*COLUMNS), tokenizer).select(
         "doc_id",
         "lang",
         "source",
