@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -35,6 +36,18 @@ def test_ids_and_decoded_text_match_the_tokenizers_package(both, texts):
     assert own.decode(ids).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize(
+    "pieces",
+    ["acgt", "abcdefghijklmnopqrstuvwxyz", ["a" * 301, "o" * 70, "h", "t", "the"], ["-" * 333, "=", ".", "!!"], "語言模型é"],
+)
+def test_very_long_words_match_the_tokenizers_package(both, pieces):
+    own, library = both
+    chance = random.Random(1)
+    texts = ["".join(chance.choices(pieces, k=length))[:length] for length in (3, 70, 300, 2_000, 200_000)]
+    expected = [one.ids for one in library.encode_batch(texts, add_special_tokens=False)]
+    assert own.encode(pa.array(texts, pa.binary())).to_pylist() == expected
+
+
 def test_odd_rows_and_clashing_columns(frame, both):
     own, library = both
     texts = [None, "", " ", "Twice", "Twice", "a" * 5001, prose(1, 3000).replace(" ", ""), prose(2, 100_000)]

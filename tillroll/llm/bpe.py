@@ -3,7 +3,8 @@
 A task cuts a portion of texts into chunks at white space and keeps the distinct ones. These are normalised
 and split into words, and the symbols of all distinct words go into one flat array. Each round merges the
 lowest-ranked pair of every word; pairs are ranked by binary search in the sorted table of merges. The ids
-are then gathered back into the texts. Nothing is shuffled.
+are then gathered back into the texts. Nothing is shuffled. A very long word, such as a gene sequence, also
+merges each pair that is the lowest in its neighbourhood, so it needs hundreds of rounds, not one per rank.
 
 Only normalising and matching the word pattern are left to the `tokenizers` package. Its Unicode tables
 define what a tokenizer file means, and Python's differ from them in some thousand recent code points.
@@ -37,7 +38,7 @@ from tillroll.llm.batches import (
     text_udf,
 )
 from tillroll.llm.corpus import Corpus, text_bytes
-from tillroll.llm.words import is_space
+from tillroll.llm.words import is_space, sliding_minima
 from tillroll.operators.joins import use_all_cores
 
 # Larger portions repeat more of their words, each of which is merged only once.
@@ -49,11 +50,15 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 
 @dataclass(frozen=True)
 class MergeTable:
-    """The pair `keys` in rising order with their `ranks`, and for each rank the id that the merge `yields`."""
+    """The pair `keys` in rising order with their `ranks`, and for each rank the id that the merge `yields`.
+
+    No token is made of more than `reach` symbols.
+    """
 
     keys: np.ndarray
     ranks: np.ndarray
     yields: np.ndarray
+    reach: int
 
     @classmethod
     def of(cls, merges: np.ndarray) -> MergeTable:
@@ -66,7 +71,10 @@ class MergeTable:
         order = np.argsort(keys)
         # A last key above all others gives every search a place to land.
         keys, ranks = np.append(keys[order], np.iinfo(np.int64).max), np.append(order, NO_MERGE)
-        return cls(keys, ranks.astype(np.int32), merges[:, 2].astype(np.int32))
+        sizes = [1] * len(made_at)
+        for left, right, merged in merges.tolist():
+            sizes[merged] = max(sizes[merged], sizes[left] + sizes[right])
+        return cls(keys, ranks.astype(np.int32), merges[:, 2].astype(np.int32), max(sizes))
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         wanted = _pair_keys(left, right)
@@ -82,13 +90,17 @@ class MergeTable:
         while len(symbols):
             ranks[stale] = self.rank(symbols[stale], symbols[stale + 1])
             starts = run_starts(word)
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(word)))
+            lengths = np.diff(starts, append=len(word))
+            lowest = np.repeat(np.minimum.reduceat(ranks, starts), lengths)
             stays = lowest != NO_MERGE
             done = np.flatnonzero(~stays)
             done_symbols.append(symbols[done])
             done_words.append(word[done])
 
-            lefts = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+            due = stays & (ranks == lowest)
+            if lengths.max() > 2 * self.reach:
+                due |= self._lowest_nearby(ranks)
+            lefts = _without_overlaps(np.flatnonzero(due))
             symbols[lefts] = self.yields[ranks[lefts]]
             ranks[lefts] = -1
             stays[lefts + 1] = False
@@ -102,6 +114,17 @@ class MergeTable:
         lengths = np.bincount(word, minlength=len(offsets) - 1)
         return np.concatenate(done_symbols)[np.argsort(word, kind="stable")], offsets_of(lengths)
 
+    def _lowest_nearby(self, ranks: np.ndarray) -> np.ndarray:
+        """The pairs that may merge ahead of their turn, as no pair within `reach` ranks lower.
+
+        An earlier merge could get at such a pair only by growing one token over all the symbols between them.
+        """
+        nearby = sliding_minima(np.pad(ranks, self.reach, constant_values=NO_MERGE), 2 * self.reach + 1)
+        # Which pairs of a run such as 'aaaa' merge depends on where it starts, so a run is due only as a whole.
+        starts = run_starts(ranks)
+        due = np.logical_and.reduceat(ranks == nearby, starts) & (ranks[starts] != NO_MERGE)
+        return np.repeat(due, np.diff(starts, append=len(ranks)))
+
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
