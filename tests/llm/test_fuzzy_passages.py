@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from itertools import pairwise
 
 from hypothesis import given, settings
@@ -70,6 +71,28 @@ def test_a_passage_is_found_although_all_its_phrases_are_older(frame, without_br
     assert [row.n_removed_words for row in found] == [0] * (len(fragments) + 1) + [100] * 299
 
 
+def test_every_window_of_an_earlier_document_is_cut(frame):
+    chance, texts = random.Random(1), []
+    for number in range(20):
+        passage = words(number, 50 + number)
+        # Older documents hold all of the passage's shorter runs of words, but never fifty in a row.
+        texts += [passage[start : start + 49] for start in range(len(passage) - 48)]
+        for _ in range(3):
+            before, after = (words(chance.randrange(100, 10**6), chance.randint(0, 30)) for _ in range(2))
+            texts.append([*before, *passage, *after] * chance.randint(1, 2))
+    texts += [["ha"] * 55, ["ha"] * 3000, ["to", "and", "fro"] * 17, ["so", *["and", "fro", "to"] * 400]]
+
+    seen, n_expected = set(), 0
+    for text, row in zip(texts, cleaned(frame, list(enumerate(map(" ".join, texts)))), strict=True):
+        windows = [tuple(text[start : start + 50]) for start in range(len(text) - 49)]
+        expected = {start + step for start, window in enumerate(windows) if window in seen for step in range(50)}
+        assert expected <= {place for one in row.passages for place in range(one.start, one.end)}
+        assert windows or not row.passages
+        seen.update(windows)
+        n_expected += bool(expected)
+    assert n_expected == 42
+
+
 def test_nulls_repeated_rows_and_clashing_columns(frame):
     text = prose(1, 80)
     rows = [

@@ -1,10 +1,13 @@
 """Removing passages that repeat an earlier document, word for word or with edits: seed, chain and align.
 
-1. *Seeds* are the minimizers among a text's runs of k words, for a short k and for the length of a passage.
+1. Short *seeds* are the minimizers among a text's runs of k words. Long ones are its *stretches*: consecutive
+   windows of a passage's length that have one *anchor*, the lowest hash among their long runs of words.
 2. Each occurrence of a seed is joined to the seed's first occurrence in the corpus. A passage that a million
    documents share thus makes a million matches, not all their pairs.
-3. The matches between a document and one source are chained in order, with costs for the gaps.
-4. Each chain fetches just the source's words around it, and is aligned where its own document is.
+3. Equal windows have equal anchors. Where the stretches of an anchor differ, as at the ends of a passage, the
+   first holder of each makes every window of it a seed. So no repeated window goes unmatched.
+4. The matches between a document and one source are chained in order, with costs for the gaps.
+5. Each chain fetches just the source's words around it, and is aligned where its own document is.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tillroll.llm.batches import (
     binary_array,
     body_portions,
+    flat_bytes,
+    offsets_of,
     owners,
     python_values,
     ranges,
@@ -32,12 +37,16 @@ from tillroll.llm.batches import (
 )
 from tillroll.llm.chaining import Match, align_chain, chain_matches, fuse_matches
 from tillroll.llm.corpus import LAST_ID, ROW_KEY, Corpus, text_bytes
-from tillroll.llm.words import gram_hashes, sliding_minima, split_words
+from tillroll.llm.words import gram_hashes, scramble, sliding_minima, split_words
 from tillroll.operators.joins import lookup_join, use_all_cores
-from tillroll.sources.scratch import materialize, release, release_shuffles
+from tillroll.sources.scratch import materialize, release, release_shuffles, supersede
 from tillroll.validation import require_positive, require_share
 
 SOURCE_KEY = ["source_id", "source_hash"]
+# The variant tells the stretches of one anchor apart. It is 0 for other seeds, whose anchor is their hash.
+SEED_KEY = ["anchor", "variant"]
+SEEDS = "id long, text_hash long, anchor long, variant long, start int, length int"
+IS_FIRST_HOLDER = "id = source_id AND text_hash = source_hash"
 CHAINS = "array<array<struct<start: int, source_start: int, length: int>>>"
 PASSAGE = pa.struct(
     {
@@ -59,10 +68,9 @@ WORD = re.compile(rb"\S+")
 class PassageSettings:
     """A passage has at least `min_words` words, of which a share of `min_identity` needs no edit.
 
-    Any `seed_words + seed_spacing - 1` unchanged words hold a short seed, which finds the passage if the seed
-    first occurs in a copy of it. Should all its phrases be older than the passage, a long seed still finds
-    any `min_words + seed_spacing - 1` unchanged words. An alignment extends up to `margin` source words
-    beyond a chain's outer seeds.
+    Any `min_words` unchanged words are found. An edited passage is found through its short seeds, if one of
+    them first occurs in a copy of it; any `seed_words + seed_spacing - 1` unchanged words hold one. An
+    alignment extends up to `margin` source words beyond a chain's outer seeds.
     """
 
     min_words: int = 50
@@ -94,10 +102,13 @@ def remove_fuzzy_passages(
     Repeats within one document stay. An empty table gives an empty result.
     """
     corpus = Corpus(docs, doc_id=id_col, text=text_col)
-    chains = _chains(corpus, settings)
+    matches = _matches(_shared_seeds(corpus, settings))
     release_shuffles(docs.sparkSession)
-    evidence = _with_source_words(corpus, chains, settings.margin)
-    release(chains)
+    sources = _sources(corpus, matches)
+    release_shuffles(docs.sparkSession)
+    window_matches = _matches(_window_seeds(sources, settings.min_words))
+    chains = supersede(_chains(matches.union(window_matches)), matches, window_matches)
+    evidence = supersede(_with_source_words(chains, sources, settings.margin), chains, sources)
     release_shuffles(docs.sparkSession)
     cleaned = text_udf(partial(_clean_texts, settings), from_arrow_type(CLEANED))(text_bytes(), "chains")
     rows = use_all_cores(corpus.join(evidence, "left")).withColumn("cleaned", cleaned).select("*", "cleaned.*")
@@ -105,71 +116,141 @@ def remove_fuzzy_passages(
     return corpus.restore(rows, "passages", "n_words", "n_removed_words", "kept_text")
 
 
-def _chains(corpus: Corpus, settings: PassageSettings) -> DataFrame:
-    """One row for each `chain` of matches between a document and a source."""
-    schema = "id long, text_hash long, seed long, start int, length int"
-    seeds = materialize(corpus.bodies().mapInArrow(partial(_seeds, settings), schema))
-    counts = materialize(seeds.groupBy("seed").count().where("count > 1"))
+def _shared_seeds(corpus: Corpus, settings: PassageSettings) -> DataFrame:
+    """The short seeds and the stretches whose anchor occurs more than once."""
+    seeds = materialize(corpus.bodies().mapInArrow(partial(_seeds, settings), SEEDS))
+    counts = materialize(seeds.groupBy("anchor").count().where("count > 1"))
     release_shuffles(seeds.sparkSession)
-    shared = materialize(lookup_join(seeds, counts, ["seed"], counted_in="count"))
-    release(seeds, counts)
-    firsts = materialize(shared.groupBy("seed", "count").agg(F.min(F.struct(*ROW_KEY, "start")).alias("first")))
-    chains = materialize(
-        lookup_join(shared.drop("count"), firsts, ["seed"], counted_in="count")
-        .where("id != first.id OR text_hash != first.text_hash")
-        .groupBy(*ROW_KEY, F.col("first.id").alias("source_id"), F.col("first.text_hash").alias("source_hash"))
-        .agg(F.collect_set(F.struct("start", F.col("first.start").alias("source_start"), "length")).alias("matches"))
+    return supersede(lookup_join(seeds, counts, ["anchor"], "left_semi", counted_in="count"), seeds, counts)
+
+
+def _matches(seeds: DataFrame) -> DataFrame:
+    """Replace a stored table of seeds by one in which each has the source and start of its first occurrence."""
+    first = F.min(F.struct(*ROW_KEY, "start")).alias("first")
+    firsts = materialize(seeds.groupBy(*SEED_KEY).agg(first, F.count("*").alias("count")))
+    source = "first.id AS source_id", "first.text_hash AS source_hash", "first.start AS source_start"
+    matches = lookup_join(seeds, firsts, SEED_KEY, counted_in="count")
+    return supersede(matches.selectExpr(*ROW_KEY, *SEED_KEY, "start", "length", *source), seeds, firsts)
+
+
+def _sources(corpus: Corpus, matches: DataFrame) -> DataFrame:
+    """The hashed `words` of each document that may be a source, and its new `stretches` of anchors that vary."""
+    new = matches.where(IS_FIRST_HOLDER).where("variant != 0")
+    varies = (F.min("variant") != F.max("variant")).alias("varies")
+    varied = materialize(new.groupBy("anchor").agg(varies, F.count("*").alias("count")).where("varies"))
+    copied = matches.where(~F.expr(IS_FIRST_HOLDER)).select(*SOURCE_KEY).distinct()
+    wanted = materialize(
+        lookup_join(new, varied, ["anchor"], "left_semi", counted_in="count")
+        .select(*ROW_KEY, F.struct("start", "length").alias("stretch"))
+        .union(copied.withColumn("stretch", F.lit(None)))
+        .groupBy(*ROW_KEY)
+        .agg(F.collect_set("stretch").alias("stretches"))
+    )
+    words = text_udf(_word_hashes, "binary")(text_bytes()).alias("words")
+    sources = corpus.join(wanted, "inner").select(*ROW_KEY, words, "stretches").dropDuplicates(ROW_KEY)
+    return supersede(sources, varied, wanted)
+
+
+def _window_seeds(sources: DataFrame, min_words: int) -> DataFrame:
+    """The windows of the sources' `stretches` as a stored table of seeds."""
+    holders = sources.where("size(stretches) > 0").withColumnRenamed("words", "body")
+    return materialize(holders.mapInArrow(partial(_windows, min_words), SEEDS))
+
+
+def _chains(matches: DataFrame) -> DataFrame:
+    """One row for each `chain` of matches between a document and a source."""
+    return (
+        matches.where(~F.expr(IS_FIRST_HOLDER))
+        .groupBy(*ROW_KEY, *SOURCE_KEY)
+        .agg(F.collect_set(F.struct(*Match._fields)).alias("matches"))
         .select(*ROW_KEY, *SOURCE_KEY, F.explode(F.arrow_udf(_chain_lists, CHAINS)("matches")).alias("chain"))
     )
-    release(shared, firsts)
-    return chains
 
 
-def _with_source_words(corpus: Corpus, chains: DataFrame, margin: int) -> DataFrame:
+def _with_source_words(chains: DataFrame, sources: DataFrame, margin: int) -> DataFrame:
     """Per document, its `chains`, each with the hashes of its source's `words` from `offset` on."""
-    uses = materialize(chains.groupBy(*SOURCE_KEY).count().toDF(*ROW_KEY, "n_chains"))
-    hashes = text_udf(_word_hashes, "binary")(text_bytes())
-    sources = materialize(
-        corpus.join(uses, "inner").select(*ROW_KEY, "n_chains", hashes.alias("words")).dropDuplicates(ROW_KEY)
-    )
     last = F.element_at("chain", -1)
     offset = F.greatest(F.col("chain")[0]["source_start"] - margin, F.lit(0))
     n_words = last["source_start"] + last["length"] + margin - offset
     words = F.substring("words", 4 * offset + 1, 4 * n_words)
     with_words = F.struct("source_id", offset.alias("offset"), words.alias("words"), "chain")
-    evidence = materialize(
-        lookup_join(chains, sources.toDF(*SOURCE_KEY, "n_chains", "words"), SOURCE_KEY, counted_in="n_chains")
+    return (
+        lookup_join(chains, sources.toDF(*SOURCE_KEY, "words", "stretches"), SOURCE_KEY)
         .groupBy(*ROW_KEY)
         .agg(F.sort_array(F.collect_list(with_words)).alias("chains"))
     )
-    release(uses, sources)
-    return evidence
 
 
 def _seeds(settings: PassageSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each run of words whose hash is the lowest among some `seed_spacing` consecutive runs of its text."""
-    spacing = settings.seed_spacing
     for batch in body_portions(batches):
         words = split_words(batch["body"], lower=True)
-        hashes, row = words.hashes(), owners(words.offsets)
-        for length in {settings.seed_words, settings.min_words}:
-            runs = gram_hashes(hashes, length)
-            windows = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - length - spacing + 2, 0))
-            minima = np.zeros(len(runs) + spacing - 1, np.uint64)
-            minima[windows + spacing - 1] = sliding_minima(runs, spacing)[windows]
-            # A run is the minimum of some window if it equals the highest minimum of the windows that hold it.
-            starts = np.flatnonzero(~sliding_minima(~minima, spacing) == runs)
-            # In periodic text the runs tie; one per stretch is enough.
-            stretch = starts - (starts - words.offsets[row[starts]]) % spacing
-            starts = starts[np.union1d(run_starts(runs[starts]), run_starts(stretch))]
-            yield pa.record_batch(
-                {
-                    **{name: batch[name].take(row[starts]) for name in ROW_KEY},
-                    "seed": runs[starts].view(np.int64),
-                    "start": (starts - words.offsets[row[starts]]).astype(np.int32),
-                    "length": np.full(len(starts), length, np.int32),
-                }
-            )
+        hashes = words.hashes()
+        for choose in (_minimizers, _stretches):
+            yield _seed_rows(batch, words.offsets, *choose(settings, hashes, words.offsets))
+
+
+def _minimizers(settings: PassageSettings, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each short run of words whose hash is the lowest among some `seed_spacing` consecutive runs of its text."""
+    length, spacing = settings.seed_words, settings.seed_spacing
+    runs = gram_hashes(hashes, length)
+    windows = ranges(offsets[:-1], np.maximum(np.diff(offsets) - length - spacing + 2, 0))
+    minima = np.zeros(len(runs) + spacing - 1, np.uint64)
+    minima[windows + spacing - 1] = sliding_minima(runs, spacing)[windows]
+    # A run is the minimum of some window if it equals the highest minimum of the windows that hold it.
+    starts = np.flatnonzero(~sliding_minima(~minima, spacing) == runs)
+    # In periodic text the runs tie; one in every `spacing` words is enough.
+    cell = starts - (starts - offsets[offsets.searchsorted(starts, "right") - 1]) % spacing
+    starts = starts[np.union1d(run_starts(runs[starts]), run_starts(cell))]
+    return starts, np.full(len(starts), length), runs[starts]
+
+
+def _stretches(settings: PassageSettings, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Divide the windows of each text into stretches with one anchor, of `seed_spacing` windows at most."""
+    window, spacing = settings.min_words, min(settings.seed_spacing, settings.min_words)
+    n_windows = np.maximum(np.diff(offsets) - window + 1, 0)
+    starts = ranges(offsets[:-1], n_windows)
+    anchors = sliding_minima(gram_hashes(hashes, window - spacing + 1), spacing)[starts]
+    changes = np.union1d(run_starts(anchors), offsets_of(n_windows))
+    place = ranges(np.zeros_like(changes[1:]), np.diff(changes)) % spacing
+    heads = np.flatnonzero(place == 0)
+    variants = np.add.reduceat(scramble(gram_hashes(hashes, window)[starts] + place.view(np.uint64)), heads)
+    return starts[heads], np.diff(heads, append=len(starts)) + window - 1, anchors[heads], variants
+
+
+def _windows(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in body_portions(batches):
+        packed, byte_offsets = flat_bytes(batch["body"])
+        words, offsets = scramble(packed.view(np.uint32).astype(np.uint64)), byte_offsets // 4
+        firsts, lengths = (field.to_numpy() for field in batch["stretches"].flatten().flatten())
+        n_windows = lengths - min_words + 1
+        starts = ranges(firsts + np.repeat(offsets[:-1], batch["stretches"].value_lengths().to_numpy()), n_windows)
+        hashes, stretch = gram_hashes(words, min_words)[starts], owners(offsets_of(n_windows))
+        # A stretch of periodic text holds a window many times; the first and the last cover the others.
+        order = np.lexsort((hashes, stretch))
+        heads = np.union1d(run_starts(hashes[order]), run_starts(stretch))
+        outer = np.union1d(order[heads], order[heads - 1])
+        yield _seed_rows(batch, offsets, starts[outer], np.full(len(outer), min_words), hashes[outer])
+
+
+def _seed_rows(
+    batch: pa.RecordBatch,
+    offsets: np.ndarray,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    anchors: np.ndarray,
+    variants: np.ndarray | None = None,
+) -> pa.RecordBatch:
+    """Rows of `SEEDS`, from `starts` that count the words of the whole batch."""
+    row = offsets.searchsorted(starts, "right") - 1
+    return pa.record_batch(
+        {
+            **{name: batch[name].take(row) for name in ROW_KEY},
+            "anchor": anchors.view(np.int64),
+            "variant": np.zeros(len(starts), np.int64) if variants is None else variants.view(np.int64),
+            "start": (starts - offsets[row]).astype(np.int32),
+            "length": lengths.astype(np.int32),
+        }
+    )
 
 
 def _chain_lists(match_lists: pa.Array) -> pa.Array:
