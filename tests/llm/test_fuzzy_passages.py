@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import prose, words
+from tillroll.llm import chaining
 from tillroll.llm.chaining import GAP_COST, Match, chain_matches, edit_distance, fuse_matches
 from tillroll.llm.fuzzy_passages import remove_fuzzy_passages
 
@@ -38,6 +39,16 @@ def test_edit_distance_matches_the_full_table(one, other):
     assert edit_distance(one, other, at_most=7) == min(row[-1], 7)
 
 
+def test_an_extension_skips_only_searches_that_gain_nothing():
+    chance = random.Random(1)
+    for _ in range(5_000):
+        letters, rate = range(chance.choice([2, 5, 50])), chance.random() / 2
+        one = chance.choices(letters, k=chance.randint(0, 60))
+        edited = ([x] if chance.random() > rate else chance.choices(letters, k=chance.randint(0, 2)) for x in one)
+        case = one, [x for piece in edited for x in piece], chance.choice([0, 1, 2, chaining.PATIENCE])
+        assert chaining._extension(*case) == chaining._best_prefixes(*case)
+
+
 def cleaned(frame, rows):
     return remove_fuzzy_passages(frame(rows, "doc_id long, text string")).orderBy("doc_id", "text").collect()
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import count, pairwise
+from itertools import compress, count, pairwise
+from operator import ne
 from typing import NamedTuple
 
 # A chain gains one for each matched word and loses this for each word skipped, on either side.
@@ -77,6 +78,8 @@ def chain_matches(matches: Sequence[Match]) -> list[list[Match]]:
     A sweep enters each match that has ended into a Fenwick tree over the source's positions, with the part
     of the gap cost that depends on it alone. The best predecessor is then one prefix query: O(n log n).
     """
+    if len(matches) == 1:
+        return [list(matches)]
     source_ends = sorted({match.source_start + match.length for match in matches})
     waiting = sorted(range(len(matches)), key=lambda index: matches[index].start + matches[index].length, reverse=True)
     tree = FenwickMax(len(source_ends), (float("-inf"), -1))
@@ -153,6 +156,19 @@ def _extended(core: Passage, words: Sequence, source: Sequence, patience: int) -
 
 def _extension(one: Sequence, other: Sequence, patience: int) -> tuple[int, int, int]:
     """The lengths of the two prefixes that align best, and their number of edits."""
+    n_equal = next(compress(count(), map(ne, one, other)), min(len(one), len(other)))
+    # Edits pay off only if a run of `EDIT_COST` equal words follows, and the first such run ends within this range.
+    ahead = slice(n_equal, n_equal + EDIT_COST * patience + 1)
+    if set(_paying_runs(one[ahead])).isdisjoint(_paying_runs(other[ahead])):
+        return n_equal, n_equal, 0
+    return _best_prefixes(one, other, patience)
+
+
+def _paying_runs(words: Sequence) -> Iterator[tuple]:
+    return zip(*[words[shift:] for shift in range(EDIT_COST)])
+
+
+def _best_prefixes(one: Sequence, other: Sequence, patience: int) -> tuple[int, int, int]:
     best_score, best = 0.0, (0, 0, 0)
     for n_edits, front in enumerate(_wavefronts(one, other)):
         for diagonal, reach in front.items():

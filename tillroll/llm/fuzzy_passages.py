@@ -253,9 +253,13 @@ def _seed_rows(
     )
 
 
-def _chain_lists(match_lists: pa.Array) -> pa.Array:
+def _as_matches(match_lists: pa.Array) -> Iterator[list[Match]]:
     matches = map(Match, *(field.to_numpy().tolist() for field in match_lists.flatten().flatten()))
-    chains = [chain_matches(fuse_matches(list(islice(matches, n)))) for n in match_lists.value_lengths().to_numpy()]
+    return (list(islice(matches, n)) for n in match_lists.value_lengths().to_numpy().tolist())
+
+
+def _chain_lists(match_lists: pa.Array) -> pa.Array:
+    chains = [chain_matches(fuse_matches(matches)) for matches in _as_matches(match_lists)]
     return pa.array(chains, pa.list_(pa.list_(pa.struct([(name, pa.int32()) for name in Match._fields]))))
 
 
@@ -267,21 +271,23 @@ def _word_hashes(texts: pa.Array) -> pa.Array:
 
 def _clean_texts(settings: PassageSettings, texts: pa.Array, chain_lists: pa.Array) -> pa.Array:
     """`kept_text` is null where nothing was cut."""
-    results = []
-    for text, packed, chains in zip(python_values(texts), python_values(_word_hashes(texts)), chain_lists.to_pylist()):
+    *of_source, matches = chain_lists.flatten().flatten()
+    chains = zip(*(python_values(field).tolist() for field in of_source), _as_matches(matches))
+    columns, results = (texts, _word_hashes(texts), chain_lists.value_lengths().fill_null(0)), []
+    for text, packed, n_chains in zip(*map(python_values, columns)):
         words = np.frombuffer(packed, np.uint32)
-        passages = _outermost(passage for chain in chains or [] for passage in _aligned(settings, words, **chain))
+        passages = _outermost(one for chain in islice(chains, n_chains) for one in _aligned(settings, words, *chain))
         results.append((passages, len(words), *_without(text, passages)))
     return pa.array(results, CLEANED)
 
 
 def _aligned(
-    settings: PassageSettings, own_words: np.ndarray, source_id: int, offset: int, words: bytes, chain: list[dict]
+    settings: PassageSettings, own_words: np.ndarray, source_id: int, offset: int, words: bytes, chain: list[Match]
 ) -> Iterator[tuple]:
-    first = max(0, chain[0]["start"] - 2 * settings.margin)
-    nearby = own_words[first : chain[-1]["start"] + chain[-1]["length"] + 2 * settings.margin].tolist()
-    matches = [Match(match["start"] - first, match["source_start"] - offset, match["length"]) for match in chain]
-    for found in align_chain(matches, nearby, np.frombuffer(words, np.uint32).tolist(), settings.min_identity):
+    first = max(0, chain[0].start - 2 * settings.margin)
+    nearby = memoryview(own_words[first : chain[-1].start + chain[-1].length + 2 * settings.margin])
+    matches = [Match(start - first, source_start - offset, length) for start, source_start, length in chain]
+    for found in align_chain(matches, nearby, memoryview(words).cast("I"), settings.min_identity):
         if found.end - found.start >= settings.min_words:
             source = None if source_id == LAST_ID else source_id, found.source_start + offset, found.source_end + offset
             yield found.start + first, found.end + first, *source, found.identity
