@@ -123,3 +123,18 @@ def test_nulls_repeated_rows_and_clashing_columns(frame):
 
 def test_empty_table(frame):
     assert cleaned(frame, []) == []
+
+
+def replaced(passage, places):
+    """A copy with edits that are made up for the test."""
+    return [f"edit{place}" if place in places else word for place, word in enumerate(passage)]
+
+
+def test_an_edited_copy_is_found_however_many_older_documents_hold_its_phrases(frame, without_broadcasts):
+    texts, expected = [], []
+    for n_older in (1, 40):
+        passage = words(n_older, 100)
+        older = [passage[start : start + 40] for start in range(0, 70, 10)] * n_older
+        texts += [*older, passage, replaced(passage, {33, 66})]
+        expected += [0] * (len(older) + 1) + [100]
+    assert [row.n_removed_words for row in cleaned(frame, list(enumerate(map(" ".join, texts))))] == expected

@@ -72,7 +72,7 @@ def fuse_matches(matches: Sequence[Match]) -> list[Match]:
     return sorted(fused)
 
 
-def chain_matches(matches: Sequence[Match]) -> list[list[Match]]:
+def chain_matches(matches: Sequence[Match], gap_cost: float = GAP_COST) -> list[list[Match]]:
     """Divide matches, sorted by start, into chains that advance in both texts. The best chain comes first.
 
     A sweep enters each match that has ended into a Fenwick tree over the source's positions, with the part
@@ -87,10 +87,10 @@ def chain_matches(matches: Sequence[Match]) -> list[list[Match]]:
     for start, source_start, length in matches:
         while matches[waiting[-1]].start + matches[waiting[-1]].length <= start:
             ended = matches[index := waiting.pop()]
-            entry = scores[index] + GAP_COST * (ended.start + ended.source_start + 2 * ended.length), index
+            entry = scores[index] + gap_cost * (ended.start + ended.source_start + 2 * ended.length), index
             tree.raise_to(bisect_left(source_ends, ended.source_start + ended.length), entry)
         best, index = tree.best_of_first(bisect_right(source_ends, source_start))
-        gain = best - GAP_COST * (start + source_start)
+        gain = best - gap_cost * (start + source_start)
         scores.append(length + max(gain, 0))
         before.append(index if gain > 0 else -1)
 

@@ -8,14 +8,16 @@
    first holder of each makes every window of it a seed. So no repeated window goes unmatched.
 4. The matches between a document and one source are chained in order, with costs for the gaps.
 5. Each chain fetches just the source's words around it, and is aligned where its own document is.
+6. That settles most copies cheaply. For the words still left, `edited_passages` searches all earlier documents.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import islice
 
 import numpy as np
@@ -37,27 +39,17 @@ from tillroll.llm.batches import (
 )
 from tillroll.llm.chaining import Match, align_chain, chain_matches, fuse_matches
 from tillroll.llm.corpus import LAST_ID, ROW_KEY, Corpus, text_bytes
-from tillroll.llm.words import gram_hashes, scramble, sliding_minima, split_words
+from tillroll.llm.edited_passages import PASSAGE, SOURCE_KEY, with_edited_passages
+from tillroll.llm.words import count_words, gram_hashes, scramble, sliding_minima, split_words
 from tillroll.operators.joins import lookup_join, use_all_cores
 from tillroll.sources.scratch import materialize, release, release_shuffles, supersede
 from tillroll.validation import require_positive, require_share
 
-SOURCE_KEY = ["source_id", "source_hash"]
 # The variant tells the stretches of one anchor apart. It is 0 for other seeds, whose anchor is their hash.
 SEED_KEY = ["anchor", "variant"]
 SEEDS = "id long, text_hash long, anchor long, variant long, start int, length int"
 IS_FIRST_HOLDER = "id = source_id AND text_hash = source_hash"
 CHAINS = "array<array<struct<start: int, source_start: int, length: int>>>"
-PASSAGE = pa.struct(
-    {
-        "start": pa.int32(),
-        "end": pa.int32(),
-        "source_doc_id": pa.int64(),
-        "source_start": pa.int32(),
-        "source_end": pa.int32(),
-        "identity": pa.float64(),
-    }
-)
 CLEANED = pa.struct(
     {"passages": pa.list_(PASSAGE), "n_words": pa.int64(), "n_removed_words": pa.int64(), "kept_text": pa.string()}
 )
@@ -68,9 +60,8 @@ WORD = re.compile(rb"\S+")
 class PassageSettings:
     """A passage has at least `min_words` words, of which a share of `min_identity` needs no edit.
 
-    Any `min_words` unchanged words are found. An edited passage is found through its short seeds, if one of
-    them first occurs in a copy of it; any `seed_words + seed_spacing - 1` unchanged words hold one. An
-    alignment extends up to `margin` source words beyond a chain's outer seeds.
+    It begins and ends with `seed_words` unchanged words. The other settings tune the quick first search: it
+    takes one run of `seed_words` in every `seed_spacing`, and aligns up to `margin` words beyond a chain.
     """
 
     min_words: int = 50
@@ -84,6 +75,11 @@ class PassageSettings:
         for name in ("min_words", "seed_words", "seed_spacing", "margin"):
             require_positive(name, getattr(self, name))
 
+    @cached_property
+    def reach(self) -> int:
+        """The length of two pieces of `min_words` with all the edits that they allow between them."""
+        return math.ceil(2 * self.min_words / self.min_identity) if self.min_identity else 2**30
+
 
 def remove_fuzzy_passages(
     docs: DataFrame, settings: PassageSettings = PassageSettings(), id_col: str = "doc_id", text_col: str = "text"
@@ -110,12 +106,26 @@ def remove_fuzzy_passages(
     chains = supersede(_chains(matches.union(window_matches)), matches, window_matches)
     evidence = supersede(_with_source_words(chains, sources, settings.margin), chains, sources)
     release_shuffles(docs.sparkSession)
-    cleaned = text_udf(partial(_clean_texts, settings), from_arrow_type(CLEANED))(text_bytes(), "chains")
-    rows = use_all_cores(corpus.join(evidence, "left")).withColumn("cleaned", cleaned).select("*", "cleaned.*")
+    passages = _passages(corpus, evidence, settings).groupBy(*ROW_KEY).agg(F.collect_set("passage").alias("found"))
+    cleaned = text_udf(_clean_texts, from_arrow_type(CLEANED))(text_bytes(), "found")
+    rows = use_all_cores(corpus.join(passages, "left")).withColumn("cleaned", cleaned).select("*", "cleaned.*")
     rows = rows.withColumn("kept_text", F.coalesce("kept_text", "text"))
     return corpus.restore(rows, "passages", "n_words", "n_removed_words", "kept_text")
 
 
+def _passages(corpus: Corpus, evidence: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Replace a stored table of chains by one with each `passage` along them, and each that they have missed."""
+    hashed = corpus.bodies().withColumn("body", text_udf(_word_hashes, "binary")("body")).dropDuplicates(ROW_KEY)
+    aligned = text_udf(partial(_align_texts, settings), from_arrow_type(pa.list_(PASSAGE)))("body", "chains")
+    chained = use_all_cores(hashed.join(evidence.hint("shuffle_hash"), ROW_KEY, "left"))
+    texts = supersede(chained.select(*ROW_KEY, "body", aligned.alias("passages")), evidence)
+    release_shuffles(texts.sparkSession)
+    found = texts.select(*ROW_KEY, F.explode("passages").alias("passage"))
+    found = with_edited_passages(texts.drop("passages"), found, settings)
+    release(texts)
+    return found
+
+
 def _shared_seeds(corpus: Corpus, settings: PassageSettings) -> DataFrame:
     """The short seeds and the stretches whose anchor occurs more than once."""
     seeds = materialize(corpus.bodies().mapInArrow(partial(_seeds, settings), SEEDS))
@@ -269,15 +279,23 @@ def _word_hashes(texts: pa.Array) -> pa.Array:
     return binary_array(words.hashes().astype(np.uint32), words.offsets)
 
 
-def _clean_texts(settings: PassageSettings, texts: pa.Array, chain_lists: pa.Array) -> pa.Array:
-    """`kept_text` is null where nothing was cut."""
+def _align_texts(settings: PassageSettings, bodies: pa.Array, chain_lists: pa.Array) -> pa.Array:
     *of_source, matches = chain_lists.flatten().flatten()
     chains = zip(*(python_values(field).tolist() for field in of_source), _as_matches(matches))
-    columns, results = (texts, _word_hashes(texts), chain_lists.value_lengths().fill_null(0)), []
-    for text, packed, n_chains in zip(*map(python_values, columns)):
+    results = []
+    for packed, n_chains in zip(*map(python_values, (bodies, chain_lists.value_lengths().fill_null(0)))):
         words = np.frombuffer(packed, np.uint32)
-        passages = _outermost(one for chain in islice(chains, n_chains) for one in _aligned(settings, words, *chain))
-        results.append((passages, len(words), *_without(text, passages)))
+        passages = (one for chain in islice(chains, n_chains) for one in _aligned(settings, words, *chain))
+        results.append(_outermost(passages))
+    return pa.array(results, pa.list_(PASSAGE))
+
+
+def _clean_texts(texts: pa.Array, passage_lists: pa.Array) -> pa.Array:
+    """`kept_text` is null where nothing was cut."""
+    results = []
+    for text, n_words, found in zip(python_values(texts), count_words(texts).to_pylist(), passage_lists.to_pylist()):
+        passages = _outermost(tuple(one.values()) for one in found or [])
+        results.append((passages, n_words, *_without(text, passages)))
     return pa.array(results, CLEANED)
 
 
