@@ -15,10 +15,12 @@ from tests.comparing import assert_same_rows, connect
 from tillroll.jobs import modelling
 from tillroll.operators.models import affinity
 from tillroll.operators.models.forecasting import backtest, calendar_factors
+from tillroll.operators.models.neighbours import cosine_neighbours
 from tillroll.operators.models.recommendations import recommend
 from tillroll.operators.models.segments import segment_baskets
 from tillroll.plans import sql_parts as sql
 from tillroll.plans.inputs import cleaned_lines, web_lines
+from tillroll.sources.scratch import materialize
 
 LINES = "receipt_id string, product_id string"
 SERIES = "product string, day date, amount double"
@@ -223,3 +225,25 @@ def test_substitutes_are_found_however_many_companions_they_have(frame):
     baskets = 2 * [[one, f"{size}-{n}"] for pair, size in rivals.items() for one in pair for n in range(size)]
     found = affinity.product_substitutes(frame(receipt_lines(baskets), LINES)).where("product_id > 'a'")
     assert_same_rows(found, [(one, 1, other, 1.0) for pair in rivals for one, other in (pair, pair[::-1])])
+
+
+@pytest.mark.parametrize("n_vectors", [500, 4_000])
+def test_neighbours_are_those_of_brute_force(frame, n_vectors):
+    rng, vectors, popularity = np.random.default_rng(0), np.zeros((n_vectors, 600)), 1 / np.arange(5, 605)
+    for vector in vectors:
+        features = rng.choice(600, rng.integers(1, 25), p=popularity / popularity.sum())
+        vector[features] = rng.random(len(features)) + 0.1
+    vectors[:40] = vectors[0]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = (vectors @ vectors.T).round(9)
+    np.fill_diagonal(cosines, 0)
+    cosines[30, :20] = 0
+    best = np.argsort(-cosines, kind="stable")[:, :5].tolist()
+    expected = {(one, other) for one, others in enumerate(best) for other in others if cosines[one, other] >= 0.2}
+
+    rows = [(one, feature, vectors[one, feature]) for one, feature in np.argwhere(vectors).tolist()]
+    entries = materialize(frame(rows, "id long, feature long, value double"))
+    excluded = frame([(30, other) for other in range(20)], "one long, other long")
+    found = {(row.id, row.neighbour): row.cosine for row in cosine_neighbours(entries, 5, 0.2, excluded).collect()}
+    assert len(expected & set(found)) == len(expected) == len(found)
+    assert np.allclose(list(found.values()), [cosines[pair] for pair in found])
