@@ -138,3 +138,13 @@ def test_an_edited_copy_is_found_however_many_older_documents_hold_its_phrases(f
         texts += [*older, passage, replaced(passage, {33, 66})]
         expected += [0] * (len(older) + 1) + [100]
     assert [row.n_removed_words for row in cleaned(frame, list(enumerate(map(" ".join, texts))))] == expected
+
+
+def test_copies_with_scattered_edits_are_cut_down_to_the_lowest_identity(frame):
+    chance, texts = random.Random(1), []
+    edits = [(n, range(step - 1, n - 4, step)) for n, step in [(60, 10), (100, 7), (54, 5), (399, 5)] * 10]
+    edits += [(n, chance.sample(range(4, n - 4), n // step)) for n in (50, 60, 100) for step in (5, 7, 10, 20) * 20]
+    for number, (n_words, places) in enumerate(edits):
+        texts += [words(number, n_words), replaced(words(number, n_words), places)]
+    found = cleaned(frame, list(enumerate(map(" ".join, texts))))
+    assert [row.n_removed_words for row in found] == [n for n_words, _ in edits for n in (0, n_words)]

@@ -61,18 +61,18 @@ class PassageSettings:
     """A passage has at least `min_words` words, of which a share of `min_identity` needs no edit.
 
     It begins and ends with `seed_words` unchanged words. The other settings tune the quick first search: it
-    takes one run of `seed_words` in every `seed_spacing`, and aligns up to `margin` words beyond a chain.
+    takes one run of `minimizer_words` in every `seed_spacing`, and aligns up to `margin` words beyond a chain.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 6
+    minimizer_words: int = 6
     seed_spacing: int = 20
     margin: int = 128
 
     def __post_init__(self) -> None:
         require_share("min_identity", self.min_identity)
-        for name in ("min_words", "seed_words", "seed_spacing", "margin"):
+        for name in ("min_words", "minimizer_words", "seed_spacing", "margin"):
             require_positive(name, getattr(self, name))
 
     @cached_property
@@ -80,6 +80,13 @@ class PassageSettings:
         """The length of two pieces of `min_words` with all the edits that they allow between them."""
         return math.ceil(2 * self.min_words / self.min_identity) if self.min_identity else 2**30
 
+    @cached_property
+    def seed_words(self) -> int:
+        """The longest run of unchanged words that every passage holds, however its edits are spread."""
+        lengths = np.arange(self.min_words, 2 * self.min_words + 2)
+        n_edits = np.floor(lengths * (1 - self.min_identity) + 1e-9)
+        return max(1, int(np.ceil((lengths - n_edits) / (n_edits + 1)).min()))
+
 
 def remove_fuzzy_passages(
     docs: DataFrame, settings: PassageSettings = PassageSettings(), id_col: str = "doc_id", text_col: str = "text"
@@ -201,7 +208,7 @@ def _seeds(settings: PassageSettings, batches: Iterable[pa.RecordBatch]) -> Iter
 
 def _minimizers(settings: PassageSettings, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each short run of words whose hash is the lowest among some `seed_spacing` consecutive runs of its text."""
-    length, spacing = settings.seed_words, settings.seed_spacing
+    length, spacing = settings.minimizer_words, settings.seed_spacing
     runs = gram_hashes(hashes, length)
     windows = ranges(offsets[:-1], np.maximum(np.diff(offsets) - length - spacing + 2, 0))
     minima = np.zeros(len(runs) + spacing - 1, np.uint64)
