@@ -13,6 +13,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, connect
 from tillroll.jobs import modelling
+from tillroll.operators.cooccurrence import NARROW_ROWS
 from tillroll.operators.models import affinity
 from tillroll.operators.models.forecasting import backtest, calendar_factors
 from tillroll.operators.models.neighbours import cosine_neighbours
@@ -247,3 +248,15 @@ def test_neighbours_are_those_of_brute_force(frame, n_vectors):
     found = {(row.id, row.neighbour): row.cosine for row in cosine_neighbours(entries, 5, 0.2, excluded).collect()}
     assert len(expected & set(found)) == len(expected) == len(found)
     assert np.allclose(list(found.values()), [cosines[pair] for pair in found])
+
+
+@pytest.mark.parametrize("model", [affinity.product_substitutes, affinity.product_communities])
+def test_the_length_of_a_receipt_does_not_change_the_result(frame, model):
+    def result(n_lines: int) -> list:
+        long = [["lock", "key"], ["lock", "key"], ["rare1", "rare2", "rare3"], ["butter", "bread"]]
+        baskets = [basket + basket[:1] * (n_lines - len(basket)) for basket in long]
+        baskets += [["butter", "bread"], ["margarine", "bread"], ["margarine", "bread"]]
+        return sorted(model(frame(receipt_lines(baskets), LINES)).collect())
+
+    found = result(NARROW_ROWS + 1)
+    assert found and found == result(NARROW_ROWS)

@@ -76,15 +76,6 @@ class Cooccurrence:
             pairs = _with_higher_count(pairs, self._wide.pairs(min_shared, min_share, self.member_counts))
         return self.with_member_counts(pairs).where(n_shared / F.greatest("n_member", "n_partner") >= min_share)
 
-    def network(self) -> tuple[DataFrame, DataFrame | None]:
-        """Who meets whom, in a size that is linear in the input.
-
-        First the pairs that share two or more narrow groups, with all three counts. Then each `member` of a wide
-        group with that group's `number`, which stands for its links to all the other members.
-        """
-        pairs = self.with_member_counts(self._count_narrow().where("n_shared > 1"))
-        return pairs, self._wide and self._wide.members.select("member", F.explode("groups").alias("number"))
-
     def top_partners(self, k: int, excluded: DataFrame | None = None) -> DataFrame:
         """Each member's `k` partners with the most shared groups; ties go to the smaller partner.
 
