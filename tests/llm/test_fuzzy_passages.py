@@ -148,3 +148,15 @@ def test_copies_with_scattered_edits_are_cut_down_to_the_lowest_identity(frame):
         texts += [words(number, n_words), replaced(words(number, n_words), places)]
     found = cleaned(frame, list(enumerate(map(" ".join, texts))))
     assert [row.n_removed_words for row in found] == [n for n_words, _ in edits for n in (0, n_words)]
+
+
+def test_short_pieces_are_joined_over_any_gap_that_the_identity_allows(frame):
+    texts = []
+    for number, n_new in enumerate([13, 22, 23]):
+        passage = words(number, 90)
+        texts += [passage, [*passage[:45], *(f"new{place}" for place in range(n_new)), *passage[45:]]]
+    passage = words(9, 110)
+    texts += [passage, passage[:45] + passage[65:]]
+    found = cleaned(frame, list(enumerate(map(" ".join, texts))))
+    assert [row.n_removed_words for row in found] == [0, 103, 0, 112, 0, 0, 0, 90]
+    assert [tuple(one) for one in found[1].passages] == [(0, 103, 0, 0, 90, 1 - 13 / 103)]

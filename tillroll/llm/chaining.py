@@ -8,14 +8,16 @@ from itertools import compress, count, pairwise
 from operator import ne
 from typing import NamedTuple
 
+import numpy as np
+
 # A chain gains one for each matched word and loses this for each word skipped, on either side.
 GAP_COST = 0.125
 # An alignment gains one for each word that it advances and loses this for each edit.
 EDIT_COST = 4
-# An extension ends after this many edits without a new best score.
+# An extension beyond the outer seeds ends after this many edits without a new best score.
 PATIENCE = 6
-# A gap that needs more edits than this parts two passages.
-MAX_GAP_EDITS = 12
+# A gap that needs more edits than this is kept out of the passages, unless a piece beside it is too short alone.
+WIDE_GAP_EDITS = 12
 
 
 class Match(NamedTuple):
@@ -106,35 +108,66 @@ def chain_matches(matches: Sequence[Match], gap_cost: float = GAP_COST) -> list[
     return chains
 
 
-def align_chain(chain: Sequence[Match], words: Sequence, source: Sequence, min_identity: float) -> Iterator[Passage]:
-    """The passages along a chain: its gaps are aligned and its ends extended.
+def align_chain(
+    chain: Sequence[Match], words: Sequence, source: Sequence, min_identity: float, min_words: int
+) -> Iterator[Passage]:
+    """The passages of `min_words` or more along a chain: its gaps are aligned and its ends extended.
 
-    Where a gap is too unlike, or the whole falls below `min_identity`, the chain is cut at its worst gap.
+    Where a gap is wide, or the whole falls below `min_identity`, the chain is cut at its worst gap. A piece that
+    is then too short is joined to its neighbours again, over any gaps that `min_identity` allows.
     """
+
+    def core(first: int, last: int, n_edits: int) -> Passage:
+        head, tail = chain[first], chain[last]
+        end, source_end = tail.start + tail.length, tail.source_start + tail.length
+        return Passage(head.start, end, head.source_start, source_end, n_edits)
+
+    def aligned(first: int, last: int) -> Passage:
+        inner = core(first, last, sum(gaps[first:last]))
+        passage = _extended(inner, words, source, PATIENCE)
+        return passage if passage.identity >= min_identity else _extended(inner, words, source, 0)
+
+    whole = _extended(core(0, -1, 0), words, source, PATIENCE) if len(chain) > 1 else core(0, 0, 0)
+    too_many = int((1 - min_identity) * max(whole.end - whole.start, whole.source_end - whole.source_start) + 1e-9) + 1
     gaps = [
         edit_distance(
             words[one.start + one.length : following.start],
             source[one.source_start + one.length : following.source_start],
-            MAX_GAP_EDITS + 1,
+            max(too_many, WIDE_GAP_EDITS + 1),
         )
         for one, following in pairwise(chain)
     ]
-    parts = [(0, len(chain) - 1)]
+    parts, left_over = [(0, len(chain) - 1)], []
     while parts:
         first, last = parts.pop()
-        head, tail, inner = chain[first], chain[last], gaps[first:last]
-        if max(inner, default=0) <= MAX_GAP_EDITS:
-            core = Passage(
-                head.start, tail.start + tail.length, head.source_start, tail.source_start + tail.length, sum(inner)
-            )
-            passage = _extended(core, words, source, PATIENCE)
-            if passage.identity < min_identity:
-                passage = _extended(core, words, source, 0)
-            if passage.identity >= min_identity:
+        inner = gaps[first:last]
+        if max(inner, default=0) <= WIDE_GAP_EDITS and (passage := aligned(first, last)).identity >= min_identity:
+            if passage.end - passage.start >= min_words:
                 yield passage
-                continue
+            else:
+                left_over += range(first, last + 1)
+            continue
         worst = first + inner.index(max(inner))
         parts += [(worst + 1, last), (first, worst)]
+    if left_over and whole.end - whole.start >= min_words:
+        yield from (aligned(*part) for part in _bridges(chain, gaps, np.array(left_over), min_identity, min_words))
+
+
+def _bridges(
+    chain: Sequence[Match], gaps: list[int], wanted: np.ndarray, min_identity: float, min_words: int
+) -> list[tuple[int, int]]:
+    """For the `wanted` matches, the first and last match of the passages with the fewest edits that hold them."""
+    starts, source_starts, lengths = np.array(chain).T
+    edits, fewest, parts = np.cumsum([0, *gaps]), np.full(len(wanted), np.inf), np.zeros((len(wanted), 2), int)
+    for first in range(wanted.max() + 1):
+        n_words = (starts + lengths)[first:] - starts[first]
+        longer = np.maximum(n_words, (source_starts + lengths)[first:] - source_starts[first])
+        is_passage = (n_words >= min_words) & (1 - (edits[first:] - edits[first]) / longer >= min_identity)
+        if len(lasts := first + np.flatnonzero(is_passage)):
+            last = lasts.take(lasts.searchsorted(wanted), mode="clip")
+            better = (first <= wanted) & (wanted <= last) & (edits[last] - edits[first] < fewest)
+            fewest[better], parts[better, 0], parts[better, 1] = edits[last[better]] - edits[first], first, last[better]
+    return sorted(set(map(tuple, parts[fewest < np.inf].tolist())))
 
 
 def edit_distance(one: Sequence, other: Sequence, at_most: int) -> int:

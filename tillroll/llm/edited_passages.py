@@ -222,10 +222,9 @@ def _compare(settings: PassageSettings, source: bytes, source_id: int, regions:
             if probes.searchsorted(chain[0].start) == probes.searchsorted(chain[-1].start + chain[-1].length):
                 continue
             texts = memoryview(words).cast("I"), memoryview(source).cast("I")
-            for found in align_chain(chain, *texts, settings.min_identity):
-                if found.end - found.start >= settings.min_words:
-                    there = None if source_id == LAST_ID else source_id, found.source_start, found.source_end
-                    yield *key, (found.start + offset, found.end + offset, *there, found.identity)
+            for found in align_chain(chain, *texts, settings.min_identity, settings.min_words):
+                there = None if source_id == LAST_ID else source_id, found.source_start, found.source_end
+                yield *key, (found.start + offset, found.end + offset, *there, found.identity)
 
 
 def _runs(length: int, starts: np.ndarray, source_starts: np.ndarray) -> list[Match]:

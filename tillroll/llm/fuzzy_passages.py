@@ -312,10 +312,9 @@ def _aligned(
     first = max(0, chain[0].start - 2 * settings.margin)
     nearby = memoryview(own_words[first : chain[-1].start + chain[-1].length + 2 * settings.margin])
     matches = [Match(start - first, source_start - offset, length) for start, source_start, length in chain]
-    for found in align_chain(matches, nearby, memoryview(words).cast("I"), settings.min_identity):
-        if found.end - found.start >= settings.min_words:
-            source = None if source_id == LAST_ID else source_id, found.source_start + offset, found.source_end + offset
-            yield found.start + first, found.end + first, *source, found.identity
+    for found in align_chain(matches, nearby, memoryview(words).cast("I"), settings.min_identity, settings.min_words):
+        source = None if source_id == LAST_ID else source_id, found.source_start + offset, found.source_end + offset
+        yield found.start + first, found.end + first, *source, found.identity
 
 
 def _outermost(passages: Iterable[tuple]) -> list[tuple]:
