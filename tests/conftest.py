@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.session import build_session
+from tillroll.sources import scratch
 from tillroll.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -67,3 +69,25 @@ def uncoalesced(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def shuffled_bytes(spark, monkeypatch) -> list[int]:
+    """Fills with the size of the shuffle files that each intermediate table takes to compute."""
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    sizes, write = [], scratch._written
+
+    def on_disk() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    def measured(*arguments):
+        older, written = on_disk(), write(*arguments)
+        sizes.append(sum(size for file, size in on_disk().items() if file not in older))
+        return written
+
+    monkeypatch.setattr(scratch, "_written", measured)
+    return sizes

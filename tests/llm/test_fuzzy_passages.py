@@ -160,3 +160,25 @@ def test_short_pieces_are_joined_over_any_gap_that_the_identity_allows(frame):
     found = cleaned(frame, list(enumerate(map(" ".join, texts))))
     assert [row.n_removed_words for row in found] == [0, 103, 0, 112, 0, 0, 0, 90]
     assert [tuple(one) for one in found[1].passages] == [(0, 103, 0, 0, 90, 1 - 13 / 103)]
+
+
+def test_no_step_shuffles_much_more_than_the_text(frame, shuffled_bytes):
+    lines = [words(number, 10) for number in range(40)]
+    texts = [
+        " ".join([*lines[number % 40], *words(100 + number, 34), *lines[number // 40], *words(5000 + number, 500)])
+        for number in range(1600)
+    ]
+    assert [row.kept_text for row in cleaned(frame, list(enumerate(texts)))] == texts
+    assert max(shuffled_bytes) < 3 * sum(map(len, texts))
+
+
+def test_edited_copies_are_found_across_waves(frame, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.shared_seeds.WAVE_WORDS", 1)
+    monkeypatch.setattr("tillroll.llm.edited_passages.WAVE_BYTES", 1)
+    texts = []
+    for number in range(40):
+        passage = words(number, 99)
+        shorter = [word for place, word in enumerate(passage) if place % 6 != 4]
+        texts += [passage, passage, passage, replaced(passage, range(4, 95, 5)), shorter]
+    found = cleaned(frame, list(enumerate(map(" ".join, texts))))
+    assert [row.n_removed_words for row in found] == [0, 99, 99, 99, 83] * 40
