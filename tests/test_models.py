@@ -260,3 +260,19 @@ def test_the_length_of_a_receipt_does_not_change_the_result(frame, model):
 
     found = result(NARROW_ROWS + 1)
     assert found and found == result(NARROW_ROWS)
+
+
+def test_neighbours_are_exact_across_waves_and_no_candidate_is_shuffled(frame, shuffled_bytes, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.models.neighbours.BLOCK_ENTRIES", 8_000, raising=False)
+    rng = np.random.default_rng(0)
+    vectors = rng.random((2_000, 400)) * (rng.random((2_000, 400)) < 0.08)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = (vectors @ vectors.T).round(9)
+    np.fill_diagonal(cosines, 0)
+    best = np.argsort(-cosines, kind="stable")[:, :3].tolist()
+
+    rows = [(one, feature, vectors[one, feature]) for one, feature in np.argwhere(vectors).tolist()]
+    entries = materialize(frame(rows, "id long, feature long, value double"))
+    found = cosine_neighbours(entries, 3, 0.1, frame([], "one long, other long")).drop("cosine")
+    assert_same_rows(found, [(one, other, at) for one, others in enumerate(best) for at, other in enumerate(others, 1)])
+    assert max(shuffled_bytes) < 400 * len(rows)
