@@ -17,6 +17,8 @@ from tillroll.llm.tables import read_corpus_table
 from tillroll.sources.scratch import materialize_step, release, release_shuffles
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# A repeat of this many words is a passage, even if its words are short.
+PASSAGE_WORDS = 50
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,11 +33,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all 400-byte strings that occur twice and update `n_chars`. A row goes if that leaves nothing of its text.
+    """Cut all strings of 400 bytes and all runs of 50 words that occur twice, and update `n_chars`.
 
-    Null and empty texts pass unchanged.
+    A row goes if that leaves nothing of its text. Null and empty texts pass unchanged.
     """
-    cleaned = exact_repeats.remove_repeats(docs.select(*COLUMNS))
+    cleaned = exact_repeats.remove_repeats(docs.select(*COLUMNS), min_words=PASSAGE_WORDS)
     first_cut = F.get("removed_spans", 0)
     is_emptied = (first_cut["end"] - first_cut["start"] == F.octet_length("text")).eqNullSafe(True)
     changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}

@@ -126,3 +126,18 @@ def test_the_pipeline_runs_on_null_and_empty_texts_and_on_no_rows(spark, frame,
     docs = [(None,) * 5, (1, "", None, None, None), (2, "one text", None, None, None)] * n_copies
     result = corpus_pipeline.run(spark, write_corpus(frame, tmp_path, docs, []))
     assert [(row.doc_id, row.n_tokens) for row in result.collect()] == [(2, 2)] * bool(n_copies)
+
+
+def test_the_pipeline_cuts_fifty_repeated_words_however_short_they_are(spark, frame):
+    fifty, fewer = (" ".join(f"{letter}{place}" for place in range(n)) for letter, n in (("é", 50), ("b", 49)))
+    one_word, reflowed = "".join(map(str, range(200))), fifty.replace(" ", "\n")
+    cases = [
+        (f"one {fifty} two", "one  two"),
+        (f" thrée\t{reflowed}", " thrée\t"),
+        (f"{fifty} four <{one_word}>", " four <>"),
+        (f"({one_word})", "()"),
+        *((text, text) for text in (f"five {fewer} six", f"seven {fewer} eight", "", None)),
+    ]
+    rows = [(number, text, None, None, 0) for number, (text, _) in enumerate([*cases, (fifty, "")])]
+    cut = corpus_pipeline.cut_repeats(spark, frame(rows, DOCUMENTS), "").orderBy("doc_id").collect()
+    assert [row.text for row in cut] == [kept for _, kept in cases]

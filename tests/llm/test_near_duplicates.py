@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.texts import edited, prose, words
-from tillroll.llm import setsketch
+from tillroll.llm import near_duplicates, setsketch
 from tillroll.llm.batches import offsets_of
 from tillroll.llm.near_duplicates import NearSettings, drop_near_duplicates, near_duplicate_groups
 from tillroll.llm.words import scramble
@@ -86,3 +86,16 @@ def test_one_row_of_each_group_stays_with_its_columns(frame):
 
 def test_empty_table(frame):
     assert_exact(frame, [], NearSettings())
+
+
+def test_two_components_are_linked_once_however_many_tiles_they_share(frame, monkeypatch):
+    relabel, rounds = near_duplicates.relabel_connected, []
+
+    def recorded(rows, label, links):
+        rounds.append(list(map(tuple, links.collect())))
+        return relabel(rows, label, frame(rounds[-1], links.schema))
+
+    monkeypatch.setattr(near_duplicates, "relabel_connected", recorded)
+    copies = [edited(prose(1, 200), number % 6, number) for number in range(150)]
+    assert_exact(frame, list(enumerate(copies)), NearSettings(block_nodes=8))
+    assert any(rounds) and all(len(links) == len(set(map(frozenset, links))) for links in rounds)
