@@ -3,13 +3,16 @@ from __future__ import annotations
 import random
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import prose, words
-from tillroll.llm import chaining
+from tillroll.llm import chaining, edited_passages
 from tillroll.llm.chaining import GAP_COST, Match, chain_matches, edit_distance, fuse_matches
-from tillroll.llm.fuzzy_passages import remove_fuzzy_passages
+from tillroll.llm.fuzzy_passages import PassageSettings, remove_fuzzy_passages
+from tillroll.llm.shared_seeds import seed_anchors
 
 
 def gap_cost(one, following):
@@ -182,3 +185,40 @@ def test_edited_copies_are_found_across_waves(frame, monkeypatch):
         texts += [passage, passage, passage, replaced(passage, range(4, 95, 5)), shorter]
     found = cleaned(frame, list(enumerate(map(" ".join, texts))))
     assert [row.n_removed_words for row in found] == [0, 99, 99, 99, 83] * 40
+
+
+def test_a_gap_of_many_edits_takes_few_comparisons_of_words(monkeypatch):
+    comparisons = []
+
+    class Word(str):
+        __hash__ = str.__hash__
+
+        def __eq__(self, other):
+            comparisons.append(other)
+            return super().__eq__(other)
+
+    one, other = ([Word(letter) for letter in text] for text in ("a" * 100 + "b" * 300, "c" * 250 + "b" * 150))
+    assert edit_distance(one, other, at_most=400) == 250
+    assert len(comparisons) < 10 * len(one)
+    monkeypatch.setattr(chaining, "BIT_VECTOR_WORDS", 0)
+    assert edit_distance(one, other, at_most=400) == 250
+
+
+def test_the_bounds_on_periodic_text_skip_only_alignments_that_find_nothing(monkeypatch):
+    chance, options = random.Random(1), PassageSettings()
+
+    def stutter() -> bytes:
+        """Word hashes in long runs, made up for the test."""
+        lengths = chance.choices([1, 3, 9, 18, 27, 42], k=9)
+        return np.repeat(chance.choices(range(1, 7), k=9), lengths).astype(np.uint32).tobytes()
+
+    def compared(text: bytes, source: bytes) -> list[tuple]:
+        region = {"id": 2, "text_hash": 0, "offset": 0, "words": text, "anchors": seed_anchors(options, text)}
+        return list(edited_passages._compare(options, source, 1, pa.array([region])))
+
+    pairs = [(stutter(), stutter()) for _ in range(120)]
+    found = [compared(*pair) for pair in pairs]
+    monkeypatch.setattr(edited_passages, "_is_alignable", lambda _, text, *rest: np.ones(len(text) // 4, bool))
+    monkeypatch.setattr(chaining, "_can_bridge", lambda *_: True)
+    assert found == [compared(*pair) for pair in pairs]
+    assert any(found) and not all(found)
