@@ -12,13 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, exact_repeats, mixing, near_duplicates, quality_classifier
-from tillroll.llm.queries import MIN_SCORE, QUALITY_HOLDOUT, TOKENIZER_FILE, training_labels
+from tillroll.llm.queries import MIN_SCORE, PASSAGE_WORDS, QUALITY_HOLDOUT, TOKENIZER_FILE, training_labels
 from tillroll.llm.tables import read_corpus_table
 from tillroll.sources.scratch import materialize_step, release, release_shuffles
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-# A repeat of this many words is a passage, even if its words are short.
-PASSAGE_WORDS = 50
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -44,11 +44,26 @@ def test_rule_counts_and_nearest_vectors_match_their_statements(spark, small):
     assert_matches_sql(queries.nearest_vectors(spark, small), queries.NEAREST_VECTORS_SQL, small)
 
 
+def passage_bytes(texts: list[tuple[int, str]]) -> list[int]:
+    """For each text, the bytes of its maximal runs of words that are covered by fifty words which occur twice."""
+    bodies = [text.encode() for _, text in texts]
+    windows = [[b" ".join(words[n : n + 50]) for n in range(len(words) - 49)] for words in map(bytes.split, bodies)]
+    seen, sizes = Counter(window for own in windows for window in own), []
+    for body, own in zip(bodies, windows):
+        covered = {n + step for n, window in enumerate(own) if seen[window] > 1 for step in range(50)}
+        words = list(re.finditer(rb"\S+", body))
+        starts = [words[n].start() for n in covered if n - 1 not in covered]
+        ends = [words[n].end() for n in covered if n + 1 not in covered]
+        sizes.append(sum(ends) - sum(starts))
+    return sizes
+
+
 def test_repeated_bytes_match_brute_force(spark, small, texts):
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), n_spans, sha256(kept).hexdigest())
         for (_, text), (doc_id, n_spans, kept) in zip(texts, test_exact_repeats.brute_force(texts, 400))
     ]
+    expected = [(*row, n_bytes) for row, n_bytes in zip(expected, passage_bytes(texts), strict=True)]
     assert_same_rows(queries.repeated_bytes(spark, small), expected)
 
 
@@ -94,6 +109,17 @@ def write_corpus(frame, folder, docs, labels) -> str:
     return str(folder)
 
 
+def test_repeated_passages_of_under_400_bytes_are_reported_but_not_cut(spark, frame, tmp_path):
+    fifty, fewer = (" ".join(f"{letter}{place}" for place in range(n)) for letter, n in (("é", 50), ("b", 49)))
+    texts = [f"one {fifty} two", f"three {fifty}", f"four {fewer} five", f"six {fewer}", "", None]
+    folder = write_corpus(frame, tmp_path, [(number, text, None, None, 0) for number, text in enumerate(texts)], [])
+    expected = [
+        (number, len(body), 0, 0, sha256(body).hexdigest(), len(fifty.encode()) * (number < 2))
+        for number, body in enumerate((text or "").encode() for text in texts)
+    ]
+    assert_same_rows(queries.repeated_bytes(spark, folder), expected)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, frame, tmp_path):
     passage = prose(1000, 90)
     good = {number: prose(number, 150) for number in range(60)} | {59: prose(59, 30_000)}

@@ -26,11 +26,18 @@ MIN_SCORE = 0.3
 # The number of folds, and the one whose labels are held out.
 QUALITY_HOLDOUT = (5, 0)
 TOXICITY_HOLDOUT = (4, 2)
+# A repeat of this many words is a passage, even if its words are short.
+PASSAGE_WORDS = 50
 
 
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document is covered by 400-byte strings that occur twice, with a digest of the rest."""
-    cleaned = exact_repeats.remove_repeats(read_corpus_table(spark, sf_dir, "documents"))
+    """How much of each document is covered by 400-byte strings that occur twice, with a digest of the rest.
+
+    A repeated passage of 50 words may be too short for that cut, so `n_passage_bytes` counts the bytes of all such.
+    """
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    cleaned = exact_repeats.remove_repeats(docs, min_words=PASSAGE_WORDS, cut_words=False)
+    n_passage_bytes = F.aggregate("word_spans", F.lit(0), lambda total, span: total + (span["end"] - span["start"]))
     n_bytes = F.length(text_bytes()).cast("long")
     return cleaned.select(
         "doc_id",
@@ -38,6 +45,7 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        n_passage_bytes.cast("long").alias("n_passage_bytes"),
     )
 
 
