@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import prose, words
-from tillroll.llm import chaining, edited_passages
+from tillroll.llm import chaining, edited_passages, first_holders
 from tillroll.llm.chaining import GAP_COST, Match, chain_matches, edit_distance, fuse_matches
 from tillroll.llm.fuzzy_passages import PassageSettings, remove_fuzzy_passages
 from tillroll.llm.shared_seeds import seed_anchors
@@ -222,3 +222,63 @@ def test_the_bounds_on_periodic_text_skip_only_alignments_that_find_nothing(monk
     monkeypatch.setattr(chaining, "_can_bridge", lambda *_: True)
     assert found == [compared(*pair) for pair in pairs]
     assert any(found) and not all(found)
+
+
+def test_periodic_text_just_below_the_identity_is_aligned_in_linear_work(monkeypatch):
+    steps, wavefronts = [], chaining._wavefronts
+
+    def counted(*texts):
+        for front in wavefronts(*texts):
+            steps.append(len(front))
+            assert sum(steps) < 30 * len(source)
+            yield front
+
+    monkeypatch.setattr(chaining, "_wavefronts", counted)
+    source = list(range(30)) * 100
+    text = replaced(range(30), {4, 8, 12, 17, 21, 25, 29}) * 100
+    chain = [Match(place, place, 4) for place, word in enumerate(source) if word in (0, 13)]
+    assert list(chaining.align_chain(chain, text, source, 0.8, 50)) == []
+    assert list(chaining.align_chain(chain[99:100], text, source, 0.75, 50)) == [(0, 2987, 0, 2987, 99 * 7 + 3)]
+
+
+def test_pairs_are_passed_over_only_if_they_add_nothing_to_the_known_cuts(monkeypatch):
+    chance, options, sources, regions = random.Random(2), PassageSettings(), [], []
+    for number in range(150):
+        # Word hashes in long runs, and cuts of the longest, made up for the test.
+        runs, lengths = chance.choices(range(1, 9), k=6), chance.choices([1, 3, 9, 27, 42, 55], k=6)
+        text, ends = np.repeat(runs, lengths).astype(np.uint32).tobytes(), 7 + np.cumsum(lengths)
+        cuts = [{"start": end - 55, "end": end, "source": number % 3} for end in ends[np.array(lengths) == 55]]
+        region = {"id": number, "text_hash": 0, "offset": 7, "words": text, "anchors": seed_anchors(options, text)}
+        regions.append([region | {"cuts": cuts}])
+        theirs = np.repeat(chance.choices(range(1, 9), k=4), chance.choices([2, 9, 30, 45, 70], k=4))
+        sources.append(theirs.astype(np.uint32).tobytes())
+
+    def with_cuts(region: dict, passages: list[tuple]) -> list[tuple]:
+        return chaining.outermost([*passages, *((*cut.values(), 900, 955, 1.0) for cut in region["cuts"])])
+
+    found = edited_passages._compare_all(options, pa.array(sources), pa.array([1] * 150), pa.array(regions))
+    found = [[tuple(one["passage"].values()) for one in row] for row in found.to_pylist()]
+    monkeypatch.setattr(edited_passages, "_is_alignable", lambda _, text, *rest: np.ones(len(text) // 4, bool))
+    monkeypatch.setattr(edited_passages, "_diagonals_left", lambda _, diagonals, *rest: diagonals)
+    n_spared = 0
+    for source, (region,), passages in zip(sources, regions, found, strict=True):
+        every = [row[2] for row in edited_passages._compare(options, source, 1, pa.array([region]))]
+        assert with_cuts(region, passages) == with_cuts(region, every)
+        n_spared += len(every) - len(passages)
+    assert n_spared and any(found)
+
+
+def test_seeds_meet_their_first_occurrence_across_blocks(spark):
+    def block(ids: list[int], seeds: list[tuple]) -> pa.RecordBatch:
+        texts = pa.record_batch({"id": ids, "text_hash": [0] * len(ids)})
+        return first_holders.seed_block(texts, 100 * np.arange(len(ids) + 1), *np.array(seeds).T)
+
+    blocks = [
+        block([9, 2], [(0, 6, -1, 0), (6, 6, 5, 0), (40, 6, 5, 0), (50, 50, 7, 1), (110, 6, -1, 0), (116, 6, 5, 0)]),
+        block([4], [(3, 6, 5, 0), (20, 50, 7, 2), (30, 50, 8, 1)]),
+    ]
+    matches = first_holders.first_holder_matches(spark.createDataFrame(pa.Table.from_batches(blocks)))
+    assert sorted(map(tuple, matches.drop("text_hash", "source_hash").collect())) == [
+        *((4, 2, 3, 16, 6), (4, 4, 20, 20, 50)),
+        *((9, 2, 0, 10, 12), (9, 2, 40, 16, 6), (9, 9, 50, 50, 50)),
+    ]
