@@ -9,8 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of
-from tillroll.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, lookup_join, many_to_many_join, may_match
+from tillroll.operators.joins import (
+    MAX_BROADCAST_ROWS,
+    fits_broadcast,
+    lookup_join,
+    many_to_many_join,
+    may_match,
+    rebalance,
+)
 from tillroll.operators.ranking import lower_medians, running_sums, top_per_group
+from tillroll.session import session_with
 from tillroll.sources.scratch import materialize
 
 
@@ -68,6 +76,14 @@ def test_a_small_file_of_very_many_copies_is_not_broadcast(spark):
     assert joined.count() == MAX_BROADCAST_ROWS + 1
 
 
+@pytest.mark.parametrize(("split_size", "is_divided"), [("128m", False), ("128b", True)])
+def test_a_rebalance_divides_a_key_only_if_it_may_fill_an_input_split(spark, uncoalesced, split_size, is_divided):
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": split_size})
+    rows = session.range(9_000, numPartitions=1).selectExpr("'hot' AS key", "nullif(id, 3) AS id")
+    assert_same_rows(rebalance(rows, ["key"], "id"), rows)
+    assert (largest_task_share(rebalance(rows, ["key"], "id")) < 1) == is_divided
+
+
 def test_running_sums_continue_across_ranges(frame, uncoalesced):
     groups = grouped_values(400)
     rows = [(group, place, value) for group, values in groups.items() for place, value in enumerate(values)]

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.datasets import awkward_tables, write_dataset, write_table
@@ -133,3 +134,55 @@ def test_a_straggler_rewrites_one_bounded_partition_and_batches_leave_no_scratch
     (rewritten,) = {file.parent for file in run() ^ files_before}
     assert spark.read.parquet(str(rewritten)).count() <= 50
     assert set(scratch.iterdir()) == scratch_before
+
+
+def test_a_same_day_batch_reads_its_feeds_once_and_joins_only_new_pairs(spark, warehouse, deliver, monkeypatch):
+    n_read, n_joined = spark.sparkContext.accumulator(0), []
+    join = channels.many_to_many_join
+
+    @F.udf("boolean", useArrow=False)
+    def count_line() -> bool:
+        n_read.add(1)
+        return True
+
+    def counted_batches(warehouse, name, rows, write_batch) -> None:
+        process_available(warehouse, name, rows.where(count_line.asNondeterministic()()), write_batch)
+
+    def counted_join(*arguments):
+        joined = join(*arguments)
+        n_joined.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(channels, "process_available", counted_batches)
+    monkeypatch.setattr(channels, "many_to_many_join", counted_join)
+    matches = channels.match_same_day(warehouse, deliver("store_trx", 0, 1, 2), deliver("web_trx", 0, 1, 2))
+
+    assert n_read.value == warehouse.table("channel_lines").count()
+    # One join declares the table, and each batch takes one more.
+    assert len(n_joined) == 1 + 3
+    assert sum(n_joined) == matches.count() > 0
+
+
+def test_same_day_pairs_survive_late_repeated_and_unusable_lines(warehouse, tmp_path, without_broadcasts):
+    def in_store(receipt: str | None, product: str | None, day: str | None) -> dict:
+        return {"receipt_id": receipt, "product_id": "P1", "supplier_product_id": product, "delivery_date": day}
+
+    def on_web(order: int, product: str | None, day: str | None) -> dict:
+        return {"order_id": order, "product_id": product, "order_date": day}
+
+    # Made-up batches of store and web lines. Nothing in the second one can match.
+    batches = [
+        ([in_store("early", "7", "1.3.2023")] * 2, [on_web(1, "", "0001-01-01"), on_web(2, "7", "2023-03-01")]),
+        ([in_store("x", None, "1.3.2023"), in_store("x", "7", "open")], [on_web(3, None, "1.3.2023")]),
+        ([], [on_web(4, "7", "2023-03-01"), on_web(5, "7", None)]),
+        ([in_store(None, "", "1.1.0001"), in_store("late", "7", "01.03.2023")], []),
+    ]
+    for number, batch in enumerate(batches):
+        feeds = []
+        for name, lines in zip(("store_trx", "web_trx"), batch):
+            write_table(tmp_path / name / f"{number}.parquet", lines, TABLES[name])
+            feeds.append(Feed(str(tmp_path / name), TABLES[name]))
+        matches = channels.match_same_day(warehouse, *feeds)
+
+    expected = [(receipt, order) for receipt in ("early", "early", "late") for order in (2, 4)]
+    assert_same_rows(matches.select("receipt_id", "order_id"), [*expected, (None, 1)])

@@ -17,6 +17,7 @@ MAX_BROADCAST_ROWS = 2_000_000
 ROWS_PER_LANE = 2_000
 LOOKUP_ROWS_PER_LANE = 250
 PIECES_PER_TASK = 8
+PARTS_PER_SPLIT = 4
 KEY_RANGES = 32
 
 
@@ -110,6 +111,18 @@ def use_all_cores(frame: DataFrame) -> DataFrame:
     return frame if input_bytes >= cores * smallest_split else frame.repartition(cores)
 
 
+def rebalance(frame: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Gather the rows of each key in as few tasks as they need, without the sampling pass of a range shuffle.
+
+    Adaptive execution divides a large key, but not what one reading task holds of it. So as the input
+    grows to fill its splits, each key is also dealt into up to `PARTS_PER_SPLIT` parts by `spread_by`.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    fullness = min(1, estimated_bytes(frame) / (cores * _sql_settings(frame).filesMaxPartitionBytes()))
+    part = F.pmod(F.xxhash64(spread_by), F.lit(max(1, math.ceil(fullness * PARTS_PER_SPLIT))))
+    return frame.withColumn("_part", part).hint("rebalance", *keys, "_part").drop("_part")
+
+
 def may_match(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The part of a large stored table that can match a batch on a text or integer `key`, found without a shuffle.
 

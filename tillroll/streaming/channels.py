@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label
-from tillroll.operators.channels import store_sales, web_sales
+from tillroll.operators.channels import CHANNELS, store_sales, web_sales
 from tillroll.operators.cleaning import clean
-from tillroll.operators.joins import many_to_many_join
+from tillroll.operators.joins import many_to_many_join, rebalance
 from tillroll.sources.incremental import AppendTable
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.feeds import Feed, process_available
@@ -26,15 +26,13 @@ def match_same_day(warehouse: Warehouse, store_feed: Feed, web_feed: Feed) -> Da
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        history.append(batch_id, batch.repartitionByRange("channel", *reversed(MATCH_KEYS), "receipt_id", "order_id"))
+        seen = _save_lines(history, batch_id, batch)
         is_new, is_old = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
-        saved = history.read()
-        # The calendar bounds the number of days.
-        days = saved.where(is_new).select("month", F.unix_date("sale_date")).distinct().collect()
-        dates = ", ".join(f"date_from_unix_date({day})" for _, day in days) or "NULL"
-        lines = saved.where(F.col("month").isin({month for month, _ in days})).where(f"sale_date IN ({dates})")
-        new_store_lines = _pairs(lines.where(is_new), lines.where(is_new | is_old))
-        matches.append(batch_id, new_store_lines.unionByName(_pairs(lines.where(is_old), lines.where(is_new))))
+        dates = ", ".join(f"date_from_unix_date({day})" for day in seen["days"]) or "NULL"
+        lines = history.read().where(f"sale_date IN ({dates})")
+        store_side = lines.where(is_new | (is_old & F.col("month").isin(seen["web_months"])))
+        web_side = lines.where(is_new | (is_old & F.col("month").isin(seen["store_months"])))
+        matches.append(batch_id, _pairs(store_side, web_side, batch_id))
 
     spark = warehouse.spark
     sales = (
@@ -48,14 +46,37 @@ def match_same_day(warehouse: Warehouse, store_feed: Feed, web_feed: Feed) -> Da
     matches = AppendTable(warehouse, "same_day_matches")
     history.declare(sales)
     no_lines = history.read().limit(0)
-    matches.declare(_pairs(no_lines, no_lines))
+    matches.declare(_pairs(no_lines, no_lines, 0))
     process_available(warehouse, matches.name, sales, write_batch)
     return matches.read().drop("batch_id")
 
 
-def _pairs(store_side: DataFrame, web_side: DataFrame) -> DataFrame:
-    store = store_side.where("channel = 'store'").selectExpr(*MATCH_KEYS, "receipt_id", "revenue AS store_revenue")
-    web = web_side.where("channel = 'web'").selectExpr(*MATCH_KEYS, "order_id", "revenue AS web_revenue")
-    return many_to_many_join(store, web, MATCH_KEYS).select(
-        *MATCH_KEYS, "receipt_id", "order_id", "store_revenue", "web_revenue"
+def _save_lines(history: AppendTable, batch_id: int, lines: DataFrame) -> dict[str, list]:
+    """Append the lines, sorted by day, and note their `days`, `store_months` and `web_months` in the same pass."""
+    seen = Observation()
+    by_month = rebalance(lines, ["channel", "month"], "supplier_product_id").observe(
+        seen,
+        # The calendar bounds the number of days.
+        F.collect_set(F.unix_date("sale_date")).alias("days"),
+        *(F.collect_set(F.when(F.col("channel") == name, F.col("month"))).alias(f"{name}_months") for name in CHANNELS),
     )
+    history.append(batch_id, by_month.sortWithinPartitions("channel", "month", "sale_date"))
+    return seen.get
+
+
+def _pairs(store_side: DataFrame, web_side: DataFrame, batch_id: int) -> DataFrame:
+    """The pairs with a line of this batch, from one join.
+
+    Every web line meets the new store lines, and a new one meets the older store lines too. Which of them
+    it meets is part of the join key, so two older lines are never paired again.
+    """
+    is_new, keys = F.col("batch_id") == batch_id, [*MATCH_KEYS, "store_is_new"]
+    store = store_side.where("channel = 'store'").withColumn("store_is_new", is_new)
+    web = web_side.where("channel = 'web'").withColumn("store_is_new", F.lit(True))
+    if batch_id > 0:
+        web = web.union(web.where(is_new).withColumn("store_is_new", F.lit(False)))
+    return many_to_many_join(
+        store.selectExpr(*keys, "receipt_id", "revenue AS store_revenue"),
+        web.selectExpr(*keys, "order_id", "revenue AS web_revenue"),
+        keys,
+    ).select(*MATCH_KEYS, "receipt_id", "order_id", "store_revenue", "web_revenue")
