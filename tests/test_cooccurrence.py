@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tillroll.operators import ranking
-from tillroll.operators.cooccurrence import Cooccurrence
+from tillroll.operators import cooccurrence, ranking
+from tillroll.operators.cooccurrence import Cooccurrence, count_pairs
+from tillroll.sources.scratch import materialize
 
 rng = random.Random(3)
 GROUPS = [rng.sample(range(120), size) for size in [110, 70, 45, 45, 20, 12, 9, *rng.choices(range(1, 6), k=50)]]
@@ -57,6 +58,31 @@ def test_top_partners(counted):
     assert_same_rows(found, best_by_brute_force(4, set()))
 
 
+def test_top_partners_do_not_shuffle_the_pairs_of_rare_members(frame, shuffled_bytes):
+    groups = [sorted(random.Random(seed).sample(range(3_000), 300)) for seed in range(12)]
+    lists = frame(enumerate(groups), "g int, members array<int>")
+    materialize(count_pairs(lists, "members"))
+    materialize(Cooccurrence(lists.selectExpr("g", "explode(members) AS m"), "g", "m").top_partners(5))
+    all_pairs, *steps = shuffled_bytes
+    assert sum(steps) < all_pairs / 2
+
+
+@pytest.mark.parametrize(("k", "max_popular"), [(1, 5_000), (5, 5_000), (5, 1)])
+def test_top_partners_of_popular_and_rare_members_with_odd_rows(frame, monkeypatch, k, max_popular):
+    monkeypatch.setattr(cooccurrence, "MAX_POPULAR", max_popular)
+    # Made-up names. The popular ones sort before, among and after the rare ones.
+    popular, rare, draw = ["", "5", "z", "😀"], [" ", "Z", "￠", *(f"{n} " for n in range(900))], random.Random(k)
+    groups = [draw.sample(popular, draw.randrange(5)) + draw.sample(rare, draw.randrange(10)) for _ in range(400)]
+    rows = [(number, member) for number, group in enumerate(groups) for member in group]
+    counted = Cooccurrence(frame([*rows, *rows[::3], (None, "z"), (0, None)], "g int, m string"), "g", "m")
+
+    shared, ranked = Counter(pair for group in groups for pair in permutations(group, 2)), defaultdict(list)
+    for (member, partner), n in sorted(shared.items(), key=lambda entry: (-entry[1], entry[0])):
+        ranked[member].append((member, partner, n, len(ranked[member]) + 1))
+    found = counted.top_partners(k).select("member", "partner", "n_shared", "position")
+    assert_same_rows(found, [row for best in ranked.values() for row in best[:k]])
+
+
 @pytest.mark.parametrize("pushed_limit", [ranking.MAX_PUSHED_LIMIT, 10])
 def test_top_partners_look_past_any_number_of_exclusions(counted, frame, monkeypatch, pushed_limit):
     monkeypatch.setattr(ranking, "MAX_PUSHED_LIMIT", pushed_limit)

Stop shuffling the pairs of rare products in bought_together_top5

Symptom: the query shuffled 227 MB for 0.05 GB of store lines.
Evidence: pairs with a rare product hardly repeat within a task, so 7,627,041 partial counts (104 MB) were shuffled, and 1,828,878 rows (27 MB) again for the ranking.
Fix: send a basket to the tasks that own its rare products, count their pairs there and leave out those that cannot reach a top list; pairs of popular products (at most 5,000 ids) are still counted before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 804 -> 562 s, shuffle 2.35 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.70 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 1107 -> 268 MB; at 6 GB of input CPU 4073 -> 2101 s, shuffle 21.95 -> 11.05 GB, spill 4.83 -> 5.42 GB, read 3.87 -> 4.66 GB, longest task 78 -> 21 s, peak JVM execution memory of a task 2550 -> 906 MB; with hot keys, at 1 GB of input CPU 635 -> 565 s, shuffle 1.87 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.66 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 1141 -> 252 MB.

@@ -3,7 +3,8 @@
 The counts are exact for groups of any size, and the pairs of a large group's members are never shuffled:
 
 * A *narrow* group, of at most `narrow_rows` rows, is held as one array and its pairs are counted
-  within the task. That costs a bounded amount per input row.
+  within the task. That costs a bounded amount per input row. A rare member's pairs hardly repeat within a
+  task, so a search for top partners sends the array to that member's *home* task and lists them there.
 * *Wide* groups stay as rows. Members that belong to the same wide groups form a *class*. A class that
   needs n shared groups looks for partners only in all but its n - 1 largest. Each one that it meets there is
   judged on the spot, first by a bit mask, and only those that qualify leave the task. Where many wide groups
@@ -25,6 +26,10 @@ from tillroll.operators.ranking import running_sums, top_per_group
 from tillroll.sources.scratch import materialize, materialize_counted, materialize_measured
 
 NARROW_ROWS = 1_000
+# A member in up to this many groups is *rare*, and any other is *popular*.
+RARE_GROUPS = 100
+# Popular members are named in the plan. Any beyond this many are counted like rare ones, with the same result.
+MAX_POPULAR = 5_000
 # A first look at this many classes of each wide group tells a class how good its best partners are at least.
 SCOUTED_CLASSES = 32
 # A class in more wide groups than this is *ubiquitous*. Its long list of groups is not copied for each of them.
@@ -87,18 +92,34 @@ class Cooccurrence:
             allowed = pairs if excluded is None else pairs.join(excluded, ["member", "partner"], "left_anti")
             return top_per_group(allowed, ["member"], [F.desc("n_shared"), "partner"], k)
 
-        found = best(both_ways(self._narrow_pairs(), "member", "partner"))
+        found = best(both_ways(self._narrow_pairs(k if excluded is None else None), "member", "partner"))
         if self._wide is None:
             return found
         # A pair can be undercounted here only if its full count has already lost to k others.
         return best(_with_higher_count(found.drop("position"), self._wide.leading_partners(k, excluded)))
 
-    def _narrow_pairs(self) -> DataFrame:
-        """The pairs that share a narrow group, with the count of all their shared groups."""
-        return self._count_narrow() if self._wide is None else self._wide.add_shared(self._count_narrow())
+    def _narrow_pairs(self, k: int | None = None) -> DataFrame:
+        """The pairs that share a narrow group, with the count of all their shared groups.
 
-    def _count_narrow(self) -> DataFrame:
-        return count_pairs(use_all_cores(self._narrow.where("size(members) > 1")), "members")
+        With `k`, pairs that are in the top `k` of neither side may be left out.
+        """
+        counted = self._count_narrow(k)
+        return counted if self._wide is None else self._wide.add_shared(counted)
+
+    def _count_narrow(self, k: int | None) -> DataFrame:
+        def count_in_place(groups: DataFrame) -> DataFrame:
+            return count_pairs(use_all_cores(groups.where("size(members) > 1")), "members")
+
+        if k is None:
+            return count_in_place(self._narrow)
+        by_count = self.member_counts.where(F.col("n_member") > RARE_GROUPS).orderBy(F.desc("n_member"), "member")
+        names = [row.member for row in by_count.take(MAX_POPULAR)]
+        groups = self._narrow.withColumn("popular", F.filter("members", lambda member: member.isin(names)))
+        rare_pairs = _count_at_home(groups.where("size(members) > 1"), k)
+        if self._wide is None:
+            # With no wide group to lift it, a pair that meets once loses to the k members before it in that group.
+            rare_pairs = rare_pairs.where("n_shared > 1 OR n_trailing = 0")
+        return count_in_place(groups.selectExpr("popular AS members")).unionByName(rare_pairs.drop("n_trailing"))
 
 
 class _WideGroups:
@@ -249,6 +270,36 @@ def count_pairs(lists: DataFrame, column: str, by: Sequence[str] = ()) -> DataFr
     )
 
 
+def _count_at_home(groups: DataFrame, k: int) -> DataFrame:
+    """Each pair of a rare `member` and a larger or popular `partner`, counted without being shuffled.
+
+    `groups` has the ascending `members` and those of them that are `popular`. A group goes once to each task
+    that is home to one of its rare members. `n_shared` counts a pair's groups, and `n_trailing` those in which
+    neither side is among the first `k`.
+    """
+    # A home task holds both its partial and its final counts, so there are two for each shuffle partition.
+    n_homes = 2 * int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def home_of(member: Column) -> Column:
+        return F.pmod(F.hash(member), F.lit(n_homes))
+
+    from_first_at_home = F.slice("rare", F.array_position("homes", F.col("home")), F.size("rare"))
+    later = F.slice("rare", F.col("index") + 2, F.size("rare"))
+    return (
+        groups.withColumn("rare", F.array_except("members", "popular"))
+        .withColumn("homes", F.transform("rare", home_of))
+        .withColumn("home", F.explode(F.array_distinct("homes")))
+        .select("home", F.get("members", k - 1).alias("kth"), from_first_at_home.alias("rare"), "popular")
+        .repartitionById(n_homes, "home")
+        .select("*", F.posexplode("rare").alias("index", "member"))
+        .where(home_of(F.col("member")) == F.col("home"))
+        .withColumn("partner", F.explode(F.concat(later, "popular")))
+        .groupBy("home", "member", "partner")
+        .agg(F.count("*").alias("n_shared"), F.expr("count_if(least(member, partner) > kth) AS n_trailing"))
+        .drop("home")
+    )
+
+
 def both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
     """Each row as it is and with the two columns swapped, from a single pass."""
     ways = F.array(F.struct(one, other), F.struct(F.col(other).alias(one), F.col(one).alias(other)))
