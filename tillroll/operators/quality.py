Hold only possibly repeated lines whole in store_load_quality

Symptom: tasks held almost every line of their input split in memory, and spilled once the splits were full.
Evidence: the query grouped by all 13 columns, which kept 4,031,230 of 4,172,217 lines as groups and took 201 MB in a task on 0.05 GB.
Fix: count line hashes first and compare all columns only for lines whose hash is shared; the others are counted by shard, dates and missing keys, so the result stays exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 564 -> 513 s, shuffle 3.85 -> 4.54 GB, spill 2.65 -> 0.00 GB, read 0.48 -> 0.97 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 885 -> 302 MB; at 6 GB of input CPU 2253 -> 2369 s, shuffle 23.07 -> 27.13 GB, spill 14.67 -> 0.00 GB, read 2.88 -> 5.82 GB, longest task 40 -> 29 s, peak JVM execution memory of a task 1510 -> 503 MB; with hot keys, at 1 GB of input CPU 583 -> 539 s, shuffle 3.87 -> 4.48 GB, spill 2.68 -> 0.00 GB, read 0.48 -> 0.96 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 885 -> 302 MB.

@@ -12,8 +12,9 @@ from tillroll.functions.amounts import is_plain_decimal
 from tillroll.functions.dates import day_of, dotted_day, parse_day
 from tillroll.functions.records import field_value, is_data_record, is_valid_record, named_field, split_fields
 from tillroll.operators.cleaning import clean
-from tillroll.operators.joins import use_all_cores
+from tillroll.operators.joins import Lanes, use_all_cores
 from tillroll.schemas import STORE_EXPORT
+from tillroll.sources.scratch import materialize
 
 SKIPPED, GOOD = "skipped", "good"
 
@@ -70,7 +71,8 @@ def profile_store_records(records: DataFrame) -> DataFrame:
 def load_quality(store_lines: DataFrame, usual_delay_days: int = 1) -> DataFrame:
     """Per shard and month of loading: how many lines are repeated, incomplete, undated or late.
 
-    Copies of a line are counted within each task before they are shuffled.
+    Repeats are found by comparing all columns, but only the lines that may have a copy are held whole for it.
+    The others are counted by the few values that the report needs. The lines are read twice.
     """
     copies, delay = F.col("copies"), F.col("delay")
 
@@ -78,15 +80,23 @@ def load_quality(store_lines: DataFrame, usual_delay_days: int = 1) -> DataFrame
         return F.sum(F.when(condition, copies).otherwise(0))
 
     return (
-        store_lines.groupBy(*store_lines.columns)
+        _mark_possible_repeats(store_lines)
+        .groupBy(
+            "shard",
+            "delivery_date",
+            F.to_date("loaded_at").alias("load_day"),
+            F.expr("coalesce(receipt_id, '') = ''").alias("no_receipt"),
+            F.expr("coalesce(product_id, '') = ''").alias("no_product"),
+            F.when(F.col("_may_repeat"), F.struct(*store_lines.columns)).alias("line"),
+        )
         .agg(F.count("*").alias("copies"))
-        .withColumn("delay", F.datediff(F.to_date("loaded_at"), day_of(store_lines, "delivery_date")))
-        .groupBy("shard", F.trunc(F.to_date("loaded_at"), "month").alias("load_month"))
+        .withColumn("delay", F.datediff("load_day", day_of(store_lines, "delivery_date")))
+        .groupBy("shard", F.trunc("load_day", "month").alias("load_month"))
         .agg(
             F.sum(copies).alias("n_lines"),
-            F.sum(copies - 1).alias("n_repeated"),
-            n_where(F.expr("coalesce(receipt_id, '') = ''")).alias("n_no_receipt"),
-            n_where(F.expr("coalesce(product_id, '') = ''")).alias("n_no_product"),
+            F.sum(F.when(F.isnotnull("line"), copies - 1).otherwise(0)).alias("n_repeated"),
+            n_where(F.col("no_receipt")).alias("n_no_receipt"),
+            n_where(F.col("no_product")).alias("n_no_product"),
             n_where(delay.isNull()).alias("n_bad_date"),
             n_where(delay > usual_delay_days).alias("n_late"),
             F.max(delay).alias("max_delay_days"),
@@ -150,6 +160,23 @@ def control_counts(store_lines: DataFrame, web_lines: DataFrame, web_baskets: Da
     )
 
 
+def _mark_possible_repeats(lines: DataFrame) -> DataFrame:
+    """The lines with `_may_repeat`: whether another line has the same hash, as every copy does.
+
+    The join holds only the shared hashes, and the lines stream past them unsorted. The copies of a very
+    frequent line are spread over lanes by the task that has read them.
+    """
+    line_hash = F.xxhash64(*lines.columns)
+    shared = materialize(lines.groupBy(line_hash.alias("_hash")).count().where("count > 1"))
+    lanes = Lanes(shared, ["_hash"])
+    dealt = lanes.deal(lines.withColumns({"_hash": line_hash, "_task": F.spark_partition_id()}), ["_task"])
+    listed = lanes.copy(shared).selectExpr("_hash AS _shared_hash", "_lane AS _shared_lane").hint("shuffle_hash")
+    # Hashes do not compress, so the join computes them again instead of shuffling them with the lines.
+    is_listed = (line_hash == F.col("_shared_hash")) & (F.col("_lane") == F.col("_shared_lane"))
+    marked = dealt.join(listed, is_listed, "left")
+    return marked.select(*lines.columns, F.isnotnull("_shared_hash").alias("_may_repeat"))
+
+
 def _split_store_records(records: DataFrame) -> DataFrame:
     return (
         use_all_cores(records)
